@@ -1,0 +1,94 @@
+"""Follow-up analyses."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plumeledger.analysis import composition, histories, identity, rankings, sketches
+from plumeledger.cleaning.facts import categorised_sources, unpivot_gases
+from plumeledger.cleaning.reports import report_emissions
+from plumeledger.ledger import Ledger
+from plumeledger.reconcile.flags import yearly_plans
+from plumeledger.reconcile.totals import yearly_gas_totals
+from plumeledger.reporting.views import gap_analysis
+from plumeledger.sources.extracts import read_table
+from plumeledger.sources.stored import Store
+
+
+def headline_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan gap over time, each year judged by the registry flags known for it."""
+    ledger = Ledger.open(spark, data_dir)
+    return histories.headline_by_year(ledger.totals, yearly_plans(ledger.p2_records, ledger.facilities))
+
+
+def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year by year, the facilities that adopted, dropped or kept a prevention plan."""
+    ledger = Ledger.open(spark, data_dir)
+    return histories.plan_transitions(yearly_plans(ledger.p2_records, ledger.facilities))
+
+
+def reporting_interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting gaps and near-zero years that can fake a trend."""
+    return histories.reporting_interruptions(Ledger.open(spark, data_dir).totals)
+
+
+def facility_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each facility's name, registry id, province and sector code, with the years it held."""
+    return histories.attribute_history(read_table(spark, data_dir, "gas_reports"))
+
+
+def gas_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gas's change from the year before, split into continuing, entering and leaving facilities."""
+    return composition.gas_year_over_year(yearly_gas_totals(read_table(spark, data_dir, "gas_reports")))
+
+
+def source_mix_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which emission sources make up each sector's CO2e, year by year."""
+    ledger = Ledger.open(spark, data_dir)
+    return composition.source_mix_by_sector(categorised_sources(ledger.source_reports), ledger.facilities)
+
+
+def trend_movers_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's five fastest-rising and five fastest-falling facilities."""
+    ledger = Ledger.open(spark, data_dir)
+    return rankings.trend_movers(ledger.facilities.join(ledger.trend, "ghgrp_id"))
+
+
+def trend_by_plan_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the trends of facilities with and without a plan, tier by tier."""
+    return rankings.trend_by_plan_status(gap_analysis(Ledger.open(spark, data_dir).enriched))
+
+
+def uncovered_emissions_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All facilities without a plan by size, showing how few of them hold most uncovered emissions."""
+    return rankings.uncovered_emissions_curve(Ledger.open(spark, data_dir).enriched)
+
+
+def relink_by_former_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlinked registry records recovered through the ids and names that facilities bore in any year."""
+    ledger = Ledger.open(spark, data_dir)
+    return identity.relink_by_former_identity(ledger.gas_reports, ledger.links)
+
+
+def near_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry records for facilities without any, where the names differ only by a typing error."""
+    ledger = Ledger.open(spark, data_dir)
+    return identity.near_name_candidates(ledger.facilities, ledger.links)
+
+
+def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of facilities tied together by chains of shared or handed-on registry ids."""
+    ledger = Ledger.open(spark, data_dir)
+    return identity.identity_components(ledger.gas_reports, ledger.p2_records)
+
+
+def approx_reporting_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct facilities by year and gas, and their rollups, answered from stored sketches."""
+    gas_facts = unpivot_gases(report_emissions(read_table(spark, data_dir, "gas_reports")))
+    table = Store.temporary(spark)[sketches.FACILITY_SKETCHES]
+    table.replace(sketches.facility_sketches(gas_facts))
+    return sketches.estimate_facilities(table.read())
+
+
+def approx_emission_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated spread of facility sizes in each sector and year, as benchmarks for peers."""
+    ledger = Ledger.open(spark, data_dir)
+    return sketches.size_quantiles(ledger.totals, ledger.facilities)

@@ -1,0 +1,69 @@
+"""From landed inputs to typed, keyed and linked tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plumeledger.cleaning import facts, registry
+from plumeledger.cleaning.reports import typed_reports
+from plumeledger.functions import cells
+from plumeledger.jobs.clean import count_source_rows
+from plumeledger.ledger import Ledger
+from plumeledger.sources import delivered_files, pages
+from plumeledger.sources.extracts import read_table
+
+
+def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which paged downloads landed whole, and which must be fetched again."""
+    return pages.fetch_completeness(pages.page_offsets(read_table(spark, data_dir, "p2_pages")))
+
+
+def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered file has its required headers, and which it lacks."""
+    checked = delivered_files.check_headers(read_table(spark, data_dir, "landed_files"))
+    return checked.select("file_id", "dataset", "accepted", "missing_columns")
+
+
+def scan_gas_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all accepted gas files under one set of column names, whatever their layouts."""
+    return delivered_files.scan_files(read_table(spark, data_dir, "landed_files"), "gas")
+
+
+def typed_gas_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gas report with typed years, ids and quantities."""
+    return typed_reports(read_table(spark, data_dir, "gas_reports"))
+
+
+def facility_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One numbered row per facility, with the attributes of its newest report."""
+    return Ledger.open(spark, data_dir).dimension
+
+
+def gas_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One keyed fact per report and gas emitted."""
+    ledger = Ledger.open(spark, data_dir)
+    return facts.gas_facts(ledger.gas_reports, ledger.dimension)
+
+
+def source_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emissions by source, keyed and decoded. The numbers of orphans and blank categories dropped are logged."""
+    ledger = Ledger.open(spark, data_dir)
+    count_source_rows(ledger)
+    return facts.source_facts(ledger.source_reports, ledger.dimension)
+
+
+def distinct_p2_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry extract without the repeats that overlapping pages leave."""
+    return registry.distinct_records(read_table(spark, data_dir, "p2_records"))
+
+
+def facility_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every facility name in either extract, with its linking key and the rows that bear it."""
+    ledger = Ledger.open(spark, data_dir)
+    names = ledger.gas_reports.select("facility_name").union(ledger.p2_records.select("facility_name"))
+    counted = names.groupBy(*cells.texts("facility_name")).agg(F.count("*").alias("row_count")).dropna()
+    return registry.with_name_key(counted).select("facility_name", "name_key", "row_count")
+
+
+def link_p2_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct registry record with the facility it links to, by id, by name or not at all."""
+    return Ledger.open(spark, data_dir).links.select(*registry.LINK_COLUMNS)

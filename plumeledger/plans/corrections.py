@@ -1,0 +1,59 @@
+"""Stored tables brought up to date with corrections. Each query stores the original first."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plumeledger.corrections import merge_documents, merge_facilities, merge_facts, revisions
+from plumeledger.jobs.concurrency import run_together
+from plumeledger.jobs.fetch import fetch_p2_extract
+from plumeledger.ledger import Ledger
+from plumeledger.sources.scratch import materialize
+from plumeledger.sources.stored import Store
+
+
+def apply_gas_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored gas facts after all published revisions have been merged into them."""
+    store, ledger = Store.temporary(spark), Ledger.open(spark, data_dir)
+    merge_facts.store_original_facts(store, ledger.gas_reports)
+    merge_facts.merge_revisions(store, ledger.table("gas_revisions"))
+    return merge_facts.read_revised_facts(store)
+
+
+def upsert_facility_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dimension after the revisions, each facility with its lasting key and how it changed."""
+    store, ledger = Store.temporary(spark), Ledger.open(spark, data_dir)
+    revised, _ = run_together(
+        spark,
+        lambda: merge_facilities.Revised(ledger.gas_reports, ledger.table("gas_revisions")),
+        lambda: merge_facilities.store_original_dimension(store, ledger),
+    )
+    return merge_facilities.upsert_dimension(store, revised)
+
+
+def upsert_p2_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored P2 documents after the landed downloads have replaced the site-years they restate."""
+    store, ledger = Store.temporary(spark), Ledger.open(spark, data_dir)
+    facilities = materialize(ledger.facilities)
+    download, _ = run_together(
+        spark,
+        lambda: fetch_p2_extract(store, ledger.table("p2_pages")),
+        lambda: merge_documents.store_original_documents(store, ledger.p2_records, facilities),
+    )
+    return merge_documents.merge_download(store, download, facilities)
+
+
+def incremental_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the revisions into the stored enriched table; the facilities whose figures or plan status changed."""
+    store, ledger = Store.temporary(spark), Ledger.open(spark, data_dir)
+    merge_facilities.store_original_dimension(store, ledger)
+    revised, _ = run_together(
+        spark,
+        lambda: merge_facilities.Revised(ledger.gas_reports, ledger.table("gas_revisions")),
+        lambda: merge_facilities.store_original_enriched(store, ledger),
+    )
+    return merge_facilities.reconcile_incrementally(store, revised, ledger.p2_records)
+
+
+def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year's overall total stood after every release of corrections."""
+    ledger = Ledger.open(spark, data_dir)
+    return revisions.restatement_history(ledger.gas_reports, ledger.table("gas_revisions"))

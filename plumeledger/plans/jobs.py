@@ -1,0 +1,90 @@
+"""The batch jobs, each run from raw tables through the stages it needs, returning what it stored."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plumeledger.cleaning.facts import gas_facts
+from plumeledger.cleaning.registry import link_records
+from plumeledger.jobs import clean, documents, fetch, publish, reconcile, refresh, tables, warehouse
+from plumeledger.jobs.concurrency import run_together
+from plumeledger.ledger import Ledger
+from plumeledger.operators.lookup import lookup_join
+from plumeledger.sources.extracts import read_table
+from plumeledger.sources.stored import Store
+
+
+def fetch_p2_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat registry extract, written as CSV from the pages of complete downloads and read back."""
+    return fetch.fetch_p2_extract(Store.temporary(spark), read_table(spark, data_dir, "p2_pages"))
+
+
+def prepare_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four clean tables, and account for every row that went in, was dropped or came out."""
+    return clean.prepare_clean_layer(Store.temporary(spark), clean.open_extracts(spark, data_dir))
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the emissions and load the star schema; per table, what was loaded and what was rejected."""
+    store, ledger = Store.temporary(spark), Ledger.open(spark, data_dir)
+    clean.write_dimension(store, ledger)
+    run_together(spark, lambda: clean.write_gas_facts(store, ledger), lambda: clean.write_source_facts(store, ledger))
+    warehouse.load_warehouse(store)
+    return warehouse.load_summary(store)
+
+
+def load_p2_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the registry and store it as JSON documents; the documents, with their facilities' natural ids."""
+    store, ledger = Store.temporary(spark), Ledger.open(spark, data_dir)
+    clean.write_p2_rows(store, ledger)
+    documents.load_p2_documents(store)
+    named = lookup_join(
+        store[tables.P2_DOCUMENTS].read(), ledger.dimension.select("facility_id", "ghgrp_id"), "facility_id"
+    )
+    return named.select("facility_id", "ghgrp_id", "npri_id", "year", "has_p2_plan", "has_p2_activity")
+
+
+def reconcile_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored enriched table: latest total, three-year trend and plan flags of every facility."""
+    return _reconciled_store(spark, data_dir)[tables.ENRICHED].read()
+
+
+def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four reporting views, and query each by name for its rows and total CO2e."""
+    publish.publish_views(_reconciled_store(spark, data_dir))
+    return publish.view_totals(spark)
+
+
+def dashboard_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the dashboard's copies of the views; its copy of the gap view, under the view's column names."""
+    store = _reconciled_store(spark, data_dir)
+    publish.publish_views(store)
+    original_names = {shown: name for name, shown in publish.DISPLAY_NAMES.items()}
+    return publish.import_dashboard(store).withColumnsRenamed(original_names)
+
+
+def top_emitters_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported report of the top emitters of all provinces, largest first within each."""
+    return publish.export_top_emitters(Store.temporary(spark), Ledger.open(spark, data_dir).enriched)
+
+
+def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole restartable refresh; the gap view it publishes, over the facilities the warehouse accepts."""
+    return refresh.scheduled_refresh(spark, data_dir, Store.temporary(spark).root)
+
+
+def refresh_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap table, made in one job from delivered CSV files of changing layout."""
+    return refresh.refresh_from_files(Store.temporary(spark), read_table(spark, data_dir, "landed_files"))
+
+
+def _reconciled_store(spark: SparkSession, data_dir: str) -> Store:
+    """A store reconciled over all facilities, including those that the warehouse load would reject."""
+    store, ledger = Store.temporary(spark), Ledger.open(spark, data_dir)
+    dimension = ledger.dimension
+    run_together(
+        spark,
+        lambda: store[tables.DIM_FACILITY].replace(dimension),
+        lambda: store[tables.GAS_FACTS].replace(warehouse.as_stored_facts(gas_facts(ledger.gas_reports, dimension))),
+        lambda: store[tables.P2_DOCUMENTS].replace(link_records(ledger.p2_records, dimension)),
+    )
+    reconcile.reconcile_facilities(store)
+    return store

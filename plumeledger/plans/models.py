@@ -1,0 +1,53 @@
+"""Fitted models."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plumeledger.ledger import Ledger
+from plumeledger.models import like_for_like
+from plumeledger.models import plan_propensity as propensity
+from plumeledger.models.adoption_effect import adoption_effect
+from plumeledger.models.forecast import forecast_emissions
+from plumeledger.models.peer_groups import peer_groups
+from plumeledger.models.record_linkage import propose_links
+from plumeledger.models.sector_imputation import impute_sectors
+from plumeledger.reconcile.flags import yearly_plans
+from plumeledger.sources.extracts import read_table
+
+
+def like_for_like_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A yearly emissions index that is not distorted by facilities entering and leaving the reporting."""
+    return like_for_like.like_for_like_index(Ledger.open(spark, data_dir).totals)
+
+
+def gas_mix_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight peer groups of facilities with a similar mix of gases, whatever their declared sectors."""
+    return peer_groups(read_table(spark, data_dir, "gas_reports"))
+
+
+def plan_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's chance of having a plan, also where the registry does not know it."""
+    ledger = Ledger.open(spark, data_dir)
+    return propensity.plan_propensity(ledger.enriched, ledger.totals)
+
+
+def impute_missing_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's predicted sector, so that those which declare none can join the sector breakdown."""
+    ledger = Ledger.open(spark, data_dir)
+    return impute_sectors(ledger.facilities, ledger.gas_reports)
+
+
+def forecast_facility_emissions(spark: SparkSession, data_dir: str, target_year: int = 2024) -> DataFrame:
+    """Each facility's forecast for ``target_year`` from earlier years alone, next to what it reported."""
+    return forecast_emissions(Ledger.open(spark, data_dir).totals, target_year)
+
+
+def learned_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored links for unlinked registry records, learned from how the records linked by id agree."""
+    ledger = Ledger.open(spark, data_dir)
+    return propose_links(ledger.gas_reports, ledger.links)
+
+
+def plan_adoption_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How emissions change around the adoption of a plan, against similar facilities that did not adopt one."""
+    ledger = Ledger.open(spark, data_dir)
+    return adoption_effect(ledger.totals, yearly_plans(ledger.p2_records, ledger.facilities), ledger.facilities)

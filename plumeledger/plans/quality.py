@@ -1,0 +1,78 @@
+"""Data-quality findings."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plumeledger.cleaning.facts import categorised_sources, source_row_outcomes, unpivot_gases
+from plumeledger.cleaning.reports import report_emissions, typed_reports
+from plumeledger.config import DATASET_TABLES
+from plumeledger.ledger import Ledger
+from plumeledger.quality import constraints, links, profile, sensitivity, totals
+from plumeledger.sources.extracts import read_table
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before loading: every facility whose rows would break a constraint of the warehouse."""
+    ledger = Ledger.open(spark, data_dir)
+    gas_facts = unpivot_gases(report_emissions(ledger.gas_reports))
+    source_rows = categorised_sources(ledger.source_reports)
+    return constraints.constraint_violations(ledger.dimension, gas_facts, source_rows, ledger.trend)
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every column of the three raw extracts."""
+    return profile.column_profile({name: read_table(spark, data_dir, name) for name in DATASET_TABLES.values()})
+
+
+def dropped_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that cleaning drops, and their CO2e, by facility id and reason."""
+    ledger = Ledger.open(spark, data_dir)
+    return source_row_outcomes(ledger.source_reports, ledger.facilities).where("outcome <> 'output'")
+
+
+def link_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many registry records link by id, by name or not at all."""
+    return links.link_statistics(Ledger.open(spark, data_dir).links)
+
+
+def ambiguous_link_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry ids and names that several facilities share, so that only a tie-break decides the link."""
+    ledger = Ledger.open(spark, data_dir)
+    return links.ambiguous_keys(ledger.facilities, ledger.links)
+
+
+def crosswalk_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that contradict the facility id a registry record claims for itself."""
+    ledger = Ledger.open(spark, data_dir)
+    return links.crosswalk_disagreements(ledger.facilities, ledger.links)
+
+
+def identity_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many name variants the facility id consolidates, and how many facilities names would split."""
+    return sensitivity.identity_fragmentation(read_table(spark, data_dir, "gas_reports"))
+
+
+def headline_keyed_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the headline moves when facilities are identified by name instead of by id."""
+    return sensitivity.headline_by_identity(Ledger.open(spark, data_dir))
+
+
+def headline_flag_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the headline moves with the reading of blank and contradictory plan flags."""
+    return sensitivity.headline_by_flag_reading(Ledger.open(spark, data_dir))
+
+
+def repeated_facility_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility-years reported more than once, and the CO2e that exact copies add."""
+    return totals.repeated_facility_years(typed_reports(read_table(spark, data_dir, "gas_reports")))
+
+
+def declared_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose declared total disagrees with the sum of their gases."""
+    return totals.declared_total_mismatches(typed_reports(read_table(spark, data_dir, "gas_reports")))
+
+
+def source_gas_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emissions by source against emissions by gas, for every facility-year that both extracts should cover."""
+    ledger = Ledger.open(spark, data_dir)
+    source_rows = categorised_sources(ledger.source_reports)
+    return totals.source_gas_reconciliation(ledger.totals, source_rows, ledger.facilities)

@@ -1,0 +1,47 @@
+"""Totals, trends and flags per facility."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plumeledger.ledger import Ledger
+from plumeledger.reconcile.flags import latest_flags
+from plumeledger.reconcile.trend import has_low_base, rolling_trend
+
+
+def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's CO2e over all gases, year by year."""
+    return Ledger.open(spark, data_dir).totals
+
+
+def three_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's latest total against its total three years before, flagged if that base is too low."""
+    return Ledger.open(spark, data_dir).trend.drop("peak_co2e_tonnes")
+
+
+def rolling_three_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-year trend and its flag as they stood in every year of each facility."""
+    return rolling_trend(Ledger.open(spark, data_dir).totals).select(
+        "ghgrp_id", "year", "total_co2e_tonnes", "base_year", "trend_pct", "trend_baseline_flag"
+    )
+
+
+def low_base_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facilities whose trend is an artefact of a near-zero base year."""
+    ledger = Ledger.open(spark, data_dir)
+    return (
+        ledger.trend.where(has_low_base())
+        .join(ledger.facilities, "ghgrp_id")
+        .select(
+            "ghgrp_id",
+            "facility_name",
+            "base_year",
+            "base_co2e_tonnes",
+            "peak_co2e_tonnes",
+            "latest_year_co2e_tonnes",
+            "three_year_emissions_trend_pct",
+        )
+    )
+
+
+def latest_p2_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's plan and activity flags, from its newest linked registry record."""
+    return latest_flags(Ledger.open(spark, data_dir).links)

@@ -1,0 +1,126 @@
+"""The reporting views, the headline, and the datasets of the dashboard and the report."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plumeledger.config import LARGE_TIER, TOP_TIER
+from plumeledger.ledger import Ledger
+from plumeledger.reconcile.totals import yearly_gas_totals
+from plumeledger.reporting import headline as gap
+from plumeledger.reporting import slicers, top_emitters, views, visuals
+from plumeledger.sources.extracts import read_table
+from plumeledger.sources.scratch import checkpoint
+
+# The selections that the dashboard opens with or keeps as bookmarks.
+SAVED_SELECTIONS = {
+    "all": {},
+    "provinces": {"province": ["Averond", "Côte-Vélune"]},
+    "sectors": {"naics_description": [None, "Bulk kiln firing"]},
+    "large": {"emitter_tier": [LARGE_TIER]},
+    "with_plan": {"has_p2_plan": [1]},
+    "combined": {"province": ["Brelmark"], "has_p2_plan": [0]},
+}
+FOLLOW_UP_SELECTION = {"province": ["Averond", "Dunvarrek"], "emitter_tier": [TOP_TIER], "has_p2_plan": [0]}
+
+_FACILITY = ("ghgrp_id", "facility_name", "province", "naics_description")
+
+
+def p2_gap_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap view: every facility with its latest total, trend, plan flags and emitter tier."""
+    return views.gap_analysis(Ledger.open(spark, data_dir).enriched)
+
+
+def sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sector view: emissions, plan rate and mean trend by sector."""
+    return views.sector_summary(Ledger.open(spark, data_dir).enriched)
+
+
+def province_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province view: emissions and plan rate by province."""
+    return views.province_summary(Ledger.open(spark, data_dir).enriched)
+
+
+def trend_by_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gas view: total CO2e and reporting facilities by year and gas."""
+    return views.trend_by_gas(yearly_gas_totals(read_table(spark, data_dir, "gas_reports")))
+
+
+def headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many top emitters have no documented prevention plan."""
+    return gap.headline(Ledger.open(spark, data_dir).enriched)
+
+
+def headline_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline without the top emitters the registry does not know, and the size of that data gap."""
+    return gap.adjusted_headline(Ledger.open(spark, data_dir).enriched)
+
+
+def gap_by_sector_and_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top emitters without a plan by sector and province, with subtotals."""
+    return gap.gap_by_sector_and_province(Ledger.open(spark, data_dir).enriched)
+
+
+def top_emitters_no_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top emitters that have no documented prevention plan."""
+    listed = Ledger.open(spark, data_dir).enriched.where(gap.is_top_emitter() & gap.lacks_plan())
+    return listed.select(*_FACILITY, "latest_year", "latest_year_co2e_tonnes", "has_p2_activity")
+
+
+def top_emitters_no_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top emitters to which no registry record links."""
+    listed = Ledger.open(spark, data_dir).enriched.where(gap.is_top_emitter() & gap.lacks_record())
+    return listed.select(
+        "ghgrp_id", "facility_name", "npri_id", "province", "naics_description", "latest_year_co2e_tonnes"
+    )
+
+
+def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's four measures under each saved selection."""
+    return slicers.kpis(p2_gap_analysis(spark, data_dir), SAVED_SELECTIONS)
+
+
+def dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts of the overview's three cards under each saved selection."""
+    return slicers.kpi_cards(dashboard_kpis(spark, data_dir))
+
+
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's measures for every combination of single slicer values."""
+    return slicers.kpi_cube(p2_gap_analysis(spark, data_dir))
+
+
+def slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that each slicer still offers under the follow-up selection."""
+    return slicers.slicer_values(p2_gap_analysis(spark, data_dir), FOLLOW_UP_SELECTION)
+
+
+def facility_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drill-down table of facilities, ranked by trend."""
+    return visuals.drilldown(Ledger.open(spark, data_dir).enriched)
+
+
+def summary_cross_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facilities behind the three largest provinces on the map and the five largest sectors in the chart."""
+    facilities = checkpoint(p2_gap_analysis(spark, data_dir))
+    picked = slicers.select_facilities(facilities, visuals.pick_largest(facilities, provinces=3, sectors=5))
+    return picked.select(*_FACILITY, "latest_year_co2e_tonnes", "has_p2_plan", "emitter_tier")
+
+
+def province_map_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province map: plan rates, and each one's share of the sum of rates."""
+    return visuals.province_map(Ledger.open(spark, data_dir).enriched)
+
+
+def sector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sector chart: sectors ranked by total emissions, with their plan rates."""
+    return visuals.sector_ranking(Ledger.open(spark, data_dir).enriched)
+
+
+def gas_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line chart: one series of CO2e per gas, by year."""
+    return visuals.gas_series(trend_by_gas(spark, data_dir))
+
+
+def report_province_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provinces that have a top emitter, which fill the report's parameter."""
+    ledger = Ledger.open(spark, data_dir)
+    return top_emitters.province_list(ledger.facilities.join(ledger.trend, "ghgrp_id"))

@@ -1,0 +1,37 @@
+"""The queries restated in DuckDB SQL over the raw tables, to check the Spark results against.
+
+These statements say what a query returns in the plainest way, with no regard for scale. Each file
+is named for what it computes. In a file, ``{{ other }}`` stands for another file's text in
+brackets, and ``{{ other(x) }}`` for the same with ``x`` in place of its ``$cell``.
+"""
+
+import re
+from functools import cache
+from importlib.resources import files
+
+_INCLUDE = re.compile(r"\{\{ (\w+)(?:\((.*?)\))? \}\}")
+
+
+def statement(name: str) -> str:
+    """The self-contained SQL of one file."""
+
+    def include(mention: re.Match) -> str:
+        return f"(\n{statement(mention[1]).replace('$cell', mention[2] or '')}\n)"
+
+    return _INCLUDE.sub(include, _texts()[name])
+
+
+def names() -> list[str]:
+    """The names of all files."""
+    return sorted(_texts())
+
+
+@cache
+def _texts() -> dict[str, str]:
+    folders = [folder for folder in files(__name__).iterdir() if folder.is_dir()]
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip()
+        for folder in folders
+        for file in folder.iterdir()
+        if file.name.endswith(".sql")
+    }

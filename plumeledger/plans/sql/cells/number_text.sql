@@ -1,0 +1 @@
+CASE WHEN regexp_full_match($cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *') THEN trim($cell) END

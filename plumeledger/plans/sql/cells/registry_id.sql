@@ -1,0 +1 @@
+nullif(try_cast({{ whole_number($cell) }} AS BIGINT), 0)

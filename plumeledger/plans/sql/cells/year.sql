@@ -1,0 +1 @@
+try_cast({{ whole_number($cell) }} AS SMALLINT)::INTEGER

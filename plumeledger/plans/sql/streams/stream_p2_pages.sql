@@ -1,0 +1,2 @@
+WITH p2_records AS {{ page_records }}
+FROM {{ distinct_p2_records }}

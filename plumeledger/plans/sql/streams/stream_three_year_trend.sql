@@ -1,0 +1 @@
+FROM {{ three_year_trend }}

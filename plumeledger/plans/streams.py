@@ -1,0 +1,51 @@
+"""The streams, each run until it has caught up with a raw table, returning the table it keeps."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plumeledger.ledger import Ledger
+from plumeledger.sources.extracts import stream_table
+from plumeledger.sources.stored import Store
+from plumeledger.streaming import facilities, registry, revisions
+from plumeledger.streaming.runner import await_all
+
+
+def stream_p2_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the landed registry pages, once, across overlapping pages and retries."""
+    store = Store.temporary(spark)
+    await_all(registry.start_page_ingest(store, stream_table(spark, data_dir, "p2_pages")))
+    return registry.ingested_records(store)
+
+
+def stream_facility_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's newest attributes, from gas reports that arrive in any order."""
+    store = Store.temporary(spark)
+    await_all(facilities.start_facility_dimension(store, stream_table(spark, data_dir, "gas_reports")))
+    return store[facilities.LIVE_FACILITIES].read()
+
+
+def stream_three_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's latest total, trend and baseline flag, from gas reports that arrive in any order."""
+    store = Store.temporary(spark)
+    await_all(facilities.start_three_year_trend(store, stream_table(spark, data_dir, "gas_reports")))
+    return store[facilities.LIVE_TREND].read()
+
+
+def stream_plan_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top emitters without a plan, by province, kept current as registry records arrive."""
+    store, records = Store.temporary(spark), stream_table(spark, data_dir, "p2_records")
+    await_all(registry.start_plan_gap(store, records, Ledger.open(spark, data_dir)))
+    return store[registry.LIVE_PLAN_GAP].read()
+
+
+def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open alerts for facility-years that a correction moved across the top-emitter threshold."""
+    store, arriving = Store.temporary(spark), stream_table(spark, data_dir, "gas_revisions")
+    await_all(revisions.start_threshold_alerts(store, arriving, Ledger.open(spark, data_dir).totals))
+    return store[revisions.OPEN_ALERTS].read()
+
+
+def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections by week of filing and province, redeliveries counted once."""
+    store = Store.temporary(spark)
+    await_all(revisions.start_revision_activity(store, stream_table(spark, data_dir, "gas_revisions")))
+    return store[revisions.REVISION_ACTIVITY].read()
