@@ -3,31 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeledger.functions.numbers import TOTAL, ratio, total
+from plumeledger.config import GASES
+from plumeledger.functions.numbers import TOTAL, ratio, total, total_or_zero
 
+# Narrow enough that differences of two keep both decimals.
+_ADDEND = "decimal(36,2)"
 
-def gas_year_over_year(gas_totals: DataFrame) -> DataFrame:
+
+def gas_year_over_year(gas_columns: DataFrame) -> DataFrame:
     """Each gas's change from the calendar year before, split into continuing, entering and leaving facilities.
 
-    ``gas_totals`` has one row per facility, year and gas. Only the continuing facilities are matched
-    across years; what entered and what left is the rest of each year's total.
+    Takes ``yearly_gas_columns``. Only the continuing facilities are matched across years; what
+    entered and what left is the rest of each year's total.
     """
-    tonnes = F.col("quantity_co2e_tonnes")
-    facility = Window.partitionBy("ghgrp_id", "gas_type").orderBy("year")
-    last_year = F.when(F.lag("year").over(facility) == F.col("year") - 1, F.lag(tonnes).over(facility))
+    history = Window.partitionBy("ghgrp_id").orderBy("year")
+    before = F.lag(F.struct(*[gas.name for gas in GASES])).over(history)
+    gases = ", ".join(f"'{gas.name}', {gas.name}, before.{gas.name}" for gas in GASES)
+    sums = {"total": "tonnes", "continuing_now": "IF(last_year IS NULL, 0, tonnes)", "continuing_then": "last_year"}
     yearly = (
-        gas_totals.withColumn("last_year", last_year)
+        gas_columns.withColumn("before", F.when(F.lag("year").over(history) == F.col("year") - 1, before))
+        .selectExpr("year", f"stack({len(GASES)}, {gases}) AS (gas_type, tonnes, last_year)")
+        .where("tonnes IS NOT NULL")
         .groupBy("year", "gas_type")
-        .agg(
-            *[
-                F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(36,2)").alias(name)
-                for name, amount in (
-                    ("total", tonnes),
-                    ("continuing_now", F.when(F.isnotnull("last_year"), tonnes)),
-                    ("continuing_then", F.col("last_year")),
-                )
-            ]
-        )
+        .agg(*[total_or_zero(F.expr(amount)).cast(_ADDEND).alias(name) for name, amount in sums.items()])
     )
     now, previous = F.col("total"), F.col("previous")
     parts = {
@@ -49,7 +47,7 @@ def gas_year_over_year(gas_totals: DataFrame) -> DataFrame:
 def source_mix_by_sector(source_rows: DataFrame, facilities: DataFrame) -> DataFrame:
     """Per year and sector, the CO2e of each source category, its facilities and its share of the sector."""
     per_facility = (
-        source_rows.where(F.isnotnull("year"))
+        source_rows.where("year IS NOT NULL")
         .groupBy("ghgrp_id", "year", "source_category")
         .agg(F.sum("quantity_co2e_tonnes").alias("tonnes"))
     )

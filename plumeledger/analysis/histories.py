@@ -16,7 +16,7 @@ def attribute_history(reports: DataFrame) -> DataFrame:
     """One row per version of a facility's attributes, valid from a year up to, not including, the next version's."""
     yearly = (
         report_identities(reports)
-        .where(F.isnotnull("year"))
+        .where("year IS NOT NULL")
         .groupBy("ghgrp_id", "year")
         .agg(first_row(*VERSIONED_ATTRIBUTES).alias("attributes"))
     )

@@ -34,7 +34,7 @@ def relink_by_former_identity(reports: DataFrame, links: DataFrame) -> DataFrame
             "IF(by_id IS NULL, 'former_name', 'former_id') AS match_method",
             "record_count",
         )
-        .where(F.isnotnull("ghgrp_id"))
+        .where("ghgrp_id IS NOT NULL")
     )
 
 
@@ -55,8 +55,10 @@ def near_name_candidates(facilities: DataFrame, links: DataFrame) -> DataFrame:
         .selectExpr("ghgrp_id", "province AS block", "name_key AS text")
     )
     pairs = near_texts(lonely.select("block", "text").distinct(), records)
-    suggestions = pairs.join(records.withColumnRenamed("text", "right_text"), ["block", "right_text"])
-    return lookup_join(lonely, suggestions.withColumnRenamed("left_text", "text"), ["block", "text"], "inner").selectExpr(
+    suggestions = pairs.withColumnRenamed("left_text", "text").join(
+        records.withColumnRenamed("text", "right_text"), ["block", "right_text"]
+    )
+    return lookup_join(lonely, suggestions, ["block", "text"], "inner").selectExpr(
         "ghgrp_id", "text AS facility_key", "right_text AS record_key", "edit_distance", "record_count"
     )
 
@@ -72,11 +74,11 @@ def identity_components(reports: DataFrame, records: DataFrame) -> DataFrame:
         records.select(*ids, F.lit(False).alias("is_facility"))
     )
     pairs = materialize(
-        mentions.where(F.isnotnull("ghgrp_id"))
+        mentions.where("ghgrp_id IS NOT NULL")
         .groupBy("ghgrp_id", "npri_id")
         .agg(F.max("is_facility").alias("is_facility"))
     )
-    borne = pairs.where(F.isnotnull("npri_id"))
+    borne = pairs.where("npri_id IS NOT NULL")
     first_bearers = borne.groupBy("npri_id").agg(F.min("ghgrp_id").alias("first_bearer"))
     edges = lookup_join(borne, first_bearers, "npri_id", "inner").selectExpr("ghgrp_id AS a", "first_bearer AS b")
 

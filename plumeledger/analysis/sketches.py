@@ -24,7 +24,7 @@ FACILITY_SKETCHES = TableSpec(
 def facility_sketches(gas_facts: DataFrame) -> DataFrame:
     """Per year and gas: the number of facts and a HyperLogLog sketch of the facilities behind them."""
     return (
-        gas_facts.where(F.isnotnull("year"))
+        gas_facts.where("year IS NOT NULL")
         .groupBy("year", "gas_type")
         .agg(F.count("*").alias("fact_count"), F.hll_sketch_agg("ghgrp_id", HLL_LOG_REGISTERS).alias("facilities"))
     )
@@ -47,7 +47,7 @@ def size_quantiles(
     """
     hundredths = (F.col("total_co2e_tonnes") * 100).cast("bigint")
     return (
-        totals.where(F.isnotnull("total_co2e_tonnes"))
+        totals.where("total_co2e_tonnes IS NOT NULL")
         .join(facilities, "ghgrp_id")
         .groupBy("year", "naics_description")
         .agg(F.count("*").alias("facility_count"), F.kll_sketch_agg_bigint(hundredths, KLL_SIZE).alias("sketch"))

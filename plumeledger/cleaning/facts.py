@@ -19,7 +19,7 @@ def unpivot_gases(emissions: DataFrame) -> DataFrame:
     measures = ", ".join(f"'{gas.name}', {gas.tonnes or 'NULL'}, {gas.co2e}" for gas in GASES)
     return emissions.selectExpr(
         *others, f"stack({len(GASES)}, {measures}) AS (gas_type, quantity_tonnes, quantity_co2e_tonnes)"
-    ).where(F.col("quantity_co2e_tonnes").isNotNull())
+    ).where("quantity_co2e_tonnes IS NOT NULL")
 
 
 def gas_facts(reports: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from plumeledger.config import P2_HEADERS
 from plumeledger.functions import cells
 from plumeledger.functions.names import name_key
 from plumeledger.operators.lookup import lookup_join
+from plumeledger.operators.projection import with_computed
 
 MATCH_METHODS = ("id", "name", "none")
 LINK_COLUMNS = ("ghgrp_id", "match_method", "npri_id", "year", "facility_name", "has_p2_plan", "has_p2_activity")
@@ -36,7 +37,7 @@ def typed_records(records: DataFrame, blank_flag: bool = False) -> DataFrame:
 def id_holders(facilities: DataFrame) -> DataFrame:
     """Per ``npri_id``, how many facilities hold it and the ``winner``: the first-ranked of them."""
     return (
-        facilities.where(F.col("npri_id").isNotNull())
+        facilities.where("npri_id IS NOT NULL")
         .groupBy("npri_id")
         .agg(F.min(_rank(facilities)).alias("winner"), F.count("*").alias("facility_count"))
     )
@@ -45,10 +46,10 @@ def id_holders(facilities: DataFrame) -> DataFrame:
 def name_holders(facilities: DataFrame) -> DataFrame:
     """Per non-empty ``name_key``, how many facilities hold it and the ``winner``: the last-ranked of them."""
     return (
-        with_name_key(facilities)
+        with_computed(facilities, "name_key", name_key("facility_name"))
         .groupBy("name_key")
         .agg(F.max(_rank(facilities)).alias("winner"), F.count("*").alias("facility_count"))
-        .where(F.col("name_key") != "")
+        .where("name_key <> ''")
     )
 
 
@@ -60,18 +61,20 @@ def link_records(records: DataFrame, facilities: DataFrame, blank_flag: bool = F
 def link(rows: DataFrame, facilities: DataFrame, sample_from: DataFrame) -> DataFrame:
     """Link rows to facilities by ``npri_id``, failing that by the key of their ``facility_name``.
 
-    Adds ``name_key``, ``match_method`` and the facility's ``ghgrp_id`` (and ``facility_id``, if the
-    facilities are numbered), null if nothing matches. No row is dropped or multiplied.
+    Adds ``match_method`` and the facility's ``ghgrp_id`` (and ``facility_id``, if the facilities are
+    numbered), null if nothing matches, and the ``name_key`` wherever the id did not match. No row is
+    dropped or multiplied.
+
     ``sample_from`` holds the typed records that ``rows`` came from, where hot keys are cheap to find.
     """
     by_id = id_holders(facilities).select("npri_id", F.col("winner").alias("by_id"))
     by_name = name_holders(facilities).select("name_key", F.col("winner").alias("by_name"))
     linked = lookup_join(rows, by_id, "npri_id", sample_from=sample_from)
-    linked = lookup_join(with_name_key(linked), by_name, "name_key", sample_from=with_name_key(sample_from))
-    method = F.when(F.isnotnull("by_id"), "id").when(F.isnotnull("by_name"), "name").otherwise("none")
-    return linked.select(
-        *[F.coalesce(f"by_id.{key}", f"by_name.{key}").alias(key) for key in _facility_keys(facilities)],
-        method.alias("match_method"),
+    linked = linked.withColumn("name_key", F.when(F.isnull("by_id"), name_key("facility_name")))
+    linked = lookup_join(linked, by_name, "name_key", sample_from=with_name_key(sample_from))
+    return linked.selectExpr(
+        *[f"coalesce(by_id.{key}, by_name.{key}) AS {key}" for key in _facility_keys(facilities)],
+        "CASE WHEN by_id IS NOT NULL THEN 'id' WHEN by_name IS NOT NULL THEN 'name' ELSE 'none' END AS match_method",
         *rows.columns,
         "name_key",
     )
@@ -88,4 +91,4 @@ def _facility_keys(facilities: DataFrame) -> list[str]:
 
 def _rank(facilities: DataFrame) -> Column:
     """Orders facilities by ``last_year`` descending, null last, then by ``ghgrp_id``, and carries their keys."""
-    return F.struct(F.isnull("last_year"), -F.col("last_year"), *_facility_keys(facilities))
+    return F.expr(f"struct(last_year IS NULL, -last_year, {', '.join(_facility_keys(facilities))})")

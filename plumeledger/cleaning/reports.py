@@ -1,8 +1,5 @@
 """Typed views of the wide gas extract, one row per report."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +28,7 @@ def typed_reports(reports: DataFrame) -> DataFrame:
 
 def report_identities(reports: DataFrame) -> DataFrame:
     """Who filed each report, under which attributes. Reports without a facility id are dropped."""
-    return reports.select(*_identity()).where(F.col("ghgrp_id").isNotNull())
+    return reports.select(*_identity()).where("ghgrp_id IS NOT NULL")
 
 
 def report_emissions(reports: DataFrame, *keep: str) -> DataFrame:
@@ -44,17 +41,17 @@ def report_emissions(reports: DataFrame, *keep: str) -> DataFrame:
         *keep,
         *[cells.emitted_quantity(name).alias(name) for name in CO2E_COLUMNS],
         *[cells.quantity(name).alias(name) for name in MASS_COLUMNS],
-    ).where(F.col("ghgrp_id").isNotNull())
+    ).where("ghgrp_id IS NOT NULL")
 
 
 def report_co2e() -> Column:
     """The CO2e of a typed report over all gases, nulls as zero."""
-    return reduce(add, [F.coalesce(name, F.lit(0)) for name in CO2E_COLUMNS])
+    return F.expr(" + ".join(f"coalesce({name}, 0)" for name in CO2E_COLUMNS))
 
 
 def gases_reported() -> Column:
     """How many gases of a typed report have a CO2e."""
-    return reduce(add, [F.isnotnull(name).cast("int") for name in CO2E_COLUMNS])
+    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in CO2E_COLUMNS))
 
 
 def _identity() -> list[Column]:

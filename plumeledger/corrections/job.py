@@ -1,0 +1,31 @@
+"""The job to run after each release of revisions."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from plumeledger.corrections import merge_facilities, merge_facts
+from plumeledger.corrections.revisions import released_after
+from plumeledger.ledger import Ledger
+from plumeledger.sources.stored import Store
+
+
+def apply_corrections(store: Store, ledger: Ledger, published_after: datetime | None = None) -> DataFrame:
+    """Bring the revised facts, dimension and enriched table up to date, and return the facilities that changed.
+
+    The first run stores the originals. ``published_after`` skips the releases already applied; it
+    saves work and nothing else, since applying a release again changes nothing.
+    """
+    originals = {
+        merge_facts.REVISED_GAS_FACTS: lambda: merge_facts.store_original_facts(store, ledger.gas_reports),
+        merge_facilities.REVISED_FACILITIES: lambda: merge_facilities.store_original_dimension(store, ledger),
+        merge_facilities.REVISED_ENRICHED: lambda: merge_facilities.store_original_enriched(store, ledger),
+    }
+    for spec, store_original in originals.items():
+        if not store[spec].exists():
+            store_original()
+
+    revisions = ledger.table("gas_revisions")
+    merge_facts.merge_revisions(store, released_after(revisions, published_after))
+    revised = merge_facilities.Revised(ledger.gas_reports, revisions, published_after)
+    return merge_facilities.reconcile_incrementally(store, revised, ledger.p2_records)

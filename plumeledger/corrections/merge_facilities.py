@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from plumeledger.cleaning.facilities import ATTRIBUTES, current_facilities, number_facilities
 from plumeledger.corrections.changes import differences, reported_changes
-from plumeledger.corrections.revisions import current_revisions, revised_reports, touched_facilities
+from plumeledger.corrections.revisions import current_revisions, is_valid, released_after, revised_reports
 from plumeledger.jobs import tables
 from plumeledger.jobs.reconcile import stamped
 from plumeledger.ledger import Ledger
-from plumeledger.operators.lookup import lookup_join
 from plumeledger.reconcile.enriched import enrich
 from plumeledger.reconcile.flags import facility_flags
 from plumeledger.reconcile.totals import yearly_totals
@@ -26,6 +25,9 @@ REVISED_FACILITIES = TableSpec(
     "store_original_dimension",
     key=("ghgrp_id",),
 )
+REVISED_ENRICHED = TableSpec(
+    "revised/fact_facility_enriched", tables.ENRICHED.schema, "store_original_enriched", key=("ghgrp_id",)
+)
 
 _DESCRIPTION = (*ATTRIBUTES, "last_year")
 _TREND = ("latest_year", "latest_year_co2e_tonnes", "three_year_emissions_trend_pct", "trend_baseline_flag")
@@ -39,9 +41,11 @@ class Revised:
     """
 
     def __init__(self, reports: DataFrame, revisions: DataFrame, published_after: datetime | None = None):
-        self.touched = touched_facilities(revisions, published_after)
-        current = current_revisions(revisions).join(self.touched, "ghgrp_id", "left_semi")
-        self.reports = materialize(revised_reports(lookup_join(reports, self.touched, "ghgrp_id", "left_semi"), current))
+        self.touched = released_after(revisions, published_after).where(is_valid()).select("ghgrp_id").distinct()
+        current = current_revisions(revisions)
+        if published_after is not None:
+            current = current.join(self.touched, "ghgrp_id", "left_semi")
+        self.reports = revised_reports(reports, materialize(current))
 
 
 def store_original_dimension(store: Store, ledger: Ledger) -> None:
@@ -52,7 +56,7 @@ def store_original_dimension(store: Store, ledger: Ledger) -> None:
 def store_original_enriched(store: Store, ledger: Ledger) -> None:
     """Start the enriched table from the raw reports and records, under the keys of the original dimension."""
     flags = facility_flags(ledger.p2_records, ledger.dimension)
-    store[tables.ENRICHED].replace(stamped(enrich(ledger.dimension, ledger.trend, flags)))
+    store[REVISED_ENRICHED].replace(stamped(enrich(ledger.dimension, ledger.trend, flags)))
 
 
 def upsert_dimension(store: Store, revised: Revised) -> DataFrame:
@@ -75,8 +79,8 @@ def upsert_dimension(store: Store, revised: Revised) -> DataFrame:
         )
     )
     last_key = stored.agg(F.max("facility_id")).first()[0] or 0
-    inserted = number_facilities(changed.where(F.isnull("facility_id")).drop("facility_id"), first=last_key + 1)
-    table.upsert(changed.where(F.isnotnull("facility_id")).unionByName(inserted))
+    inserted = number_facilities(changed.where("facility_id IS NULL").drop("facility_id"), first=last_key + 1)
+    table.upsert(changed.where("facility_id IS NOT NULL").unionByName(inserted))
     return table.read()
 
 
@@ -88,7 +92,7 @@ def reconcile_incrementally(
     Trends are recomputed only for touched facilities. Records are linked anew for all, because a
     revised id or name can take a link away from a facility that has no revision itself.
     """
-    table = store[tables.ENRICHED]
+    table = store[REVISED_ENRICHED]
     old = table.read()
     facilities = materialize(upsert_dimension(store, revised).where("change_type <> 'retired'"))
     trend = (

@@ -37,7 +37,7 @@ def merge_revisions(store: Store, batch: DataFrame) -> None:
     and any number of times. Those without an id or year are kept in ``INVALID_REVISIONS``.
     """
     table, key = store[REVISED_GAS_FACTS], list(REVISED_GAS_FACTS.key)
-    receipts = table.read().where(F.isnull("gas_type")).select(*key, recency().alias("applied"))
+    receipts = table.read("gas_type IS NULL").select(*key, recency().alias("applied"))
     newer = checkpoint(
         current_revisions(batch).join(receipts, key, "left").where(F.isnull("applied") | (recency() > F.col("applied")))
     )
@@ -48,4 +48,4 @@ def merge_revisions(store: Store, batch: DataFrame) -> None:
 
 def read_revised_facts(store: Store) -> DataFrame:
     """The gas facts as they stand, each with the ``revision_id`` it came from; null for an original report."""
-    return store[REVISED_GAS_FACTS].read().where(F.isnotnull("gas_type")).drop("filed_at")
+    return store[REVISED_GAS_FACTS].read("gas_type IS NOT NULL").drop("filed_at")

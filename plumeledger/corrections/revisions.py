@@ -34,16 +34,16 @@ def current_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def revised_reports(reports: DataFrame, current: DataFrame) -> DataFrame:
-    """The raw extract with each revised facility-year replaced by its current revision, or gone if withdrawn."""
-    keyed = reports.withColumn("year", cells.year("report_year"))
-    untouched = lookup_join(keyed, current.select("ghgrp_id", "year"), ["ghgrp_id", "year"], "left_anti")
-    return untouched.select(*reports.columns).unionByName(current.where("NOT withdrawn").select(*reports.columns))
+    """All raw reports of the facilities in ``current``, with each revised year replaced, or gone if withdrawn."""
+    revised_years = current.groupBy("ghgrp_id").agg(F.collect_list("year").alias("revised_years"))
+    replaced = F.array_contains("revised_years", cells.year("report_year")).eqNullSafe(True)
+    standing = lookup_join(reports, revised_years, "ghgrp_id", "inner").where(~replaced)
+    return standing.select(*reports.columns).unionByName(current.where("NOT withdrawn").select(*reports.columns))
 
 
-def touched_facilities(revisions: DataFrame, published_after: datetime | None = None) -> DataFrame:
-    """The ids of the facilities with a valid revision, of any release or only of the later ones."""
-    recent = revisions if published_after is None else revisions.where(F.col("published_at") > published_after)
-    return recent.where(is_valid()).select("ghgrp_id").distinct()
+def released_after(revisions: DataFrame, instant: datetime | None) -> DataFrame:
+    """The revisions published after ``instant``; all of them if it is None."""
+    return revisions if instant is None else revisions.where(F.col("published_at") > instant)
 
 
 def revision_totals(revisions: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def revision_totals(revisions: DataFrame) -> DataFrame:
     revised = F.when(~F.col("withdrawn") & (gases_reported() > 0), report_co2e())
     return (
         report_emissions(revisions, *details, "withdrawn")
-        .where(F.isnotnull("year"))
+        .where("year IS NOT NULL")
         .select("ghgrp_id", "year", *details, revised.alias("revised_co2e"))
     )
 
@@ -86,7 +86,7 @@ def restatement_history(reports: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     originals = (
         report_emissions(reports)
-        .where(F.isnotnull("year"))
+        .where("year IS NOT NULL")
         .groupBy("ghgrp_id", "year")
         .agg(F.sum(report_co2e()).alias("original"))
     )
@@ -111,5 +111,5 @@ def restatement_history(reports: DataFrame, revisions: DataFrame) -> DataFrame:
         .groupBy("published_at", "year")
         .agg(F.sum("n").alias("revision_count"), F.sum("move").cast(TOTAL).alias("change_tonnes"))
         .select("published_at", "year", "revision_count", so_far.alias("total_co2e_tonnes"), "change_tonnes")
-        .where(F.isnotnull("published_at"))
+        .where("published_at IS NOT NULL")
     )

@@ -28,13 +28,12 @@ _FEW_DIGITS = rf"{_SIGN}0*+[0-9]{{0,19}}+0*+(?![0-9])"
 
 def text(name: str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
     """The cell unchanged, or null if it is one of the ``missing`` texts."""
-    cell = identifier(name)
-    return F.expr(f"CASE WHEN {cell} NOT IN ({', '.join(map(literal, missing))}) THEN {cell} END")
+    return F.expr(_text(name, missing))
 
 
 def texts(*names: str) -> list[Column]:
     """:func:`text` of several columns, each under its own name."""
-    return [text(name).alias(name) for name in names]
+    return [F.expr(f"{_text(name)} AS {identifier(name)}") for name in names]
 
 
 def quantity(name: str) -> Column:
@@ -59,13 +58,26 @@ def registry_id(name: str) -> Column:
 
 def flag(name: str, blank: bool = False) -> Column:
     """True if the cell reads ``true`` in any letter case. A missing cell gives ``blank``."""
-    return F.coalesce(text(name).rlike(r"(?i)\Atrue\z"), F.lit(blank))
+    return F.expr(f"coalesce(lower({_text(name)}) = 'true', {blank})")
+
+
+def _text(name: str, missing: Sequence[str] = MISSING_TOKENS) -> str:
+    cell = identifier(name)
+    return f"CASE WHEN {cell} NOT IN ({', '.join(map(literal, missing))}) THEN {cell} END"
 
 
 def _quantity(name: str, reads_as_zero: str) -> Column:
     cell = identifier(name)
+    # Most cells are ASCII, start with 1 to 9 and have no exponent or padding. The cast alone is strict
+    # enough for those, and telling them costs a tenth of matching the pattern.
+    ordinary = " AND ".join(
+        [
+            f"{cell} >= '1' AND {cell} < ':' AND substr({cell}, -1) >= '0' AND octet_length({cell}) = length({cell})",
+            *[f"NOT contains({cell}, '{character}')" for character in "eE,"],
+        ]
+    )
     return F.expr(
-        f"""CASE WHEN {cell} RLIKE r'{_NON_ZERO}' THEN try_cast({cell} AS DECIMAL(18, 2))
+        f"""CASE WHEN {ordinary} OR {cell} RLIKE r'{_NON_ZERO}' THEN try_cast({cell} AS DECIMAL(18, 2))
                  WHEN {cell} RLIKE r'{reads_as_zero}' THEN CAST(0 AS DECIMAL(18, 2))
             END"""
     )

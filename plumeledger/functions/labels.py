@@ -39,5 +39,5 @@ def whole_tonnes_text(tonnes: Column | str) -> Column:
 
 
 def percent_text(fraction: Column) -> Column:
-    """A fraction as ``81.1%``; null stays null."""
+    """A fraction as ``66.7%``; null stays null."""
     return F.concat(F.round(fraction * 100, 1).cast("decimal(20,1)").cast("string"), F.lit("%"))

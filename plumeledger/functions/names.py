@@ -7,15 +7,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plumeledger.config import LEGAL_SUFFIXES
+from plumeledger.functions.quoting import identifier, literal
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
+_WHITE_SPACE = r"\p{IsWhite_Space}+"
 
 
-def name_key(name: Column | str, suffixes: Sequence[str] = LEGAL_SUFFIXES) -> Column:
-    """The key for linking by name: lower case, without full stops, commas, legal forms or spare spaces.
+def name_key(name: str, suffixes: Sequence[str] = LEGAL_SUFFIXES) -> Column:
+    """The linking key of a column of names: lower case, without full stops, commas, legal forms or spare spaces.
 
     Accents and hyphens stay. A null name has the empty key.
     """
-    legal_form = f"(?<!{_WORD_CHARACTER})(?:{'|'.join(map(re.escape, suffixes))})(?!{_WORD_CHARACTER})"
-    words = F.regexp_replace(F.regexp_replace(F.lower(name), "[.,]", ""), legal_form, "")
-    return F.coalesce(F.trim(F.regexp_replace(words, r"\p{IsWhite_Space}+", " ")), F.lit(""))
+    # Testing the initial first spares most positions the slow look behind.
+    initials = re.escape("".join(suffix[0] for suffix in suffixes))
+    legal_form = f"(?=[{initials}])(?<!{_WORD_CHARACTER})(?:{'|'.join(map(re.escape, suffixes))})(?!{_WORD_CHARACTER})"
+    words = f"regexp_replace(replace(replace(lower({identifier(name)}), '.'), ','), {literal(legal_form)}, '')"
+    return F.expr(f"coalesce(trim(regexp_replace({words}, {literal(_WHITE_SPACE)}, ' ')), '')")

@@ -24,20 +24,24 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(_cast(part, "double"), _cast(whole, "double"))
 
 
-def percent(part: Column | str, whole: Column | str, digits: int) -> Column:
-    """``part / whole * 100`` as a decimal with ``digits`` decimals, halves to even; null if ``whole`` is zero.
+def clip(value: Column, limit: float) -> Column:
+    """A non-null ``value``, held between ``-limit`` and ``limit``."""
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
+
+
+def percent(part: str, whole: str, digits: int) -> Column:
+    """``part / whole * 100`` of two SQL expressions, to ``digits`` decimals, halves to even; null if ``whole`` is zero.
 
     Decimal division rounds its quotient, which can push a value that is almost a half onto it.
     The remainder tells exactly on which side the true quotient lies.
     """
-    part, whole = _cast(part, "decimal(21,2)"), _cast(whole, "decimal(21,2)")
-    dividend, divisor = F.abs(part) * 10 ** (digits + 2), F.abs(whole)
-    remainder = F.try_mod(dividend, divisor)
-    floor = F.try_divide(dividend - remainder, divisor).cast("decimal(30,0)")
-    past_half = remainder * 2 - divisor
-    nearest = floor + ((past_half > 0) | ((past_half == 0) & (floor % 2 == 1))).cast("int")
-    step = Decimal(1).scaleb(-digits)
-    return nearest * F.when((part < 0) == (whole < 0), step).otherwise(-step)
+    dividend = f"(abs(CAST({part} AS DECIMAL(21, 2))) * {10 ** (digits + 2)})"
+    divisor = f"abs(CAST({whole} AS DECIMAL(21, 2)))"
+    remainder = f"try_mod({dividend}, {divisor})"
+    floor = f"CAST(try_divide({dividend} - {remainder}, {divisor}) AS DECIMAL(30, 0))"
+    goes_up = f"{remainder} * 2 > {divisor} OR ({remainder} * 2 = {divisor} AND {floor} % 2 = 1)"
+    step = f"{Decimal(1).scaleb(-digits):f}"
+    return F.expr(f"({floor} + int({goes_up})) * IF(({part} < 0) = ({whole} < 0), {step}, -{step})")
 
 
 def _cast(value: Column | str, sql_type: str) -> Column:

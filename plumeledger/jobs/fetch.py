@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from plumeledger.config import P2_HEADERS
 from plumeledger.jobs import tables
 from plumeledger.jobs.concurrency import run_together
 from plumeledger.sources.pages import complete_records, fetch_completeness, page_offsets
@@ -13,18 +14,24 @@ from plumeledger.sources.stored import Store
 log = logging.getLogger(__name__)
 
 
-def fetch_p2_extract(store: Store, pages: DataFrame) -> DataFrame:
-    """Replace the CSV extract with the records of all complete downloads, and return it as read back.
+def fetch_p2_extract(store: Store, pages: DataFrame) -> dict[str, int]:
+    """Replace the CSV extract with the records of all complete downloads. Returns the rows written, by table.
 
     A download that lost a page would pass for a smaller registry. Its records are withheld, and it
     is listed in ``INCOMPLETE_FETCHES`` to be fetched again.
     """
     offsets = materialize(page_offsets(pages))
     fetches = fetch_completeness(offsets)
+    extract = complete_records(pages, offsets, fetches).withColumnsRenamed(P2_HEADERS)
     records, incomplete = run_together(
         store.spark,
-        lambda: store[tables.P2_EXTRACT].replace(complete_records(pages, offsets, fetches)),
+        lambda: store[tables.P2_EXTRACT].replace(extract),
         lambda: store[tables.INCOMPLETE_FETCHES].replace(fetches.where("NOT complete")),
     )
     log.info("Extracted %d registry records and withheld %d incomplete downloads.", records, incomplete)
-    return store[tables.P2_EXTRACT].read()
+    return {tables.P2_EXTRACT.name: records, tables.INCOMPLETE_FETCHES.name: incomplete}
+
+
+def read_p2_extract(store: Store) -> DataFrame:
+    """The stored extract as raw registry records. Its files have the headers that a delivered one needs."""
+    return store[tables.P2_EXTRACT].read().withColumnsRenamed({header: name for name, header in P2_HEADERS.items()})

@@ -32,7 +32,8 @@ DASHBOARD_COPIES = {
             trend_baseline_flag string, `Has P2 Plan` bigint, has_p2_activity boolean, emitter_tier string""",
         views.SECTOR_VIEW: """naics_description string, facility_count bigint, total_co2e_tonnes double,
             avg_co2e_tonnes double, pct_with_p2_plan double, avg_3yr_trend_pct double""",
-        views.PROVINCE_VIEW: "province string, facility_count bigint, total_co2e_tonnes double, pct_with_p2_plan double",
+        views.PROVINCE_VIEW: """province string, facility_count bigint, total_co2e_tonnes double,
+            pct_with_p2_plan double""",
         views.GAS_VIEW: "year bigint, gas_type string, total_co2e_tonnes double, reporting_facility_count bigint",
     }.items()
 }

@@ -50,7 +50,7 @@ def reconcile_facilities(
     top, no_plan = stored.where(is_top_emitter()).agg(F.count("*"), F.count_if(lacks_plan())).first()
     log.info("Reconciled %d facilities; %d have a trend from a low base.", facilities, low_base)
     if top:
-        log.info("%d of %d top emitters (%.1f%%) have no documented prevention plan.", no_plan, top, 100 * no_plan / top)
+        log.info("%d of %d top emitters (%.1f%%) have no documented plan.", no_plan, top, 100 * no_plan / top)
     return {"facilities": facilities, "low_base": low_base, "top_emitters": top, "no_plan": no_plan}
 
 

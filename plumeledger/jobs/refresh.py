@@ -4,14 +4,16 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeledger.config import DATASET_HEADERS, DATASET_TABLES, HeaderMap
 from plumeledger.jobs import tables
-from plumeledger.jobs.clean import open_extracts, prepare_clean_layer
+from plumeledger.jobs.clean import prepare_clean_layer
 from plumeledger.jobs.concurrency import run_together
 from plumeledger.jobs.documents import load_p2_documents
+from plumeledger.jobs.fetch import fetch_p2_extract
+from plumeledger.jobs.inputs import Inputs
 from plumeledger.jobs.publish import publish_views, view_name, view_totals
 from plumeledger.jobs.reconcile import reconcile_facilities
 from plumeledger.jobs.run_log import RunLog
@@ -19,36 +21,32 @@ from plumeledger.jobs.warehouse import load_warehouse
 from plumeledger.ledger import Ledger
 from plumeledger.reporting.views import GAP_VIEW, gap_analysis
 from plumeledger.sources.delivered_files import check_headers, scan_files
+from plumeledger.sources.extracts import read_table
 from plumeledger.sources.scratch import materialize
 from plumeledger.sources.stored import Store
 
 log = logging.getLogger(__name__)
 
 
-def scheduled_refresh(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    csv: bool = False,
-    database: str | None = None,
-    resume: bool = True,
-) -> DataFrame:
+def scheduled_refresh(store: Store, inputs: Inputs, database: str | None = None, resume: bool = True) -> DataFrame:
     """Go from the three raw extracts to the published views, and return the gap view.
 
     A run that stopped is continued after its last finished stage. Pass ``resume=False`` to start
     afresh, for instance because the extracts have changed since.
     """
-    store = Store(spark, output_dir)
+    spark = store.spark
     run = RunLog(store, last_stage="publish_views", resume=resume)
 
     def clean() -> dict[str, int]:
-        audit = prepare_clean_layer(store, open_extracts(spark, input_dir, csv))
+        audit = prepare_clean_layer(store, inputs.open(store))
         return {f"{stage}.{metric}": count for stage, metric, count in audit.collect()}
 
     def publish() -> dict[str, int]:
         publish_views(store, database)
         return dict(view_totals(spark, database).select("view_name", "row_count").collect())
 
+    if inputs.from_pages:
+        run.stage("fetch_p2_extract", partial(fetch_p2_extract, store, read_table(spark, inputs.folder, "p2_pages")))
     run.stage("prepare_clean_layer", clean)
     run_together(
         spark,

@@ -1,5 +1,6 @@
 """The tables that the batch jobs keep."""
 
+from plumeledger.config import P2_HEADERS
 from plumeledger.sources.extracts import P2_COLUMNS, SCHEMAS, text_schema
 from plumeledger.sources.stored import TableSpec
 
@@ -9,7 +10,12 @@ _GAS_MEASURES = "gas_type string, quantity_tonnes decimal(18,2), quantity_co2e_t
 _SOURCE_MEASURES = "source_category string, quantity_co2e_tonnes decimal(18,2)"
 _FLAGS = "has_p2_plan boolean, has_p2_activity boolean"
 
-P2_EXTRACT = TableSpec("extract/p2_records", f"fetch_id bigint, {text_schema(P2_COLUMNS)}", "fetch_p2_extract", "csv")
+P2_EXTRACT = TableSpec(
+    "extract/p2_records",
+    f"fetch_id bigint, {text_schema(P2_HEADERS.get(name, name) for name in P2_COLUMNS)}",
+    "fetch_p2_extract",
+    "csv",
+)
 INCOMPLETE_FETCHES = TableSpec(
     "quarantine/incomplete_fetches",
     "fetch_id bigint, landed_pages bigint, bad_pages bigint, counted_pages bigint, record_count bigint",
@@ -62,7 +68,6 @@ ENRICHED = TableSpec(
        latest_year int, latest_year_co2e_tonnes decimal(18,2), three_year_emissions_trend_pct decimal(10,2),
        trend_baseline_flag string, has_p2_plan int, has_p2_activity int, load_timestamp timestamp""",
     "reconcile_facilities",
-    key=("ghgrp_id",),
 )
 REJECTED_FACILITIES = TableSpec(
     "quarantine/dim_facility", f"{CLEAN_FACILITIES.schema}, reason string", "load_warehouse"

@@ -4,13 +4,18 @@ Facilities are matched by falling into the same stratum and compared through the
 so no pairs of facilities are ever formed.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeledger.functions.labels import emitter_tier
+from plumeledger.functions.numbers import clip
 
 _STRATUM = ("year", "naics_description", "tier")
 _NORMAL_95 = 1.96
+# A shutdown year would outweigh many ordinary ones, so a change counts as a halving or doubling at most.
+_LARGEST_CHANGE = math.log(2)
 
 
 def adoption_effect(totals: DataFrame, plans: DataFrame, facilities: DataFrame, horizon: int = 3) -> DataFrame:
@@ -81,5 +86,6 @@ def _changes(totals: DataFrame, horizon: int) -> DataFrame:
         .withColumns({"log_total": F.ln("total_co2e_tonnes"), "tier": emitter_tier("total_co2e_tonnes")})
         .withColumn("changes", F.array(*changes))
         .select("ghgrp_id", "year", "tier", F.inline("changes"))
-        .where(F.isnotnull("change"))
+        .where("change IS NOT NULL")
+        .withColumn("change", clip(F.col("change"), _LARGEST_CHANGE))
     )

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import add
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,14 @@ def held_out(label: str) -> Column:
     return F.isnotnull(label) & (uniform < HELD_OUT_SHARE)
 
 
+def fit_logistic(training: DataFrame, **parameters: object) -> LogisticRegressionModel:
+    """A logistic regression of ``label`` on ``features``, ready to be sent to executors."""
+    model = LogisticRegression(tol=1e-4, **parameters).fit(training)
+    # The training summary holds the session, which Spark 4.1 cannot serialise once it has observed a write.
+    model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def with_probability(rows: DataFrame, training: DataFrame, name: str, penalty: float) -> DataFrame:
     """Add ``name``: the chance of ``label`` 1 given ``features``, by a logistic regression on ``training``.
 
@@ -46,5 +54,5 @@ def with_probability(rows: DataFrame, training: DataFrame, name: str, penalty: f
     examples, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, examples):
         return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
-    model = LogisticRegression(regParam=penalty / examples, standardization=False, tol=1e-4).fit(training)
+    model = fit_logistic(training, regParam=penalty / examples, standardization=False)
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))

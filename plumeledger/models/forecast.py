@@ -5,6 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumeledger.functions.numbers import clip
 from plumeledger.sources.scratch import checkpoint
 
 RECENT_YEARS = 5
@@ -39,7 +40,7 @@ def forecast_emissions(totals: DataFrame, target_year: int) -> DataFrame:
         "ghgrp_id",
         tonnes.alias("previous_co2e_tonnes"),
         F.col("next_total").alias("actual_co2e_tonnes"),
-        F.exp(F.col("level") + _clipped(expected)).alias("forecast_co2e_tonnes"),
+        F.exp(F.col("level") + clip(expected, _LARGEST_DEVIATION)).alias("forecast_co2e_tonnes"),
     )
 
 
@@ -50,12 +51,8 @@ def _fitted_deviation(training: DataFrame, inputs: list[str]) -> Column:
         return F.lit(least or 0.0)
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(training)
     model = LinearRegression(solver="normal", regParam=1e-4).fit(assembled)
-    return sum((F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients)), F.lit(model.intercept))
+    return model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients))
 
 
 def _off_level(log_total: Column) -> Column:
-    return _clipped(F.coalesce(log_total - F.col("level"), F.lit(0.0)))
-
-
-def _clipped(deviation: Column) -> Column:
-    return F.greatest(F.least(deviation, F.lit(_LARGEST_DEVIATION)), F.lit(-_LARGEST_DEVIATION))
+    return clip(F.coalesce(log_total - F.col("level"), F.lit(0.0)), _LARGEST_DEVIATION)

@@ -1,9 +1,9 @@
 """Proposing links for unlinked registry records, by a model trained on the records linked by id.
 
 A candidate is a facility that some part of the record's name singles out: a word, or two adjacent
-words, that only this facility has borne, be it anywhere, in the record's province, or in its
-province and sector. Every such clue leads to one facility, so a common word such as "plant" costs
-one row and never pairs everyone who shares it.
+words, that only this facility has borne, be it anywhere or in the record's province and sector.
+Every such clue leads to one facility, so a common word such as "plant" costs one row and never
+pairs everyone who shares it.
 """
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,73 +18,96 @@ from plumeledger.sources.scratch import materialize
 
 _DESCRIPTION = ("name_key", "province", "naics_code")
 _SITE = ("npri_id", *_DESCRIPTION, "record_count")
-_PENALTY = 0.5
+_PENALTY = 0.05
 
 
 def propose_links(reports: DataFrame, links: DataFrame, least_probability: float = 0.5) -> DataFrame:
-    """For each unlinked site, its likeliest facility if that has at least ``least_probability``, with the evidence.
+    """Each unlinked site's likeliest candidate with the evidence, ``recommended`` from ``least_probability`` up.
 
     A site is the records that share an id, name key, province and sector code. The facility id a
     record claims for itself is not used, so it can serve as an independent check.
     """
     sites = materialize(
-        links.where("match_method <> 'name' AND name_key <> ''")
+        with_name_key(links.where("match_method <> 'name'"))
         .groupBy("npri_id", *_DESCRIPTION, F.col("ghgrp_id").alias("linked_ghgrp_id"))
         .agg(F.count("*").alias("record_count"))
     )
     agreement = _agreement()
     pairs = materialize(
         _candidates(sites, reports)
-        .withColumns({**agreement, "label": (F.col("ghgrp_id") == F.col("linked_ghgrp_id")).cast("int")})
-        .drop("facility")
+        .withColumns(agreement)
+        .groupBy(*sites.columns, "facility.ghgrp_id")
+        .agg(F.max(F.struct(*agreement)).alias("closest"))
+        .selectExpr(*_SITE, "ghgrp_id", "closest.*", "int(ghgrp_id = linked_ghgrp_id) AS label")
     )
     described = VectorAssembler(inputCols=list(agreement), outputCol="features").transform(pairs)
     # Equal names link without a model, so they are no example of the cases that it must decide.
     training = described.where("label IS NOT NULL AND name_similarity < 1")
-    scored = with_probability(described.where(F.isnull("label")), training, "match_probability", _PENALTY)
+    scored = with_probability(described.where("label IS NULL"), training, "match_probability", _PENALTY)
     return (
         scored.groupBy(*_SITE)
         .agg(F.max(F.struct("match_probability", "ghgrp_id", *agreement)).alias("best"))
         .select(*_SITE, "best.ghgrp_id", "best.match_probability", *[f"best.{name}" for name in agreement])
-        .where(F.col("match_probability") >= least_probability)
+        .withColumn("recommended", F.col("match_probability") >= least_probability)
     )
 
 
 def _candidates(sites: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each site with every facility that its name singles out, and how that facility described itself."""
+    """Each site with every ``facility`` that its name singles out, as that facility described itself.
+
+    Most unlinked sites have no facility at all. To show the model what turns up for those, a linked
+    site also gets the facilities it would single out if its own did not exist.
+    """
     borne = report_identities(reports).select("ghgrp_id", "facility_name", "province", "naics_code").distinct()
-    telling = (
+    bearers = (
         _with_clues(with_name_key(borne))
+        .groupBy("clue", "ghgrp_id")
+        .agg(F.max(F.struct("ghgrp_id", *_DESCRIPTION)).alias("facility"))
         .groupBy("clue")
-        .agg(F.min(F.struct("ghgrp_id", *_DESCRIPTION)).alias("facility"), F.max("ghgrp_id").alias("ghgrp_id"))
-        .where("facility.ghgrp_id = ghgrp_id")
+        .agg(F.min("facility").alias("one"), F.max("facility").alias("other"), F.count("*").alias("bearers"))
+        .where("bearers <= 2")
     )
+    singled_out = """CASE WHEN bearers = 1 OR other.ghgrp_id = linked_ghgrp_id THEN one
+                          WHEN one.ghgrp_id = linked_ghgrp_id THEN other END AS facility"""
     return (
-        lookup_join(_with_clues(sites), telling, "clue", "inner")
-        .groupBy(*sites.columns, "ghgrp_id")
-        .agg(F.max("facility").alias("facility"))
+        lookup_join(_with_clues(sites), bearers, "clue", "inner")
+        .selectExpr(*sites.columns, singled_out)
+        .where("facility IS NOT NULL")
+        .distinct()
     )
 
 
 def _with_clues(rows: DataFrame) -> DataFrame:
+    parts = "array_union(words, transform(words, (word, index) -> word || ' ' || get(words, index + 1)))"
     return (
         rows.withColumn("words", F.split("name_key", " "))
-        .withColumn("part", F.expr("explode(words || transform(words, (word, i) -> word || ' ' || get(words, i + 1)))"))
+        .withColumn("part", F.explode(F.expr(parts)))
         .where("part <> ''")
-        .selectExpr(
-            *rows.columns,
-            "explode(array(xxhash64(part), xxhash64(part, province), xxhash64(part, province, naics_code))) AS clue",
-        )
+        .selectExpr(*rows.columns, "explode(array(xxhash64(part), xxhash64(part, province, naics_code))) AS clue")
     )
 
 
 def _agreement() -> dict[str, Column]:
-    """How alike a site and a facility are. A field counts 1 if it agrees, -1 if not and 0 if either side lacks it."""
-    mine, theirs = F.col("name_key"), F.col("facility.name_key")
-    my_words, their_words = F.split(mine, " "), F.split(theirs, " ")
+    """How alike a site and a facility are. A field counts 1 if it agrees, -1 if not and 0 if either side lacks it.
+
+    The words that two names do not share are alike after a typing error, and unlike between namesakes.
+    """
+    mine, theirs = F.split("name_key", " "), F.split("facility.name_key", " ")
+    only_mine, only_theirs = (F.array_join(F.array_except(*sides), " ") for sides in ((mine, theirs), (theirs, mine)))
     return {
-        "name_similarity": 1 - F.levenshtein(mine, theirs) / F.greatest(F.length(mine), F.length(theirs)),
-        "shared_words": F.size(F.array_intersect(my_words, their_words)) / F.size(F.array_union(my_words, their_words)),
-        "province_agreement": F.expr("coalesce(int(province = facility.province) * 2 - 1, 0)"),
-        "sector_agreement": F.expr("coalesce(int(naics_code = facility.naics_code) * 2 - 1, 0)"),
+        "name_similarity": _shared_letter_pairs(F.col("name_key"), F.col("facility.name_key")),
+        "leftover_similarity": _shared_letter_pairs(only_mine, only_theirs),
+        "first_word_agreement": _field_agreement(mine[0], theirs[0]),
+        "province_agreement": _field_agreement(F.col("province"), F.col("facility.province")),
+        "sector_agreement": _field_agreement(F.col("naics_code"), F.col("facility.naics_code")),
     }
+
+
+def _shared_letter_pairs(one: Column, other: Column) -> Column:
+    """The Jaccard similarity of two texts' bigrams, which unlike an edit distance is linear in their length."""
+    pairs = [F.regexp_extract_all(text, F.lit("(?=(..))"), 1) for text in (one, other)]
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(*pairs)), F.size(F.array_union(*pairs))), F.lit(0.0))
+
+
+def _field_agreement(one: Column, other: Column) -> Column:
+    return F.coalesce((one == other).cast("int") * 2 - 1, F.lit(0))

@@ -1,18 +1,17 @@
 """Predicting the sector of facilities that declare none."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeledger.config import LARGE_EMITTER_TONNES
 from plumeledger.functions.names import name_key
-from plumeledger.models.features import SHARE_COLUMNS, gas_shares, held_out
+from plumeledger.models.features import SHARE_COLUMNS, fit_logistic, gas_shares, held_out
 from plumeledger.sources.scratch import checkpoint
 
-# Words such as "landfill" tell a sector; a word in fewer names than this is only a place or an owner.
+# Common words such as "landfill" tell a sector; rare ones only name a place or an owner.
 _LEAST_NAMES_PER_WORD = 8
-_VOCABULARY = 2**11
+_VOCABULARY = 256
 _TRACE_SHARE = 1e-5
 
 
@@ -35,15 +34,15 @@ def impute_sectors(facilities: DataFrame, reports: DataFrame) -> DataFrame:
     training = described.where("known_sector IS NOT NULL AND NOT held_out")
     sectors = StringIndexer(inputCol="known_sector", outputCol="label").fit(training)
     if len(sectors.labels) < 2:
-        return described.select(*shown, F.lit(next(iter(sectors.labels), None)).cast("string").alias("predicted_sector"))
+        only_sector = F.lit(sectors.labels[0] if sectors.labels else None).cast("string")
+        return described.select(*shown, only_sector.alias("predicted_sector"))
 
     words = CountVectorizer(
         inputCol="words", outputCol="used", minDF=_LEAST_NAMES_PER_WORD, vocabSize=_VOCABULARY, binary=True
     ).fit(training)
     assembler = VectorAssembler(inputCols=[*measures, *(["used"] if words.vocabulary else [])], outputCol="features")
-    model = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=100, tol=1e-4).fit(
-        sectors.transform(assembler.transform(words.transform(training)))
-    )
+    examples = sectors.transform(assembler.transform(words.transform(training)))
+    model = fit_logistic(examples, family="multinomial", regParam=1e-5, maxIter=50)
     predicted = model.transform(assembler.transform(words.transform(described)))
     named = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors.labels)
     return named.transform(predicted).select(*shown, "predicted_sector")

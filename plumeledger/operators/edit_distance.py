@@ -30,7 +30,7 @@ def near_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     ``block``, ``left_text``, ``right_text`` and ``edit_distance``, counted in code points.
     """
     left, right = (
-        side.where(F.isnotnull("block")).select("block", "text", F.xxhash64("block", "text").alias("id"))
+        side.where("block IS NOT NULL").select("block", "text", F.xxhash64("block", "text").alias("id"))
         for side in (left, right)
     )
     left_signatures = _segment_signatures(left, _edited_layouts())

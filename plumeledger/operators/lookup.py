@@ -28,7 +28,7 @@ def lookup_join(
 
     A lookup under the session's broadcast threshold is left to Spark, which then shuffles nothing.
     Beyond it, a sample finds the hot keys; their rows are salted and only their lookup rows are
-    repeated. The sample steers the partitioning and never the result.
+    repeated. Rows with a null key are spread evenly. The sample steers the partitioning, never the result.
 
     ``sample_from`` is a cheaper frame with about the same keys, for when ``rows`` is costly to compute.
     """
@@ -40,14 +40,13 @@ def lookup_join(
     if rows.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"The keys {keys} must have the same types on both sides to hash alike.")
 
-    hot = hot_keys(rows if sample_from is None else sample_from, keys)
-    if not hot:
-        return rows.join(lookup, keys, how)
-    pieces = _pieces(keys, hot)
-    # The partition number splits even identical rows, and a retried task salts its rows as before.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
+    pieces = _pieces(keys, hot_keys(rows if sample_from is None else sample_from, keys))
+    # The partition number splits even identical rows. Unlike a random salt, it is the same when a task is retried.
+    spread = F.hash(F.spark_partition_id(), "*")
+    matches_nothing = F.expr(" OR ".join(f"{identifier(key)} IS NULL" for key in keys))
+    salt = F.when(matches_nothing, spread).when(pieces > 1, F.pmod(spread, pieces)).otherwise(0)
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    return rows.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -67,6 +66,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    if not hot:
+        return F.lit(1)
     key = f"xxhash64({', '.join(map(identifier, keys))})"
     hashes = ", ".join(f"{hashed}L" for hashed in hot)
     counts = ", ".join(map(str, hot.values()))

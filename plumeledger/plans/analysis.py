@@ -7,7 +7,7 @@ from plumeledger.cleaning.facts import categorised_sources, unpivot_gases
 from plumeledger.cleaning.reports import report_emissions
 from plumeledger.ledger import Ledger
 from plumeledger.reconcile.flags import yearly_plans
-from plumeledger.reconcile.totals import yearly_gas_totals
+from plumeledger.reconcile.totals import yearly_gas_columns
 from plumeledger.reporting.views import gap_analysis
 from plumeledger.sources.extracts import read_table
 from plumeledger.sources.stored import Store
@@ -37,7 +37,7 @@ def facility_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gas_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gas's change from the year before, split into continuing, entering and leaving facilities."""
-    return composition.gas_year_over_year(yearly_gas_totals(read_table(spark, data_dir, "gas_reports")))
+    return composition.gas_year_over_year(yearly_gas_columns(read_table(spark, data_dir, "gas_reports")))
 
 
 def source_mix_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:

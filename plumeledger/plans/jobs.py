@@ -6,6 +6,7 @@ from plumeledger.cleaning.facts import gas_facts
 from plumeledger.cleaning.registry import link_records
 from plumeledger.jobs import clean, documents, fetch, publish, reconcile, refresh, tables, warehouse
 from plumeledger.jobs.concurrency import run_together
+from plumeledger.jobs.inputs import Inputs
 from plumeledger.ledger import Ledger
 from plumeledger.operators.lookup import lookup_join
 from plumeledger.sources.extracts import read_table
@@ -14,12 +15,15 @@ from plumeledger.sources.stored import Store
 
 def fetch_p2_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat registry extract, written as CSV from the pages of complete downloads and read back."""
-    return fetch.fetch_p2_extract(Store.temporary(spark), read_table(spark, data_dir, "p2_pages"))
+    store = Store.temporary(spark)
+    fetch.fetch_p2_extract(store, read_table(spark, data_dir, "p2_pages"))
+    return fetch.read_p2_extract(store)
 
 
 def prepare_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four clean tables, and account for every row that went in, was dropped or came out."""
-    return clean.prepare_clean_layer(Store.temporary(spark), clean.open_extracts(spark, data_dir))
+    store = Store.temporary(spark)
+    return clean.prepare_clean_layer(store, Inputs(data_dir).open(store))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def top_emitters_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole restartable refresh; the gap view it publishes, over the facilities the warehouse accepts."""
-    return refresh.scheduled_refresh(spark, data_dir, Store.temporary(spark).root)
+    return refresh.scheduled_refresh(Store.temporary(spark), Inputs(data_dir))
 
 
 def refresh_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

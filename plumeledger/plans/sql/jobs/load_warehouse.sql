@@ -5,7 +5,8 @@ offered AS (
     UNION ALL
     SELECT 'fact_emissions_by_gas', ghgrp_id, quantity_co2e_tonnes, year IS NOT NULL FROM {{ emitted_gases }}
     UNION ALL
-    SELECT 'fact_emissions_by_source', ghgrp_id, quantity_co2e_tonnes, year IS NOT NULL AND length(source_category) <= 100
+    SELECT 'fact_emissions_by_source', ghgrp_id, quantity_co2e_tonnes,
+           year IS NOT NULL AND length(source_category) <= 100
     FROM {{ source_facts }}
 )
 SELECT table_name, count(*) FILTER (loaded) AS loaded_rows, count(*) FILTER (NOT loaded) AS rejected_rows,

@@ -40,7 +40,7 @@ def stream_plan_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open alerts for facility-years that a correction moved across the top-emitter threshold."""
     store, arriving = Store.temporary(spark), stream_table(spark, data_dir, "gas_revisions")
-    await_all(revisions.start_threshold_alerts(store, arriving, Ledger.open(spark, data_dir).totals))
+    await_all(revisions.start_threshold_alerts(store, arriving, Ledger.open(spark, data_dir)))
     return store[revisions.OPEN_ALERTS].read()
 
 

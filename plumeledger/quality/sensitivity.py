@@ -36,7 +36,8 @@ def identity_fragmentation(reports: DataFrame) -> DataFrame:
 
 def keyed_by_name(reports: DataFrame) -> DataFrame:
     """Raw reports with the name key in place of the facility id; an empty key counts as a missing id."""
-    keyed = with_computed(reports, "name_key", name_key(cells.text("facility_name")))
+    named = reports.withColumn("facility_name", cells.text("facility_name"))
+    keyed = with_computed(named, "name_key", name_key("facility_name"))
     # The prefix keeps a facility called "Null" from reading as a missing cell.
     return keyed.withColumn("ghgrp_id", F.expr("'name:' || nullif(name_key, '')")).drop("name_key")
 

@@ -58,7 +58,7 @@ def facility_maxima(records: DataFrame, facilities: DataFrame, **values: Column)
     sites = typed.groupBy("npri_id", "facility_name").agg(*[F.max(value).alias(name) for name, value in values.items()])
     return (
         link(sites, facilities, sample_from=typed)
-        .where(F.col("ghgrp_id").isNotNull())
+        .where("ghgrp_id IS NOT NULL")
         .groupBy("ghgrp_id")
         .agg(*[F.max(name).alias(name) for name in values])
     )
@@ -66,10 +66,10 @@ def facility_maxima(records: DataFrame, facilities: DataFrame, **values: Column)
 
 def yearly_plans(records: DataFrame, facilities: DataFrame) -> DataFrame:
     """For each facility and year with linked raw records, whether any of them has a plan."""
-    typed = typed_records(records).where(F.col("year").isNotNull())
+    typed = typed_records(records).where("year IS NOT NULL")
     return (
         link(typed, facilities, sample_from=typed)
-        .where(F.col("ghgrp_id").isNotNull())
+        .where("ghgrp_id IS NOT NULL")
         .groupBy("ghgrp_id", "year")
         .agg(F.max("has_p2_plan").alias("has_p2_plan"))
     )

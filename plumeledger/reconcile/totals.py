@@ -27,7 +27,7 @@ def yearly_totals(reports: DataFrame) -> DataFrame:
 def totals_of_facts(facts: DataFrame, key: str) -> DataFrame:
     """The same totals as :func:`yearly_totals`, from stored gas facts keyed by ``key``."""
     return (
-        facts.where(F.col("year").isNotNull())
+        facts.where("year IS NOT NULL")
         .groupBy(key, "year")
         .agg(
             F.sum("quantity_co2e_tonnes").try_cast(QUANTITY).alias("total_co2e_tonnes"),
@@ -36,19 +36,25 @@ def totals_of_facts(facts: DataFrame, key: str) -> DataFrame:
     )
 
 
+def yearly_gas_columns(reports: DataFrame) -> DataFrame:
+    """Each facility-year's CO2e in one column per gas, named after the gas; null for a gas without a fact."""
+    sums = [F.sum(gas.co2e).alias(gas.name) for gas in GASES]
+    return _dated_emissions(reports).groupBy("ghgrp_id", "year").agg(*sums)
+
+
 def yearly_gas_totals(reports: DataFrame) -> DataFrame:
     """``quantity_co2e_tonnes`` for each facility, year and ``gas_type`` with a fact, from raw reports.
 
-    The gases travel through the shuffle side by side and are unpivoted after it.
+    The gases travel through the shuffle side by side. Unlike ``unpivot``, ``stack`` then keeps the
+    partitioning, so counting distinct facilities needs no further shuffle.
     """
+    gases = ", ".join(f"'{gas.name}', {gas.name}" for gas in GASES)
     return (
-        _dated_emissions(reports)
-        .groupBy("ghgrp_id", "year")
-        .agg(*[F.sum(gas.co2e).alias(gas.name) for gas in GASES])
-        .unpivot(["ghgrp_id", "year"], [gas.name for gas in GASES], "gas_type", "quantity_co2e_tonnes")
-        .where(F.col("quantity_co2e_tonnes").isNotNull())
+        yearly_gas_columns(reports)
+        .selectExpr("ghgrp_id", "year", f"stack({len(GASES)}, {gases}) AS (gas_type, quantity_co2e_tonnes)")
+        .where("quantity_co2e_tonnes IS NOT NULL")
     )
 
 
 def _dated_emissions(reports: DataFrame) -> DataFrame:
-    return report_emissions(reports).where(F.col("year").isNotNull())
+    return report_emissions(reports).where("year IS NOT NULL")

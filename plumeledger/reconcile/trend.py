@@ -26,19 +26,20 @@ def rolling_trend(
     """
     history = Window.partitionBy(key).orderBy("year")
     old_enough = history.rangeBetween(Window.unboundedPreceding, -years)
-    total, base, peak = F.col("total_co2e_tonnes"), F.col("base_co2e_tonnes"), F.col("peak_co2e_tonnes")
+    total, base, peak = "total_co2e_tonnes", "base_co2e_tonnes", "peak_co2e_tonnes"
+    low_base = F.expr(f"{base} <> 0 AND {peak} <> 0 AND {base} < {peak} * {low_base_share:f}")
     return totals.select(
         key,
         "year",
         total,
         F.last("year").over(old_enough).alias("base_year"),
-        F.last(total).over(old_enough).alias("base_co2e_tonnes"),
-        F.max(total).over(history).alias("peak_co2e_tonnes"),
+        F.last(total).over(old_enough).alias(base),
+        F.max(total).over(history).alias(peak),
         F.lead("year").over(history).alias("next_year"),
     ).withColumns(
         {
-            "trend_pct": percent(total - base, base, digits=2).try_cast(TREND_PERCENT),
-            "trend_baseline_flag": F.when((base != 0) & (peak != 0) & (base < peak * low_base_share), LOW_BASE_FLAG),
+            "trend_pct": percent(f"{total} - {base}", base, digits=2).try_cast(TREND_PERCENT),
+            "trend_baseline_flag": F.when(low_base, LOW_BASE_FLAG),
         }
     )
 
@@ -49,7 +50,7 @@ def latest_trend(
     """One row per facility: the :func:`rolling_trend` of its own latest year."""
     return (
         rolling_trend(totals, key, years, low_base_share)
-        .where(F.col("next_year").isNull())
+        .where("next_year IS NULL")
         .selectExpr(
             key,
             "year AS latest_year",

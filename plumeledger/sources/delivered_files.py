@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plumeledger.config import DATASET_HEADERS, HeaderMap
 from plumeledger.functions import cells
+from plumeledger.operators.projection import with_computed
 
 # The dataset of a delivered file is the first whose pattern occurs in the file's name.
 DATASET_FILE_NAMES = {"source": "(?i)source", "gas": "(?i)gas", "p2": "(?i)p2|prevention"}
@@ -46,7 +47,7 @@ def check_headers(files: DataFrame, headers: Mapping[str, HeaderMap] = DATASET_H
     required = F.try_element_at(F.from_json(F.lit(json.dumps(headers)), "map<string, map<string, string>>"), "dataset")
     absent = F.map_filter(required, lambda _, header: ~F.array_contains("header", header))
     return (
-        files.withColumn("header", _header())
+        with_computed(files, "header", _header())
         .withColumn("missing_columns", F.array_join(F.sort_array(F.map_keys(absent)), ","))
         .withColumn("accepted", F.col("missing_columns").eqNullSafe(""))
         .drop("header")
@@ -57,8 +58,7 @@ def scan_files(files: DataFrame, dataset: str, headers: Mapping[str, HeaderMap]
     """The records of a dataset's accepted files, as text under the canonical column names, with their ``file_id``."""
     names, required = list(headers[dataset]), F.lit(list(headers[dataset].values()))
     accepted = (
-        files.where(F.col("dataset") == dataset)
-        .withColumn("header", _header())
+        with_computed(files.where(F.col("dataset") == dataset), "header", _header())
         .where(F.size(F.array_except(required, "header")) == 0)
         .withColumn("places", F.transform(required, lambda header: F.array_position("header", header).cast("int") - 1))
     )

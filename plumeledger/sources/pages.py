@@ -57,7 +57,7 @@ def flatten_records(pages: DataFrame, *keep: str) -> DataFrame:
     """One text row per record of each good page, with the page's columns ``keep``. Empty values are null."""
     return (
         parse_pages(pages)
-        .where(F.isnull("problem"))
+        .where("problem IS NULL")
         .select(*keep, F.explode("records").alias("json"))
         .select(*keep, F.from_json("json", RECORD_SCHEMA).alias("record"))
         .selectExpr(*keep, *[f"nullif(record.{field}, '') AS {name}" for name, field in RECORD_FIELDS.items()])

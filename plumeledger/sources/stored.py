@@ -68,16 +68,17 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._current_writes())
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not change the returned frame."""
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The table as it stands now; later writes do not change the frame. ``where`` filters at the files."""
         writes = self._require_writes()
+        rows = self._read_writes(writes).where(where)
         upserts = [write for write in writes if write.endswith("-upsert")]
         if not upserts:
-            return self._read_writes(writes).select(*self._column_names())
+            return rows.select(*self._column_names())
         key = F.struct(*self.spec.key).alias("_key")
         last_upserts = self._read_writes(upserts).groupBy(key).agg(F.max("_write").alias("_last_upsert"))
         return (
-            lookup_join(self._read_writes(writes).select("*", key), last_upserts, "_key")
+            lookup_join(rows.select("*", key), last_upserts, "_key")
             .where("NOT _deleted AND (_last_upsert IS NULL OR _write >= _last_upsert)")
             .select(*self._column_names())
         )

@@ -37,7 +37,7 @@ def start_page_ingest(store: Store, pages: DataFrame, every: str | None = None)
     """Append each record of the good pages the first time it is seen, and keep the bad pages with their problem."""
     sinks = {
         _RECORDS_FOLDER: distinct_records(flatten_records(pages)),
-        _BAD_PAGES_FOLDER: parse_pages(pages).where(F.isnotnull("problem")).select(*pages.columns, "problem"),
+        _BAD_PAGES_FOLDER: parse_pages(pages).where("problem IS NOT NULL").select(*pages.columns, "problem"),
     }
     return [
         start_stream(store, folder, rows.writeStream.format("parquet").option("path", f"{store.root}/{folder}"), every)

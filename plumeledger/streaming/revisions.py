@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumeledger.corrections.revisions import current_totals, threshold_crossings
 from plumeledger.functions import cells
+from plumeledger.ledger import Ledger
 from plumeledger.sources.scratch import materialize
 from plumeledger.sources.stored import Store, TableSpec
 from plumeledger.streaming.runner import start_merging
@@ -30,13 +31,13 @@ REVISION_ACTIVITY = TableSpec(
 
 
 def start_threshold_alerts(
-    store: Store, revisions: DataFrame, totals: DataFrame, every: str | None = None
+    store: Store, revisions: DataFrame, ledger: Ledger, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep in ``OPEN_ALERTS`` the facility-years whose current revision crosses the top-emitter threshold.
 
-    ``totals`` are the original yearly totals. An alert goes when a newer revision takes it back.
+    The ledger's gas reports give the original totals. An alert goes when a newer revision takes it back.
     """
-    alerts, originals = store[OPEN_ALERTS].create_if_absent(), materialize(totals)
+    alerts, originals = store[OPEN_ALERTS].create_if_absent(), materialize(ledger.totals)
 
     def merge(changed: DataFrame) -> None:
         alerts.upsert(threshold_crossings(changed, originals), deleted=F.isnull("direction"))
@@ -48,7 +49,7 @@ def start_revision_activity(store: Store, revisions: DataFrame, every: str | Non
     """Keep in ``REVISION_ACTIVITY`` the revisions, withdrawals and late publications by week of filing and province."""
     delay = F.unix_micros("published_at") - F.unix_micros("filed_at")
     activity = (
-        revisions.where(F.isnotnull("filed_at"))
+        revisions.where("filed_at IS NOT NULL")
         .select("revision_id", "filed_at", "published_at", "withdrawn", *cells.texts("province"))
         .dropDuplicates(["revision_id"])
         .groupBy(_monday_in_utc("filed_at").alias("week_start"), "province")

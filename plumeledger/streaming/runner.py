@@ -7,23 +7,31 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plumeledger.sources.stored import Store
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the number of keys, so it is kept on disk, and each batch checkpoints only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_stream(store: Store, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
     """Start a stream that looks for input ``every`` so often (``"5 minutes"``), or stops once it has caught up.
 
-    State is kept in RocksDB, on disk and not on the heap, unless the session has chosen a state store.
+    The state settings apply to this stream alone, and only where the session has made no choice.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    chosen = store.spark.conf.get(_STATE_STORE, None)
-    store.spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    conf = store.spark.conf
+    unset = [setting for setting in _STATE_SETTINGS if conf.get(setting, None) is None]
+    for setting in unset:
+        conf.set(setting, _STATE_SETTINGS[setting])
     try:
         return writer.start(checkpointLocation=f"{store.root}/checkpoints/{name}")
     finally:
-        if not chosen:
-            store.spark.conf.unset(_STATE_STORE)
+        for setting in unset:
+            conf.unset(setting)
 
 
 def start_merging(

@@ -47,6 +47,7 @@ ODD_QUANTITIES = [
 ]
 PROVINCES = ["Averond", "Averond", "Brelmark", "Côte-Vélune", "Dunvarrek", "AVEROND", "P" * 51, None]
 SECTORS = ["Bulk kiln firing", "Bulk kiln firing", "Ore digging", "Steel, rolled", "Pulp", "Resin", "Power", None]
+TOTAL_AS_TEXT = '{"recordsTotal":"3","data":[]}'
 FACILITIES = 150
 START = datetime(2026, 1, 1, tzinfo=UTC)
 
@@ -159,7 +160,7 @@ class _Maker(random.Random):
                 for _ in range(self.choice([0, 1, 1, 1, 1, 1, 2, 2, 3])):
                     records = [self.page_record() for _ in range(min(3, total - start))]
                     body = json.dumps({"recordsTotal": total, "data": records}, ensure_ascii=self.random() < 0.5)
-                    spoilt = [None, "", body[:-1], body + "x", body + body, f"[{body}]", '{"recordsTotal":"3","data":[]}']
+                    spoilt = [None, "", body[:-1], body + "x", body + body, f"[{body}]", TOTAL_AS_TEXT]
                     pages.append(
                         {
                             "page_id": self.next_id(),

@@ -3,7 +3,7 @@
 import csv
 import io
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import duckdb
@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plumeledger import Ledger
 from plumeledger.plans.sql import statement
 from plumeledger.sources.extracts import SCHEMAS
 
@@ -28,7 +29,8 @@ def as_if_large(spark):
 def arrow_table(schema, rows):
     """Rows given as tuples, or as dicts that may leave columns out, under a DDL schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark, schema, rows):
@@ -40,6 +42,10 @@ def raw(spark, table, rows):
     return frame(spark, SCHEMAS[table], rows)
 
 
+def ledger_of(spark, reports, records=()):
+    return Ledger.of(gas_reports=raw(spark, "gas_reports", reports), p2_records=raw(spark, "p2_records", records))
+
+
 def land(folder, table, rows):
     """Add a file of rows to a raw table that is a folder."""
     target = folder / f"{table}.parquet"
@@ -58,6 +64,18 @@ def record(npri_id, year, plan="false", **cells):
     return _as_text({"npri_id": npri_id, "report_year": year, "has_p2_plan": plan, **cells})
 
 
+def revision(revision_id, month, *report_of, withdrawn=False, filed=..., **cells):
+    """A revision published in ``month`` of 2026, and filed in the same month or in the month ``filed``."""
+    filed = month if filed is ... else filed
+    return {
+        **report(*report_of, **cells),
+        "revision_id": revision_id,
+        "filed_at": filed and datetime(2026, filed, 1, tzinfo=UTC),
+        "published_at": datetime(2026, month, 28, tzinfo=UTC),
+        "withdrawn": withdrawn,
+    }
+
+
 def csv_text(header, rows, line_end="\n"):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows([header, *rows])
