@@ -13,9 +13,14 @@ MATCH_METHODS = ("id", "name", "none")
 LINK_COLUMNS = ("ghgrp_id", "match_method", "npri_id", "year", "facility_name", "has_p2_plan", "has_p2_activity")
 
 
+def required_columns(records: DataFrame) -> DataFrame:
+    """The eight columns that the analysis uses, still as text, with missing cells as null."""
+    return records.select(*cells.texts(*P2_HEADERS))
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
-    """The required columns, still as text, without the repeats that overlapping pages leave."""
-    return records.select(*cells.texts(*P2_HEADERS)).distinct()
+    """The required columns without the repeats that overlapping pages leave."""
+    return required_columns(records).distinct()
 
 
 def typed_records(records: DataFrame, blank_flag: bool = False) -> DataFrame:

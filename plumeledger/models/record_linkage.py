@@ -69,8 +69,9 @@ def _candidates(sites: DataFrame, reports: DataFrame) -> DataFrame:
     )
     singled_out = """CASE WHEN bearers = 1 OR other.ghgrp_id = linked_ghgrp_id THEN one
                           WHEN one.ghgrp_id = linked_ghgrp_id THEN other END AS facility"""
+    # Without the hint, Spark would take the clues for as few as their sites and might broadcast them.
     return (
-        lookup_join(_with_clues(sites), bearers, "clue", "inner")
+        lookup_join(_with_clues(sites).hint("merge"), bearers, "clue", "inner")
         .selectExpr(*sites.columns, singled_out)
         .where("facility IS NOT NULL")
         .distinct()

@@ -33,17 +33,19 @@ def near_texts(left: DataFrame, right: DataFrame) -> DataFrame:
         side.where("block IS NOT NULL").select("block", "text", F.xxhash64("block", "text").alias("id"))
         for side in (left, right)
     )
-    left_signatures = _segment_signatures(left, _edited_layouts())
-    right_signatures = _segment_signatures(right, [(*skipped, 0, 0) for skipped in combinations(range(SEGMENTS), 2)])
-    crowded = materialize(_crowded_signatures(left_signatures, right_signatures))
-
-    candidates = _sharing_a_signature(left_signatures.join(crowded, "signature", "left_anti"), right_signatures)
-    if not crowded.isEmpty():
-        variants = [
-            _deletion_signatures(side.join(lookup_join(signed, crowded, "signature", "left_semi"), "id", "left_semi"))
-            for side, signed in ((left, left_signatures), (right, right_signatures))
-        ]
-        candidates = candidates.unionByName(_sharing_a_signature(*variants))
+    unedited = [(*skipped, 0, 0) for skipped in combinations(range(SEGMENTS), 2)]
+    signatures = _both_sides(_segment_signatures(left, _edited_layouts()), _segment_signatures(right, unedited))
+    crowded = materialize(_crowded_signatures(signatures))
+
+    if crowded.isEmpty():
+        candidates = _sharing_a_signature(signatures)
+    else:
+        marked = materialize(lookup_join(signatures, crowded, "signature"))
+        crowded_ids = marked.where("is_crowded").select("id").distinct()
+        variants = [_deletion_signatures(side.join(crowded_ids, "id", "left_semi")) for side in (left, right)]
+        candidates = _sharing_a_signature(marked.where("is_crowded IS NULL")).unionByName(
+            _sharing_a_signature(_both_sides(*variants))
+        )
 
     return (
         candidates.distinct()
@@ -90,15 +92,18 @@ def _segment_signatures(texts: DataFrame, layouts: Sequence[Layout]) -> DataFram
     )
 
 
-def _crowded_signatures(left: DataFrame, right: DataFrame) -> DataFrame:
+def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The signatures of both sides, written out: Spark would take them for as few as their texts and broadcast them."""
+    return materialize(left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False))))
+
+
+def _crowded_signatures(signatures: DataFrame) -> DataFrame:
     """The signatures with more pairs than their texts have deletion variants."""
     return (
-        left.withColumn("is_left", F.lit(True))
-        .unionByName(right.withColumn("is_left", F.lit(False)))
-        .groupBy("signature", "size")
+        signatures.groupBy("signature", "size")
         .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
         .where("double(lefts) * rights > (lefts + rights) * pow(size, 2) / 2")
-        .select("signature")
+        .selectExpr("signature", "true AS is_crowded")
     )
 
 
@@ -114,6 +119,7 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
-    lefts = left.selectExpr("signature", "id AS left_id")
-    return lookup_join(right.selectExpr("signature", "id AS right_id"), lefts, "signature", "inner").drop("signature")
+def _sharing_a_signature(signatures: DataFrame) -> DataFrame:
+    lefts = signatures.where("is_left").selectExpr("signature", "id AS left_id")
+    rights = signatures.where("NOT is_left").selectExpr("signature", "id AS right_id")
+    return lookup_join(rights, lefts, "signature", "inner").drop("signature")

@@ -13,7 +13,7 @@ def stream_p2_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the landed registry pages, once, across overlapping pages and retries."""
     store = Store.temporary(spark)
     await_all(registry.start_page_ingest(store, stream_table(spark, data_dir, "p2_pages")))
-    return registry.ingested_records(store)
+    return store[registry.LIVE_RECORDS].read()
 
 
 def stream_facility_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections by week of filing and province, redeliveries counted once."""
     store = Store.temporary(spark)
     await_all(revisions.start_revision_activity(store, stream_table(spark, data_dir, "gas_revisions")))
-    return store[revisions.REVISION_ACTIVITY].read()
+    return revisions.read_revision_activity(store)

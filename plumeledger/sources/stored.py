@@ -24,8 +24,8 @@ from plumeledger.operators.lookup import lookup_join
 from plumeledger.sources.filesystem import Location
 from plumeledger.sources.scratch import work_folder
 
-# Reads resolve the upserts made since the last full write. After this many, the table is rewritten whole.
-UPSERTS_BEFORE_COMPACTION = 16
+# A read combines all writes since the last full one. Beyond this many, the table is rewritten whole.
+WRITES_BEFORE_COMPACTION = 32
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _WRITE_OPTIONS = {
@@ -63,25 +63,23 @@ class StoredTable:
         self.spark = spark
         self.spec = spec
         self._folder = Location(spark, f"{root}/{spec.name}")
-        self._fields = StructType.fromDDL(spec.schema)
+        self._markers = self._folder / "_committed"
+        self._types = {identifier(f.name): f.dataType.simpleString() for f in StructType.fromDDL(spec.schema)}
 
     def exists(self) -> bool:
-        return bool(self._current_writes())
+        return bool(self._markers.names())
 
     def read(self, where: Column | str = "true") -> DataFrame:
         """The table as it stands now; later writes do not change the frame. ``where`` filters at the files."""
-        writes = self._require_writes()
+        writes = self._current_writes()
         rows = self._read_writes(writes).where(where)
-        upserts = [write for write in writes if write.endswith("-upsert")]
-        if not upserts:
-            return rows.select(*self._column_names())
-        key = F.struct(*self.spec.key).alias("_key")
-        last_upserts = self._read_writes(upserts).groupBy(key).agg(F.max("_write").alias("_last_upsert"))
-        return (
-            lookup_join(rows.select("*", key), last_upserts, "_key")
-            .where("NOT _deleted AND (_last_upsert IS NULL OR _write >= _last_upsert)")
-            .select(*self._column_names())
-        )
+        if upserts := [write for write in writes if write.endswith("-upsert")]:
+            key = F.struct(*self.spec.key).alias("_key")
+            last_upserts = self._read_writes(upserts).groupBy(key).agg(F.max("_write").alias("_last_upsert"))
+            rows = lookup_join(rows.select("*", key), last_upserts, "_key").where(
+                "NOT _deleted AND (_last_upsert IS NULL OR _write >= _last_upsert)"
+            )
+        return rows.selectExpr(*self._types)
 
     def recreate(self) -> None:
         """Make the table exist and be empty."""
@@ -97,17 +95,18 @@ class StoredTable:
         """Replace all rows. ``validate`` sees them as written; if it raises, the old rows stay."""
         write, count = self._write("full", rows)
         if validate:
-            validate(self._read_writes([write]).select(*self._column_names()))
+            validate(self._read_write(write).selectExpr(*self._types))
         self._commit(write if count else write.replace("-full", "-empty"))
         return count
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows to an existing table."""
-        self._require_writes()
-        write, count = self._write("append", rows)
-        if count:
-            self._commit(write)
-        return count
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+        """Add rows. Those of a stream's ``batch_id`` are added once, however often the batch is replayed."""
+        kind = "append" if batch_id is None else f"batch{batch_id}-append"
+        # A replayed batch is still computed, because that is what makes its stream's state advance.
+        write, count = self._write(kind, rows)
+        if batch_id is not None and any(earlier.endswith(f"-{kind}") for earlier in self._markers.names()):
+            return 0
+        return self._commit_change(write, count)
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> int:
         """Let ``rows`` take the place of all stored rows that have their keys, writing only ``rows``.
@@ -115,40 +114,29 @@ class StoredTable:
         A key may have several rows. A row for which ``deleted`` holds only takes its key away.
         """
         deleted = F.lit(False) if deleted is None else deleted
-        if not self.exists() or not self.folders():
+        if not (self.exists() and self.folders()):
             return self.replace(rows.where(~deleted))
-        write, count = self._write("upsert", rows.withColumn("_deleted", deleted), "_deleted")
-        if count:
-            self._commit(write)
-        if len(self._current_writes()) > UPSERTS_BEFORE_COMPACTION:
-            self.replace(self.read())
-        return count
+        return self._commit_change(*self._write("upsert", rows.withColumn("_deleted", deleted), "_deleted"))
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current files."""
-        return [f"{self._folder.uri}/{write}" for write in self._require_writes() if not write.endswith("-empty")]
+        return [f"{self._folder.uri}/{write}" for write in self._current_writes() if not write.endswith("-empty")]
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced or abandoned writes, for a retention policy to clear away."""
-        oldest = self._require_writes()[0].split("-")[0]
+        oldest = self._current_writes()[0].split("-")[0]
         return [f"{self._folder.uri}/{name}" for name in self._folder.names() if name[0].isdigit() and name < oldest]
 
     def as_sql(self) -> str:
         """A query for the current rows that any session can run. For Parquet tables without upserts."""
-        if self.spec.format != "parquet" or any(folder.endswith("-upsert") for folder in self.folders()):
+        folders = self.folders()
+        if self.spec.format != "parquet" or any(folder.endswith("-upsert") for folder in folders):
             raise ValueError(f"{self.spec.name} can only be read through its StoredTable.")
-        columns = ", ".join(self._casts())
-        scans = [f"SELECT {columns} FROM parquet.{identifier(folder)}" for folder in self.folders()]
+        scans = [f"SELECT {', '.join(self._casts())} FROM parquet.{identifier(folder)}" for folder in folders]
         return " UNION ALL ".join(scans) or f"SELECT {', '.join(self._casts('NULL'))} WHERE false"
 
-    def _column_names(self) -> list[str]:
-        return [identifier(name) for name in self._fields.names]
-
     def _casts(self, value: str | None = None) -> list[str]:
-        return [
-            f"CAST({value or name} AS {field.dataType.simpleString()}) AS {name}"
-            for name, field in zip(self._column_names(), self._fields)
-        ]
+        return [f"CAST({value or name} AS {sql_type}) AS {name}" for name, sql_type in self._types.items()]
 
     def _write(self, kind: str, rows: DataFrame, *extra: str) -> tuple[str, int]:
         write, written = self._next_write(kind), Observation()
@@ -165,32 +153,34 @@ class StoredTable:
 
     def _read_write(self, write: str) -> DataFrame:
         reader = self.spark.read.format(self.spec.format).options(**_READ_OPTIONS[self.spec.format])
-        path = f"{self._folder.uri}/{write}"
+        path, origin = f"{self._folder.uri}/{write}", f"'{write}' AS _write"
         if write.endswith("-upsert"):
-            rows = reader.schema(f"{self.spec.schema}, _deleted boolean").load(path)
-        elif write.endswith("-empty"):
-            rows = self.spark.range(0).selectExpr(*self._casts("NULL"), "false AS _deleted")
-        else:
-            rows = reader.schema(self.spec.schema).load(path).selectExpr("*", "false AS _deleted")
-        return rows.selectExpr("*", f"'{write}' AS _write")
+            return reader.schema(f"{self.spec.schema}, _deleted boolean").load(path).selectExpr("*", origin)
+        if write.endswith("-empty"):
+            return self.spark.range(0).selectExpr(*self._casts("NULL"), "false AS _deleted", origin)
+        return reader.schema(self.spec.schema).load(path).selectExpr("*", "false AS _deleted", origin)
 
     def _next_write(self, kind: str) -> str:
-        taken = [*self._folder.names(), *(self._folder / "_committed").names()]
+        taken = [*self._folder.names(), *self._markers.names()]
         last = max((int(name.split("-")[0]) for name in taken if name[0].isdigit()), default=0)
         return f"{last + 1:09d}-{kind}"
 
     def _commit(self, write: str) -> None:
-        (self._folder / f"_committed/{write}").create_file()
+        (self._markers / write).create_file()
+
+    def _commit_change(self, write: str, count: int) -> int:
+        if count:
+            self._commit(write)
+        if len(self.create_if_absent().folders()) > WRITES_BEFORE_COMPACTION:
+            self.replace(self.read())
+        return count
 
     def _current_writes(self) -> list[str]:
-        writes = (self._folder / "_committed").names()
+        writes = self._markers.names()
+        if not writes:
+            raise MissingTableError(f"{self._folder.uri} has not been written; run {self.spec.written_by} first.")
         fresh_starts = [index for index, write in enumerate(writes) if write.endswith(("-full", "-empty"))]
-        return writes[fresh_starts[-1] :] if fresh_starts else []
-
-    def _require_writes(self) -> list[str]:
-        if writes := self._current_writes():
-            return writes
-        raise MissingTableError(f"{self._folder.uri} has not been written; run {self.spec.written_by} first.")
+        return writes[max(fresh_starts, default=0) :]
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from plumeledger.jobs.tables import FACILITY_COLUMNS
 from plumeledger.reconcile.totals import yearly_totals
 from plumeledger.reconcile.trend import latest_trend
 from plumeledger.sources.stored import Store, TableSpec
-from plumeledger.streaming.runner import start_merging
+from plumeledger.streaming.runner import start_stream
 
 LIVE_FACILITIES = TableSpec(
     "live/facilities", f"{FACILITY_COLUMNS}, report_count bigint", "start_facility_dimension", key=("ghgrp_id",)
@@ -33,7 +33,7 @@ def start_facility_dimension(store: Store, reports: DataFrame, every: str | None
     """Keep ``LIVE_FACILITIES`` at each facility's newest report. The state is that one report and a count."""
     table = store[LIVE_FACILITIES].create_if_absent()
     facilities = current_facilities(reports, report_count=F.count("*"))
-    return [start_merging(store, "facility_dimension", facilities, table.upsert, every)]
+    return [start_stream(store, "facility_dimension", facilities, lambda changed, _: table.upsert(changed), every)]
 
 
 def start_three_year_trend(store: Store, reports: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -44,7 +44,7 @@ def start_three_year_trend(store: Store, reports: DataFrame, every: str | None =
     """
     totals, trend = store[LIVE_TOTALS].create_if_absent(), store[LIVE_TREND].create_if_absent()
 
-    def merge(changed: DataFrame) -> None:
+    def merge(changed: DataFrame, _batch_id: int) -> None:
         changed.persist()
         try:
             totals.upsert(changed)
@@ -52,4 +52,4 @@ def start_three_year_trend(store: Store, reports: DataFrame, every: str | None =
         finally:
             changed.unpersist()
 
-    return [start_merging(store, "three_year_trend", yearly_totals(reports), merge, every)]
+    return [start_stream(store, "three_year_trend", yearly_totals(reports), merge, every)]

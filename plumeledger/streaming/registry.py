@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumeledger.cleaning.registry import distinct_records
+from plumeledger.cleaning.registry import required_columns
 from plumeledger.config import P2_HEADERS
 from plumeledger.ledger import Ledger
 from plumeledger.reconcile.enriched import enrich
@@ -14,12 +14,10 @@ from plumeledger.sources.extracts import SCHEMAS, text_schema
 from plumeledger.sources.pages import flatten_records, parse_pages
 from plumeledger.sources.scratch import materialize
 from plumeledger.sources.stored import Store, TableSpec
-from plumeledger.streaming.runner import start_merging, start_stream
-
-# Folders of Spark's file sink, whose own log makes each append happen exactly once.
-_RECORDS_FOLDER = "live/p2_records"
-_BAD_PAGES_FOLDER = "quarantine/p2_pages"
+from plumeledger.streaming.runner import first_arrivals, start_stream
 
+LIVE_RECORDS = TableSpec("live/p2_records", text_schema(P2_HEADERS), "start_page_ingest")
+BAD_PAGES = TableSpec("quarantine/p2_pages", f"{SCHEMAS['p2_pages']}, problem string", "start_page_ingest")
 LIVE_FLAGS = TableSpec(
     "live/p2_flags",
     "ghgrp_id string, p2_year int, has_p2_plan boolean, has_p2_activity boolean",
@@ -34,28 +32,15 @@ LIVE_PLAN_GAP = TableSpec(
 
 
 def start_page_ingest(store: Store, pages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Append each record of the good pages the first time it is seen, and keep the bad pages with their problem."""
-    sinks = {
-        _RECORDS_FOLDER: distinct_records(flatten_records(pages)),
-        _BAD_PAGES_FOLDER: parse_pages(pages).where("problem IS NOT NULL").select(*pages.columns, "problem"),
-    }
+    """Append each new record of the good pages to ``LIVE_RECORDS``, and the bad pages to ``BAD_PAGES``."""
+    records = first_arrivals(required_columns(flatten_records(pages)))
+    bad_pages = parse_pages(pages).where("problem IS NOT NULL").select(*pages.columns, "problem")
     return [
-        start_stream(store, folder, rows.writeStream.format("parquet").option("path", f"{store.root}/{folder}"), every)
-        for folder, rows in sinks.items()
+        start_stream(store, "p2_records", records, store[LIVE_RECORDS].create_if_absent().append, every),
+        start_stream(store, "bad_pages", bad_pages, store[BAD_PAGES].create_if_absent().append, every),
     ]
 
 
-def ingested_records(store: Store) -> DataFrame:
-    """The distinct records that :func:`start_page_ingest` has stored."""
-    return store.spark.read.schema(text_schema(P2_HEADERS)).parquet(f"{store.root}/{_RECORDS_FOLDER}")
-
-
-def quarantined_pages(store: Store) -> DataFrame:
-    """The bad pages that :func:`start_page_ingest` has set aside, each with its ``problem``."""
-    schema = f"{SCHEMAS['p2_pages']}, problem string"
-    return store.spark.read.schema(schema).parquet(f"{store.root}/{_BAD_PAGES_FOLDER}")
-
-
 def start_plan_gap(store: Store, records: DataFrame, ledger: Ledger, every: str | None = None) -> list[StreamingQuery]:
     """Keep ``LIVE_FLAGS`` and, by province, ``LIVE_PLAN_GAP`` current against the ledger's fixed gas reports."""
     facilities = materialize(ledger.facilities)
@@ -67,11 +52,11 @@ def start_plan_gap(store: Store, records: DataFrame, ledger: Ledger, every: str
         top_emitters = enrich(facilities, top, flags.read()).where(is_top_emitter())
         summary.replace(top_emitters.groupBy("province").agg(*gap_measures()))
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _batch_id: int) -> None:
         stored = flags.read().select("ghgrp_id", recency.alias("stored"))
         arrived = facility_flags(batch, facilities).join(stored, "ghgrp_id", "left")
         flags.upsert(arrived.where(F.isnull("stored") | (recency > F.col("stored"))))
         summarise()
 
     summarise()
-    return [start_merging(store, "plan_gap", records, merge, every)]
+    return [start_stream(store, "plan_gap", records, merge, every)]

@@ -11,7 +11,7 @@ from plumeledger.functions import cells
 from plumeledger.ledger import Ledger
 from plumeledger.sources.scratch import materialize
 from plumeledger.sources.stored import Store, TableSpec
-from plumeledger.streaming.runner import start_merging
+from plumeledger.streaming.runner import first_arrivals, start_stream
 
 LATE_AFTER = timedelta(days=31)
 
@@ -22,11 +22,11 @@ OPEN_ALERTS = TableSpec(
     "start_threshold_alerts",
     key=("ghgrp_id", "year"),
 )
-REVISION_ACTIVITY = TableSpec(
+# Each batch appends what it adds to the counts.
+_ACTIVITY = TableSpec(
     "live/revision_activity",
     "week_start date, province string, revision_count bigint, withdrawal_count bigint, late_count bigint",
     "start_revision_activity",
-    key=("week_start", "province"),
 )
 
 
@@ -39,28 +39,35 @@ def start_threshold_alerts(
     """
     alerts, originals = store[OPEN_ALERTS].create_if_absent(), materialize(ledger.totals)
 
-    def merge(changed: DataFrame) -> None:
+    def merge(changed: DataFrame, _batch_id: int) -> None:
         alerts.upsert(threshold_crossings(changed, originals), deleted=F.isnull("direction"))
 
-    return [start_merging(store, "threshold_alerts", current_totals(revisions), merge, every)]
+    return [start_stream(store, "threshold_alerts", current_totals(revisions), merge, every)]
 
 
 def start_revision_activity(store: Store, revisions: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Keep in ``REVISION_ACTIVITY`` the revisions, withdrawals and late publications by week of filing and province."""
+    """Count revisions, withdrawals and late publications by week of filing and province, redeliveries once."""
+    filed = revisions.where("filed_at IS NOT NULL").select(
+        "revision_id", "filed_at", "published_at", "withdrawn", *cells.texts("province")
+    )
     delay = F.unix_micros("published_at") - F.unix_micros("filed_at")
-    activity = (
-        revisions.where("filed_at IS NOT NULL")
-        .select("revision_id", "filed_at", "published_at", "withdrawn", *cells.texts("province"))
-        .dropDuplicates(["revision_id"])
-        .groupBy(_monday_in_utc("filed_at").alias("week_start"), "province")
-        .agg(
+    table = store[_ACTIVITY].create_if_absent()
+
+    def count(new: DataFrame, batch_id: int) -> None:
+        counts = new.groupBy(_monday_in_utc("filed_at").alias("week_start"), "province").agg(
             F.count("*").alias("revision_count"),
             F.count_if("withdrawn").alias("withdrawal_count"),
             F.count_if(delay > LATE_AFTER // timedelta(microseconds=1)).alias("late_count"),
         )
-    )
-    table = store[REVISION_ACTIVITY].create_if_absent()
-    return [start_merging(store, "revision_activity", activity, table.upsert, every)]
+        table.append(counts, batch_id)
+
+    return [start_stream(store, "revision_activity", first_arrivals(filed), count, every)]
+
+
+def read_revision_activity(store: Store) -> DataFrame:
+    """The counts that :func:`start_revision_activity` has stored so far, one row per week and province."""
+    added = store[_ACTIVITY].read()
+    return added.groupBy("week_start", "province").agg(*[F.sum(name).alias(name) for name in added.columns[2:]])
 
 
 def _monday_in_utc(instant: str) -> Column:

@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from plumeledger.sources.stored import Store
 
@@ -17,11 +18,30 @@ _STATE_SETTINGS = {
 }
 
 
-def start_stream(store: Store, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
-    """Start a stream that looks for input ``every`` so often (``"5 minutes"``), or stops once it has caught up.
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it.
 
-    The state settings apply to this stream alone, and only where the session has made no choice.
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them
+    before the shuffle, and a row is new if the first and last batch that had it are the same.
     """
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def start_stream(
+    store: Store, name: str, changes: DataFrame, write: Callable[[DataFrame, int], object], every: str | None
+) -> StreamingQuery:
+    """Hand the changed rows and the id of each batch to ``write``, which must bear a replay.
+
+    The stream looks for input ``every`` so often (``"5 minutes"``), or else stops once it has caught
+    up. The state settings apply to this stream alone, and only where the session has made no choice.
+    """
+    writer = changes.writeStream.outputMode("update").foreachBatch(write)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     conf = store.spark.conf
     unset = [setting for setting in _STATE_SETTINGS if conf.get(setting, None) is None]
@@ -34,17 +54,6 @@ def start_stream(store: Store, name: str, writer: DataStreamWriter, every: str |
             conf.unset(setting)
 
 
-def start_merging(
-    store: Store, name: str, changes: DataFrame, merge: Callable[[DataFrame], object], every: str | None
-) -> StreamingQuery:
-    """Start a stream that hands the changed rows of each batch to ``merge``, which must bear a replay."""
-
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        merge(batch)
-
-    return start_stream(store, name, changes.writeStream.outputMode("update").foreachBatch(merge_batch), every)
-
-
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until the streams have ended. If one fails, stop the others and raise its error."""
     queries = list(queries)

@@ -76,7 +76,7 @@ def test_recreate_and_append(store):
 
 
 def test_upserts_replace_and_delete_whole_keys_and_are_compacted(store, monkeypatch):
-    monkeypatch.setattr(stored, "UPSERTS_BEFORE_COMPACTION", 3)
+    monkeypatch.setattr(stored, "WRITES_BEFORE_COMPACTION", 3)
     table(store).upsert(things(store, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
     table(store).upsert(things(store, (1, "f"), (2, None), (None, "g")), deleted=F.isnull("text"))
     table(store).upsert(things(store, (1, "h"), (1, "h")))

@@ -14,13 +14,23 @@ from plumeledger.streaming.runner import await_all
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, land, ledger_of, report, revision, stated_in_sql, tuples
 
-# The statement to match: the raw table that arrives, the stream, and the table it keeps.
-MERGING_STREAMS = {
-    "stream_facility_dimension": ("gas_reports", facilities.start_facility_dimension, facilities.LIVE_FACILITIES),
-    "stream_three_year_trend": ("gas_reports", facilities.start_three_year_trend, facilities.LIVE_TREND),
-    "stream_plan_gap": ("p2_records", registry.start_plan_gap, registry.LIVE_PLAN_GAP),
-    "stream_threshold_alerts": ("gas_revisions", revisions.start_threshold_alerts, revisions.OPEN_ALERTS),
-    "stream_revision_activity": ("gas_revisions", revisions.start_revision_activity, revisions.REVISION_ACTIVITY),
+
+def reading(spec):
+    return lambda store: store[spec].read()
+
+
+# The statement to match: the raw table that arrives, the stream, and how to read what it keeps.
+STREAMS = {
+    "stream_p2_pages": ("p2_pages", registry.start_page_ingest, reading(registry.LIVE_RECORDS)),
+    "stream_facility_dimension": (
+        "gas_reports",
+        facilities.start_facility_dimension,
+        reading(facilities.LIVE_FACILITIES),
+    ),
+    "stream_three_year_trend": ("gas_reports", facilities.start_three_year_trend, reading(facilities.LIVE_TREND)),
+    "stream_plan_gap": ("p2_records", registry.start_plan_gap, reading(registry.LIVE_PLAN_GAP)),
+    "stream_threshold_alerts": ("gas_revisions", revisions.start_threshold_alerts, reading(revisions.OPEN_ALERTS)),
+    "stream_revision_activity": ("gas_revisions", revisions.start_revision_activity, revisions.read_revision_activity),
 }
 WITH_LEDGER = ("stream_plan_gap", "stream_threshold_alerts")
 
@@ -45,35 +55,38 @@ def deliver(odd, table, parts, landing):
         shutil.copy(file, target)
 
 
-@pytest.mark.parametrize("name", MERGING_STREAMS)
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_batch_replayed_after_a_crash_is_neither_lost_nor_doubled(odd, store, tmp_path, monkeypatch, name):
-    table, start, kept = MERGING_STREAMS[name]
+    table, start, read = STREAMS[name]
     fixed = [Ledger.open(store.spark, odd)] if name in WITH_LEDGER else []
 
     def catch_up():
         await_all(start(store, stream_table(store.spark, str(tmp_path), table, files_per_batch=1), *fixed))
 
-    def upsert_and_crash(*arguments, upsert=StoredTable.upsert, **options):
-        upsert(*arguments, **options)
-        raise RuntimeError("crashed before the batch was committed")
+    def crashing_after(write):
+        def write_and_crash(*arguments, **options):
+            write(*arguments, **options)
+            raise RuntimeError("crashed before the batch was committed")
+
+        return write_and_crash
 
     deliver(odd, table, slice(2, 3), tmp_path)
     catch_up()
     deliver(odd, table, slice(0, 2), tmp_path)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(StoredTable, "upsert", upsert_and_crash)
+        for write in ("append", "upsert"):
+            patch.setattr(StoredTable, write, crashing_after(getattr(StoredTable, write)))
         catch_up()
     catch_up()
-    assert_same_rows(store[kept].read().toArrow(), stated_in_sql(name, odd))
+    assert_same_rows(read(store).toArrow(), stated_in_sql(name, odd))
 
 
-def test_pages_are_ingested_once_across_restarts(odd, store, tmp_path):
+def test_bad_pages_are_quarantined_once_across_restarts(odd, store, tmp_path):
     for parts in (slice(0, 1), slice(1, 3), slice(0, 0)):
         deliver(odd, "p2_pages", parts, tmp_path)
         cli.main(["stream", "pages", str(tmp_path), store.root])
-    assert_same_rows(registry.ingested_records(store).toArrow(), stated_in_sql("stream_p2_pages", odd))
     bad_pages = sum(stated_in_sql("fetch_completeness", odd)["bad_pages"].to_pylist())
-    assert registry.quarantined_pages(store).where("problem IS NOT NULL").count() == bad_pages > 0
+    assert store[registry.BAD_PAGES].read("problem IS NOT NULL").count() == bad_pages > 0
 
 
 def test_an_alert_is_retracted_and_a_redelivery_does_not_raise_it_again(store, tmp_path):
