@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeledger.cleaning.registry import with_name_key
+from plumeledger.cleaning.registry import link_sites, with_name_key
 from plumeledger.cleaning.reports import report_identities
 from plumeledger.functions import cells
 from plumeledger.operators.components import connected_components
@@ -12,7 +12,7 @@ from plumeledger.operators.lookup import lookup_join
 from plumeledger.sources.scratch import checkpoint, materialize
 
 
-def relink_by_former_identity(reports: DataFrame, links: DataFrame) -> DataFrame:
+def relink_by_former_identity(reports: DataFrame, records: DataFrame, facilities: DataFrame) -> DataFrame:
     """Unlinked records whose id, or else whose name key, exactly one facility has borne in some year."""
     borne = with_name_key(report_identities(reports).select("ghgrp_id", "npri_id", "facility_name").distinct())
 
@@ -21,7 +21,10 @@ def relink_by_former_identity(reports: DataFrame, links: DataFrame) -> DataFrame
         return bearers.where(F.col(alias) == F.col("last")).drop("last")
 
     unlinked = checkpoint(
-        links.where("match_method = 'none'").groupBy("npri_id", "name_key").agg(F.count("*").alias("record_count"))
+        link_sites(records, facilities)
+        .where("match_method = 'none'")
+        .groupBy("npri_id", "name_key")
+        .agg(F.sum("record_count").alias("record_count"))
     )
     by_id = lookup_join(unlinked, sole_bearer("npri_id", "by_id"), "npri_id")
     names = sole_bearer("name_key", "by_name").where("name_key <> ''")
@@ -38,25 +41,25 @@ def relink_by_former_identity(reports: DataFrame, links: DataFrame) -> DataFrame
     )
 
 
-def near_name_candidates(facilities: DataFrame, links: DataFrame) -> DataFrame:
+def near_name_candidates(records: DataFrame, facilities: DataFrame) -> DataFrame:
     """For facilities without any record, the unlinked name keys in their province at most two edits away."""
-    unlinked = F.isnull("ghgrp_id")
-    summary = materialize(
-        links.groupBy(
-            "ghgrp_id",
-            F.when(unlinked, F.col("province")).alias("block"),
-            F.when(unlinked, F.col("name_key")).alias("text"),
-        ).agg(F.count("*").alias("record_count"))
+    facilities = checkpoint(facilities)
+    sites = materialize(link_sites(records, facilities, "province").drop("facility_name"))
+    named = ["province AS block", "name_key AS text"]
+    unlinked = (
+        sites.where("ghgrp_id IS NULL AND name_key <> ''")
+        .selectExpr(*named, "record_count")
+        .groupBy("block", "text")
+        .agg(F.sum("record_count").alias("record_count"))
     )
-    records = summary.where("text <> ''").drop("ghgrp_id")
-    lonely = materialize(
-        with_name_key(facilities.join(summary.where(~unlinked), "ghgrp_id", "left_anti"))
+    lonely = checkpoint(
+        with_name_key(facilities.join(sites.select("ghgrp_id").distinct(), "ghgrp_id", "left_anti"))
         .where("name_key <> ''")
-        .selectExpr("ghgrp_id", "province AS block", "name_key AS text")
+        .selectExpr("ghgrp_id", *named)
     )
-    pairs = near_texts(lonely.select("block", "text").distinct(), records)
+    pairs = near_texts(lonely.select("block", "text").distinct(), unlinked)
     suggestions = pairs.withColumnRenamed("left_text", "text").join(
-        records.withColumnRenamed("text", "right_text"), ["block", "right_text"]
+        unlinked.withColumnRenamed("text", "right_text"), ["block", "right_text"]
     )
     return lookup_join(lonely, suggestions, ["block", "text"], "inner").selectExpr(
         "ghgrp_id", "text AS facility_key", "right_text AS record_key", "edit_distance", "record_count"

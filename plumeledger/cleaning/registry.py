@@ -63,6 +63,20 @@ def link_records(records: DataFrame, facilities: DataFrame, blank_flag: bool = F
     return link(typed_records(distinct_records(records), blank_flag), facilities, typed_records(records))
 
 
+def link_sites(records: DataFrame, facilities: DataFrame, *by: str, **aggregates: Column) -> DataFrame:
+    """The rows of :func:`link_records` summed up by site, with a ``record_count`` and further ``aggregates``.
+
+    A site is the records with one id, one name and the same typed columns ``by``. They all link
+    alike, so only one row for all their years goes through the joins.
+    """
+    sites = (
+        typed_records(distinct_records(records))
+        .groupBy("npri_id", "facility_name", *by)
+        .agg(F.count("*").alias("record_count"), *[value.alias(name) for name, value in aggregates.items()])
+    )
+    return link(sites, facilities, typed_records(records))
+
+
 def link(rows: DataFrame, facilities: DataFrame, sample_from: DataFrame) -> DataFrame:
     """Link rows to facilities by ``npri_id``, failing that by the key of their ``facility_name``.
 

@@ -9,9 +9,8 @@ from plumeledger.cleaning.facilities import ATTRIBUTES, current_facilities, numb
 from plumeledger.corrections.changes import differences, reported_changes
 from plumeledger.corrections.revisions import current_revisions, is_valid, released_after, revised_reports
 from plumeledger.jobs import tables
-from plumeledger.jobs.reconcile import stamped
 from plumeledger.ledger import Ledger
-from plumeledger.reconcile.enriched import enrich
+from plumeledger.reconcile.enriched import enrich, stamped
 from plumeledger.reconcile.flags import facility_flags
 from plumeledger.reconcile.totals import yearly_totals
 from plumeledger.reconcile.trend import latest_trend
@@ -55,8 +54,7 @@ def store_original_dimension(store: Store, ledger: Ledger) -> None:
 
 def store_original_enriched(store: Store, ledger: Ledger) -> None:
     """Start the enriched table from the raw reports and records, under the keys of the original dimension."""
-    flags = facility_flags(ledger.p2_records, ledger.dimension)
-    store[REVISED_ENRICHED].replace(stamped(enrich(ledger.dimension, ledger.trend, flags)))
+    store[REVISED_ENRICHED].replace(stamped(ledger.keyed_enriched))
 
 
 def upsert_dimension(store: Store, revised: Revised) -> DataFrame:

@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plumeledger.cleaning.facts import gas_facts, source_facts, source_row_outcomes
-from plumeledger.cleaning.registry import link_records
+from plumeledger.cleaning.registry import LINK_COLUMNS, link_records
 from plumeledger.functions import cells
 from plumeledger.jobs import tables
 from plumeledger.jobs.concurrency import run_together
@@ -19,18 +19,19 @@ log = logging.getLogger(__name__)
 def prepare_clean_layer(store: Store, ledger: Ledger) -> DataFrame:
     """Replace the four clean tables, and return the stored audit of ``stage``, ``metric`` and ``row_count``."""
     facilities = write_dimension(store, ledger)
-    gas, source, p2, gas_inputs, source_inputs = run_together(
+    gas, source, p2, gas_inputs, source_inputs, p2_input = run_together(
         store.spark,
         lambda: write_gas_facts(store, ledger),
         lambda: write_source_facts(store, ledger),
-        lambda: _p2_counts(store, ledger, write_p2_rows(store, ledger)),
+        lambda: write_p2_rows(store, ledger),
         lambda: _gas_input_counts(ledger),
         lambda: count_source_rows(ledger),
+        lambda: ledger.p2_records.count(),
     )
     counts = {
         "gas": {**gas_inputs, "facilities": facilities, "output": gas},
         "source": {**source_inputs, "output": source},
-        "p2": p2,
+        "p2": {"input": p2_input, "duplicates": p2_input - p2["output"], **p2},
     }
     audit = ", ".join(str((stage, *count)) for stage, metrics in counts.items() for count in metrics.items())
     store[tables.CLEANING_AUDIT].replace(
@@ -54,9 +55,12 @@ def write_source_facts(store: Store, ledger: Ledger) -> int:
     return store[tables.CLEAN_SOURCE_FACTS].replace(source_facts(ledger.source_reports, ledger.dimension))
 
 
-def write_p2_rows(store: Store, ledger: Ledger) -> int:
-    """Replace the clean registry rows, linked or not."""
-    return store[tables.CLEAN_P2_ROWS].replace(link_records(ledger.p2_records, ledger.dimension))
+def write_p2_rows(store: Store, ledger: Ledger) -> dict[str, int]:
+    """Replace the clean registry rows, linked or not. Returns how many there are, and how many are unlinked."""
+    linked = Observation()
+    rows = link_records(ledger.p2_records, ledger.dimension).select("facility_id", *LINK_COLUMNS)
+    unlinked = F.count_if(F.isnull("facility_id")).alias("unlinked")
+    return {"output": store[tables.CLEAN_P2_ROWS].replace(rows.observe(linked, unlinked)), **linked.get}
 
 
 def count_source_rows(ledger: Ledger) -> dict[str, int]:
@@ -71,9 +75,3 @@ def count_source_rows(ledger: Ledger) -> dict[str, int]:
 def _gas_input_counts(ledger: Ledger) -> dict[str, int]:
     missing_id = F.count_if(cells.text("ghgrp_id").isNull())
     return ledger.gas_reports.agg(F.count("*").alias("input"), missing_id.alias("missing_id")).first().asDict()
-
-
-def _p2_counts(store: Store, ledger: Ledger, written: int) -> dict[str, int]:
-    records = ledger.p2_records.count()
-    unlinked = store[tables.CLEAN_P2_ROWS].read().where("match_method = 'none'").count()
-    return {"input": records, "duplicates": records - written, "output": written, "unlinked": unlinked}

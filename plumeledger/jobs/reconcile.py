@@ -1,15 +1,14 @@
 """Stored emissions and stored documents to the enriched table."""
 
 import logging
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeledger.jobs import tables
-from plumeledger.quality.constraints import require_primary_key
-from plumeledger.reconcile.enriched import enrich
-from plumeledger.reconcile.flags import latest_flags
+from plumeledger.quality.constraints import require_one_row_each
+from plumeledger.reconcile.enriched import enrich, stamped
+from plumeledger.reconcile.flags import document_flags
 from plumeledger.reconcile.totals import totals_of_facts
 from plumeledger.reconcile.trend import has_low_base, latest_trend
 from plumeledger.reporting.headline import is_top_emitter, lacks_plan
@@ -34,15 +33,14 @@ def reconcile_facilities(
 ) -> dict[str, int]:
     """Replace the enriched table from three stored tables, and return the counts worth reporting.
 
-    The new rows are checked before they take the place of the old ones. The facilities whose trend
-    rests on a low base are listed in ``LOW_BASE_REPORT``.
+    The new rows take the place of the old ones only if there is exactly one for each facility. The
+    facilities whose trend rests on a low base are listed in ``LOW_BASE_REPORT``.
     """
-    key = "facility_id"
+    key, table, known = "facility_id", store[tables.ENRICHED], store[dimension].read()
     trend = latest_trend(totals_of_facts(store[gas_facts].read(), key), key)
-    enriched = enrich(store[dimension].read(), trend, latest_flags(store[documents].read(), key), key)
-    table = store[tables.ENRICHED]
+    enriched = enrich(known, trend, document_flags(store[documents].read()), key)
     facilities = table.replace(
-        stamped(enriched, loaded_at), validate=lambda rows: require_primary_key(rows, key, tables.ENRICHED.name)
+        stamped(enriched, loaded_at), validate=lambda rows: require_one_row_each(rows, known, key, tables.ENRICHED.name)
     )
 
     stored = table.read()
@@ -52,8 +50,3 @@ def reconcile_facilities(
     if top:
         log.info("%d of %d top emitters (%.1f%%) have no documented plan.", no_plan, top, 100 * no_plan / top)
     return {"facilities": facilities, "low_base": low_base, "top_emitters": top, "no_plan": no_plan}
-
-
-def stamped(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Add the ``load_timestamp``: one instant for all rows, now by default."""
-    return rows.withColumn("load_timestamp", F.lit(loaded_at or datetime.now(UTC)))

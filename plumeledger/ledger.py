@@ -79,3 +79,8 @@ class Ledger:
     def enriched(self) -> DataFrame:
         """Every facility with its attributes, trend and flags."""
         return enrich(self.facilities, self.trend, self.flags)
+
+    @cached_property
+    def keyed_enriched(self) -> DataFrame:
+        """The same with each facility's surrogate key, as it is stored."""
+        return enrich(self.dimension, self.trend, facility_flags(self.p2_records, self.dimension))

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeledger.cleaning.registry import with_name_key
+from plumeledger.cleaning.registry import link_sites, with_name_key
 from plumeledger.cleaning.reports import report_identities
 from plumeledger.models.features import with_probability
 from plumeledger.operators.lookup import lookup_join
@@ -21,16 +21,18 @@ _SITE = ("npri_id", *_DESCRIPTION, "record_count")
 _PENALTY = 0.05
 
 
-def propose_links(reports: DataFrame, links: DataFrame, least_probability: float = 0.5) -> DataFrame:
+def propose_links(
+    reports: DataFrame, records: DataFrame, facilities: DataFrame, least_probability: float = 0.5
+) -> DataFrame:
     """Each unlinked site's likeliest candidate with the evidence, ``recommended`` from ``least_probability`` up.
 
     A site is the records that share an id, name key, province and sector code. The facility id a
     record claims for itself is not used, so it can serve as an independent check.
     """
     sites = materialize(
-        with_name_key(links.where("match_method <> 'name'"))
+        with_name_key(link_sites(records, facilities, "province", "naics_code").where("match_method <> 'name'"))
         .groupBy("npri_id", *_DESCRIPTION, F.col("ghgrp_id").alias("linked_ghgrp_id"))
-        .agg(F.count("*").alias("record_count"))
+        .agg(F.sum("record_count").alias("record_count"))
     )
     agreement = _agreement()
     pairs = materialize(

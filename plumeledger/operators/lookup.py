@@ -42,7 +42,7 @@ def lookup_join(
 
     pieces = _pieces(keys, hot_keys(rows if sample_from is None else sample_from, keys))
     # The partition number splits even identical rows. Unlike a random salt, it is the same when a task is retried.
-    spread = F.hash(F.spark_partition_id(), "*")
+    spread = F.shiftright(F.hash("*"), 1) + F.spark_partition_id()
     matches_nothing = F.expr(" OR ".join(f"{identifier(key)} IS NULL" for key in keys))
     salt = F.when(matches_nothing, spread).when(pieces > 1, F.pmod(spread, pieces)).otherwise(0)
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
@@ -55,7 +55,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     There can be no more of them than ``PIECES_PER_PARTITION`` per shuffle partition.
     """
     all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
     largest = dict(hashes.rollup("key").count().orderBy(F.desc("count")).head(all_pieces + 1))
     sampled = largest.pop(None, 0)
     return {

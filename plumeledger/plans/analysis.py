@@ -65,13 +65,13 @@ def uncovered_emissions_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def relink_by_former_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlinked registry records recovered through the ids and names that facilities bore in any year."""
     ledger = Ledger.open(spark, data_dir)
-    return identity.relink_by_former_identity(ledger.gas_reports, ledger.links)
+    return identity.relink_by_former_identity(ledger.gas_reports, ledger.p2_records, ledger.facilities)
 
 
 def near_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry records for facilities without any, where the names differ only by a typing error."""
     ledger = Ledger.open(spark, data_dir)
-    return identity.near_name_candidates(ledger.facilities, ledger.links)
+    return identity.near_name_candidates(ledger.p2_records, ledger.facilities)
 
 
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from plumeledger.jobs.concurrency import run_together
 from plumeledger.jobs.inputs import Inputs
 from plumeledger.ledger import Ledger
 from plumeledger.operators.lookup import lookup_join
+from plumeledger.reconcile.enriched import stamped
 from plumeledger.sources.extracts import read_table
 from plumeledger.sources.stored import Store
 
@@ -47,20 +48,31 @@ def load_p2_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored enriched table: latest total, three-year trend and plan flags of every facility."""
-    return _reconciled_store(spark, data_dir)[tables.ENRICHED].read()
+    """The stored enriched table: latest total, three-year trend and plan flags of every facility.
+
+    Its inputs are stored unchecked, so the facilities that the warehouse load would reject are there too.
+    """
+    store, ledger = Store.temporary(spark), Ledger.open(spark, data_dir)
+    dimension = ledger.dimension
+    run_together(
+        spark,
+        lambda: store[tables.DIM_FACILITY].replace(dimension),
+        lambda: store[tables.GAS_FACTS].replace(warehouse.as_stored_facts(gas_facts(ledger.gas_reports, dimension))),
+        lambda: store[tables.P2_DOCUMENTS].replace(link_records(ledger.p2_records, dimension)),
+    )
+    reconcile.reconcile_facilities(store)
+    return store[tables.ENRICHED].read()
 
 
 def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four reporting views, and query each by name for its rows and total CO2e."""
-    publish.publish_views(_reconciled_store(spark, data_dir))
+    _publish_from_raw_tables(spark, data_dir)
     return publish.view_totals(spark)
 
 
 def dashboard_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard's copies of the views; its copy of the gap view, under the view's column names."""
-    store = _reconciled_store(spark, data_dir)
-    publish.publish_views(store)
+    store = _publish_from_raw_tables(spark, data_dir)
     original_names = {shown: name for name, shown in publish.DISPLAY_NAMES.items()}
     return publish.import_dashboard(store).withColumnsRenamed(original_names)
 
@@ -80,15 +92,14 @@ def refresh_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_from_files(Store.temporary(spark), read_table(spark, data_dir, "landed_files"))
 
 
-def _reconciled_store(spark: SparkSession, data_dir: str) -> Store:
-    """A store reconciled over all facilities, including those that the warehouse load would reject."""
+def _publish_from_raw_tables(spark: SparkSession, data_dir: str) -> Store:
+    """Store only the two tables that the views read, over all facilities, and publish the views."""
     store, ledger = Store.temporary(spark), Ledger.open(spark, data_dir)
-    dimension = ledger.dimension
+    facts = warehouse.as_stored_facts(gas_facts(ledger.gas_reports, ledger.dimension))
     run_together(
         spark,
-        lambda: store[tables.DIM_FACILITY].replace(dimension),
-        lambda: store[tables.GAS_FACTS].replace(warehouse.as_stored_facts(gas_facts(ledger.gas_reports, dimension))),
-        lambda: store[tables.P2_DOCUMENTS].replace(link_records(ledger.p2_records, dimension)),
+        lambda: store[tables.GAS_FACTS].replace(facts),
+        lambda: store[tables.ENRICHED].replace(stamped(ledger.keyed_enriched)),
     )
-    reconcile.reconcile_facilities(store)
+    publish.publish_views(store)
     return store

@@ -44,7 +44,7 @@ def forecast_facility_emissions(spark: SparkSession, data_dir: str, target_year:
 def learned_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored links for unlinked registry records, learned from how the records linked by id agree."""
     ledger = Ledger.open(spark, data_dir)
-    return propose_links(ledger.gas_reports, ledger.links)
+    return propose_links(ledger.gas_reports, ledger.p2_records, ledger.facilities)
 
 
 def plan_adoption_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,19 +31,20 @@ def dropped_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many registry records link by id, by name or not at all."""
-    return links.link_statistics(Ledger.open(spark, data_dir).links)
+    ledger = Ledger.open(spark, data_dir)
+    return links.link_statistics(ledger.p2_records, ledger.facilities)
 
 
 def ambiguous_link_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry ids and names that several facilities share, so that only a tie-break decides the link."""
     ledger = Ledger.open(spark, data_dir)
-    return links.ambiguous_keys(ledger.facilities, ledger.links)
+    return links.ambiguous_keys(ledger.p2_records, ledger.facilities)
 
 
 def crosswalk_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that contradict the facility id a registry record claims for itself."""
     ledger = Ledger.open(spark, data_dir)
-    return links.crosswalk_disagreements(ledger.facilities, ledger.links)
+    return links.crosswalk_disagreements(ledger.p2_records, ledger.facilities)
 
 
 def identity_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:

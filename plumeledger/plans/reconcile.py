@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeledger.ledger import Ledger
-from plumeledger.reconcile.flags import latest_flags
+from plumeledger.reconcile.flags import counted_facility_flags
 from plumeledger.reconcile.trend import has_low_base, rolling_trend
 
 
@@ -44,4 +44,5 @@ def low_base_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_p2_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's plan and activity flags, from its newest linked registry record."""
-    return latest_flags(Ledger.open(spark, data_dir).links)
+    ledger = Ledger.open(spark, data_dir)
+    return counted_facility_flags(ledger.p2_records, ledger.facilities)

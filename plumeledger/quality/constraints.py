@@ -62,6 +62,14 @@ def require_primary_key(rows: DataFrame, key: str, table: str) -> None:
         raise ConstraintError(f"{table}.{key} is not a primary key; see {[row[key] for row in offenders]}.")
 
 
+def require_one_row_each(rows: DataFrame, parents: DataFrame, key: str, table: str) -> None:
+    """Raise unless ``key`` is a primary key of both tables and has the same values in both."""
+    sides = rows.selectExpr(key, "1 AS own", "0 AS parent").union(parents.selectExpr(key, "0", "1"))
+    counts = sides.groupBy(key).agg(F.sum("own").alias("own"), F.sum("parent").alias("parent"))
+    if offenders := counts.where(f"{key} IS NULL OR own <> 1 OR parent <> 1").take(5):
+        raise ConstraintError(f"{table} must have one row for each {key}; see {[row[key] for row in offenders]}.")
+
+
 def constraint_violations(
     dimension: DataFrame, gas_facts: DataFrame, source_rows: DataFrame, trend: DataFrame
 ) -> DataFrame:

@@ -1,31 +1,32 @@
-"""How well the registry's records link to facilities."""
+"""How well the registry's raw records link to facilities."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeledger.cleaning.registry import MATCH_METHODS, id_holders, name_holders
+from plumeledger.cleaning.registry import MATCH_METHODS, id_holders, link_sites, name_holders
 from plumeledger.functions.numbers import ratio
 from plumeledger.operators.grouping import labelled_aggregates
 from plumeledger.operators.lookup import lookup_join
 from plumeledger.sources.scratch import checkpoint
 
 
-def link_statistics(links: DataFrame) -> DataFrame:
+def link_statistics(records: DataFrame, facilities: DataFrame) -> DataFrame:
     """Records, distinct facilities and the share of all records, for each match method."""
-    per_facility = links.groupBy("match_method", "ghgrp_id").agg(F.count("*").alias("records"))
+    sites = link_sites(records, facilities)
+    per_facility = sites.groupBy("match_method", "ghgrp_id").agg(F.sum("record_count").alias("records"))
     figures = {}
     for method in MATCH_METHODS:
         matched = F.col("match_method") == method
-        records = F.coalesce(F.sum(F.when(matched, F.col("records"))), F.lit(0))
+        count = F.coalesce(F.sum(F.when(matched, F.col("records"))), F.lit(0))
         figures[method] = {
-            "record_count": records,
+            "record_count": count,
             "facility_count": F.count(F.when(matched, F.col("ghgrp_id"))),
-            "record_share": ratio(records, F.sum("records")),
+            "record_share": ratio(count, F.sum("records")),
         }
     return labelled_aggregates(per_facility, "match_method", figures)
 
 
-def ambiguous_keys(facilities: DataFrame, links: DataFrame) -> DataFrame:
+def ambiguous_keys(records: DataFrame, facilities: DataFrame) -> DataFrame:
     """Registry ids and name keys that several facilities hold, who wins each, and the records that hang on it."""
     holders = ["facility_count", "winner.ghgrp_id AS winner_ghgrp_id"]
     shared = (
@@ -35,20 +36,21 @@ def ambiguous_keys(facilities: DataFrame, links: DataFrame) -> DataFrame:
         .where("facility_count > 1")
     )
     used = (
-        links.where("match_method <> 'none'")
-        .selectExpr("match_method AS key_type", "IF(match_method = 'id', string(npri_id), name_key) AS key_value")
-        .groupBy("key_type", "key_value")
-        .agg(F.count("*").alias("record_count"))
+        link_sites(records, facilities)
+        .where("match_method <> 'none'")
+        .groupBy(F.expr("match_method AS key_type"), F.expr("coalesce(name_key, string(npri_id)) AS key_value"))
+        .agg(F.sum("record_count").alias("record_count"))
     )
     return shared.join(used, ["key_type", "key_value"], "left").fillna({"record_count": 0})
 
 
-def crosswalk_disagreements(facilities: DataFrame, links: DataFrame) -> DataFrame:
+def crosswalk_disagreements(records: DataFrame, facilities: DataFrame) -> DataFrame:
     """Records that claim one facility id but link to another, or to none."""
     disputes = checkpoint(
-        links.where("claimed_ghgrp_id IS NOT NULL AND NOT claimed_ghgrp_id <=> ghgrp_id")
+        link_sites(records, facilities, "claimed_ghgrp_id")
+        .where("claimed_ghgrp_id IS NOT NULL AND NOT claimed_ghgrp_id <=> ghgrp_id")
         .groupBy("claimed_ghgrp_id", F.col("ghgrp_id").alias("linked_ghgrp_id"), "match_method")
-        .agg(F.count("*").alias("record_count"))
+        .agg(F.sum("record_count").alias("record_count"))
     )
     known = facilities.selectExpr("ghgrp_id AS claimed_ghgrp_id", "true AS claimed_is_facility")
     return lookup_join(disputes, known, "claimed_ghgrp_id").fillna({"claimed_is_facility": False})

@@ -15,30 +15,27 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Equal cells are counted first, so each distinct text is parsed once.
     """
-    texts = reduce(DataFrame.unionByName, [_cells(name, rows) for name, rows in tables.items()])
-    counted = texts.groupBy("table_name", "column_name", cells.text("cell").alias("cell")).agg(
-        F.sum("weight").alias("weight")
-    )
-    column = F.col("column_name")
+    counted = reduce(DataFrame.unionByName, [_counted_cells(name, rows) for name, rows in tables.items()])
+    column, present = F.col("column_name"), cells.text("cell")
     quantities = sorted({name for rows in tables.values() for name in rows.columns if is_quantity(name)})
-    unreadable = F.isnotnull("cell") & (
+    unreadable = present.isNotNull() & (
         F.when(column == "report_year", cells.year("cell").isNull())
         .when(column == "npri_id", cells.registry_id("cell").isNull())
         .when(column.isin(quantities), cells.quantity("cell").isNull())
     )
     return counted.groupBy("table_name", "column_name").agg(
-        F.sum("weight").alias("row_count"),
-        F.sum(F.when(F.isnull("cell"), F.col("weight")).otherwise(0)).alias("missing_count"),
-        F.sum(F.when(unreadable, F.col("weight")).otherwise(0)).alias("unreadable_count"),
-        F.count("cell").alias("distinct_count"),
-        F.max(F.length("cell")).alias("max_length"),
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(present.isNull(), F.col("count")).otherwise(0)).alias("missing_count"),
+        F.sum(F.when(unreadable, F.col("count")).otherwise(0)).alias("unreadable_count"),
+        F.count(present).alias("distinct_count"),
+        F.max(F.length(present)).alias("max_length"),
     )
 
 
-def _cells(table: str, rows: DataFrame) -> DataFrame:
-    """One row per cell, and a weightless one per column so that an empty table is profiled too."""
-    filled = rows.unpivot([], rows.columns, "column_name", "cell").withColumn("weight", F.lit(1))
-    columns = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
-    return filled.unionByName(columns.withColumn("weight", F.lit(0)), allowMissingColumns=True).withColumn(
-        "table_name", F.lit(table)
+def _counted_cells(table: str, rows: DataFrame) -> DataFrame:
+    """Each column's distinct cells with their counts, and a count of 0 so that an empty table is profiled too."""
+    counted = rows.select(F.posexplode(F.array(*rows.columns)).alias("place", "cell")).groupBy("place", "cell").count()
+    nothing = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr("int(id)", "NULL", "0")
+    return counted.union(nothing).select(
+        F.lit(table).alias("table_name"), F.lit(rows.columns)[F.col("place")].alias("column_name"), "cell", "count"
     )

@@ -1,24 +1,34 @@
 """The enriched table: what each facility emits, next to what it does about it."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def enrich(facilities: DataFrame, trend: DataFrame, flags: DataFrame, key: str = "ghgrp_id") -> DataFrame:
-    """Every facility with its latest total, its trend and its flags as 1 or 0.
+    """Every facility with its latest total, its trend and its flags.
 
-    A facility the registry does not know has both flags 0; ``has_p2_record`` tells it apart from
-    one that denies having a plan. All three inputs are grouped by ``key``, so the joins reuse
-    their partitioning.
+    All three inputs are grouped by ``key``, so the joins reuse their partitioning.
     """
-    return (
-        facilities.join(trend, key, "left")
-        .join(flags.select(key, "has_p2_plan", "has_p2_activity"), key, "left")
-        .withColumns(
-            {
-                "has_p2_record": F.isnotnull("has_p2_plan"),
-                "has_p2_plan": F.expr("coalesce(int(has_p2_plan), 0)"),
-                "has_p2_activity": F.expr("coalesce(int(has_p2_activity), 0)"),
-            }
-        )
+    return with_flags(facilities.join(trend, key, "left"), flags, key)
+
+
+def with_flags(facilities: DataFrame, flags: DataFrame, key: str = "ghgrp_id") -> DataFrame:
+    """Add both flags as 1 or 0.
+
+    A facility the registry does not know has 0 for both; ``has_p2_record`` tells it apart from one
+    that denies having a plan.
+    """
+    return facilities.join(flags.select(key, "has_p2_plan", "has_p2_activity"), key, "left").withColumns(
+        {
+            "has_p2_record": F.isnotnull("has_p2_plan"),
+            "has_p2_plan": F.expr("coalesce(int(has_p2_plan), 0)"),
+            "has_p2_activity": F.expr("coalesce(int(has_p2_activity), 0)"),
+        }
     )
+
+
+def stamped(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Add the ``load_timestamp``: one instant for all rows, now by default."""
+    return rows.withColumn("load_timestamp", F.lit(loaded_at or datetime.now(UTC)))

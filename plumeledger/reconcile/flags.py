@@ -8,7 +8,7 @@ Newest means the greatest year, null last; ties go to a plan, then to an activit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeledger.cleaning.registry import link, typed_records
+from plumeledger.cleaning.registry import link, link_sites, typed_records
 
 FLAGS = ("has_p2_plan", "has_p2_activity")
 
@@ -33,21 +33,32 @@ def flags_of_standing() -> list[Column]:
     ]
 
 
-def latest_flags(linked: DataFrame, key: str = "ghgrp_id") -> DataFrame:
-    """The flags and ``record_count`` of every facility that has linked records or documents."""
+def document_flags(documents: DataFrame) -> DataFrame:
+    """The flags of every ``facility_id`` that stored documents link to."""
     return (
-        linked.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(standing(*FLAGS)).alias("standing"), F.count("*").alias("record_count"))
-        .select(key, *flags_of_standing(), "record_count")
+        documents.where("facility_id IS NOT NULL")
+        .groupBy("facility_id")
+        .agg(F.max(standing(*FLAGS)).alias("standing"))
+        .select("facility_id", *flags_of_standing())
     )
 
 
 def facility_flags(records: DataFrame, facilities: DataFrame) -> DataFrame:
-    """The flags of :func:`latest_flags`, straight from raw records and without counting them."""
+    """The flags of every facility that raw records link to. Repeats change nothing, so they are not removed first."""
     return facility_maxima(records, facilities, standing=standing(*FLAGS)).select("ghgrp_id", *flags_of_standing())
 
 
+def counted_facility_flags(records: DataFrame, facilities: DataFrame) -> DataFrame:
+    """:func:`facility_flags` with the ``record_count`` of each facility's distinct records."""
+    return (
+        link_sites(records, facilities, standing=F.max(standing(*FLAGS)))
+        .where("ghgrp_id IS NOT NULL")
+        .groupBy("ghgrp_id")
+        .agg(F.max("standing").alias("standing"), F.sum("record_count").alias("record_count"))
+        .select("ghgrp_id", *flags_of_standing(), "record_count")
+    )
+
+
 def facility_maxima(records: DataFrame, facilities: DataFrame, **values: Column) -> DataFrame:
     """Per facility, the greatest of each of ``values`` over the typed form of its linked raw records.
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plumeledger.cleaning.registry import required_columns
 from plumeledger.config import P2_HEADERS
 from plumeledger.ledger import Ledger
-from plumeledger.reconcile.enriched import enrich
+from plumeledger.reconcile.enriched import with_flags
 from plumeledger.reconcile.flags import FLAGS, facility_flags
 from plumeledger.reporting.headline import gap_measures, is_top_emitter
 from plumeledger.sources.extracts import SCHEMAS, text_schema
@@ -44,13 +44,12 @@ def start_page_ingest(store: Store, pages: DataFrame, every: str | None = None)
 def start_plan_gap(store: Store, records: DataFrame, ledger: Ledger, every: str | None = None) -> list[StreamingQuery]:
     """Keep ``LIVE_FLAGS`` and, by province, ``LIVE_PLAN_GAP`` current against the ledger's fixed gas reports."""
     facilities = materialize(ledger.facilities)
-    top = materialize(ledger.trend.where(is_top_emitter()).select("ghgrp_id", "latest_year_co2e_tonnes"))
+    top_emitters = materialize(facilities.join(ledger.trend, "ghgrp_id").where(is_top_emitter()))
     flags, summary = store[LIVE_FLAGS].create_if_absent(), store[LIVE_PLAN_GAP]
     recency = F.struct("p2_year", *FLAGS)
 
     def summarise() -> None:
-        top_emitters = enrich(facilities, top, flags.read()).where(is_top_emitter())
-        summary.replace(top_emitters.groupBy("province").agg(*gap_measures()))
+        summary.replace(with_flags(top_emitters, flags.read()).groupBy("province").agg(*gap_measures()))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         stored = flags.read().select("ghgrp_id", recency.alias("stored"))
@@ -58,5 +57,6 @@ def start_plan_gap(store: Store, records: DataFrame, ledger: Ledger, every: str
         flags.upsert(arrived.where(F.isnull("stored") | (recency > F.col("stored"))))
         summarise()
 
-    summarise()
+    if not summary.exists():
+        summarise()
     return [start_stream(store, "plan_gap", records, merge, every)]

@@ -3,6 +3,7 @@ import json
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,18 @@ def test_rejected_rows_are_kept_with_every_reason(staged):
     assert len(set(tuples(staged[tables.GAS_FACTS].read(), "row_id"))) == 5
 
 
+def test_fact_files_are_split_by_year_and_sorted_by_facility(spark, store):
+    facts = spark.range(300, numPartitions=1).selectExpr(
+        "id * 7919 % 100 AS facility_id",
+        "2022 + id % 3 AS year",
+        "'Waste' AS source_category",
+        "1 AS quantity_co2e_tonnes",
+    )
+    store[tables.SOURCE_FACTS].replace(warehouse.as_stored_facts(facts))
+    (file,) = Path(*store[tables.SOURCE_FACTS].folders()).glob("year=2023/*.parquet")
+    assert pq.read_table(file)["facility_id"].to_pylist() == list(range(100))
+
+
 def test_documents_spell_out_their_null_fields(staged):
     lines = "".join(file_texts(staged[tables.P2_DOCUMENTS], "*.json")).splitlines()
     unlinked = {"facility_id": None, "npri_id": None, "year": None, "has_p2_plan": False, "has_p2_activity": False}

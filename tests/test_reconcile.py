@@ -1,7 +1,7 @@
 from decimal import Decimal
 
 from plumeledger.cleaning.facts import gas_facts
-from plumeledger.reconcile.flags import latest_flags
+from plumeledger.reconcile.flags import counted_facility_flags
 from plumeledger.reconcile.totals import totals_of_facts
 from plumeledger.reconcile.trend import latest_trend
 from tests.support import by_key, ledger_of, record, report, tuples
@@ -61,7 +61,9 @@ def test_both_flags_come_from_the_one_newest_record(spark):
         ("F3", -32768, False, True),
         ("F4", None, True, False),
     ]
-    assert tuples(ledger.flags) == tuples(latest_flags(ledger.links).drop("record_count")) == expected
+    counted = counted_facility_flags(ledger.p2_records.union(ledger.p2_records), ledger.facilities)
+    assert tuples(ledger.flags) == tuples(counted.drop("record_count")) == expected
+    assert by_key(counted, "ghgrp_id", "record_count") == {"F1": 2, "F2": 2, "F3": 2, "F4": 1}
 
 
 def test_a_facility_without_facts_or_records_is_still_enriched(spark):
