@@ -11,14 +11,19 @@ from plumeledger.operators.ordering import number_rows
 ATTRIBUTES = ("facility_name", "npri_id", "province", "naics_code", "naics_description")
 
 
-def current_facilities(reports: DataFrame, **aggregates: Column) -> DataFrame:
-    """One row per facility, with the attributes and ``last_year`` of its newest report.
+def current_facilities(reports: DataFrame) -> DataFrame:
+    """One row per facility of the raw reports, with the attributes and ``last_year`` of its newest report.
 
-    ``reports`` may be a stream. ``aggregates`` are further figures over the facility's reports.
+    Attributes seldom change, so equal ones are merged by hashing first, and only the few versions left are sorted.
     """
+    versions = report_identities(reports).groupBy("ghgrp_id", *ATTRIBUTES).agg(F.max("year").alias("year"))
+    return newest_attributes(versions)
+
+
+def newest_attributes(identities: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each facility's newest row of ``report_identities``, with further ``aggregates``. Works on a stream."""
     return (
-        report_identities(reports)
-        .withColumn("age", -F.col("year"))
+        identities.withColumn("age", -F.col("year"))
         .groupBy("ghgrp_id")
         .agg(first_row("age", *ATTRIBUTES).alias("newest"), *[value.alias(name) for name, value in aggregates.items()])
         .selectExpr("ghgrp_id", *[f"newest.{name}" for name in ATTRIBUTES], "-newest.age AS last_year", *aggregates)

@@ -5,7 +5,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeledger.plans import analysis, cleaning, corrections, jobs, models, quality, reconcile, reporting, streams
+from plumeledger.plans.analysis import queries as analysis
+from plumeledger.plans.cleaning import queries as cleaning
+from plumeledger.plans.corrections import queries as corrections
+from plumeledger.plans.jobs import queries as jobs
+from plumeledger.plans.models import queries as models
+from plumeledger.plans.quality import queries as quality
+from plumeledger.plans.reconcile import queries as reconcile
+from plumeledger.plans.reporting import queries as reporting
+from plumeledger.plans.streams import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 

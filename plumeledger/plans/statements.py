@@ -1,13 +1,13 @@
 """The queries restated in DuckDB SQL over the raw tables, to check the Spark results against.
 
-These statements say what a query returns in the plainest way, with no regard for scale. Each file
-is named for what it computes. In a file, ``{{ other }}`` stands for another file's text in
-brackets, and ``{{ other(x) }}`` for the same with ``x`` in place of its ``$cell``.
+These statements say what a query returns in the plainest way, with no regard for scale. Each lies
+beside its query in a file named for what it computes. In a file, ``{{ other }}`` stands for another
+file's text in brackets, and ``{{ other(x) }}`` for the same with ``x`` in place of its ``$cell``.
 """
 
 import re
 from functools import cache
-from importlib.resources import files
+from pathlib import Path
 
 _INCLUDE = re.compile(r"\{\{ (\w+)(?:\((.*?)\))? \}\}")
 
@@ -28,10 +28,4 @@ def names() -> list[str]:
 
 @cache
 def _texts() -> dict[str, str]:
-    folders = [folder for folder in files(__name__).iterdir() if folder.is_dir()]
-    return {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip()
-        for folder in folders
-        for file in folder.iterdir()
-        if file.name.endswith(".sql")
-    }
+    return {file.stem: file.read_text(encoding="utf-8").strip() for file in Path(__file__).parent.rglob("*.sql")}

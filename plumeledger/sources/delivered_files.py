@@ -68,19 +68,19 @@ def scan_files(files: DataFrame, dataset: str, headers: Mapping[str, HeaderMap]
         .where("index > 0 AND record <> ''")
         .select("file_id", "places", _fields(F.col("record")).alias("fields"))
         .selectExpr("file_id", *[f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(names)])
-        .select("file_id", *[_unquote(F.col(name)).alias(name) for name in names])
         .select("file_id", *cells.texts(*names))
     )
 
 
 def _header() -> Column:
-    return F.transform(_fields(F.regexp_extract(F.coalesce("csv_text", F.lit("")), _RECORD, 1)), _unquote)
+    return _fields(F.regexp_extract(F.coalesce("csv_text", F.lit("")), _RECORD, 1))
 
 
 def _fields(record: Column) -> Column:
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
+    maybe_quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(maybe_quoted, _unquote)).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:
+    """A quoted field without its outer quotes and with each doubled quote as one."""
     return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"(")|"\z', "$1")).otherwise(field)

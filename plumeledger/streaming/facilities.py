@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumeledger.cleaning.facilities import current_facilities
+from plumeledger.cleaning.facilities import newest_attributes
+from plumeledger.cleaning.reports import report_identities
 from plumeledger.jobs.tables import FACILITY_COLUMNS
 from plumeledger.reconcile.totals import yearly_totals
 from plumeledger.reconcile.trend import latest_trend
@@ -32,7 +33,7 @@ LIVE_TREND = TableSpec(
 def start_facility_dimension(store: Store, reports: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Keep ``LIVE_FACILITIES`` at each facility's newest report. The state is that one report and a count."""
     table = store[LIVE_FACILITIES].create_if_absent()
-    facilities = current_facilities(reports, report_count=F.count("*"))
+    facilities = newest_attributes(report_identities(reports), report_count=F.count("*"))
     return [start_stream(store, "facility_dimension", facilities, lambda changed, _: table.upsert(changed), every)]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plumeledger import Ledger
-from plumeledger.plans.sql import statement
+from plumeledger.plans.statements import statement
 from plumeledger.sources.extracts import SCHEMAS
 
 

@@ -15,7 +15,8 @@ from plumeledger.models.forecast import forecast_emissions
 from plumeledger.models.like_for_like import like_for_like_index
 from plumeledger.models.peer_groups import peer_groups
 from plumeledger.models.sector_imputation import impute_sectors
-from plumeledger.plans import analysis, models
+from plumeledger.plans.analysis import queries as analysis
+from plumeledger.plans.models import queries as models
 from plumeledger.sources.stored import TableSpec
 from tests.support import as_if_large, by_key, frame, ledger_of, report, stated_in_sql, tuples
 

@@ -4,13 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from plumeledger.plans import sql
+from plumeledger.plans import statements
 from plumeledger.plans.catalog import QUERIES
 from plumeledger.sources.extracts import SCHEMAS
 from tests.odd_tables import write_odd_tables
 from tests.support import as_if_large, assert_same_rows, land, stated_in_sql
 
-STATED = [name for name in QUERIES if name in sql.names()]
+STATED = [name for name in QUERIES if name in statements.names()]
 TIME_OF_RUN = ("load_timestamp", "run_date")
 
 

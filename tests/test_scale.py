@@ -24,6 +24,7 @@ RANKING_AND_JOINING = (
     "load_warehouse",
     "fetch_p2_extract",
 )
+JIT_LIMIT_BYTES = 8000
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BroadcastExchange|EvalPython")
 WINDOW_OVER_EVERYTHING = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) NULLS)")
 
@@ -69,3 +70,11 @@ def test_totals_read_only_the_columns_they_add(spark, small_data):
 
 def test_movers_are_cut_to_the_best_few_before_the_shuffle(spark, small_data):
     assert re.search(r"row_number\(\), 5, Partial", executed_plans(spark, "trend_movers_by_sector", small_data))
+
+
+@pytest.mark.parametrize("name", ["typed_gas_reports", "scan_gas_files", "gas_facts", "p2_gap_analysis"])
+def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, small_data, capsys, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    QUERIES[name](session, small_data).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT_BYTES
