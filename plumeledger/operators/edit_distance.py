@@ -2,9 +2,9 @@
 
 Two edits touch at most two of a text's six segments, so two near texts share a signature: the
 other four segments. That leaves few false candidates, unless many texts share most of their
-wording. The texts under such a crowded signature are paired in another way, by the variants left
-after deleting up to two characters, which only near texts can share. Each signature takes the
-cheaper way, so the work per text is bounded by its length and no pair is lost.
+wording. Such crowded texts are paired with each other in another way, by the variants left after
+deleting up to two characters, which only near texts can share. Each text takes the cheaper way, so
+its false candidates do not grow with the number of texts, and no pair is lost.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,9 @@ from plumeledger.sources.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 6
+# Checking one candidate costs about as much as this many deletion variants.
+_VARIANTS_PER_CANDIDATE = 4
+_FEW_CANDIDATES = 100
 
 # Two skipped segments, and by how much each has grown.
 Layout = tuple[int, int, int, int]
@@ -35,16 +38,18 @@ def near_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     )
     unedited = [(*skipped, 0, 0) for skipped in combinations(range(SEGMENTS), 2)]
     signatures = _both_sides(_segment_signatures(left, _edited_layouts()), _segment_signatures(right, unedited))
-    crowded = materialize(_crowded_signatures(signatures))
+    shared = materialize(lookup_join(signatures, _signatures_on_both_sides(signatures), "signature", "inner"))
+    crowded = materialize(_crowded_texts(shared))
 
     if crowded.isEmpty():
-        candidates = _sharing_a_signature(signatures)
+        candidates = _sharing_a_signature(shared, shared)
     else:
-        marked = materialize(lookup_join(signatures, crowded, "signature"))
-        crowded_ids = marked.where("is_crowded").select("id").distinct()
-        variants = [_deletion_signatures(side.join(crowded_ids, "id", "left_semi")) for side in (left, right)]
-        candidates = _sharing_a_signature(marked.where("is_crowded IS NULL")).unionByName(
-            _sharing_a_signature(_both_sides(*variants))
+        of_crowded, of_others = (shared.join(crowded, "id", how) for how in ("left_semi", "left_anti"))
+        variants = _both_sides(*[_deletion_signatures(side.join(crowded, "id", "left_semi")) for side in (left, right)])
+        candidates = (
+            _sharing_a_signature(of_others, shared)
+            .union(_sharing_a_signature(of_crowded, of_others))
+            .union(_sharing_a_signature(variants, variants))
         )
 
     return (
@@ -97,13 +102,21 @@ def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     return materialize(left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False))))
 
 
-def _crowded_signatures(signatures: DataFrame) -> DataFrame:
-    """The signatures with more pairs than their texts have deletion variants."""
+def _signatures_on_both_sides(signatures: DataFrame) -> DataFrame:
     return (
-        signatures.groupBy("signature", "size")
+        signatures.groupBy("signature")
         .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-        .where("double(lefts) * rights > (lefts + rights) * pow(size, 2) / 2")
-        .selectExpr("signature", "true AS is_crowded")
+        .where("lefts > 0 AND rights > 0")
+    )
+
+
+def _crowded_texts(shared: DataFrame) -> DataFrame:
+    """The ids of the texts whose candidates would cost more than their deletion variants."""
+    return (
+        shared.groupBy("id")
+        .agg(F.expr("sum(IF(is_left, rights, lefts)) AS candidates"), F.expr("pow(max(size), 2) / 2 AS variants"))
+        .where(f"candidates > greatest(variants / {_VARIANTS_PER_CANDIDATE}, {_FEW_CANDIDATES})")
+        .select("id")
     )
 
 
@@ -119,7 +132,7 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_signature(signatures: DataFrame) -> DataFrame:
-    lefts = signatures.where("is_left").selectExpr("signature", "id AS left_id")
-    rights = signatures.where("NOT is_left").selectExpr("signature", "id AS right_id")
-    return lookup_join(rights, lefts, "signature", "inner").drop("signature")
+def _sharing_a_signature(for_left: DataFrame, for_right: DataFrame) -> DataFrame:
+    lefts = for_left.where("is_left").selectExpr("signature", "id AS left_id")
+    rights = for_right.where("NOT is_left").selectExpr("signature", "id AS right_id")
+    return lookup_join(rights, lefts, "signature", "inner").select("left_id", "right_id")

@@ -11,8 +11,8 @@ from plumeledger.functions.quoting import identifier
 SAMPLE_FRACTION = 0.02
 # Fewer sampled rows than this say nothing about a key.
 LEAST_SAMPLED_ROWS = 10
-# A hot key is cut into pieces so small that this many fill an average shuffle partition.
-PIECES_PER_PARTITION = 4
+# A hot key is cut into pieces so small that at least this many fill an average shuffle partition.
+PIECES_PER_PARTITION = 32
 
 _SALT = "_salt"
 
@@ -50,28 +50,31 @@ def lookup_join(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each hot key, with the number of pieces to cut it into.
+    """The hash of each key that would fill over half a shuffle partition, with the number of pieces to cut it into.
 
-    There can be no more of them than ``PIECES_PER_PARTITION`` per shuffle partition.
+    There can be at most two such keys for every shuffle partition.
     """
-    all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
-    largest = dict(hashes.rollup("key").count().orderBy(F.desc("count")).head(all_pieces + 1))
-    sampled = largest.pop(None, 0)
+    largest = dict(hashes.rollup("key").count().orderBy(F.desc("count")).head(2 * partitions + 1))
+    per_partition = largest.pop(None, 0) / partitions
     return {
-        key: math.ceil(count * all_pieces / sampled)
+        key: 2 ** math.ceil(math.log2(PIECES_PER_PARTITION * count / per_partition))
         for key, count in largest.items()
-        if count >= LEAST_SAMPLED_ROWS and count * all_pieces > sampled
+        if count >= LEAST_SAMPLED_ROWS and count > per_partition / 2
     }
 
 
 def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    """How many pieces a row's key is cut into. As these are powers of two, a few set lookups tell."""
     if not hot:
         return F.lit(1)
     key = f"xxhash64({', '.join(map(identifier, keys))})"
-    hashes = ", ".join(f"{hashed}L" for hashed in hot)
-    counts = ", ".join(map(str, hot.values()))
-    return F.expr(f"IF({key} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key}], 1)")
+    cases = [
+        f"WHEN {key} IN ({', '.join(f'{hashed}L' for hashed in hot if hot[hashed] == count)}) THEN {count}"
+        for count in sorted(set(hot.values()), reverse=True)
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:

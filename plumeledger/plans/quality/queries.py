@@ -6,7 +6,8 @@ from plumeledger.cleaning.facts import categorised_sources, source_row_outcomes,
 from plumeledger.cleaning.reports import report_emissions, typed_reports
 from plumeledger.config import DATASET_TABLES
 from plumeledger.ledger import Ledger
-from plumeledger.quality import constraints, links, profile, sensitivity, totals
+from plumeledger.quality import constraints, deliveries, links, profile, sensitivity, totals
+from plumeledger.sources import pages
 from plumeledger.sources.extracts import read_table
 
 
@@ -18,6 +19,21 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.constraint_violations(ledger.dimension, gas_facts, source_rows, ledger.trend)
 
 
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets at which incomplete downloads must be taken up again."""
+    return pages.lost_pages(pages.page_offsets(read_table(spark, data_dir, "p2_pages")))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were delivered more than once, and so count more than once."""
+    return deliveries.duplicate_deliveries(read_table(spark, data_dir, "landed_files"))
+
+
+def reworded_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What refused files have in place of the required headers they lack."""
+    return deliveries.reworded_headers(read_table(spark, data_dir, "landed_files"))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the three raw extracts."""
     return profile.column_profile({name: read_table(spark, data_dir, name) for name in DATASET_TABLES.values()})
@@ -72,6 +88,12 @@ def declared_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.declared_total_mismatches(typed_reports(read_table(spark, data_dir, "gas_reports")))
 
 
+def conversion_factor_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gas facts whose CO2e does not fit their tonnes under the factor usual for that gas and year."""
+    gas_facts = unpivot_gases(report_emissions(read_table(spark, data_dir, "gas_reports")))
+    return totals.conversion_factor_outliers(gas_facts)
+
+
 def source_gas_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emissions by source against emissions by gas, for every facility-year that both extracts should cover."""
     ledger = Ledger.open(spark, data_dir)

@@ -1,11 +1,18 @@
-"""Checks on reported quantities: repeated reports, declared totals, and the two extracts against each other."""
+"""Checks on reported quantities: repeats, declared totals, conversion factors, and one extract against the other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeledger.cleaning.reports import report_co2e
 from plumeledger.config import BIOMASS_CATEGORY, FIRST_SOURCE_YEAR, TOLERANCE_TONNES
-from plumeledger.functions.numbers import TOTAL, total
+from plumeledger.functions.numbers import TOTAL, ratio, total
+from plumeledger.operators.lookup import lookup_join
+from plumeledger.sources.scratch import materialize
+
+# A smaller mass is too coarse, at two decimals, to tell a conversion factor.
+_TELLING_TONNES = 1
+# The share by which a fact may miss the usual factor.
+_FACTOR_SLACK = 0.05
 
 
 def repeated_facility_years(typed: DataFrame) -> DataFrame:
@@ -41,6 +48,29 @@ def declared_total_mismatches(typed: DataFrame, tolerance: int = TOLERANCE_TONNE
     )
 
 
+def conversion_factor_outliers(gas_facts: DataFrame, tolerance: int = TOLERANCE_TONNES) -> DataFrame:
+    """Gas facts whose CO2e does not fit their tonnes, which points to a wrong unit or a slipped digit.
+
+    Factors are revised over the years, so a gas's ``usual_factor`` is the whole number that most of
+    its facts of that year imply.
+    """
+    weighed = gas_facts.where("gas_type <> 'CO2' AND year IS NOT NULL AND quantity_tonnes IS NOT NULL")
+    factors = materialize(
+        weighed.where(F.col("quantity_tonnes") >= _TELLING_TONNES)
+        .groupBy("year", "gas_type", F.round(ratio("quantity_co2e_tonnes", "quantity_tonnes")).alias("factor"))
+        .count()
+        .groupBy("year", "gas_type")
+        .agg(F.max(F.struct("count", "factor"))["factor"].alias("usual_factor"))
+    )
+    # Stored tonnes are up to 0.005 off the reported ones, which the factor magnifies.
+    slack = f"{tolerance} + abs(usual_factor) * (0.005D + {_FACTOR_SLACK}D * abs(quantity_tonnes))"
+    return (
+        lookup_join(weighed, factors, ["year", "gas_type"], "inner")
+        .where(f"abs(quantity_co2e_tonnes - quantity_tonnes * usual_factor) > {slack}")
+        .select(*gas_facts.columns, "usual_factor")
+    )
+
+
 def source_gas_reconciliation(
     totals: DataFrame,
     source_rows: DataFrame,

@@ -44,13 +44,21 @@ def check_headers(files: DataFrame, headers: Mapping[str, HeaderMap] = DATASET_H
 
     A file of an unknown dataset is refused, with null for what it lacks.
     """
-    required = F.try_element_at(F.from_json(F.lit(json.dumps(headers)), "map<string, map<string, string>>"), "dataset")
-    absent = F.map_filter(required, lambda _, header: ~F.array_contains("header", header))
     return (
-        with_computed(files, "header", _header())
-        .withColumn("missing_columns", F.array_join(F.sort_array(F.map_keys(absent)), ","))
+        with_header_differences(files, headers)
+        .withColumn("missing_columns", F.array_join(F.sort_array(F.map_keys("absent")), ","))
         .withColumn("accepted", F.col("missing_columns").eqNullSafe(""))
-        .drop("header")
+        .drop("absent", "extra")
+    )
+
+
+def with_header_differences(files: DataFrame, headers: Mapping[str, HeaderMap] = DATASET_HEADERS) -> DataFrame:
+    """Add ``absent``, the part of its header map that a file lacks, and ``extra``, its headers outside the map."""
+    required = F.try_element_at(F.from_json(F.lit(json.dumps(headers)), "map<string, map<string, string>>"), "dataset")
+    return with_computed(files, "header", _header()).select(
+        *files.columns,
+        F.map_filter(required, lambda _, header: ~F.array_contains("header", header)).alias("absent"),
+        F.array_except("header", F.map_values(required)).alias("extra"),
     )
 
 

@@ -87,31 +87,48 @@ def page_offsets(pages: DataFrame) -> DataFrame:
 def fetch_completeness(offsets: DataFrame) -> DataFrame:
     """One row per download of :func:`page_offsets`, with its page counts and whether it is ``complete``.
 
-    A download is complete if its first page is there, and so is every page that another points on
-    to. Each page leaves a note at the offset it needs, and notes and pages meet by grouping.
+    A download is complete if its first page is there, and so is every page that another points on to.
     """
-    notes = offsets.selectExpr(
-        "fetch_id",
-        """stack(2,
-                 page_start, false, landed_pages, bad_pages, counted.record_count,
-                 counted.next_start, counted.next_start IS NOT NULL, 0L, 0L, NULL
-           ) AS (page_start, needed, landed_pages, bad_pages, record_count)""",
-    )
-    per_offset = notes.groupBy("fetch_id", "page_start").agg(
-        F.max("needed").alias("needed"),
-        *[F.sum(name).alias(name) for name in ("landed_pages", "bad_pages", "record_count")],
-    )
-    counted = F.isnotnull("record_count")
-    return per_offset.groupBy("fetch_id").agg(
-        F.sum("landed_pages").alias("landed_pages"),
-        F.sum("bad_pages").alias("bad_pages"),
-        F.count("record_count").alias("counted_pages"),
-        F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count"),
-        (F.bool_or(counted & (F.col("page_start") == 0)) & F.bool_and(counted | ~F.col("needed"))).alias("complete"),
+    return (
+        _landed_and_needed(offsets)
+        .groupBy("fetch_id")
+        .agg(
+            F.sum("landed_pages").alias("landed_pages"),
+            F.sum("bad_pages").alias("bad_pages"),
+            F.count("record_count").alias("counted_pages"),
+            F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count"),
+            (~F.bool_or("lost")).alias("complete"),
+        )
     )
 
 
+def lost_pages(offsets: DataFrame) -> DataFrame:
+    """The offsets at which downloads break off and must be taken up again, with the ``failed_attempts`` at each."""
+    lost = _landed_and_needed(offsets).where("lost")
+    return lost.selectExpr("fetch_id", "page_start", "bad_pages AS failed_attempts")
+
+
 def complete_records(pages: DataFrame, offsets: DataFrame, fetches: DataFrame) -> DataFrame:
     """The records of the counted pages of all complete downloads, each with its ``fetch_id``."""
     whole = lookup_join(offsets, fetches.where("complete").select("fetch_id"), "fetch_id", "left_semi")
     return flatten_records(pages.join(whole.select("counted.page_id"), "page_id", "left_semi"), "fetch_id")
+
+
+def _landed_and_needed(offsets: DataFrame) -> DataFrame:
+    """Every offset that landed or is needed, and whether it is ``lost``: needed, but without a counted page.
+
+    Each offset leaves a note at 0 and at the offset it points on to. Notes and pages meet by
+    grouping, so a download of any length is never walked through in one task.
+    """
+    notes = offsets.selectExpr(
+        "fetch_id",
+        """stack(3,
+                 page_start, false, landed_pages, bad_pages, counted.record_count,
+                 0L, true, 0L, 0L, NULL,
+                 coalesce(counted.next_start, 0L), true, 0L, 0L, NULL
+           ) AS (page_start, needed, landed_pages, bad_pages, record_count)""",
+    )
+    return notes.groupBy("fetch_id", "page_start").agg(
+        (F.bool_or("needed") & (F.count("record_count") == 0)).alias("lost"),
+        *[F.sum(name).alias(name) for name in ("landed_pages", "bad_pages", "record_count")],
+    )

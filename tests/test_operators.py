@@ -2,14 +2,15 @@ import random
 from collections import Counter
 from decimal import Decimal
 from itertools import accumulate, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plumeledger.operators import edit_distance as near
 from plumeledger.operators import ordering
 from plumeledger.operators.components import connected_components
-from plumeledger.operators.edit_distance import near_texts
 from plumeledger.operators.lookup import hot_keys, lookup_join
 from tests.support import as_if_large, by_key, frame, tuples
 
@@ -152,8 +153,10 @@ def crowded_texts():
     return [{*texts[::2], "ab", "amil"}, {*texts[1::2], "b", "abmills"}]
 
 
-@pytest.mark.parametrize("sides", [scattered_texts(), crowded_texts()], ids=["scattered", "crowded"])
-def test_near_texts_equal_a_comparison_of_all_pairs(large, sides):
+@pytest.mark.parametrize("make_texts", [scattered_texts, crowded_texts])
+def test_near_texts_equal_a_comparison_of_all_pairs(large, monkeypatch, make_texts):
+    sides, deletions = make_texts(), Mock(wraps=near._deletion_signatures)
+    monkeypatch.setattr(near, "_deletion_signatures", deletions)
     left, right = (
         frame(large, "block string, text string", [*[("x", text) for text in texts], (block, "same"), (None, "same")])
         for texts, block in zip(sides, "yz")
@@ -161,11 +164,12 @@ def test_near_texts_equal_a_comparison_of_all_pairs(large, sides):
     comparable = [(one, other) for one, other in product(*sides) if abs(len(one) - len(other)) <= 2]
     expected = [("x", *pair, distance) for pair in comparable if (distance := edit_distance(*pair)) <= 2]
     assert len(expected) > 300
-    assert sorted(map(tuple, near_texts(left, right).collect())) == sorted(expected)
+    assert sorted(map(tuple, near.near_texts(left, right).collect())) == sorted(expected)
+    assert deletions.called or make_texts is scattered_texts
 
 
 def test_near_texts_compare_long_texts_to_their_ends(large):
     text = "".join(random.Random(4).choices("abc ", k=5000))
     others = ["x" + text[:-1], text[:2500] + "x" + text[2500:], text + "xxx"]
     left, right = (frame(large, "block int, text string", [(1, one) for one in side]) for side in ([text], others))
-    assert by_key(near_texts(left, right), "right_text", "edit_distance") == {others[0]: 2, others[1]: 1}
+    assert by_key(near.near_texts(left, right), "right_text", "edit_distance") == {others[0]: 2, others[1]: 1}

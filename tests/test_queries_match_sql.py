@@ -46,5 +46,5 @@ def test_query_matches_its_statement(results, folders, name, tables):
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_estimating_query_bears_odd_and_empty_tables(results, name, tables):
+def test_query_without_a_statement_bears_odd_and_empty_tables(results, name, tables):
     assert (results[name, tables].result().num_rows > 0) == (tables == "odd")
