@@ -10,7 +10,8 @@ from plumeledger.operators.lookup import lookup_join
 from plumeledger.operators.projection import with_computed
 
 MATCH_METHODS = ("id", "name", "none")
-LINK_COLUMNS = ("ghgrp_id", "match_method", "npri_id", "year", "facility_name", "has_p2_plan", "has_p2_activity")
+FLAGS = ("has_p2_plan", "has_p2_activity")
+LINK_COLUMNS = ("ghgrp_id", "match_method", "npri_id", "year", "facility_name", *FLAGS)
 
 
 def required_columns(records: DataFrame) -> DataFrame:
@@ -23,8 +24,13 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return required_columns(records).distinct()
 
 
-def typed_records(records: DataFrame, blank_flag: bool = False) -> DataFrame:
-    """Typed registry records. A blank flag reads as ``blank_flag``, and ``plan_is_blank`` remembers it.
+def with_blank_flags_true(records: DataFrame) -> DataFrame:
+    """Raw records with every missing flag set to true, for those who give "unknown" the benefit of the doubt."""
+    return records.withColumns({name: F.coalesce(cells.text(name), F.lit("true")) for name in FLAGS})
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """Typed registry records. A blank flag is false, and ``plan_is_blank`` remembers it.
 
     The facility id that a record gives for itself is only a claim, and is never used for linking.
     """
@@ -33,8 +39,7 @@ def typed_records(records: DataFrame, blank_flag: bool = False) -> DataFrame:
         cells.text("ghgrp_id").alias("claimed_ghgrp_id"),
         cells.year("report_year").alias("year"),
         *cells.texts("facility_name", "province", "naics_code"),
-        cells.flag("has_p2_plan", blank_flag).alias("has_p2_plan"),
-        cells.flag("has_p2_activity", blank_flag).alias("has_p2_activity"),
+        *[cells.flag(name).alias(name) for name in FLAGS],
         cells.text("has_p2_plan").isNull().alias("plan_is_blank"),
     )
 
@@ -58,9 +63,9 @@ def name_holders(facilities: DataFrame) -> DataFrame:
     )
 
 
-def link_records(records: DataFrame, facilities: DataFrame, blank_flag: bool = False) -> DataFrame:
+def link_records(records: DataFrame, facilities: DataFrame) -> DataFrame:
     """Every distinct raw record, typed and linked as :func:`link` describes."""
-    return link(typed_records(distinct_records(records), blank_flag), facilities, typed_records(records))
+    return link(typed_records(distinct_records(records)), facilities, typed_records(records))
 
 
 def link_sites(records: DataFrame, facilities: DataFrame, *by: str, **aggregates: Column) -> DataFrame:

@@ -111,7 +111,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _inputs(args: Namespace) -> Inputs:
-    return Inputs(args.input, args.csv, args.headers, args.from_pages)
+    return Inputs(args.input, args.csv, args.headers, args.from_pages, args.blank_is_true)
 
 
 def _header_maps(path: str) -> dict[str, HeaderMap]:
@@ -131,6 +131,7 @@ _ARGUMENTS = {
         "help": 'a JSON file of reworded headers, such as {"gas": {"report_year": "Year"}}',
     },
     "--from-pages": {"action": "store_true", "help": "take the registry records from the fetched extract"},
+    "--blank-is-true": {"action": "store_true", "help": "count a blank plan or activity flag as true"},
     "--database": {"help": "the catalog database for lasting views"},
     "--afresh": {"action": "store_true", "help": "start a new run even if the last one did not finish"},
     "--province": {"action": "append", "help": "a province to list; may be repeated; all by default"},
@@ -139,11 +140,12 @@ _ARGUMENTS = {
     "--every": {"help": 'keep running and look for input this often, such as "5 minutes"'},
     "--save": {"help": "a new folder for the result as Parquet"},
 }
+_INPUT_OPTIONS = ("--csv", "--headers", "--from-pages", "--blank-is-true")
 _COMMANDS = {
-    "refresh": (_refresh, "input", "output", "--csv", "--headers", "--from-pages", "--database", "--afresh"),
+    "refresh": (_refresh, "input", "output", *_INPUT_OPTIONS, "--database", "--afresh"),
     "refresh-files": (_refresh_files, "input", "output", "--headers"),
     "fetch": (_fetch, "input", "output"),
-    "clean": (_clean, "input", "output", "--csv", "--headers", "--from-pages"),
+    "clean": (_clean, "input", "output", *_INPUT_OPTIONS),
     "load-warehouse": (_load_warehouse, "output"),
     "load-documents": (_load_documents, "output"),
     "reconcile": (_reconcile, "output"),

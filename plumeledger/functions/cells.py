@@ -56,9 +56,9 @@ def registry_id(name: str) -> Column:
     return F.expr(f"CASE WHEN NOT {identifier(name)} RLIKE r'{_ZERO}' THEN {_whole_number(name, 'BIGINT')} END")
 
 
-def flag(name: str, blank: bool = False) -> Column:
-    """True if the cell reads ``true`` in any letter case. A missing cell gives ``blank``."""
-    return F.expr(f"coalesce(lower({_text(name)}) = 'true', {blank})")
+def flag(name: str) -> Column:
+    """True if the cell reads ``true`` in any letter case, otherwise false."""
+    return F.expr(f"lower({identifier(name)}) <=> 'true'")
 
 
 def _text(name: str, missing: Sequence[str] = MISSING_TOKENS) -> str:

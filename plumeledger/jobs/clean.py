@@ -2,6 +2,7 @@
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -17,26 +18,32 @@ log = logging.getLogger(__name__)
 
 
 def prepare_clean_layer(store: Store, ledger: Ledger) -> DataFrame:
-    """Replace the four clean tables, and return the stored audit of ``stage``, ``metric`` and ``row_count``."""
-    facilities = write_dimension(store, ledger)
-    gas, source, p2, gas_inputs, source_inputs, p2_input = run_together(
-        store.spark,
-        lambda: write_gas_facts(store, ledger),
-        lambda: write_source_facts(store, ledger),
-        lambda: write_p2_rows(store, ledger),
-        lambda: _gas_input_counts(ledger),
-        lambda: count_source_rows(ledger),
-        lambda: ledger.p2_records.count(),
-    )
-    counts = {
-        "gas": {**gas_inputs, "facilities": facilities, "output": gas},
-        "source": {**source_inputs, "output": source},
-        "p2": {"input": p2_input, "duplicates": p2_input - p2["output"], **p2},
-    }
-    audit = ", ".join(str((stage, *count)) for stage, metrics in counts.items() for count in metrics.items())
-    store[tables.CLEANING_AUDIT].replace(
-        store.spark.sql(f"VALUES {audit} AS audit(stage, metric, row_count)").coalesce(1)
-    )
+    """Replace the four clean tables, and return the stored audit of ``stage``, ``metric`` and ``row_count``.
+
+    Keys are given anew on every run, so the tables are replaced together or not at all.
+    """
+    with store.together() as layer:
+        facilities = write_dimension(layer, ledger)
+        gas, source, p2, gas_input, source_input, p2_input = run_together(
+            store.spark,
+            lambda: write_gas_facts(layer, ledger),
+            lambda: write_source_facts(layer, ledger),
+            lambda: write_p2_rows(layer, ledger),
+            lambda: count_gas_rows(ledger),
+            lambda: count_source_rows(ledger),
+            lambda: ledger.p2_records.count(),
+        )
+        stages = {
+            "gas": {**gas_input, "facilities": facilities, "output": gas},
+            "source": {**source_input, "output": source},
+            "p2": {"input": p2_input, "duplicates": p2_input - p2["output"], **p2},
+        }
+        audit = [
+            {"stage": stage, "metric": metric, "row_count": count}
+            for stage, counts in stages.items()
+            for metric, count in counts.items()
+        ]
+        layer[tables.CLEANING_AUDIT].replace(store.spark.createDataFrame(pa.Table.from_pylist(audit)).coalesce(1))
     return store[tables.CLEANING_AUDIT].read()
 
 
@@ -63,6 +70,12 @@ def write_p2_rows(store: Store, ledger: Ledger) -> dict[str, int]:
     return {"output": store[tables.CLEAN_P2_ROWS].replace(rows.observe(linked, unlinked)), **linked.get}
 
 
+def count_gas_rows(ledger: Ledger) -> dict[str, int]:
+    """How many gas reports there are, and how many are dropped for lack of a facility id."""
+    missing_id = F.count_if(cells.text("ghgrp_id").isNull())
+    return ledger.gas_reports.agg(F.count("*").alias("input"), missing_id.alias("missing_id")).first().asDict()
+
+
 def count_source_rows(ledger: Ledger) -> dict[str, int]:
     """Log and return how many source rows there are, and how many are dropped as orphans or for a blank category."""
     outcomes = source_row_outcomes(ledger.source_reports, ledger.dimension)
@@ -70,8 +83,3 @@ def count_source_rows(ledger: Ledger) -> dict[str, int]:
     dropped = {name: counts.get(name, 0) for name in ("orphans", "blank_category")}
     log.info("Dropped source rows: %(orphans)d orphans and %(blank_category)d with a blank category.", dropped)
     return {"input": sum(counts.values()), **dropped}
-
-
-def _gas_input_counts(ledger: Ledger) -> dict[str, int]:
-    missing_id = F.count_if(cells.text("ghgrp_id").isNull())
-    return ledger.gas_reports.agg(F.count("*").alias("input"), missing_id.alias("missing_id")).first().asDict()

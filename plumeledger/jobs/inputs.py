@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from plumeledger.cleaning.registry import with_blank_flags_true
 from plumeledger.config import DATASET_HEADERS, DATASET_TABLES, HeaderMap
 from plumeledger.jobs.fetch import read_p2_extract
 from plumeledger.ledger import Ledger
@@ -16,20 +17,25 @@ class Inputs:
 
     Each is a ``<table>.parquet`` or, with ``csv``, a ``<table>.csv`` as published, under ``headers``.
     With ``from_pages``, the registry records are instead those fetched from the folder's ``p2_pages``.
+    With ``blank_is_true``, a blank plan or activity flag counts as true instead of false.
     """
 
     folder: str
     csv: bool = False
     headers: Mapping[str, HeaderMap] = field(default_factory=lambda: DATASET_HEADERS)
     from_pages: bool = False
+    blank_is_true: bool = False
 
     def open(self, store: Store) -> Ledger:
         """The extracts. Fails before any work is done if required columns are absent, naming all of them."""
-        fetched = {"p2_records": read_p2_extract(store)} if self.from_pages else {}
-        wanted = {table: self.headers[dataset] for dataset, table in DATASET_TABLES.items() if table not in fetched}
+        extracts = {"p2_records": read_p2_extract(store)} if self.from_pages else {}
+        wanted = {table: self.headers[dataset] for dataset, table in DATASET_TABLES.items() if table not in extracts}
         if self.csv:
             paths = {f"{self.folder}/{table}.csv": headers for table, headers in wanted.items()}
-            return Ledger.of(**dict(zip(wanted, read_csv_extracts(store.spark, paths))), **fetched)
-        extracts = {table: store.spark.read.parquet(table_path(self.folder, table)) for table in wanted}
-        require_columns({table: (extracts[table], columns) for table, columns in wanted.items()})
-        return Ledger.of(**extracts, **fetched)
+            extracts.update(zip(wanted, read_csv_extracts(store.spark, paths)))
+        else:
+            extracts.update({table: store.spark.read.parquet(table_path(self.folder, table)) for table in wanted})
+            require_columns({table: (extracts[table], columns) for table, columns in wanted.items()})
+        if self.blank_is_true:
+            extracts["p2_records"] = with_blank_flags_true(extracts["p2_records"])
+        return Ledger.of(**extracts)

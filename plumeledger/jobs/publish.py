@@ -84,13 +84,14 @@ def view_totals(spark: SparkSession, database: str | None = None) -> DataFrame:
 
 
 def import_dashboard(store: Store, database: str | None = None) -> DataFrame:
-    """Replace the dashboard's copies of the four published views, and return that of the gap view."""
+    """Replace the dashboard's copies of the four published views all at once, and return that of the gap view."""
 
-    def copy(view: str) -> None:
+    def copy(view: str, copies: Store) -> None:
         rows = store.spark.table(view_name(view, database))
-        store[DASHBOARD_COPIES[view]].replace(rows.withColumnsRenamed(DISPLAY_NAMES if view == views.GAP_VIEW else {}))
+        copies[DASHBOARD_COPIES[view]].replace(rows.withColumnsRenamed(DISPLAY_NAMES if view == views.GAP_VIEW else {}))
 
-    run_together(store.spark, *[partial(copy, view) for view in DASHBOARD_COPIES])
+    with store.together() as copies:
+        run_together(store.spark, *[partial(copy, view, copies) for view in DASHBOARD_COPIES])
     return store[DASHBOARD_COPIES[views.GAP_VIEW]].read()
 
 

@@ -76,7 +76,8 @@ def _candidates(sites: DataFrame, reports: DataFrame) -> DataFrame:
         lookup_join(_with_clues(sites).hint("merge"), bearers, "clue", "inner")
         .selectExpr(*sites.columns, singled_out)
         .where("facility IS NOT NULL")
-        .distinct()
+        .groupBy(*sites.columns, "facility")
+        .agg(F.count("*").alias("clues"))
     )
 
 
@@ -100,6 +101,7 @@ def _agreement() -> dict[str, Column]:
     return {
         "name_similarity": _shared_letter_pairs(F.col("name_key"), F.col("facility.name_key")),
         "leftover_similarity": _shared_letter_pairs(only_mine, only_theirs),
+        "clues_per_word": F.col("clues") / F.size(mine),
         "first_word_agreement": _field_agreement(mine[0], theirs[0]),
         "province_agreement": _field_agreement(F.col("province"), F.col("facility.province")),
         "sector_agreement": _field_agreement(F.col("naics_code"), F.col("facility.naics_code")),

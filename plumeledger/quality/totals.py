@@ -7,6 +7,7 @@ from plumeledger.cleaning.reports import report_co2e
 from plumeledger.config import BIOMASS_CATEGORY, FIRST_SOURCE_YEAR, TOLERANCE_TONNES
 from plumeledger.functions.numbers import TOTAL, ratio, total
 from plumeledger.operators.lookup import lookup_join
+from plumeledger.operators.projection import with_computed
 from plumeledger.sources.scratch import materialize
 
 # A smaller mass is too coarse, at two decimals, to tell a conversion factor.
@@ -33,17 +34,16 @@ def repeated_facility_years(typed: DataFrame) -> DataFrame:
 
 def declared_total_mismatches(typed: DataFrame, tolerance: int = TOLERANCE_TONNES) -> DataFrame:
     """Typed reports whose declared total is more than ``tolerance`` tonnes off the sum of their gases."""
-    # As a generated row, the two figures are parsed once and not again for the filter.
-    figures = F.struct(F.col("total_co2e").alias("declared"), report_co2e().alias("summed"))
+    declared, summed = F.col("declared_co2e_tonnes"), F.col("summed")
     return (
-        typed.select("ghgrp_id", "year", F.inline(F.array(figures)))
-        .where(F.abs(F.col("declared") - F.col("summed")) > tolerance)
+        with_computed(with_computed(typed, "declared_co2e_tonnes", F.col("total_co2e")), "summed", report_co2e())
+        .where(F.abs(declared - summed) > tolerance)
         .select(
             "ghgrp_id",
             "year",
-            F.col("declared").alias("declared_co2e_tonnes"),
-            F.col("summed").cast(TOTAL).alias("summed_co2e_tonnes"),
-            (F.col("declared") - F.col("summed")).cast(TOTAL).alias("difference_tonnes"),
+            declared,
+            summed.cast(TOTAL).alias("summed_co2e_tonnes"),
+            (declared - summed).cast(TOTAL).alias("difference_tonnes"),
         )
     )
 

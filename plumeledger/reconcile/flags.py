@@ -8,9 +8,7 @@ Newest means the greatest year, null last; ties go to a plan, then to an activit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeledger.cleaning.registry import link, link_sites, typed_records
-
-FLAGS = ("has_p2_plan", "has_p2_activity")
+from plumeledger.cleaning.registry import FLAGS, link, link_sites, typed_records
 
 # Below every 16-bit year.
 _NO_YEAR = -(2**15) - 1

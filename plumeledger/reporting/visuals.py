@@ -29,13 +29,9 @@ def sector_ranking(enriched: DataFrame) -> DataFrame:
 
 
 def gas_series(trend_by_gas: DataFrame) -> DataFrame:
-    """One row per year, with a column of total CO2e for every gas."""
-    return trend_by_gas.groupBy("year").agg(
-        *[
-            F.max(F.when(F.col("gas_type") == gas.name, F.col("total_co2e_tonnes"))).alias(gas.name.lower())
-            for gas in GASES
-        ]
-    )
+    """One row per year, in order, with a column of total CO2e for every gas."""
+    series = [F.expr(f"max(total_co2e_tonnes) FILTER (WHERE gas_type = '{gas.name}')") for gas in GASES]
+    return trend_by_gas.groupBy("year").agg(*series).toDF("year", *[gas.name.lower() for gas in GASES]).orderBy("year")
 
 
 def drilldown(enriched: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ SETTINGS = {
     # The jobs parse the same cells in many stages. These let those stages share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A landed page or file is one cell of up to several megabytes, so fewer rows are decoded at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -75,7 +75,7 @@ def scan_files(files: DataFrame, dataset: str, headers: Mapping[str, HeaderMap]
         accepted.select("file_id", "places", F.posexplode(all_records).alias("index", "record"))
         .where("index > 0 AND record <> ''")
         .select("file_id", "places", _fields(F.col("record")).alias("fields"))
-        .selectExpr("file_id", *[f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(names)])
+        .selectExpr("file_id", *[f"get(fields, get(places, {index})) AS {name}" for index, name in enumerate(names)])
         .select("file_id", *cells.texts(*names))
     )
 

@@ -11,7 +11,8 @@ So a job that stops half way leaves the table as it was, a merge may read the ta
 and nothing is ever deleted. A table has one writer at a time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -59,10 +60,11 @@ class MissingTableError(FileNotFoundError):
 class StoredTable:
     """One table of a :class:`Store`. Writes cast rows to the declared schema and return their number."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        self.spark = spark
+    def __init__(self, store: "Store", spec: TableSpec):
+        self.spark = store.spark
         self.spec = spec
-        self._folder = Location(spark, f"{root}/{spec.name}")
+        self._set_marker = store.set_marker
+        self._folder = Location(store.spark, f"{store.root}/{spec.name}")
         self._markers = self._folder / "_committed"
         self._types = {identifier(f.name): f.dataType.simpleString() for f in StructType.fromDDL(spec.schema)}
 
@@ -166,7 +168,7 @@ class StoredTable:
         return f"{last + 1:09d}-{kind}"
 
     def _commit(self, write: str) -> None:
-        (self._markers / write).create_file()
+        self._set_marker(self._markers / write)
 
     def _commit_change(self, write: str, count: int) -> int:
         if count:
@@ -189,6 +191,7 @@ class Store:
 
     spark: SparkSession
     root: str
+    set_marker: Callable[[Location], None] = Location.create_file
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -196,4 +199,12 @@ class Store:
         return cls(spark, work_folder(spark))
 
     def __getitem__(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, self.root, spec)
+        return StoredTable(self, spec)
+
+    @contextmanager
+    def together(self) -> Iterator["Store"]:
+        """A store for replacing tables that belong together: all take effect as the block ends, none if it fails."""
+        markers = []
+        yield Store(self.spark, self.root, markers.append)
+        for marker in markers:
+            self.set_marker(marker)

@@ -49,7 +49,7 @@ def start_three_year_trend(store: Store, reports: DataFrame, every: str | None =
         changed.persist()
         try:
             totals.upsert(changed)
-            trend.upsert(latest_trend(totals.read().join(changed, "ghgrp_id", "left_semi")))
+            trend.upsert(latest_trend(totals.read(F.col("ghgrp_id").isin(changed.select("ghgrp_id")))))
         finally:
             changed.unpersist()
 

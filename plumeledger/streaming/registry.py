@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumeledger.cleaning.registry import required_columns
+from plumeledger.cleaning.registry import FLAGS, required_columns
 from plumeledger.config import P2_HEADERS
 from plumeledger.ledger import Ledger
 from plumeledger.reconcile.enriched import with_flags
-from plumeledger.reconcile.flags import FLAGS, facility_flags
+from plumeledger.reconcile.flags import facility_flags
 from plumeledger.reporting.headline import gap_measures, is_top_emitter
 from plumeledger.sources.extracts import SCHEMAS, text_schema
 from plumeledger.sources.pages import flatten_records, parse_pages

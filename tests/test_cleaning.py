@@ -2,8 +2,9 @@ from decimal import Decimal
 
 from plumeledger import Ledger
 from plumeledger.cleaning import facts
-from plumeledger.cleaning.registry import distinct_records, link_records
-from tests.support import as_if_large, by_key, ledger_of, raw, record, report, tuples
+from plumeledger.cleaning.registry import distinct_records
+from plumeledger.jobs.inputs import Inputs
+from tests.support import as_if_large, by_key, land, ledger_of, raw, record, report, tuples
 
 
 def test_the_newest_report_wins_whole(spark):
@@ -84,7 +85,10 @@ def test_ids_link_to_the_first_ranked_holder_and_names_to_the_last(spark):
     ]
 
 
-def test_a_blank_flag_is_false_unless_asked_otherwise(spark):
-    ledger = ledger_of(spark, [], [record(1, 2024, plan="")])
-    assert tuples(ledger.links, "has_p2_plan") == [(False,)]
-    assert tuples(link_records(ledger.p2_records, ledger.facilities, blank_flag=True), "has_p2_plan") == [(True,)]
+def test_a_blank_flag_is_false_unless_asked_otherwise(store, tmp_path):
+    land(tmp_path, "p2_records", [record(1, year, plan) for year, plan in enumerate(["", "NA", None, "false"])])
+    for table in ("gas_reports", "source_reports"):
+        land(tmp_path, table, [])
+    for blank in (False, True):
+        links = Inputs(str(tmp_path), blank_is_true=blank).open(store).links
+        assert by_key(links, "year", "has_p2_plan") == {0: blank, 1: blank, 2: blank, 3: False}

@@ -89,7 +89,6 @@ def test_cells_agree_with_exact_arithmetic(spark, texts):
         ),
         (cells.registry_id, {"12": 12, "0012.0": 12, "0": None, "0.0": None, "12.5": None, str(2**63): None}),
         (cells.flag, {"true": True, "TRUE": True, " true": False, "1": False, "": False, None: False}),
-        (lambda name: cells.flag(name, blank=True), {"": True, "NA": True, None: True, "false": False}),
         (
             name_key,
             {

@@ -7,16 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from plumeledger import cli
+from plumeledger import Ledger, cli
 from plumeledger.config import DATASET_HEADERS, DATASET_TABLES
-from plumeledger.jobs import documents, publish, reconcile, refresh, tables, warehouse
+from plumeledger.jobs import clean, documents, publish, reconcile, refresh, tables, warehouse
 from plumeledger.jobs.inputs import Inputs
 from plumeledger.jobs.run_log import read_run_log
 from plumeledger.quality.constraints import ConstraintError
 from plumeledger.reporting.views import GAP_VIEW
 from plumeledger.sources.extracts import MissingColumnsError
 from plumeledger.sources.stored import MissingTableError, Store
-from tests.support import by_key, csv_text, land, record, report, tuples
+from tests.support import by_key, csv_text, land, raw, record, report, tuples
 
 EXTRACTS = {
     "gas_reports": [
@@ -175,6 +175,18 @@ def test_absent_columns_of_all_extracts_are_named_at_once(spark, extracts, store
     assert refusal.value.missing == {"gas_reports": ["naics_code", "co2_tonnes"], "p2_records": ["naics_code"]}
 
 
+def test_a_failed_rerun_leaves_the_whole_clean_layer_as_it_was(spark, store, extracts):
+    ledger = Inputs(extracts).open(store)
+    clean.prepare_clean_layer(store, ledger)
+    unreadable = ledger.p2_records.withColumn("npri_id", F.raise_error("lost block").cast("string"))
+    renumbered = raw(spark, "gas_reports", [report("new", 2025, 1)])
+    with pytest.raises(Exception, match="lost block"):
+        clean.prepare_clean_layer(
+            store, Ledger.of(gas_reports=renumbered, source_reports=ledger.source_reports, p2_records=unreadable)
+        )
+    assert (store[tables.CLEAN_FACILITIES].read().count(), store[tables.CLEAN_GAS_FACTS].read().count()) == (4, 7)
+
+
 def test_a_repeated_key_stops_the_load_and_the_reconciliation_before_they_replace_anything(staged, store):
     for spec in (tables.CLEAN_GAS_FACTS, tables.CLEAN_SOURCE_FACTS, tables.CLEAN_P2_ROWS, tables.ENRICHED):
         store[spec].replace(staged[spec].read())
