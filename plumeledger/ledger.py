@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeledger.cleaning.facilities import current_facilities, number_facilities
 from plumeledger.cleaning.registry import link_records
-from plumeledger.reconcile.enriched import enrich
+from plumeledger.reconcile.enriched import enrich, with_flags
 from plumeledger.reconcile.flags import facility_flags
 from plumeledger.reconcile.totals import yearly_totals
 from plumeledger.reconcile.trend import latest_trend
@@ -75,6 +75,11 @@ class Ledger:
         """The newest registry flags of each facility that has a record."""
         return facility_flags(self.p2_records, self.facilities)
 
+    @cached_property
+    def emitters(self) -> DataFrame:
+        """The trend and flags of each facility that has a total: enough for counts that need no attributes."""
+        return with_flags(self.trend, self.flags)
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Every facility with its attributes, trend and flags."""

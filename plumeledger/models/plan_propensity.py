@@ -5,32 +5,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeledger.config import LARGE_EMITTER_TONNES
+from plumeledger.functions.numbers import clip
 from plumeledger.models.features import held_out, with_probability
 from plumeledger.sources.scratch import checkpoint
 
 _HASHED_TERMS = 2**12
 _PENALTY = 4.0
+# A peak over about 150 times larger or smaller than a large emitter's is a slip more often than a fact.
+_LARGEST_LOG_SIZE = 5.0
 
 
-def plan_propensity(enriched: DataFrame, totals: DataFrame) -> DataFrame:
+def plan_propensity(enriched: DataFrame) -> DataFrame:
     """Every facility's chance of having a plan, from its sector, province and size, never from a registry field.
 
     The model learns from the facilities the registry knows, less the ``held_out`` ones. The words of
     a sector's description let related sectors share what is learned about them.
     """
-    sizes = totals.where("total_co2e_tonnes > 0").groupBy("ghgrp_id").agg(F.avg("total_co2e_tonnes").alias("tonnes"))
+    sector_words = F.regexp_extract_all(F.lower(F.coalesce("naics_description", F.lit(""))), F.lit(r"(\p{L}+)"))
+    province = F.concat_ws(":", F.lit("province"), F.lower(F.trim("province")))
+    size = F.coalesce(F.ln(F.col("peak_co2e_tonnes").cast("double") / LARGE_EMITTER_TONNES), F.lit(0.0))
     facilities = checkpoint(
-        enriched.join(sizes, "ghgrp_id", "left")
-        .select(
+        enriched.select(
             "ghgrp_id",
             F.when(F.col("has_p2_record"), F.col("has_p2_plan")).alias("label"),
-            F.expr(
-                r"""array_append(regexp_extract_all(lower(coalesce(naics_description, '')), r'(\p{L}+)'),
-                                 concat_ws(':', 'province', lower(trim(province)))) AS terms"""
-            ),
-            F.coalesce(F.ln(F.col("tonnes").cast("double") / LARGE_EMITTER_TONNES), F.lit(0.0)).alias("size"),
-        )
-        .withColumn("held_out", held_out("label"))
+            F.array_append(sector_words, province).alias("terms"),
+            clip(size, _LARGEST_LOG_SIZE).alias("size"),
+        ).withColumn("held_out", held_out("label"))
     )
     hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_HASHED_TERMS).transform(facilities)
     described = VectorAssembler(inputCols=["hashed", "size"], outputCol="features").transform(hashed)

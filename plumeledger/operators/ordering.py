@@ -75,13 +75,12 @@ def exact_quantiles(
     """
     placed = _with_group_span(number_rows(rows, [*group, value, *unique_by], "_position"), group)
     index = F.col("_position") - F.col("_first")
-    number = F.col(value).cast("double")
 
     def quantile(p: float) -> Column:
-        target = (F.col("_size") - 1) * p
-        below = F.max(F.when(index == F.floor(target), number))
-        above = F.max(F.when(index == F.ceil(target), number))
-        return below + (above - below) * F.max(target - F.floor(target))
+        target = (F.col("_size") - 1) * Decimal(str(p))
+        below = F.max(F.when(index == F.floor(target), F.col(value)))
+        above = F.max(F.when(index == F.ceil(target), F.col(value)))
+        return (below + (above - below) * F.max(target % 1)).cast("double")
 
     return placed.groupBy(*group).agg(*[quantile(p).alias(name) for name, p in quantiles.items()], *aggregates)
 

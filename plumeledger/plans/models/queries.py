@@ -26,8 +26,7 @@ def gas_mix_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's chance of having a plan, also where the registry does not know it."""
-    ledger = Ledger.open(spark, data_dir)
-    return propensity.plan_propensity(ledger.enriched, ledger.totals)
+    return propensity.plan_propensity(Ledger.open(spark, data_dir).enriched)
 
 
 def impute_missing_sector(spark: SparkSession, data_dir: str) -> DataFrame:

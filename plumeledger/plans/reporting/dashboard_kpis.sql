@@ -16,7 +16,8 @@ tested AS (
 )
 SELECT selection, count(ghgrp_id) FILTER (selected) AS facility_count,
        sum(latest_year_co2e_tonnes) FILTER (selected) AS total_co2e_tonnes,
-       avg(three_year_emissions_trend_pct) FILTER (selected) AS avg_trend_pct,
+       sum(three_year_emissions_trend_pct) FILTER (selected)
+           / count(three_year_emissions_trend_pct) FILTER (selected) AS avg_trend_pct,
        nullif(count(*) FILTER (is_top AND has_p2_plan = 0), 0) / nullif(count(*) FILTER (is_top AND in_plan), 0)
            AS top_without_plan_ratio
 FROM tested

@@ -3,7 +3,8 @@ cells AS (
     SELECT if(grouping(province) = 0, 'P', '-') || if(grouping(naics_description) = 0, 'S', '-')
                || if(grouping(emitter_tier) = 0, 'T', '-') || if(grouping(has_p2_plan) = 0, 'L', '-') AS selected,
            province, naics_description, emitter_tier, has_p2_plan, count(*) AS facility_count,
-           sum(latest_year_co2e_tonnes) AS total_co2e_tonnes, avg(three_year_emissions_trend_pct) AS avg_trend_pct
+           sum(latest_year_co2e_tonnes) AS total_co2e_tonnes,
+           sum(three_year_emissions_trend_pct) / count(three_year_emissions_trend_pct) AS avg_trend_pct
     FROM gap
     GROUP BY CUBE (province, naics_description, emitter_tier, has_p2_plan)
     HAVING count(*) > 0

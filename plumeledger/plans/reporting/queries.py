@@ -46,12 +46,12 @@ def trend_by_gas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many top emitters have no documented prevention plan."""
-    return gap.headline(Ledger.open(spark, data_dir).enriched)
+    return gap.headline(Ledger.open(spark, data_dir).emitters)
 
 
 def headline_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline without the top emitters the registry does not know, and the size of that data gap."""
-    return gap.adjusted_headline(Ledger.open(spark, data_dir).enriched)
+    return gap.adjusted_headline(Ledger.open(spark, data_dir).emitters)
 
 
 def gap_by_sector_and_province(spark: SparkSession, data_dir: str) -> DataFrame:

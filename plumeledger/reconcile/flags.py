@@ -74,11 +74,16 @@ def facility_maxima(records: DataFrame, facilities: DataFrame, **values: Column)
 
 
 def yearly_plans(records: DataFrame, facilities: DataFrame) -> DataFrame:
-    """For each facility and year with linked raw records, whether any of them has a plan."""
+    """For each facility and year with linked raw records, whether any of them has a plan.
+
+    A site goes through the joins as one row, holding at most two values for each of its years.
+    """
     typed = typed_records(records).where("year IS NOT NULL")
+    sites = typed.groupBy("npri_id", "facility_name").agg(F.collect_set(standing("has_p2_plan")).alias("standings"))
     return (
-        link(typed, facilities, sample_from=typed)
+        link(sites, facilities, sample_from=typed)
         .where("ghgrp_id IS NOT NULL")
-        .groupBy("ghgrp_id", "year")
-        .agg(F.max("has_p2_plan").alias("has_p2_plan"))
+        .select("ghgrp_id", F.explode("standings").alias("standing"))
+        .groupBy("ghgrp_id", F.shiftright("standing", 1).alias("year"))
+        .agg(F.expr("(max(standing) & 1) = 1 AS has_p2_plan"))
     )

@@ -45,6 +45,15 @@ def test_lookup_spreads_hot_and_null_keys_over_tasks(spark):
     assert max(sizes.values()) < 0.15 * sum(sizes.values())
 
 
+def test_a_recomputed_task_sends_its_rows_where_it_sent_them_before(large):
+    def rows_per_task(order):
+        reordered = skewed_rows(large).sortWithinPartitions(order)
+        joined = lookup_join(reordered, even_keys(large), "key", sample_from=skewed_rows(large))
+        return tuples(joined.groupBy(F.spark_partition_id(), "key").count())
+
+    assert rows_per_task(F.rand(1)) == rows_per_task(F.rand(2))
+
+
 def test_small_lookup_is_broadcast_and_nothing_is_shuffled(spark):
     plan = lookup_join(skewed_rows(spark), even_keys(spark), "key")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
