@@ -1,9 +1,9 @@
 """Proposing links for unlinked registry records, by a model trained on the records linked by id.
 
-A candidate is a facility that some part of the record's name singles out: a word, or two adjacent
-words, that only this facility has borne, be it anywhere or in the record's province and sector.
-Every such clue leads to one facility, so a common word such as "plant" costs one row and never
-pairs everyone who shares it.
+A candidate is a facility that the record's name singles out. The clues are the whole name, its
+words and pairs of adjacent words, and every facility name in its province at most two edits away.
+A clue singles out the one facility that has borne it, be it anywhere or in the record's province
+and sector. A common word such as "plant" singles out nobody, and never pairs everyone who shares it.
 """
 
 from pyspark.ml.feature import VectorAssembler
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plumeledger.cleaning.registry import link_sites, with_name_key
 from plumeledger.cleaning.reports import report_identities
 from plumeledger.models.features import with_probability
+from plumeledger.operators.edit_distance import near_texts
 from plumeledger.operators.lookup import lookup_join
 from plumeledger.sources.scratch import materialize
 
@@ -33,64 +34,90 @@ def propose_links(
         with_name_key(link_sites(records, facilities, "province", "naics_code").where("match_method <> 'name'"))
         .groupBy("npri_id", *_DESCRIPTION, F.col("ghgrp_id").alias("linked_ghgrp_id"))
         .agg(F.sum("record_count").alias("record_count"))
+        .withColumn("site", F.monotonically_increasing_id())
     )
+    descriptions = materialize(
+        with_name_key(report_identities(reports).select("ghgrp_id", "facility_name", *_DESCRIPTION[1:]).distinct())
+        .select("ghgrp_id", *_DESCRIPTION)
+        .withColumn("description", F.xxhash64("*"))
+    )
+    described = descriptions.distinct().select("description", F.struct("ghgrp_id", *_DESCRIPTION).alias("facility"))
     agreement = _agreement()
     pairs = materialize(
-        _candidates(sites, reports)
+        lookup_join(materialize(_candidates(sites, descriptions)), described, "description", "inner")
+        .join(sites, "site")
         .withColumns(agreement)
         .groupBy(*sites.columns, "facility.ghgrp_id")
         .agg(F.max(F.struct(*agreement)).alias("closest"))
         .selectExpr(*_SITE, "ghgrp_id", "closest.*", "int(ghgrp_id = linked_ghgrp_id) AS label")
     )
-    described = VectorAssembler(inputCols=list(agreement), outputCol="features").transform(pairs)
+    measured = VectorAssembler(inputCols=list(agreement), outputCol="features").transform(pairs)
     # Equal names link without a model, so they are no example of the cases that it must decide.
-    training = described.where("label IS NOT NULL AND name_similarity < 1")
-    scored = with_probability(described.where("label IS NULL"), training, "match_probability", _PENALTY)
+    training = measured.where("label IS NOT NULL AND name_similarity < 1")
     return (
-        scored.groupBy(*_SITE)
+        with_probability(measured.where("label IS NULL"), training, "match_probability", _PENALTY)
+        .groupBy(*_SITE)
         .agg(F.max(F.struct("match_probability", "ghgrp_id", *agreement)).alias("best"))
         .select(*_SITE, "best.ghgrp_id", "best.match_probability", *[f"best.{name}" for name in agreement])
         .withColumn("recommended", F.col("match_probability") >= least_probability)
     )
 
 
-def _candidates(sites: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each site with every ``facility`` that its name singles out, as that facility described itself.
+def _candidates(sites: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Each ``site`` with the ``description`` of every facility that it singles out, and by how many ``clues``.
 
     Most unlinked sites have no facility at all. To show the model what turns up for those, a linked
     site also gets the facilities it would single out if its own did not exist.
     """
-    borne = report_identities(reports).select("ghgrp_id", "facility_name", "province", "naics_code").distinct()
     bearers = (
-        _with_clues(with_name_key(borne))
-        .groupBy("clue", "ghgrp_id")
-        .agg(F.max(F.struct("ghgrp_id", *_DESCRIPTION)).alias("facility"))
+        _clues(_name_parts(descriptions), "xxhash64(ghgrp_id) AS bearer", "description")
+        .groupBy("clue", "bearer")
+        .agg(F.max("description").alias("description"))
         .groupBy("clue")
-        .agg(F.min("facility").alias("one"), F.max("facility").alias("other"), F.count("*").alias("bearers"))
-        .where("bearers <= 2")
+        .agg(
+            F.count("*").alias("bearers"),
+            F.min("bearer").alias("one"),
+            F.max("bearer").alias("other"),
+            F.min_by("description", "bearer").alias("of_one"),
+            F.max_by("description", "bearer").alias("of_other"),
+        )
     )
-    singled_out = """CASE WHEN bearers = 1 OR other.ghgrp_id = linked_ghgrp_id THEN one
-                          WHEN one.ghgrp_id = linked_ghgrp_id THEN other END AS facility"""
-    # Without the hint, Spark would take the clues for as few as their sites and might broadcast them.
+    parts = _name_parts(sites).unionByName(_respellings(sites.where("linked_ghgrp_id IS NULL"), descriptions))
+    clues = materialize(_clues(parts, "xxhash64(linked_ghgrp_id) AS own", "site"))
+    singled_out = """CASE WHEN bearers = 1 OR (bearers = 2 AND other = own) THEN of_one
+                          WHEN bearers = 2 AND one = own THEN of_other END AS description"""
     return (
-        lookup_join(_with_clues(sites).hint("merge"), bearers, "clue", "inner")
-        .selectExpr(*sites.columns, singled_out)
-        .where("facility IS NOT NULL")
-        .groupBy(*sites.columns, "facility")
+        lookup_join(clues, bearers, "clue", "inner")
+        .selectExpr("site", singled_out)
+        .where("description IS NOT NULL")
+        .groupBy("site", "description")
         .agg(F.count("*").alias("clues"))
     )
 
 
-def _with_clues(rows: DataFrame) -> DataFrame:
-    parts = "array_union(words, transform(words, (word, index) -> word || ' ' || get(words, index + 1)))"
+def _name_parts(rows: DataFrame) -> DataFrame:
+    adjacent = "transform(words, (word, index) -> word || ' ' || get(words, index + 1))"
     return (
         rows.withColumn("words", F.split("name_key", " "))
-        .withColumn("part", F.explode(F.expr(parts)))
+        .selectExpr(*rows.columns, f"explode(array_distinct(array(name_key) || words || {adjacent})) AS part")
         .where("part <> ''")
-        .selectExpr(*rows.columns, "explode(array(xxhash64(part), xxhash64(part, province, naics_code))) AS clue")
     )
 
 
+def _respellings(sites: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Each site whose name no facility in its province has borne, with every near name that one has as ``part``."""
+    written, borne = (
+        rows.where("name_key <> ''").selectExpr("province AS block", "name_key AS text").distinct()
+        for rows in (sites, descriptions)
+    )
+    near = near_texts(written.subtract(borne), borne).toDF("province", "name_key", "part", "edit_distance")
+    return lookup_join(sites, materialize(near), ["province", "name_key"], "inner").drop("edit_distance")
+
+
+def _clues(parts: DataFrame, *keep: str) -> DataFrame:
+    return parts.selectExpr(*keep, "explode(array(xxhash64(part), xxhash64(part, province, naics_code))) AS clue")
+
+
 def _agreement() -> dict[str, Column]:
     """How alike a site and a facility are. A field counts 1 if it agrees, -1 if not and 0 if either side lacks it.
 

@@ -38,7 +38,8 @@ def near_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     )
     unedited = [(*skipped, 0, 0) for skipped in combinations(range(SEGMENTS), 2)]
     signatures = _both_sides(_segment_signatures(left, _edited_layouts()), _segment_signatures(right, unedited))
-    shared = materialize(lookup_join(signatures, _signatures_on_both_sides(signatures), "signature", "inner"))
+    on_both_sides = materialize(_signatures_on_both_sides(signatures))
+    shared = materialize(lookup_join(signatures, on_both_sides, "signature", "inner"))
     crowded = materialize(_crowded_texts(shared))
 
     if crowded.isEmpty():

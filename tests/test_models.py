@@ -2,6 +2,9 @@
 
 import math
 import random
+from bisect import insort
+from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,15 +13,26 @@ from pyspark.sql import functions as F
 
 from plumeledger import Ledger
 from plumeledger.analysis.sketches import size_quantiles
+from plumeledger.cleaning.reports import CO2E_COLUMNS
 from plumeledger.models.adoption_effect import adoption_effect
 from plumeledger.models.forecast import forecast_emissions
 from plumeledger.models.like_for_like import like_for_like_index
 from plumeledger.models.peer_groups import peer_groups
+from plumeledger.models.plan_propensity import plan_propensity
+from plumeledger.models.record_linkage import propose_links
 from plumeledger.models.sector_imputation import impute_sectors
 from plumeledger.plans.analysis import queries as analysis
 from plumeledger.plans.models import queries as models
 from plumeledger.sources.stored import TableSpec
-from tests.support import as_if_large, by_key, frame, ledger_of, report, stated_in_sql, tuples
+from tests.odd_tables import write_odd_tables
+from tests.support import as_if_large, by_key, frame, ledger_of, record, report, stated_in_sql, tuples
+
+ODD_REPORTS = [
+    report("blank", None, facility_name=None),
+    report("negative", 2023, -5),
+    report("huge", 2023, "9999999999999999.99"),
+    report(None, 2023, 1),
+]
 
 
 @pytest.fixture(scope="module")
@@ -26,15 +40,22 @@ def large_data(test_data):
     return f"{test_data}/sf0.1"
 
 
+@pytest.fixture(scope="module")
+def odd_data(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=2)
+
+
 def totals_of(spark, rows):
     totals = frame(spark, "ghgrp_id string, year int, tonnes double", rows)
     return totals.selectExpr("ghgrp_id", "year", "CAST(tonnes AS DECIMAL(18, 2)) AS total_co2e_tonnes")
 
 
-def test_facility_estimates_are_close_in_every_rollup(spark, large_data):
-    facts = stated_in_sql("gas_facts", large_data).to_pandas().dropna(subset="year")
-    estimates = analysis.approx_reporting_facilities(spark, large_data).collect()
-    assert len(estimates) == (facts.year.nunique() + 1) * (facts.gas_type.nunique() + 1)
+@pytest.mark.parametrize("tables", ["odd_data", "large_data"])
+def test_facility_estimates_are_close_in_every_rollup(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    facts = stated_in_sql("gas_facts", data_dir).to_pandas().dropna(subset="year")
+    estimates = analysis.approx_reporting_facilities(spark, data_dir).collect()
+    assert len(estimates) == 1 + sum(facts.groupby(by).ngroups for by in (["year", "gas_type"], "year", "gas_type"))
     by_gas = {None: facts, **dict(list(facts.groupby("gas_type")))}
     for year, gas, fact_count, estimate in estimates:
         group = by_gas[gas] if year is None else by_gas[gas][by_gas[gas].year == year]
@@ -42,6 +63,18 @@ def test_facility_estimates_are_close_in_every_rollup(spark, large_data):
         assert estimate == pytest.approx(group.ghgrp_id.nunique(), rel=0.05, abs=2)
 
 
+def test_quantiles_of_small_groups_are_exact(spark, odd_data):
+    totals, facilities = (stated_in_sql(name, odd_data).to_pylist() for name in ("yearly_totals", "facility_dimension"))
+    sectors, groups = {row["ghgrp_id"]: row["naics_description"] for row in facilities}, defaultdict(list)
+    for row in totals:
+        if row["total_co2e_tonnes"] is not None:
+            insort(groups[row["year"], sectors[row["ghgrp_id"]]], row["total_co2e_tonnes"])
+    assert {row[:2]: row[2:] for row in analysis.approx_emission_quantiles(spark, odd_data).collect()} == {
+        group: (len(sizes), *[sizes[math.ceil(percent * len(sizes) / 100) - 1] for percent in (50, 90, 99)])
+        for group, sizes in groups.items()
+    }
+
+
 def test_quantile_estimates_are_totals_of_about_the_right_rank(spark):
     count, smallest = 60_000, 9_000_000_000_000_001
     totals = spark.range(count, numPartitions=6).selectExpr(
@@ -82,12 +115,35 @@ def test_peer_groups_are_tight_and_the_same_however_rows_are_partitioned(spark,
     assert by_key(peer_groups(reshuffled), "ghgrp_id", "peer_group") == groups.peer_group.to_dict()
 
 
+def test_planted_gas_mixes_are_recovered(spark):
+    draw = random.Random(7)
+    mixes = [{gas: 100} for gas in CO2E_COLUMNS] + [{"co2_tonnes": 50, "ch4_co2e": 50}, {"n2o_co2e": 1, "sf6_co2e": 1}]
+    reports = [
+        report(f"{index}-{number}", 2024, **{gas: part * draw.uniform(90, 110) for gas, part in mix.items()})
+        for index, mix in enumerate(mixes)
+        for number in range(3 + 20 * index)
+    ]
+    groups = by_key(peer_groups(ledger_of(spark, reports).gas_reports), "ghgrp_id", "peer_group")
+    assert len({(name[0], group) for name, group in groups.items()}) == len(set(groups.values())) == 8
+
+
 def test_shares_count_only_positive_facts_and_equal_shares_group_together(spark):
     reports = [report("A", None, 3, ch4_co2e=1), report("A", 2024, -9), report("B", 2024, 6, ch4_co2e=2)]
     groups = peer_groups(ledger_of(spark, [*reports, report("C", 2024)]).gas_reports)
     assert tuples(groups) == [(name, 0.75, 0.25, 0, 0, 0, 0, 0) for name in "AB"]
 
 
+def test_a_planted_propensity_carries_over_to_unknown_facilities(spark):
+    sectors = {number: ["Keen works", "Idle works"][number % 2] for number in range(1, 201)}
+    reports = [report(f"F{n}", 2024, 30_000, npri_id=n, naics_description=sector) for n, sector in sectors.items()]
+    reports += [report("unknown", 2024, 30_000, naics_description="Keen works"), *ODD_REPORTS]
+    records = [record(number, 2024, sector == "Keen works") for number, sector in sectors.items()]
+    scored = plan_propensity(ledger_of(spark, reports, records).enriched).toPandas().set_index("ghgrp_id")
+    held = scored[scored.held_out]
+    assert len(held) > 20 and (held.plan_probability.round() == held.known_plan).all()
+    assert scored.plan_probability["unknown"] > 0.8 and scored.plan_probability.between(0, 1).all()
+
+
 def test_plan_propensity_ranks_held_out_facilities_and_is_calibrated(spark, large_data):
     scored = models.plan_propensity(spark, large_data).toPandas()
     held = scored[scored.held_out]
@@ -115,7 +171,7 @@ def test_few_sectors_can_be_learned_in_a_session_that_has_written_a_table(spark,
         for sector in sectors
         for n in range(20)
     ]
-    ledger = ledger_of(spark, [*known, report("new", 2024, facility_name=f"Eastern {sectors[-1]}")])
+    ledger = ledger_of(spark, [*known, *ODD_REPORTS, report("new", 2024, facility_name=f"Eastern {sectors[-1]}")])
     predicted = by_key(impute_sectors(ledger.facilities, ledger.gas_reports), "ghgrp_id", "predicted_sector")
     assert predicted["new"] == sectors[-1]
 
@@ -126,6 +182,18 @@ def test_the_forecast_beats_repeating_last_year(spark, large_data):
     assert np.median(abs(forecast - actual) / actual) < 0.9 * np.median(abs(previous - actual) / actual)
 
 
+def test_the_forecast_learns_steady_growth_and_shrugs_off_a_shutdown(spark):
+    def tonnes(number, year):
+        return 1000 * number * 1.1 ** (year - 2010)
+
+    reports = [report(number, year, tonnes(number, year)) for number in range(1, 40) for year in range(2010, 2025)]
+    reports += [report("shut", year, 5 if year == 2023 else 9000) for year in range(2019, 2024)]
+    forecast = forecast_emissions(ledger_of(spark, reports + ODD_REPORTS).totals, 2024)
+    forecasts = by_key(forecast, "ghgrp_id", "forecast_co2e_tonnes")
+    assert 4500 < forecasts.pop("shut") < 18_000 and math.isfinite(forecasts.pop("huge"))
+    assert forecasts == pytest.approx({str(number): tonnes(number, 2024) for number in range(1, 40)}, rel=0.02)
+
+
 def test_the_forecast_does_not_see_the_target_year(spark, small_data):
     totals = Ledger.open(spark, small_data).totals
     seen, blind = (forecast_emissions(rows, 2020) for rows in (totals, totals.where("year < 2020")))
@@ -146,9 +214,27 @@ def test_proposed_links_agree_with_the_ids_that_records_claim(spark, large_data)
     assert not proposals.duplicated(site).any()
 
 
+def test_a_typing_error_among_common_words_is_linked_and_a_stranger_is_not(spark):
+    words = product(["north", "south", "upper", "lower", "inner"], ["river", "valley", "harbour", "meadow", "forest"])
+    names = {number: f"{one} {other} mill" for number, (one, other) in enumerate(words, 1)}
+    place = {"province": "North", "naics_code": 1}
+    reports = [report(f"F{n}", 2024, npri_id=n, facility_name=name, **place) for n, name in names.items()]
+    examples = [record(n, 2024, facility_name=name.replace("mill", "mil"), **place) for n, name in names.items()]
+    examples += [record(n, 2023, facility_name=f"{names[26 - n]} road depot", province="East") for n in range(1, 11)]
+    unlinked = [
+        record(101, 2024, facility_name="North Rivver Mill", **place),
+        record(102, 2024, facility_name="North River Mill Road Bakery", province="East"),
+        record(None, None),
+    ]
+    ledger = ledger_of(spark, reports + ODD_REPORTS, examples + unlinked)
+    proposals = propose_links(ledger.gas_reports, ledger.p2_records, ledger.facilities)
+    assert tuples(proposals, "npri_id", "ghgrp_id", "recommended") == [(101, "F1", True), (102, "F1", False)]
+
+
 def test_a_planted_adoption_effect_is_found_despite_sector_trends(spark):
     draw = random.Random(6)
-    totals, plans, facilities = [], [], []
+    totals = [("odd", 2014, 0), ("odd", 2015, None), ("odd", 2016, -3), ("odd", 2017, 8)]
+    plans, facilities = [("odd", 2014, False), ("odd", 2015, True)], [("odd", None)]
     for number in range(600):
         sector, growth, eagerness = ("booming", 1.06, 0.7) if number % 2 else ("fading", 0.94, 0.1)
         adopted = draw.randint(2014, 2017) if draw.random() < eagerness else 9999
