@@ -72,19 +72,12 @@ def identity_components(reports: DataFrame, records: DataFrame) -> DataFrame:
     Each registry id is replaced by the smallest facility id that bore it. Most ids have only one
     bearer, so the graph left to search is a small part of the whole.
     """
-    ids = [*cells.texts("ghgrp_id"), cells.registry_id("npri_id").alias("npri_id")]
-    mentions = reports.select(*ids, F.lit(True).alias("is_facility")).unionByName(
-        records.select(*ids, F.lit(False).alias("is_facility"))
-    )
-    pairs = materialize(
-        mentions.where("ghgrp_id IS NOT NULL")
-        .groupBy("ghgrp_id", "npri_id")
-        .agg(F.max("is_facility").alias("is_facility"))
-    )
+    pairs = materialize(_id_pairs(reports, records))
     borne = pairs.where("npri_id IS NOT NULL")
     first_bearers = borne.groupBy("npri_id").agg(F.min("ghgrp_id").alias("first_bearer"))
     edges = lookup_join(borne, first_bearers, "npri_id", "inner").selectExpr("ghgrp_id AS a", "first_bearer AS b")
 
+    # A registry id counts once, with its first bearer.
     nodes = (
         pairs.selectExpr("ghgrp_id AS node", "is_facility", "false AS is_registry_id")
         .union(first_bearers.selectExpr("first_bearer", "false", "true"))
@@ -102,3 +95,15 @@ def identity_components(reports: DataFrame, records: DataFrame) -> DataFrame:
     return lookup_join(members.where("is_facility"), sizes, "component", "inner").selectExpr(
         "node AS ghgrp_id", "component_id", "facility_count", "npri_id_count"
     )
+
+
+def _id_pairs(reports: DataFrame, records: DataFrame) -> DataFrame:
+    """Each ``ghgrp_id`` with every ``npri_id`` (or null) it occurs with, and whether a gas report has that pair."""
+    ids = [*cells.texts("ghgrp_id"), cells.registry_id("npri_id").alias("npri_id")]
+    return (
+        reports.select(*ids, F.lit(True).alias("is_facility"))
+        .unionByName(records.select(*ids, F.lit(False).alias("is_facility")))
+        .where("ghgrp_id IS NOT NULL")
+        .groupBy("ghgrp_id", "npri_id")
+        .agg(F.max("is_facility").alias("is_facility"))
+    )

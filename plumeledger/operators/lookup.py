@@ -50,18 +50,18 @@ def lookup_join(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would fill over half a shuffle partition, with the number of pieces to cut it into.
+    """The hashes of the largest keys that are bigger than one piece, with the number of pieces to cut each into.
 
-    There can be at most two such keys for every shuffle partition.
+    Two keys for every shuffle partition are looked at, so any other fills less than half a partition.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
-    largest = dict(hashes.rollup("key").count().orderBy(F.desc("count")).head(2 * partitions + 1))
-    per_partition = largest.pop(None, 0) / partitions
+    largest = dict(hashes.rollup("key").count().orderBy(F.desc("count"), "key").head(2 * partitions + 1))
+    piece = largest.pop(None, 0) / (partitions * PIECES_PER_PARTITION)
     return {
-        key: 2 ** math.ceil(math.log2(PIECES_PER_PARTITION * count / per_partition))
+        key: 2 ** math.ceil(math.log2(count / piece))
         for key, count in largest.items()
-        if count >= LEAST_SAMPLED_ROWS and count > per_partition / 2
+        if count >= LEAST_SAMPLED_ROWS and count > piece
     }
 
 

@@ -56,10 +56,10 @@ def start_stream(
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until the streams have ended. If one fails, stop the others and raise its error."""
-    queries = list(queries)
+    running = list(queries)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

@@ -50,7 +50,10 @@ def land(folder, table, rows):
     """Add a file of rows to a raw table that is a folder."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[table], rows), target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    name = f"part-{len(list(target.iterdir())):03d}.parquet"
+    # Spark skips names that start with an underscore, so a running stream never sees half a file.
+    pq.write_table(arrow_table(SCHEMAS[table], rows), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def report(ghgrp_id, year, co2=None, **cells):

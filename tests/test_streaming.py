@@ -89,6 +89,21 @@ def test_bad_pages_are_quarantined_once_across_restarts(odd, store, tmp_path):
     assert store[registry.BAD_PAGES].read("problem IS NOT NULL").count() == bad_pages > 0
 
 
+def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_settings_alone(store, tmp_path):
+    settings = store.spark.conf.getAll
+    land(tmp_path, "gas_reports", [report("A", 2024, facility_name="New")])
+    reports = stream_table(store.spark, str(tmp_path), "gas_reports")
+    (query,) = facilities.start_facility_dimension(store, reports, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(tmp_path, "gas_reports", [report("A", 2010, facility_name="Old")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(store[facilities.LIVE_FACILITIES].read(), "facility_name", "report_count") == [("New", 2)]
+    assert store.spark.conf.getAll == settings
+
+
 def test_an_alert_is_retracted_and_a_redelivery_does_not_raise_it_again(store, tmp_path):
     ledger = ledger_of(store.spark, [report("A", 2024, 90_000), report("B", 2024, 100_000)])
 
