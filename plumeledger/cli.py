@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from plumeledger.config import DATASET_HEADERS, HeaderMap
-from plumeledger.corrections.job import apply_corrections
+from plumeledger.corrections.jobs import apply_download, apply_revisions
 from plumeledger.jobs import clean, documents, fetch, publish, reconcile, refresh, tables, warehouse
 from plumeledger.jobs.inputs import Inputs
 from plumeledger.ledger import Ledger
@@ -91,7 +91,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _revise(spark: SparkSession, args: Namespace) -> None:
     """Merge published revisions into the revised tables, and show the first of the facilities that changed."""
-    apply_corrections(Store(spark, args.output), Ledger.open(spark, args.input), args.after).show(_SHOWN_ROWS)
+    apply_revisions(Store(spark, args.output), Ledger.open(spark, args.input), args.after).show(_SHOWN_ROWS)
+
+
+def _merge_download(spark: SparkSession, args: Namespace) -> None:
+    """Merge the landed registry downloads into the revised P2 documents."""
+    apply_download(Store(spark, args.output), Ledger.open(spark, args.input)).groupBy("origin").count().show()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -152,6 +157,7 @@ _COMMANDS = {
     "publish": (_publish, "output", "--database"),
     "report": (_report, "output", "--province", "--date"),
     "revise": (_revise, "input", "output", "--after"),
+    "merge-download": (_merge_download, "input", "output"),
     "stream": (_stream, "stream", "input", "output", "--every"),
     "query": (_query, "query", "input", "--save"),
 }

@@ -1,16 +1,19 @@
-"""The job to run after each release of revisions."""
+"""The jobs to run after a release of revisions, and after a new download of the registry."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from plumeledger.corrections import merge_facilities, merge_facts
+from plumeledger.corrections import merge_documents, merge_facilities, merge_facts
 from plumeledger.corrections.revisions import released_after
+from plumeledger.jobs.concurrency import run_together
+from plumeledger.jobs.fetch import fetch_p2_extract, read_p2_extract
 from plumeledger.ledger import Ledger
+from plumeledger.sources.scratch import materialize
 from plumeledger.sources.stored import Store
 
 
-def apply_corrections(store: Store, ledger: Ledger, published_after: datetime | None = None) -> DataFrame:
+def apply_revisions(store: Store, ledger: Ledger, published_after: datetime | None = None) -> DataFrame:
     """Bring the revised facts, dimension and enriched table up to date, and return the facilities that changed.
 
     The first run stores the originals. ``published_after`` skips the releases already applied; it
@@ -29,3 +32,16 @@ def apply_corrections(store: Store, ledger: Ledger, published_after: datetime |
     merge_facts.merge_revisions(store, released_after(revisions, published_after))
     revised = merge_facilities.Revised(ledger.gas_reports, revisions, published_after)
     return merge_facilities.reconcile_incrementally(store, revised, ledger.p2_records)
+
+
+def apply_download(store: Store, ledger: Ledger) -> DataFrame:
+    """Merge the complete downloads among the landed pages into the revised documents, and return those.
+
+    The first run stores the documents of the flat extract.
+    """
+    facilities = materialize(ledger.facilities)
+    steps = [lambda: fetch_p2_extract(store, ledger.table("p2_pages"))]
+    if not store[merge_documents.REVISED_DOCUMENTS].exists():
+        steps.append(lambda: merge_documents.store_original_documents(store, ledger.p2_records, facilities))
+    run_together(store.spark, *steps)
+    return merge_documents.merge_download(store, read_p2_extract(store), facilities)

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeledger.corrections import merge_documents, merge_facilities, merge_facts, revisions
+from plumeledger.corrections import merge_facilities, merge_facts, revisions
+from plumeledger.corrections.jobs import apply_download
 from plumeledger.jobs.concurrency import run_together
-from plumeledger.jobs.fetch import fetch_p2_extract, read_p2_extract
 from plumeledger.ledger import Ledger
-from plumeledger.sources.scratch import materialize
 from plumeledger.sources.stored import Store
 
 
@@ -31,14 +30,7 @@ def upsert_facility_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_p2_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored P2 documents after the landed downloads have replaced the site-years they restate."""
-    store, ledger = Store.temporary(spark), Ledger.open(spark, data_dir)
-    facilities = materialize(ledger.facilities)
-    run_together(
-        spark,
-        lambda: fetch_p2_extract(store, ledger.table("p2_pages")),
-        lambda: merge_documents.store_original_documents(store, ledger.p2_records, facilities),
-    )
-    return merge_documents.merge_download(store, read_p2_extract(store), facilities)
+    return apply_download(Store.temporary(spark), Ledger.open(spark, data_dir))
 
 
 def incremental_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

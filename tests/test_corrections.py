@@ -6,7 +6,18 @@ from plumeledger import Ledger, cli
 from plumeledger.corrections import merge_documents, merge_facilities, merge_facts
 from plumeledger.corrections.merge_facilities import Revised
 from plumeledger.corrections.revisions import restatement_history
-from tests.support import by_key, land, ledger_of, raw, record, report, revision, tuples
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    land,
+    ledger_of,
+    raw,
+    record,
+    report,
+    revision,
+    stated_in_sql,
+    tuples,
+)
 
 REPORTS = [
     report("A", 2021, 100, npri_id=1),
@@ -119,3 +130,10 @@ def test_a_download_replaces_whole_site_years_once(spark, store):
             (None, 2024, False, "extract"),
         ]
     assert by_key(store[merge_documents.UNKEYED_DOCUMENTS].read(), "npri_id", "has_p2_plan") == {None: True}
+
+
+def test_merging_the_landed_downloads_again_changes_nothing(small_data, store):
+    for _ in range(2):
+        cli.main(["merge-download", small_data, store.root])
+    stored = store[merge_documents.REVISED_DOCUMENTS].read()
+    assert_same_rows(stored.toArrow(), stated_in_sql("upsert_p2_documents", small_data))

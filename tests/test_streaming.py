@@ -97,7 +97,9 @@ def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_settings
     try:
         query.processAllAvailable()
         land(tmp_path, "gas_reports", [report("A", 2010, facility_name="Old")])
-        query.processAllAvailable()
+        # The first wait may end with a trigger that listed the folder just before the file landed.
+        for _ in range(2):
+            query.processAllAvailable()
     finally:
         query.stop()
     assert tuples(store[facilities.LIVE_FACILITIES].read(), "facility_name", "report_count") == [("New", 2)]
