@@ -17,7 +17,7 @@ from plumeledger.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for the non-null text edges ``(a, b)``. A component is named after one of its nodes.
+    """``(node, component)`` for the non-null edges ``(a, b)``. A component is named after one of its nodes.
 
     A node joined only to itself gets no row.
     """
@@ -60,7 +60,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     prioritised = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     return (
-        prioritised.mapInPandas(propose, "node string, leader string")
+        prioritised.mapInPandas(propose, edges.toDF("node", "leader").schema)
         .groupBy("node")
         .agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
     )

@@ -1,5 +1,9 @@
 """The few folder operations the jobs need, through Hadoop so that any URI Spark reads will do."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -35,9 +39,20 @@ class Location:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that goes away with the Spark application. An existing one is an error."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self._filesystem.mkdirs(self._path)
-        self._filesystem.deleteOnExit(self._path)
+    def new_temporary_folder(self) -> "Location":
+        """Make a folder of a new name in this one. It goes away with the Spark application."""
+        folder = self / f"plumeledger-{uuid.uuid4().hex}"
+        if folder.exists():
+            raise FileExistsError(folder.uri)
+        self._filesystem.mkdirs(folder._path)
+        self._filesystem.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def passing_folder(self) -> Iterator["Location"]:
+        """Like :meth:`new_temporary_folder`, but the new folder goes away at the end of the block."""
+        folder = self.new_temporary_folder()
+        try:
+            yield folder
+        finally:
+            self._filesystem.delete(folder._path, True)

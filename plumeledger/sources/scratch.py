@@ -1,7 +1,6 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder. It lasts as long as the Spark application."""
-    folder = Location(spark, f"{shared_folder(spark)}/plumeledger-{uuid.uuid4().hex}")
-    folder.create_temporary_folder()
-    return folder.uri
+    return Location(spark, shared_folder(spark)).new_temporary_folder().uri
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
