@@ -103,7 +103,8 @@ def _describe_sets(texts: DataFrame, width: int, probed_share: float) -> DataFra
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = Incidence.of_texts(batch["text"], width)
-            columns = [batch["document"], sets.digests(), sets.sizes(), sets.only(sets.shingles <= last_probed).to_lists()]
+            probes = sets.only(sets.shingles <= last_probed)
+            columns = [batch["document"], sets.digests(), sets.sizes(), probes.to_lists()]
             yield pa.record_batch(columns, ["document", "digest", "size", "probes"])
 
     key = texts.schema["document"].dataType.simpleString()
@@ -112,7 +113,7 @@ def _describe_sets(texts: DataFrame, width: int, probed_share: float) -> DataFra
 
 def _own_shingles(sets: DataFrame) -> DataFrame:
     """Per hashed digest, the number of probed shingles that no other set has."""
-    probes = sets.select(F.xxhash64("digest").alias("owner"), "probes").select("owner", F.explode("probes").alias("shingle"))
+    probes = sets.withColumn("owner", F.xxhash64("digest")).select("owner", F.explode("probes").alias("shingle"))
     holders = probes.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
     return holders.where("owner = last").groupBy("owner").agg(F.count("*").alias("own"))
 
@@ -183,9 +184,11 @@ def _multiply(matrix: DataFrame, tiles: DataFrame, least: Fraction) -> DataFrame
         ones, others = np.nonzero(enough)
         return _forest(pa.concat_tables([left, right]), ones, others + left.num_rows)
 
-    sent = matrix.join(tiles, "row").select("row", "copies", "shingles", "block", F.explode("partners").alias("partner"))
+    rows = matrix.select("row", "copies", "shingles").join(tiles, "row")
+    sent = rows.withColumn("partner", F.explode("partners"))
     sent = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return sent.drop("partner").groupBy("low", "high").applyInArrow(multiply, "row bigint, leader bigint, n_links bigint")
+    by_tile = sent.drop("partner", "partners").groupBy("low", "high")
+    return by_tile.applyInArrow(multiply, "row bigint, leader bigint, n_links bigint")
 
 
 def _forest(rows: pa.Table, ones: np.ndarray, others: np.ndarray) -> pa.Table:
@@ -197,4 +200,5 @@ def _forest(rows: pa.Table, ones: np.ndarray, others: np.ndarray) -> pa.Table:
         np.minimum.at(leader, np.maximum(leader[ones], leader[others]), np.minimum(leader[ones], leader[others]))
         while (leader[leader] != leader).any():
             leader = leader[leader]
-    return pa.table({"row": numbers, "leader": numbers[leader], "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+    forest = pa.table({"row": numbers, "leader": numbers[leader], "n_links": n_links.astype(np.int64)})
+    return forest.filter(n_links > 0)

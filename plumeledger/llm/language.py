@@ -61,7 +61,8 @@ class FrequencyTable:
         lengths = self.bounds[rows + 1] - self.bounds[rows]
         entries = arrays.ranges(self.bounds[rows], lengths)
         cells = np.repeat(texts * scores.shape[1], lengths) + self.languages[entries]
-        scores += np.bincount(cells, np.repeat(weights, lengths) * self.gains[entries], scores.size).reshape(scores.shape)
+        gains = np.repeat(weights, lengths) * self.gains[entries]
+        scores += np.bincount(cells, gains, scores.size).reshape(scores.shape)
 
 
 @dataclass(frozen=True)
@@ -138,7 +139,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             names, scores = model.identify(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": scores})
+            columns = [batch["doc_id"], pa.array(names, pa.string()), scores]
+            yield pa.record_batch(columns, ["doc_id", "lang_pred", "score"])
 
     return ids_and_texts(docs).mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
 
@@ -157,7 +159,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         words = words.reset_index().groupby(["word", "language"], as_index=False)["index"].agg(["first", "count"])
         for level in _LEVELS:
             word, features = _features(terms, words["first"].to_numpy(), level)
-            found = pa.table({"feature": features, **{name: words[name].to_numpy()[word] for name in ("language", "count")}})
+            about = {name: words[name].to_numpy()[word] for name in ("language", "count")}
+            found = pa.table({"feature": features, **about})
             summed = found.group_by(["feature", "language"], use_threads=False).aggregate([("count", "sum")])
             levels = pa.repeat(pa.scalar(level, pa.int32()), summed.num_rows)
             yield from summed.rename_columns({"count_sum": "count"}).add_column(0, "level", levels).to_batches()

@@ -10,7 +10,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeledger.llm.documents import SPACE, WORD, document_key, shuffle_partitions, text_or_empty, unused_name, with_text
+from plumeledger.llm.documents import (
+    SPACE,
+    WORD,
+    document_key,
+    shuffle_partitions,
+    text_or_empty,
+    unused_name,
+    with_text,
+)
 from plumeledger.llm.steps import save_step
 from plumeledger.operators.lookup import lookup_join
 from plumeledger.operators.ordering import number_rows
@@ -46,7 +54,9 @@ def repeating_weights(weights: Sequence[float]) -> Weighting:
     return weigh
 
 
-def plan_mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_epochs: float = 2, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weighting: Weighting, share: float = 1.0, max_epochs: float = 2, seed: int = 0
+) -> DataFrame:
     """Per row: ``doc_id``, ``source``, ``size``, ``source_size``, its source's ``target`` and the words ``taken``.
 
     The sources split ``share`` times all words by weight. A target stops at ``max_epochs`` times its

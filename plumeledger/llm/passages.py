@@ -117,13 +117,14 @@ class RepeatRemoval:
 
         def cut(starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray) -> pa.Table:
             document = shard.select(["doc_id", "text_hash"]).take(np.searchsorted(tokens.bounds, starts, "right") - 1)
-            columns = [pa.repeat(number, len(starts)), starts, ends, anchors, *document.columns, tokens.cut(starts, ends)]
+            spans = [pa.repeat(number, len(starts)), starts, ends]
+            columns = [*spans, anchors, *document.columns, tokens.cut(starts, ends)]
             return pa.table(columns, schema=_PASSAGE)
 
         found = anchored_passages(codes, tokens.bounds, self.window, self._seed)
         found = found.merge(shared.select(["anchor", "crowded"]).to_pandas(use_threads=False), on="anchor")
         calm, crowded = (
-            found.loc[chosen, ["start", "end", "anchor"]].to_numpy().T for chosen in (~found["crowded"], found["crowded"])
+            found.loc[found["crowded"] == flag, ["start", "end", "anchor"]].to_numpy().T for flag in (False, True)
         )
         whole, whole_copies = self._fold_copies(cut(*calm))
         to_split, split_copies = self._fold_copies(cut(*crowded))
@@ -148,7 +149,8 @@ class RepeatRemoval:
             rows = pa.table(batch).select(_PASSAGE.names).cast(_PASSAGE)
             settled = rows["passage"].is_null()
             block, copies = self._fold_copies(pa.concat_tables([block, rows.filter(pc.invert(settled))]))
-            yield from pa.concat_tables([rows.select(_SPAN.names).filter(settled), copies]).combine_chunks().to_batches()
+            known = pa.concat_tables([rows.select(_SPAN.names).filter(settled), copies])
+            yield from known.combine_chunks().to_batches()
 
         block = block.filter(pd.Series(block["anchor"].to_numpy()).duplicated(keep=False).to_numpy())
         if block.num_rows:

@@ -37,7 +37,8 @@ def long_factors(passages: pa.Array, window: int) -> tuple[np.ndarray, np.ndarra
     counts = words.counts()
     # A separator of its own after each passage stops every match there.
     separators = np.arange(len(counts))
-    tokens = np.insert(pc.dictionary_encode(words.spellings()).indices.to_numpy() + len(counts), words.bounds[1:], separators)
+    numbered = pc.dictionary_encode(words.spellings()).indices.to_numpy() + len(separators)
+    tokens = np.insert(numbered, words.bounds[1:], separators)
     reference = ReferenceBlock(tokens, depth=int(counts.max()))
 
     firsts = arrays.offsets(counts + 1)[:-1]

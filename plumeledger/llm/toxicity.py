@@ -69,8 +69,8 @@ def fit_toxicity_model(
         lexicon = _learn_lexicon(save(sample.select("text", "label", "fold").mapInArrow(_count_entries, _COUNTS)))
         turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("document")))
         rows = save(_with_features(sample, lexicon).withColumn("calibrates", turn % 4 == 0))
-        booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, maxBins=128, featureSubsetStrategy="0.5", seed=0)
-        trees = booster.setCheckpointInterval(-1).fit(rows.where("NOT calibrates"))
+        booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, maxBins=128, featureSubsetStrategy="0.5")
+        trees = booster.setSeed(0).setCheckpointInterval(-1).fit(rows.where("NOT calibrates"))
         both_labels = rows.where("calibrates").select("label").distinct().count() == 2
         votes = _with_vote(rows.where("calibrates") if both_labels else rows, trees)
         return ToxicityModel(base_rate, lexicon, trees, IsotonicRegression(featuresCol="vote").fit(votes))
@@ -85,7 +85,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.trees is None:
         return rows.select("doc_id", F.lit(model.base_rate).alias("score"))
     calibrated = model.calibration.transform(_with_vote(_with_features(rows, model.lexicon), model.trees))
-    return calibrated.select("doc_id", ((1 - VOTE_SHARE) * F.col("prediction") + VOTE_SHARE * F.col("vote")).alias("score"))
+    score = (1 - VOTE_SHARE) * F.col("prediction") + VOTE_SHARE * F.col("vote")
+    return calibrated.select("doc_id", score.alias("score"))
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
@@ -115,7 +116,8 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for entries in lexicon_entries(terms):
             held = Incidence(terms.bounds, entries).distinct()
             rows = pa.table(batch.select(["fold", "label"]).take(arrays.owners(held.sizes())))
-            grouped = rows.append_column("entry", [held.shingles]).group_by(["entry", "fold", "label"], use_threads=False)
+            rows = rows.add_column(0, "entry", [held.shingles])
+            grouped = rows.group_by(rows.column_names, use_threads=False)
             yield from grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "texts"}).to_batches()
 
 
@@ -124,7 +126,8 @@ def _learn_lexicon(counts: DataFrame) -> AbuseLexicon:
     toxic, total = counts.agg(F.sum(F.col("texts") * F.col("label")), F.sum("texts")).first()
     ordinary = ((toxic or 0) + 1) / ((total or 0) + 2)
     abusive = 1 / (1 + (1 - ordinary) / (ordinary * ABUSIVE_ODDS_RATIO))
-    per_text = F.when(F.col("label") == 1, math.log(abusive / ordinary)).otherwise(math.log((1 - abusive) / (1 - ordinary)))
+    in_toxic, in_clean = math.log(abusive / ordinary), math.log((1 - abusive) / (1 - ordinary))
+    per_text = F.when(F.col("label") == 1, in_toxic).otherwise(in_clean)
 
     def weight(left_out: int) -> Column:
         evidence = F.sum(F.when(F.col("fold") != left_out, F.col("texts") * per_text).otherwise(0))

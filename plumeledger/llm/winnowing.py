@@ -49,7 +49,9 @@ def anchored_passages(codes: np.ndarray, bounds: np.ndarray, window: int, seed:
     return pd.DataFrame(np.hstack(found).T, columns=["start", "end", "anchor", "content"])
 
 
-def hashed_windows(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def hashed_windows(
+    codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The start and a signed hash of every window in the given spans."""
     lengths = ends - starts
     hashes = _RollingHash(lengths.sum())

@@ -19,7 +19,8 @@ def words(text):
 
 def prose(rng, length, vocabulary=5000):
     """Random words, a quarter of them stop words."""
-    spelled = ("".join(chr(ord("k") + int(digit)) for digit in str(1000 + rng.randrange(vocabulary))) for _ in range(length))
+    letters = str.maketrans("0123456789", "klmnopqrst")
+    spelled = (str(1000 + rng.randrange(vocabulary)).translate(letters) for _ in range(length))
     return " ".join(rng.choice(["the", "of", "and", "to"]) if rng.random() < 0.25 else word for word in spelled)
 
 
@@ -60,7 +61,8 @@ def tangled_corpus(seed, size=120):
         elif kind < 0.45:
             texts.append(earlier[rng.randrange(40) :].replace(" ", "\n ", 3) or "left")
         elif kind < 0.8:
-            texts.append(" ".join([prose(rng, rng.randrange(1, 30)), rng.choice(passages), prose(rng, rng.randrange(1, 30))]))
+            parts = prose(rng, rng.randrange(1, 30)), rng.choice(passages), prose(rng, rng.randrange(1, 30))
+            texts.append(" ".join(parts))
         else:
             texts.append(prose(rng, rng.randrange(1, 200), vocabulary=rng.choice([2, 5000])))
     texts += odd_texts()

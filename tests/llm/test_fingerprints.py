@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from plumeledger.llm import fingerprints
 from plumeledger.llm.fingerprints import build_lexicon, fingerprint_documents, likeness
-from tests.llm.support import COLUMNS, bag, edited, final_plan, no_broadcasts, prose, tangled_corpus, with_clashing_columns
+from tests.llm.support import (
+    COLUMNS,
+    bag,
+    edited,
+    final_plan,
+    no_broadcasts,
+    prose,
+    tangled_corpus,
+    with_clashing_columns,
+)
 
 
 def test_fingerprints_are_equal_exactly_where_the_terms_in_the_band_are(spark):
@@ -30,7 +39,7 @@ def test_fingerprints_are_equal_exactly_where_the_terms_in_the_band_are(spark):
 def test_likeness_falls_with_the_size_of_an_edit(spark):
     rng = random.Random(6)
     original = prose(rng, 400)
-    texts = [original, *[edited(rng, original, edits) for edits in (3, 30, 150)], *[prose(rng, 400) for _ in range(150)]]
+    texts = [*[edited(rng, original, edits) for edits in (0, 3, 30, 150)], *[prose(rng, 400) for _ in range(150)]]
     docs = spark.createDataFrame(enumerate(texts), COLUMNS)
     signed = fingerprint_documents(docs, build_lexicon(docs))
     assert "Python" not in final_plan(signed)

@@ -3,9 +3,11 @@
 import math
 import re
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
+from plumeledger.llm.documents import read_table
 from plumeledger.llm.language import LONGEST_NGRAM, UNSEEN_DISCOUNT, fit_language_model, identify_languages
 from plumeledger.llm.queries import document_languages
 from tests.llm.support import COLUMNS, with_clashing_columns
@@ -39,11 +41,14 @@ def plain_backoff(text):
     scores = dict.fromkeys(TRAINING, 0.0)
     for word in terms(text):
         for n in (0, *range(LONGEST_NGRAM, 0, -1)):
-            counts = {lang: Counter(f for term in terms(own) for f in features(term, n)) for lang, own in TRAINING.items()}
+            counts = {
+                lang: Counter(feature for term in terms(own) for feature in features(term, n))
+                for lang, own in TRAINING.items()
+            }
             unseen = UNSEEN_DISCOUNT / max(own.total() for own in counts.values())
             if known := [feature for feature in features(word, n) if any(feature in own for own in counts.values())]:
                 for lang, own in counts.items():
-                    scores[lang] += sum(math.log(own[feature] / own.total() or unseen) for feature in known) / len(known)
+                    scores[lang] += fmean(math.log(own[feature] / own.total() or unseen) for feature in known)
                 break
     best = max(scores, key=scores.get)
     return best, 1 / sum(math.exp((score - scores[best]) / math.sqrt(len(terms(text)))) for score in scores.values())
@@ -79,5 +84,5 @@ def test_the_sample_is_bounded_and_spares_a_rare_language(spark):
 
 def test_held_out_accuracy(spark, test_data):
     folder = f"{test_data}/sf0.01"
-    result = document_languages(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
+    result = document_languages(spark, folder).where("held_out").join(read_table(spark, folder), "doc_id")
     assert result.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98

@@ -1,7 +1,6 @@
 """Packing: the rule against its definition, and the tokens by a round trip."""
 
 import os
-import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
@@ -69,13 +68,14 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, word_by_word):
 
 def test_pieces_and_sequences_hold_every_token_once(spark, tokenizer, tokenizer_file):
     rows = [*tangled_corpus(2), (None, "no id")]
-    pieces = pack_documents(with_clashing_columns(spark.createDataFrame(rows, COLUMNS)), tokenizer_file, 2, capacity=256)
+    docs = with_clashing_columns(spark.createDataFrame(rows, COLUMNS))
+    pieces = pack_documents(docs, tokenizer_file, end_id=2, capacity=256)
     documents, sequences = defaultdict(list), defaultdict(list)
     for piece in sorted(pieces.collect(), key=lambda piece: piece.start):
         assert piece.start == len(documents[piece.doc_id]) and piece.length == min(256, piece.doc_tokens - piece.start)
         documents[piece.doc_id] += numbers(piece.ids)
         sequences[piece.sequence_id].append((piece.offset, numbers(piece.ids)))
-    assert documents == {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc_id, text in rows}
+    assert documents == {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for key, text in rows}
 
     for row in assemble_sequences(pieces, pad_id=7, capacity=256).collect():
         offsets, parts = zip(*sorted(sequences.pop(row.sequence_id)))

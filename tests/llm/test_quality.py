@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from plumeledger.llm.documents import read_table
 from plumeledger.llm.quality import Rule, drop_low_quality, judge_quality
 from plumeledger.llm.queries import quality_verdicts
 from tests.llm.support import COLUMNS, bag, final_plan, prose, tangled_corpus, with_clashing_columns, words
@@ -47,7 +48,8 @@ def test_each_rule_rejects_its_kind_of_text(spark):
 
 
 def test_the_filter_keeps_rows_whole_and_takes_another_table(spark):
-    docs = with_clashing_columns(spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c d"), (2, "a"), (3, None)], COLUMNS))
+    rows = [(1, "a b"), (1, "a b"), (None, "c d"), (2, "a"), (3, None)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, COLUMNS))
     assert bag(drop_low_quality(docs, [Rule("short", "n_words", least=2)])) == bag(docs.where("length(text) = 3"))
     assert drop_low_quality(docs.limit(0)).collect() == judge_quality(docs.limit(0)).collect() == []
 
@@ -55,6 +57,6 @@ def test_the_filter_keeps_rows_whole_and_takes_another_table(spark):
 def test_labelled_junk_goes_and_clean_documents_stay_without_a_shuffle_or_python(spark, test_data):
     verdicts = quality_verdicts(spark, f"{test_data}/sf0.01")
     assert not any(node in final_plan(verdicts) for node in ("Exchange", "Python", "Arrow"))
-    labelled = verdicts.where("NOT base_failed").join(spark.read.parquet(f"{test_data}/sf0.01/labels.parquet"), "doc_id")
+    labelled = verdicts.where("NOT base_failed").join(read_table(spark, f"{test_data}/sf0.01", "labels"), "doc_id")
     kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05

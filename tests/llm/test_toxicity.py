@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from plumeledger.llm.documents import read_table
 from plumeledger.llm.queries import toxicity_scores
 from plumeledger.llm.toxicity import fit_toxicity_model, score_toxicity
 from plumeledger.llm.toxicity_features import FEATURES, AbuseLexicon, dense_features
@@ -16,7 +17,8 @@ NO_LEXICON = AbuseLexicon(np.zeros(0, dtype=np.int64), np.zeros((0, 1)))
 
 def test_features_worked_by_hand():
     texts = ["YOU idiot! sh*t nooo", "an idiot a b c d e you", "idiot", ""]
-    loud, apart, alone, empty = (dict(zip(FEATURES, row, strict=True)) for row in dense_features(pa.array(texts), NO_LEXICON))
+    rows = dense_features(pa.array(texts), NO_LEXICON)
+    loud, apart, alone, empty = (dict(zip(FEATURES, row, strict=True)) for row in rows)
     assert (loud["insult_density"], loud["second_person_density"], loud["aimed_count"]) == (1 / 5, 1 / 5, 1)
     rates = [loud[f"{name}_rate"] for name in ("capital", "exclamation", "punctuation", "disguise", "stretch")]
     assert rates == [3 / 15, 1 / 15, 2 / 15, 1 / 15, 1 / 15]
@@ -58,6 +60,6 @@ def test_without_both_labels_every_text_gets_the_base_rate(spark):
 
 def test_held_out_accuracy_and_calibration(spark, test_data):
     folder = f"{test_data}/sf0.1"
-    scored = toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    scored = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     f1, bias = scored.selectExpr("2 * sum(predicted * toxic) / sum(predicted + toxic)", "avg(score - toxic)").first()
     assert f1 > 0.93 and abs(bias) < 0.02
