@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plumeledger.config import P2_HEADERS
 from plumeledger.functions import cells
 from plumeledger.functions.names import name_key
-from plumeledger.operators.lookup import lookup_join
+from plumeledger.operators.lookup import KeySample, lookup_join
 from plumeledger.operators.projection import with_computed
 
 MATCH_METHODS = ("id", "name", "none")
@@ -29,8 +29,8 @@ def with_blank_flags_true(records: DataFrame) -> DataFrame:
     return records.withColumns({name: F.coalesce(cells.text(name), F.lit("true")) for name in FLAGS})
 
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """Typed registry records. A blank flag is false, and ``plan_is_blank`` remembers it.
+def typed_records(records: DataFrame, *texts: str) -> DataFrame:
+    """Typed registry records with further ``texts``. A blank flag is false, and ``plan_is_blank`` remembers it.
 
     The facility id that a record gives for itself is only a claim, and is never used for linking.
     """
@@ -38,7 +38,7 @@ def typed_records(records: DataFrame) -> DataFrame:
         cells.registry_id("npri_id").alias("npri_id"),
         cells.text("ghgrp_id").alias("claimed_ghgrp_id"),
         cells.year("report_year").alias("year"),
-        *cells.texts("facility_name", "province", "naics_code"),
+        *cells.texts("facility_name", "province", "naics_code", *texts),
         *[cells.flag(name).alias(name) for name in FLAGS],
         cells.text("has_p2_plan").isNull().alias("plan_is_blank"),
     )
@@ -93,9 +93,10 @@ def link(rows: DataFrame, facilities: DataFrame, sample_from: DataFrame) -> Data
     """
     by_id = id_holders(facilities).select("npri_id", F.col("winner").alias("by_id"))
     by_name = name_holders(facilities).select("name_key", F.col("winner").alias("by_name"))
-    linked = lookup_join(rows, by_id, "npri_id", sample_from=sample_from)
+    sample = KeySample(with_name_key(sample_from), ["npri_id"], ["name_key"])
+    linked = lookup_join(rows, by_id, "npri_id", sample_from=sample, spread_by=["facility_name"])
     linked = linked.withColumn("name_key", F.when(F.isnull("by_id"), name_key("facility_name")))
-    linked = lookup_join(linked, by_name, "name_key", sample_from=with_name_key(sample_from))
+    linked = lookup_join(linked, by_name, "name_key", sample_from=sample, spread_by=["npri_id"])
     return linked.selectExpr(
         *[f"coalesce(by_id.{key}, by_name.{key}) AS {key}" for key in _facility_keys(facilities)],
         "CASE WHEN by_id IS NOT NULL THEN 'id' WHEN by_name IS NOT NULL THEN 'name' ELSE 'none' END AS match_method",

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumeledger.functions.quoting import identifier
@@ -17,12 +18,39 @@ PIECES_PER_PARTITION = 32
 _SALT = "_salt"
 
 
+class KeySample:
+    """The hot keys of ``rows`` for several joins, from one sample that is drawn only if a join needs it."""
+
+    def __init__(self, rows: DataFrame, *joins: Sequence[str]):
+        self._rows, self._joins = rows, [list(keys) for keys in joins]
+        self._partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def hot_keys(self, keys: Sequence[str]) -> dict[int, int]:
+        """The hashes of the largest keys that are bigger than one piece, with the number of pieces to cut each into."""
+        largest = {key: count for join, key, count in self._largest if join == self._joins.index(list(keys))}
+        piece = largest.pop(None, 0) / (self._partitions * PIECES_PER_PARTITION)
+        return {
+            key: 2 ** math.ceil(math.log2(count / piece))
+            for key, count in largest.items()
+            if count >= LEAST_SAMPLED_ROWS and count > piece
+        }
+
+    @cached_property
+    def _largest(self) -> list[Row]:
+        """The totals, and two keys for every join and shuffle partition: any other fills under half a partition."""
+        hashes = F.array(*[F.xxhash64(*keys) for keys in self._joins])
+        sampled = self._rows.sample(fraction=SAMPLE_FRACTION, seed=0).select(F.posexplode(hashes).alias("join", "key"))
+        counted = sampled.rollup("join", "key").count().orderBy(F.desc("count"), "key", "join")
+        return counted.head(len(self._joins) * (2 * self._partitions + 1) + 1)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    sample_from: DataFrame | None = None,
+    sample_from: DataFrame | KeySample | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` without sending all rows of a hot key, null included, to one task.
 
@@ -31,40 +59,28 @@ def lookup_join(
     repeated. Rows with a null key are spread evenly. The sample steers the partitioning, never the result.
 
     ``sample_from`` is a cheaper frame with about the same keys, for when ``rows`` is costly to compute.
+    The salt comes from a row's input partition, and from the columns ``spread_by`` if a finer split is
+    wanted, so no other column need be read. A stream cannot be sampled; combine its repeats first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join keeps no unmatched lookup rows, so it cannot be {how!r}.")
+    if any(rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString() for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides to hash alike.")
     if _fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    if rows.select(keys).dtypes != lookup.select(keys).dtypes:
-        raise TypeError(f"The keys {keys} must have the same types on both sides to hash alike.")
 
-    pieces = _pieces(keys, hot_keys(rows if sample_from is None else sample_from, keys))
-    # The partition number splits even identical rows. Unlike a random salt, it is the same when a task is retried.
-    spread = F.shiftright(F.hash("*"), 1) + F.spark_partition_id()
+    if not isinstance(sample_from, KeySample):
+        sample_from = KeySample(rows if sample_from is None else sample_from, keys)
+    pieces = _pieces(keys, {} if rows.isStreaming else sample_from.hot_keys(keys))
+    # Unlike a random salt, this one is the same when a task is retried.
+    spread = F.shiftright(F.hash(*keys, *spread_by), 1) + F.spark_partition_id()
     matches_nothing = F.expr(" OR ".join(f"{identifier(key)} IS NULL" for key in keys))
     salt = F.when(matches_nothing, spread).when(pieces > 1, F.pmod(spread, pieces)).otherwise(0)
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return rows.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the largest keys that are bigger than one piece, with the number of pieces to cut each into.
-
-    Two keys for every shuffle partition are looked at, so any other fills less than half a partition.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
-    largest = dict(hashes.rollup("key").count().orderBy(F.desc("count"), "key").head(2 * partitions + 1))
-    piece = largest.pop(None, 0) / (partitions * PIECES_PER_PARTITION)
-    return {
-        key: 2 ** math.ceil(math.log2(count / piece))
-        for key, count in largest.items()
-        if count >= LEAST_SAMPLED_ROWS and count > piece
-    }
-
-
 def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
     """How many pieces a row's key is cut into. As these are powers of two, a few set lookups tell."""
     if not hot:

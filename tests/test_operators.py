@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumeledger.operators import edit_distance as near
 from plumeledger.operators import ordering
 from plumeledger.operators.components import connected_components
-from plumeledger.operators.lookup import hot_keys, lookup_join
+from plumeledger.operators.lookup import KeySample, lookup_join
 from tests.support import as_if_large, by_key, frame, tuples
 
 
@@ -41,7 +41,7 @@ def test_lookup_spreads_hot_and_null_keys_over_tasks(spark):
     session.conf.set("spark.sql.shuffle.partitions", "16")
     joined = lookup_join(skewed_rows(session), even_keys(session), "key")
     sizes = by_key(joined.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
-    assert len(hot_keys(skewed_rows(session), ["key"])) == 2
+    assert len(KeySample(skewed_rows(session).withColumn("other", F.lit(1)), ["other"], ["key"]).hot_keys(["key"])) == 2
     assert max(sizes.values()) < 0.15 * sum(sizes.values())
 
 
@@ -59,11 +59,12 @@ def test_small_lookup_is_broadcast_and_nothing_is_shuffled(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_lookup_refuses_what_salting_would_get_wrong(large):
+def test_lookup_refuses_what_salting_would_get_wrong_at_any_size(spark, large):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed_rows(large), even_keys(large), "key", "full")
-    with pytest.raises(TypeError, match="same types"):
-        lookup_join(skewed_rows(large), even_keys(large).selectExpr("int(key) AS key"), "key")
+    for session in (spark, large):
+        with pytest.raises(TypeError, match="same types"):
+            lookup_join(skewed_rows(session), even_keys(session).selectExpr("int(key) AS key"), "key")
 
 
 @pytest.fixture(scope="module")
