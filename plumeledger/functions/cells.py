@@ -46,6 +46,11 @@ def emitted_quantity(name: str) -> Column:
     return _quantity(name, reads_as_zero=_VANISHING)
 
 
+def unrounded(name: str) -> Column:
+    """The number with all its digits, as a double; null where :func:`quantity` is."""
+    return F.when(quantity(name).isNotNull(), F.col(identifier(name)).try_cast("double"))
+
+
 def year(name: str) -> Column:
     """A whole number of 16 bits, as an int. ``2019.0`` is a year; ``2019.5`` and ``FY2019`` are not."""
     return F.expr(f"CAST({_whole_number(name, 'SMALLINT')} AS INT)")

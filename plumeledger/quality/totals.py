@@ -1,17 +1,16 @@
 """Checks on reported quantities: repeats, declared totals, conversion factors, and one extract against the other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeledger.cleaning.reports import report_co2e
-from plumeledger.config import BIOMASS_CATEGORY, FIRST_SOURCE_YEAR, TOLERANCE_TONNES
-from plumeledger.functions.numbers import TOTAL, ratio, total
+from plumeledger.cleaning.reports import facility_year, report_co2e
+from plumeledger.config import BIOMASS_CATEGORY, FIRST_SOURCE_YEAR, GASES, TOLERANCE_TONNES
+from plumeledger.functions import cells
+from plumeledger.functions.numbers import TOTAL, total
 from plumeledger.operators.lookup import lookup_join
 from plumeledger.operators.projection import with_computed
 from plumeledger.sources.scratch import materialize
 
-# A smaller mass is too coarse, at two decimals, to tell a conversion factor.
-_TELLING_TONNES = 1
 # The share by which a fact may miss the usual factor.
 _FACTOR_SLACK = 0.05
 
@@ -48,26 +47,47 @@ def declared_total_mismatches(typed: DataFrame, tolerance: int = TOLERANCE_TONNE
     )
 
 
-def conversion_factor_outliers(gas_facts: DataFrame, tolerance: int = TOLERANCE_TONNES) -> DataFrame:
-    """Gas facts whose CO2e does not fit their tonnes, which points to a wrong unit or a slipped digit.
+def conversion_factor_outliers(reports: DataFrame, tolerance: int = TOLERANCE_TONNES) -> DataFrame:
+    """The gas facts of raw reports whose CO2e does not fit their tonnes: a wrong unit, or a slipped digit.
 
-    Factors are revised over the years, so a gas's ``usual_factor`` is the whole number that most of
-    its facts of that year imply.
+    Factors are revised over the years, so a gas's ``usual_factor`` is the median, to three digits, of those
+    that its facts of that year imply. Every fact with non-zero tonnes has one vote, from its unrounded cells,
+    and every fact with tonnes is checked. Facts without a year are judged among themselves.
     """
-    weighed = gas_facts.where("gas_type <> 'CO2' AND year IS NOT NULL AND quantity_tonnes IS NOT NULL")
-    factors = materialize(
-        weighed.where(F.col("quantity_tonnes") >= _TELLING_TONNES)
-        .groupBy("year", "gas_type", F.round(ratio("quantity_co2e_tonnes", "quantity_tonnes")).alias("factor"))
+    weighed = [gas for gas in GASES if gas.tonnes not in (None, gas.co2e)]
+    listed = ", ".join(f"'{gas.name}', {gas.tonnes}, {gas.co2e}" for gas in weighed)
+    facts = materialize(
+        reports.select(*facility_year(), F.expr(f"stack({len(weighed)}, {listed}) AS (gas_type, tonnes, co2e)"))
+        .select(
+            "ghgrp_id",
+            F.struct("year", "gas_type").alias("peers"),
+            cells.quantity("tonnes").alias("quantity_tonnes"),
+            cells.emitted_quantity("co2e").alias("quantity_co2e_tonnes"),
+            *[cells.unrounded(name).alias(name) for name in ("tonnes", "co2e")],
+        )
+        .dropna()
+    )
+    votes = (
+        facts.where("tonnes <> 0")
+        .withColumn("ratio", F.try_divide("co2e", "tonnes"))
+        .withColumn("step", F.expr("power(10, greatest(floor(log10(abs(ratio))) - 2, 0))"))
+        .groupBy("peers", F.expr("floor(ratio / step + 0.5) * step AS factor"))
         .count()
-        .groupBy("year", "gas_type")
-        .agg(F.max(F.struct("count", "factor"))["factor"].alias("usual_factor"))
     )
-    # Stored tonnes are up to 0.005 off the reported ones, which the factor magnifies.
-    slack = f"{tolerance} + abs(usual_factor) * (0.005D + {_FACTOR_SLACK}D * abs(quantity_tonnes))"
+    peers = Window.partitionBy("peers")
+    factors = materialize(
+        votes.withColumn("upper_half", 2 * F.sum("count").over(peers.orderBy("factor")) > F.sum("count").over(peers))
+        .where("upper_half")
+        .groupBy("peers")
+        .agg(F.min("factor").alias("usual_factor"))
+    )
+    # Tonnes may have been filed to only two decimals, and the factor magnifies what that cuts off.
+    factor = "coalesce(usual_factor, 0)"
+    slack = f"{tolerance} + abs({factor}) * (0.005D + {_FACTOR_SLACK}D * abs(tonnes))"
     return (
-        lookup_join(weighed, factors, ["year", "gas_type"], "inner")
-        .where(f"abs(quantity_co2e_tonnes - quantity_tonnes * usual_factor) > {slack}")
-        .select(*gas_facts.columns, "usual_factor")
+        lookup_join(facts, factors, "peers")
+        .where(f"abs(co2e - tonnes * {factor}) > {slack}")
+        .select("ghgrp_id", "peers.*", "quantity_tonnes", "quantity_co2e_tonnes", "usual_factor")
     )
 
 

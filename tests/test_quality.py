@@ -45,10 +45,22 @@ def test_conversion_factors_are_judged_by_their_own_year(spark):
     facts = [("usual", 2015, 10, 250), ("usual", 2024, 10, 280)] * 2
     facts += [("stale", 2024, 100, 2500), ("kilograms", 2024, 10_000, 280), ("trace", 2024, "0.014", "0.39")]
     reports = [report(name, year, ch4_tonnes=tonnes, ch4_co2e=co2e) for name, year, tonnes, co2e in facts]
-    outliers = totals.conversion_factor_outliers(unpivot_gases(report_emissions(raw(spark, "gas_reports", reports))))
+    outliers = totals.conversion_factor_outliers(raw(spark, "gas_reports", reports))
     assert by_key(outliers, "ghgrp_id", "usual_factor") == {"stale": 28, "kilograms": 28}
 
 
+def test_facts_under_a_tonne_vote_and_are_checked_and_a_slip_flags_only_itself(spark):
+    facts = [("sound", year, "0.5", 11_750) for year in (2023, 2024, None)] * 20 + [("trace", 2024, "0.004", 94)]
+    facts += [("slipped", 2023, "0.5", 11_750_000), ("kilograms", 2024, 500, 11_750), ("undated", None, "0.5", 11)]
+    reports = [report(name, year, sf6_tonnes=tonnes, sf6_co2e=co2e) for name, year, tonnes, co2e in facts]
+    reports.append(report("weightless", 2020, sf6_tonnes=0, sf6_co2e=9000))
+    outliers = totals.conversion_factor_outliers(raw(spark, "gas_reports", reports))
+    assert by_key(outliers, "ghgrp_id", "usual_factor") == {
+        **dict.fromkeys(["slipped", "kilograms", "undated"], 23_500),
+        "weightless": None,
+    }
+
+
 def test_a_reworded_header_is_told_from_a_dropped_one(spark):
     texts = ["Report Year,site,note", "site,Report Year", "year,remarks", "year,site"]
     files = raw(spark, "landed_files", [(index, "p2", "p2.csv", None, text) for index, text in enumerate(texts)])
