@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from plumeledger.functions.labels import emitter_tier
 from plumeledger.functions.numbers import clip
+from plumeledger.operators.lookup import lookup_join
+from plumeledger.sources.scratch import materialize
 
 _STRATUM = ("year", "naics_description", "tier")
 _NORMAL_95 = 1.96
-# A shutdown year would outweigh many ordinary ones, so a change counts as a halving or doubling at most.
-_LARGEST_CHANGE = math.log(2)
+# A shutdown year would outweigh many ordinary ones. So a change counts as at most this far from the median
+# change of its arm, which leaves the arms free to lie any distance apart.
+_LARGEST_RESIDUAL = math.log(2)
 
 
 def adoption_effect(totals: DataFrame, plans: DataFrame, facilities: DataFrame, horizon: int = 3) -> DataFrame:
@@ -32,15 +35,21 @@ def adoption_effect(totals: DataFrame, plans: DataFrame, facilities: DataFrame,
     )
     adopter = F.col("adopted_in").eqNullSafe(F.col("year") + 1)
     still_without = F.expr("adopted_in IS NULL OR adopted_in > year + 1 + greatest(years_since_adoption, 0)")
-    compared = (
+    compared = materialize(
         _changes(totals, horizon)
         .join(status, "ghgrp_id")
         .join(facilities, "ghgrp_id")
         .where((F.col("known_from") <= F.col("year")) & (adopter | still_without))
+        .select("years_since_adoption", *_STRATUM, adopter.alias("adopter"), "change")
     )
-    arms = {"adopters": F.when(adopter, F.col("change")), "controls": F.when(~adopter, F.col("change"))}
+    # Rounded changes take few values, so their exact median needs little memory.
+    arm = ["years_since_adoption", "adopter"]
+    centres = materialize(compared.groupBy(*arm).agg(F.median(F.round("change", 2)).alias("centre")))
+    change = F.col("centre") + clip(F.col("change") - F.col("centre"), _LARGEST_RESIDUAL)
+    arms = {"adopters": F.when(F.col("adopter"), change), "controls": F.when(~F.col("adopter"), change)}
     strata = (
-        compared.groupBy("years_since_adoption", *_STRATUM)
+        lookup_join(compared, centres, arm)
+        .groupBy("years_since_adoption", *_STRATUM)
         .agg(
             *[F.count(change).alias(arm) for arm, change in arms.items()],
             *[F.avg(change).alias(f"{arm}_mean") for arm, change in arms.items()],
@@ -87,5 +96,4 @@ def _changes(totals: DataFrame, horizon: int) -> DataFrame:
         .withColumn("changes", F.array(*changes))
         .select("ghgrp_id", "year", "tier", F.inline("changes"))
         .where("change IS NOT NULL")
-        .withColumn("change", clip(F.col("change"), _LARGEST_CHANGE))
     )

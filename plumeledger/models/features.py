@@ -1,5 +1,6 @@
 """Inputs and helpers that several models share."""
 
+import logging
 from functools import reduce
 from operator import add
 
@@ -12,8 +13,12 @@ from plumeledger.cleaning.reports import report_emissions
 from plumeledger.config import GASES
 from plumeledger.functions.numbers import ratio
 
+log = logging.getLogger(__name__)
+
 SHARE_COLUMNS = tuple(f"{gas.name.lower()}_share" for gas in GASES)
 HELD_OUT_SHARE = 0.2
+# Fits end by their tolerance long before this; one that does not is reported.
+MOST_ITERATIONS = 10_000
 
 
 def gas_shares(reports: DataFrame) -> DataFrame:
@@ -39,7 +44,9 @@ def held_out(label: str) -> Column:
 
 def fit_logistic(training: DataFrame, **parameters: object) -> LogisticRegressionModel:
     """A logistic regression of ``label`` on ``features``, ready to be sent to executors."""
-    model = LogisticRegression(tol=1e-4, **parameters).fit(training)
+    model = LogisticRegression(tol=1e-4, maxIter=MOST_ITERATIONS, **parameters).fit(training)
+    if model.summary.totalIterations >= MOST_ITERATIONS:
+        log.warning("A logistic regression had not converged after %d iterations.", MOST_ITERATIONS)
     # The training summary holds the session, which Spark 4.1 cannot serialise once it has observed a write.
     model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
     return model

@@ -5,20 +5,22 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeledger.functions.numbers import clip
+from plumeledger.models.features import MOST_ITERATIONS
 from plumeledger.sources.scratch import checkpoint
 
 RECENT_YEARS = 5
-# Shutdowns and doubled reports are far off a facility's level. On the log scale they count as this far.
-_LARGEST_DEVIATION = 0.4
+# A year about this far from the level, on the log scale, has the most say. One much farther is a shutdown,
+# a doubled report or from before a lasting step, and has next to none.
+_TELLING_DEVIATION = 0.5
 
 
 def forecast_emissions(totals: DataFrame, target_year: int) -> DataFrame:
     """A forecast of ``target_year`` for every facility with a positive total the year before, next to the actual.
 
-    One year's total is a noisy reading of a level that drifts. A regression over all facilities and
-    all earlier years learns how far the next year follows each recent year's deviation from the
-    recent median. Nothing from the target year or later has a part in it.
+    One year's total is a noisy reading of a level that drifts. The level is the median of the last three
+    totals, so it ignores one odd year and follows a step of any size that has lasted two. A regression with
+    Huber's loss, over all facilities and earlier years, learns how far the next year follows each recent
+    year's deviation from it. Nothing from the target year or later has a part in it.
     """
     history = Window.partitionBy("ghgrp_id").orderBy("year")
     tonnes = F.col("total_co2e_tonnes")
@@ -29,18 +31,18 @@ def forecast_emissions(totals: DataFrame, target_year: int) -> DataFrame:
         .withColumn("log_total", F.when(tonnes > 0, F.ln(tonnes)))
         .withColumns({"logs": logs, "next_total": F.max(tonnes).over(history.rangeBetween(1, 1))})
         .where((F.col("year") < target_year) & (tonnes > 0))
-        .withColumn("known", F.sort_array(F.array_compact("logs")))
-        .withColumn("level", F.expr("(known[int((size(known) - 1) / 2)] + known[int(size(known) / 2)]) / 2"))
-        .withColumns({name: _off_level(F.col("logs")[age]) for age, name in enumerate(deviations)})
+        .withColumn("known", F.slice(F.array_compact("logs"), 1, 3))
+        .withColumn("level", F.expr("IF(size(known) = 3, get(sort_array(known), 1), known[0])"))
+        .withColumns({name: _say(F.col("logs")[age] - F.col("level")) for age, name in enumerate(deviations)})
         .select("ghgrp_id", "year", tonnes, "next_total", "level", *deviations)
     )
     training = years.where((F.col("year") < target_year - 1) & (F.col("next_total") > 0))
-    expected = _fitted_deviation(training.withColumn("label", _off_level(F.ln("next_total"))), deviations)
+    expected = _fitted_deviation(training.withColumn("label", F.ln("next_total") - F.col("level")), deviations)
     return years.where(F.col("year") == target_year - 1).select(
         "ghgrp_id",
         tonnes.alias("previous_co2e_tonnes"),
         F.col("next_total").alias("actual_co2e_tonnes"),
-        F.exp(F.col("level") + clip(expected, _LARGEST_DEVIATION)).alias("forecast_co2e_tonnes"),
+        F.exp(F.col("level") + expected).alias("forecast_co2e_tonnes"),
     )
 
 
@@ -50,9 +52,9 @@ def _fitted_deviation(training: DataFrame, inputs: list[str]) -> Column:
     if least == greatest:
         return F.lit(least or 0.0)
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(training)
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(assembled)
+    model = LinearRegression(loss="huber", regParam=1e-4, maxIter=MOST_ITERATIONS, tol=1e-5).fit(assembled)
     return model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients))
 
 
-def _off_level(log_total: Column) -> Column:
-    return clip(F.coalesce(log_total - F.col("level"), F.lit(0.0)), _LARGEST_DEVIATION)
+def _say(deviation: Column) -> Column:
+    return F.coalesce(deviation * F.exp(-((deviation / _TELLING_DEVIATION) ** 2) / 2), F.lit(0.0))

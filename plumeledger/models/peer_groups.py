@@ -5,6 +5,8 @@ start often ends in a poor optimum. Here the start is the best of many on a hist
 facilities, and sums are exact, so the same facilities always give the same groups.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,6 @@ from plumeledger.sources.scratch import checkpoint
 # Six shares that add up to 1 fall into at most 220,000 such cells, however many facilities there are.
 _CELLS_PER_SHARE = 20
 _STARTS = 16
-_MAX_PASSES = 20
 _SETTLED = 0.005
 
 
@@ -26,14 +27,19 @@ def peer_groups(reports: DataFrame, groups: int = 8) -> DataFrame:
     if not len(cells):
         return shares.withColumn("peer_group", F.lit(0))
 
-    centres = _best_start(cells, sizes, min(groups, len(cells)))
-    for _ in range(_MAX_PASSES):
-        previous, centres = centres, _group_means(shares, _nearest(centres))[1]
-        if _squared_distances(centres, previous).min(axis=1).max() < _SETTLED**2:
-            break
+    start = _best_start(cells, sizes, min(groups, len(cells)))
+    centres = _settle(start, lambda centres: _group_means(shares, _nearest(centres))[1])
     return shares.withColumn("peer_group", _nearest(centres))
 
 
+def _settle(centres: np.ndarray, move: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Move the centres until they stand still. Every move lowers the spread, so they do."""
+    while True:
+        previous, centres = centres, move(centres)
+        if _squared_distances(centres, previous).min(axis=1).max() < _SETTLED**2:
+            return centres
+
+
 def _nearest(centres: np.ndarray) -> Column:
     distances = [
         " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(SHARE_COLUMNS, centre))
@@ -59,15 +65,16 @@ def _best_start(cells: np.ndarray, sizes: np.ndarray, groups: int) -> np.ndarray
     def spread(centres: np.ndarray) -> np.ndarray:
         return sizes * _squared_distances(cells, centres).min(axis=1)
 
+    def move(centres: np.ndarray) -> np.ndarray:
+        nearest = _squared_distances(cells, centres).argmin(axis=1)
+        members = [nearest == group for group in np.unique(nearest)]
+        return np.array([np.average(cells[member], axis=0, weights=sizes[member]) for member in members])
+
     def run() -> np.ndarray:
         centres = random.choice(cells, size=1, p=sizes / sizes.sum())
         while len(centres) < groups and (pull := spread(centres)).any():
             centres = np.vstack([centres, random.choice(cells, p=pull / pull.sum())])
-        for _ in range(_MAX_PASSES):
-            nearest = _squared_distances(cells, centres).argmin(axis=1)
-            members = [nearest == group for group in np.unique(nearest)]
-            centres = np.array([np.average(cells[member], axis=0, weights=sizes[member]) for member in members])
-        return centres
+        return _settle(centres, move)
 
     return min((run() for _ in range(_STARTS)), key=lambda centres: spread(centres).sum())
 

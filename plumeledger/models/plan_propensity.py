@@ -5,14 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeledger.config import LARGE_EMITTER_TONNES
-from plumeledger.functions.numbers import clip
 from plumeledger.models.features import held_out, with_probability
 from plumeledger.sources.scratch import checkpoint
 
 _HASHED_TERMS = 2**12
 _PENALTY = 4.0
-# A peak over about 150 times larger or smaller than a large emitter's is a slip more often than a fact.
-_LARGEST_LOG_SIZE = 5.0
 
 
 def plan_propensity(enriched: DataFrame) -> DataFrame:
@@ -29,7 +26,8 @@ def plan_propensity(enriched: DataFrame) -> DataFrame:
             "ghgrp_id",
             F.when(F.col("has_p2_record"), F.col("has_p2_plan")).alias("label"),
             F.array_append(sector_words, province).alias("terms"),
-            clip(size, _LARGEST_LOG_SIZE).alias("size"),
+            # Sizes keep their order, but a slip of many digits does not outweigh all other facilities.
+            F.asinh(size).alias("size"),
         ).withColumn("held_out", held_out("label"))
     )
     hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_HASHED_TERMS).transform(facilities)

@@ -1,8 +1,11 @@
 """Proposing links for unlinked registry records, by a model trained on the records linked by id.
 
-A candidate is a facility that the record's name singles out. The clues are the whole name, its
-words and pairs of adjacent words, and every facility name in its province at most two edits away.
-A clue singles out the one facility that has borne it, be it anywhere or in the record's province
+A facility is known by its descriptions: the names it has borne, each with the province and sector of the
+time. Namesakes that share a description are one candidate, and the smallest id stands for them.
+
+Every description in a record's province whose name is at most two edits from the record's is a candidate.
+So is a facility that a clue singles out. The clues are the whole name, its words and pairs of adjacent
+words, and one singles out the only facility that has borne it, be it anywhere or in the record's province
 and sector. A common word such as "plant" singles out nobody, and never pairs everyone who shares it.
 """
 
@@ -25,10 +28,11 @@ _PENALTY = 0.05
 def propose_links(
     reports: DataFrame, records: DataFrame, facilities: DataFrame, least_probability: float = 0.5
 ) -> DataFrame:
-    """Each unlinked site's likeliest candidate with the evidence, ``recommended`` from ``least_probability`` up.
+    """Every unlinked site with its likeliest candidate and the evidence, ``recommended`` from ``least_probability`` up.
 
-    A site is the records that share an id, name key, province and sector code. The facility id a
-    record claims for itself is not used, so it can serve as an independent check.
+    A site is the records that share an id, name key, province and sector code. One without any candidate
+    has a null facility. ``namesakes`` counts the facilities that fit as well as the one proposed. The facility
+    id a record claims for itself is not used, so it can serve as an independent check.
     """
     sites = materialize(
         with_name_key(link_sites(records, facilities, "province", "naics_code").where("match_method <> 'name'"))
@@ -36,35 +40,47 @@ def propose_links(
         .agg(F.sum("record_count").alias("record_count"))
         .withColumn("site", F.monotonically_increasing_id())
     )
-    descriptions = materialize(
+    borne = materialize(
         with_name_key(report_identities(reports).select("ghgrp_id", "facility_name", *_DESCRIPTION[1:]).distinct())
-        .select("ghgrp_id", *_DESCRIPTION)
-        .withColumn("description", F.xxhash64("*"))
+        .select("ghgrp_id", *_DESCRIPTION, F.xxhash64(F.to_json(F.struct(*_DESCRIPTION))).alias("description"))
+        .distinct()
+    )
+    descriptions = materialize(
+        borne.groupBy("description", *_DESCRIPTION).agg(
+            F.min("ghgrp_id").alias("ghgrp_id"), F.count("*").alias("namesakes")
+        )
     )
-    described = descriptions.distinct().select("description", F.struct("ghgrp_id", *_DESCRIPTION).alias("facility"))
+    described = descriptions.select("description", "namesakes", F.struct("ghgrp_id", *_DESCRIPTION).alias("facility"))
+    own = borne.selectExpr("description", "ghgrp_id AS linked_ghgrp_id", "true AS own")
     agreement = _agreement()
+    candidates = materialize(_candidates(sites, descriptions).join(sites, "site"))
+    compared = lookup_join(candidates, own, ["description", "linked_ghgrp_id"])
     pairs = materialize(
-        lookup_join(materialize(_candidates(sites, descriptions)), described, "description", "inner")
-        .join(sites, "site")
+        lookup_join(compared, described, "description", "inner", sample_from=candidates)
         .withColumns(agreement)
         .groupBy(*sites.columns, "facility.ghgrp_id")
-        .agg(F.max(F.struct(*agreement)).alias("closest"))
-        .selectExpr(*_SITE, "ghgrp_id", "closest.*", "int(ghgrp_id = linked_ghgrp_id) AS label")
+        .agg(F.max(F.struct(*agreement, "namesakes")).alias("closest"), (F.count("own") > 0).alias("own"))
+        .selectExpr("site", "ghgrp_id", "closest.*", "IF(linked_ghgrp_id IS NULL, NULL, int(own)) AS label")
     )
     measured = VectorAssembler(inputCols=list(agreement), outputCol="features").transform(pairs)
     # Equal names link without a model, so they are no example of the cases that it must decide.
     training = measured.where("label IS NOT NULL AND name_similarity < 1")
-    return (
+    shown = ["ghgrp_id", "match_probability", *agreement, "namesakes"]
+    best = (
         with_probability(measured.where("label IS NULL"), training, "match_probability", _PENALTY)
-        .groupBy(*_SITE)
-        .agg(F.max(F.struct("match_probability", "ghgrp_id", *agreement)).alias("best"))
-        .select(*_SITE, "best.ghgrp_id", "best.match_probability", *[f"best.{name}" for name in agreement])
-        .withColumn("recommended", F.col("match_probability") >= least_probability)
+        .groupBy("site")
+        .agg(F.min(F.struct(-F.col("match_probability"), *shown)).alias("best"))
+    )
+    return (
+        sites.where("linked_ghgrp_id IS NULL")
+        .join(best, "site", "left")
+        .select(*_SITE, *[f"best.{name}" for name in shown])
+        .withColumn("recommended", (F.col("match_probability") >= least_probability).eqNullSafe(True))
     )
 
 
 def _candidates(sites: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Each ``site`` with the ``description`` of every facility that it singles out, and by how many ``clues``.
+    """Each ``site`` with each candidate ``description``, and how many ``clues`` single it out.
 
     Most unlinked sites have no facility at all. To show the model what turns up for those, a linked
     site also gets the facilities it would single out if its own did not exist.
@@ -82,16 +98,20 @@ def _candidates(sites: DataFrame, descriptions: DataFrame) -> DataFrame:
             F.max_by("description", "bearer").alias("of_other"),
         )
     )
-    parts = _name_parts(sites).unionByName(_respellings(sites.where("linked_ghgrp_id IS NULL"), descriptions))
+    respelled = materialize(_respellings(sites.where("linked_ghgrp_id IS NULL"), descriptions))
+    names = descriptions.selectExpr("province", "name_key AS part", "description")
+    near = lookup_join(respelled, names, ["province", "part"], "inner").selectExpr("site", "description", "0 AS clues")
+    parts = _name_parts(sites).unionByName(respelled)
     clues = materialize(_clues(parts, "xxhash64(linked_ghgrp_id) AS own", "site"))
     singled_out = """CASE WHEN bearers = 1 OR (bearers = 2 AND other = own) THEN of_one
                           WHEN bearers = 2 AND one = own THEN of_other END AS description"""
     return (
         lookup_join(clues, bearers, "clue", "inner")
-        .selectExpr("site", singled_out)
+        .selectExpr("site", singled_out, "1 AS clues")
         .where("description IS NOT NULL")
+        .unionByName(near)
         .groupBy("site", "description")
-        .agg(F.count("*").alias("clues"))
+        .agg(F.sum("clues").alias("clues"))
     )
 
 

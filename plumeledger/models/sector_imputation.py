@@ -1,24 +1,28 @@
 """Predicting the sector of facilities that declare none."""
 
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeledger.config import LARGE_EMITTER_TONNES
 from plumeledger.functions.names import name_key
 from plumeledger.models.features import SHARE_COLUMNS, fit_logistic, gas_shares, held_out
-from plumeledger.sources.scratch import checkpoint
+from plumeledger.operators.lookup import lookup_join
+from plumeledger.sources.scratch import checkpoint, materialize
 
-# Common words such as "landfill" tell a sector; rare ones only name a place or an owner.
-_LEAST_NAMES_PER_WORD = 8
-_VOCABULARY = 256
+# A word is taken to have been seen in so many further names, spread over the sectors like all names. Common
+# words such as "landfill" overcome that; rare ones, which mostly name a place or an owner, count for little.
+_PRIOR_NAMES = 50
 _TRACE_SHARE = 1e-5
 
 
 def impute_sectors(facilities: DataFrame, reports: DataFrame) -> DataFrame:
     """Every facility's ``predicted_sector``, from the words of its name, its size and its mix of gases.
 
-    A multinomial logistic regression learns from the facilities with a sector, less the ``held_out`` ones.
+    A multinomial logistic regression weighs size and gases, and each word adds its naive Bayes evidence.
+    That evidence is a table, so every word is used however many there are. Both learn from the facilities
+    with a sector, less the ``held_out`` ones.
     """
     measures = _measures()
     described = checkpoint(
@@ -26,7 +30,7 @@ def impute_sectors(facilities: DataFrame, reports: DataFrame) -> DataFrame:
             "ghgrp_id",
             F.col("naics_description").alias("known_sector"),
             held_out("naics_description").alias("held_out"),
-            F.split(name_key("facility_name"), " ").alias("words"),
+            F.array_distinct(F.split(name_key("facility_name"), " ")).alias("words"),
             *[value.alias(name) for name, value in measures.items()],
         )
     )
@@ -37,15 +41,37 @@ def impute_sectors(facilities: DataFrame, reports: DataFrame) -> DataFrame:
         only_sector = F.lit(sectors.labels[0] if sectors.labels else None).cast("string")
         return described.select(*shown, only_sector.alias("predicted_sector"))
 
-    words = CountVectorizer(
-        inputCol="words", outputCol="used", minDF=_LEAST_NAMES_PER_WORD, vocabSize=_VOCABULARY, binary=True
-    ).fit(training)
-    assembler = VectorAssembler(inputCols=[*measures, *(["used"] if words.vocabulary else [])], outputCol="features")
-    examples = sectors.transform(assembler.transform(words.transform(training)))
-    model = fit_logistic(examples, family="multinomial", regParam=1e-5, maxIter=50)
-    predicted = model.transform(assembler.transform(words.transform(described)))
-    named = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors.labels)
-    return named.transform(predicted).select(*shown, "predicted_sector")
+    assembler = VectorAssembler(inputCols=list(measures), outputCol="features")
+    examples = sectors.transform(training)
+    model = fit_logistic(assembler.transform(examples), family="multinomial", regParam=1e-5)
+    evidence = _word_evidence(described, examples)
+    scored = model.transform(assembler.transform(described)).join(evidence, "ghgrp_id", "left")
+
+    def with_words(score: Column, label: Column) -> Column:
+        added = F.aggregate("evidence", score, lambda so_far, word: so_far + F.coalesce(word[label], F.lit(0)))
+        return F.coalesce(added, score)
+
+    scores = F.transform(vector_to_array("rawPrediction"), with_words)
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    predicted = F.element_at(F.lit(sectors.labels), best).alias("predicted_sector")
+    return scored.withColumn("scores", scores).select(*shown, predicted)
+
+
+def _word_evidence(facilities: DataFrame, examples: DataFrame) -> DataFrame:
+    """Per facility, for each known word of its name: by label, what the word adds to the log probability."""
+    sizes = dict(examples.groupBy("label").count().collect())
+    expected = F.lit([_PRIOR_NAMES * sizes[label] / sum(sizes.values()) for label in sorted(sizes)])
+    gain = F.struct("label", F.log1p(F.col("count") / expected[F.col("label")]))
+    gains = (
+        examples.select(F.col("label").cast("int"), F.explode("words").alias("word"))
+        .groupBy("word", "label")
+        .count()
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(gain)).alias("gains"))
+    )
+    words = facilities.select("ghgrp_id", F.explode("words").alias("word"))
+    used = lookup_join(words, materialize(gains), "word", "inner")
+    return used.groupBy("ghgrp_id").agg(F.collect_list("gains").alias("evidence"))
 
 
 def _measures() -> dict[str, Column]:

@@ -176,21 +176,33 @@ def test_few_sectors_can_be_learned_in_a_session_that_has_written_a_table(spark,
     assert predicted["new"] == sectors[-1]
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    reports = [
+        report(f"F{n}", 2024, 1000, facility_name=f"word{n % 800} works", naics_description=f"Sector {n % 8}")
+        for n in range(4800)
+    ]
+    ledger = ledger_of(spark, reports)
+    held = impute_sectors(ledger.facilities, ledger.gas_reports).where("held_out").toPandas()
+    assert (held.predicted_sector == held.known_sector).mean() >= 0.95
+
+
 def test_the_forecast_beats_repeating_last_year(spark, large_data):
     rows = models.forecast_facility_emissions(spark, large_data).where("actual_co2e_tonnes > 0").drop("ghgrp_id")
     previous, actual, forecast = rows.toPandas().astype(float).to_numpy().T
     assert np.median(abs(forecast - actual) / actual) < 0.9 * np.median(abs(previous - actual) / actual)
 
 
-def test_the_forecast_learns_steady_growth_and_shrugs_off_a_shutdown(spark):
+def test_the_forecast_learns_steady_growth_shrugs_off_a_shutdown_and_follows_a_step(spark):
     def tonnes(number, year):
         return 1000 * number * 1.1 ** (year - 2010)
 
     reports = [report(number, year, tonnes(number, year)) for number in range(1, 40) for year in range(2010, 2025)]
     reports += [report("shut", year, 5 if year == 2023 else 9000) for year in range(2019, 2024)]
+    reports += [report("grown", year, 200_000 if year >= 2022 else 20_000) for year in range(2015, 2024)]
     forecast = forecast_emissions(ledger_of(spark, reports + ODD_REPORTS).totals, 2024)
     forecasts = by_key(forecast, "ghgrp_id", "forecast_co2e_tonnes")
     assert 4500 < forecasts.pop("shut") < 18_000 and math.isfinite(forecasts.pop("huge"))
+    assert forecasts.pop("grown") == pytest.approx(200_000, rel=0.25)
     assert forecasts == pytest.approx({str(number): tonnes(number, 2024) for number in range(1, 40)}, rel=0.02)
 
 
@@ -214,7 +226,7 @@ def test_proposed_links_agree_with_the_ids_that_records_claim(spark, large_data)
     assert not proposals.duplicated(site).any()
 
 
-def test_a_typing_error_among_common_words_is_linked_and_a_stranger_is_not(spark):
+def test_typing_errors_are_linked_despite_namesakes_and_every_other_site_is_listed(spark):
     words = product(["north", "south", "upper", "lower", "inner"], ["river", "valley", "harbour", "meadow", "forest"])
     names = {number: f"{one} {other} mill" for number, (one, other) in enumerate(words, 1)}
     place = {"province": "North", "naics_code": 1}
@@ -224,14 +236,25 @@ def test_a_typing_error_among_common_words_is_linked_and_a_stranger_is_not(spark
     unlinked = [
         record(101, 2024, facility_name="North Rivver Mill", **place),
         record(102, 2024, facility_name="North River Mill Road Bakery", province="East"),
+        record(103, 2024, facility_name="North Valey Mill", **place),
+        record(104, 2024, facility_name="Bakery", **place),
         record(None, None),
     ]
+    reports += [report("twin", 2024, facility_name=names[2], **place)]
+    reports += [report("other trade", 2024, facility_name=names[2], province="North", naics_code=2)]
     ledger = ledger_of(spark, reports + ODD_REPORTS, examples + unlinked)
     proposals = propose_links(ledger.gas_reports, ledger.p2_records, ledger.facilities)
-    assert tuples(proposals, "npri_id", "ghgrp_id", "recommended") == [(101, "F1", True), (102, "F1", False)]
+    assert tuples(proposals, "npri_id", "ghgrp_id", "namesakes", "recommended") == [
+        (101, "F1", 1, True),
+        (102, "F1", 1, False),
+        (103, "F2", 2, True),
+        (104, None, None, False),
+        (None, None, None, False),
+    ]
 
 
-def test_a_planted_adoption_effect_is_found_despite_sector_trends(spark):
+@pytest.mark.parametrize("cut", [10, 80])
+def test_a_planted_adoption_effect_is_found_despite_sector_trends(spark, cut):
     draw = random.Random(6)
     totals = [("odd", 2014, 0), ("odd", 2015, None), ("odd", 2016, -3), ("odd", 2017, 8)]
     plans, facilities = [("odd", 2014, False), ("odd", 2015, True)], [("odd", None)]
@@ -240,7 +263,8 @@ def test_a_planted_adoption_effect_is_found_despite_sector_trends(spark):
         adopted = draw.randint(2014, 2017) if draw.random() < eagerness else 9999
         facilities.append((f"F{number}", sector))
         for year in range(2010, 2022):
-            tonnes = 10**6 * growth ** (year - 2010) * draw.lognormvariate(0, 0.03) * (0.9 if year >= adopted else 1)
+            tonnes = 10**6 * growth ** (year - 2010) * draw.lognormvariate(0, 0.03)
+            tonnes *= 1 - cut / 100 if year >= adopted else 1
             totals.append((f"F{number}", year, tonnes))
             plans.append((f"F{number}", year, year >= adopted))
     effects = adoption_effect(
@@ -249,5 +273,5 @@ def test_a_planted_adoption_effect_is_found_despite_sector_trends(spark):
         frame(spark, "ghgrp_id string, naics_description string", facilities),
     ).collect()
     estimates = {row.years_since_adoption: row.effect_pct for row in effects}
-    assert estimates == pytest.approx({-3: 0, -2: 0, 0: -10, 1: -10, 2: -10, 3: -10}, abs=1)
-    assert all(0.5 < row.effect_high_pct - row.effect_low_pct < 2 for row in effects)
+    assert estimates == pytest.approx({-3: 0, -2: 0, 0: -cut, 1: -cut, 2: -cut, 3: -cut}, abs=1)
+    assert all(0.5 < (row.effect_high_pct - row.effect_low_pct) / (1 + row.effect_pct / 100) < 2 for row in effects)
