@@ -11,13 +11,12 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from plumeledger.config import DATASET_HEADERS, HeaderMap
-from plumeledger.corrections.jobs import apply_download, apply_revisions
-from plumeledger.jobs import clean, documents, fetch, publish, reconcile, refresh, tables, warehouse
+from plumeledger.corrections.jobs import apply_download, apply_revisions, update_registry
+from plumeledger.jobs import clean, documents, fetch, panel, publish, reconcile, refresh, tables, warehouse
 from plumeledger.jobs.inputs import Inputs
 from plumeledger.ledger import Ledger
 from plumeledger.plans.catalog import QUERIES
 from plumeledger.session import build_session
-from plumeledger.sources.delivered_files import read_delivered_folder
 from plumeledger.sources.extracts import read_table, stream_table
 from plumeledger.sources.stored import Store
 from plumeledger.streaming import facilities, registry, revisions
@@ -44,7 +43,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh_files(spark: SparkSession, args: Namespace) -> None:
     """Go from a folder of delivered CSV files of any layout to the enriched table."""
-    refresh.refresh_from_files(Store(spark, args.output), read_delivered_folder(spark, args.input), args.headers)
+    refresh.refresh_from_folder(Store(spark, args.output), args.input, args.headers)
 
 
 def _fetch(spark: SparkSession, args: Namespace) -> None:
@@ -76,7 +75,7 @@ def _reconcile(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish the four views and refresh the dashboard's copies of them."""
+    """Publish the warehouse tables and the four views by name, and refresh the dashboard's copies."""
     store = Store(spark, args.output)
     publish.publish_views(store, args.database)
     publish.import_dashboard(store, args.database)
@@ -99,6 +98,16 @@ def _merge_download(spark: SparkSession, args: Namespace) -> None:
     apply_download(Store(spark, args.output), Ledger.open(spark, args.input)).groupBy("origin").count().show()
 
 
+def _update_registry(spark: SparkSession, args: Namespace) -> None:
+    """Carry the landed registry downloads through the stored documents to the enriched table and its views."""
+    update_registry(Store(spark, args.output), read_table(spark, args.input, "p2_pages"))
+
+
+def _panel(spark: SparkSession, args: Namespace) -> None:
+    """Write the panel of every facility in every year of its history."""
+    panel.write_panel(Store(spark, args.output), Ledger.open(spark, args.input))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that land in a raw table."""
     start, table = _STREAMS[args.stream]
@@ -140,8 +149,8 @@ _ARGUMENTS = {
     "--database": {"help": "the catalog database for lasting views"},
     "--afresh": {"action": "store_true", "help": "start a new run even if the last one did not finish"},
     "--province": {"action": "append", "help": "a province to list; may be repeated; all by default"},
-    "--date": {"type": date.fromisoformat, "help": "the run date to print; today by default"},
-    "--after": {"type": datetime.fromisoformat, "help": "skip the releases published up to this instant"},
+    "--date": {"type": date.fromisoformat, "help": "the run date to print; today in UTC by default"},
+    "--after": {"type": datetime.fromisoformat, "help": "skip the applied releases up to this instant"},
     "--every": {"help": 'keep running and look for input this often, such as "5 minutes"'},
     "--save": {"help": "a new folder for the result as Parquet"},
 }
@@ -158,6 +167,8 @@ _COMMANDS = {
     "report": (_report, "output", "--province", "--date"),
     "revise": (_revise, "input", "output", "--after"),
     "merge-download": (_merge_download, "input", "output"),
+    "update-registry": (_update_registry, "input", "output"),
+    "panel": (_panel, "input", "output"),
     "stream": (_stream, "stream", "input", "output", "--every"),
     "query": (_query, "query", "input", "--save"),
 }

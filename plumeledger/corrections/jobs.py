@@ -1,37 +1,60 @@
 """The jobs to run after a release of revisions, and after a new download of the registry."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumeledger.corrections import merge_documents, merge_facilities, merge_facts
 from plumeledger.corrections.revisions import released_after
+from plumeledger.jobs import tables
 from plumeledger.jobs.concurrency import run_together
 from plumeledger.jobs.fetch import fetch_p2_extract, read_p2_extract
+from plumeledger.jobs.names import move_names
+from plumeledger.jobs.reconcile import reconcile_facilities
 from plumeledger.ledger import Ledger
 from plumeledger.sources.scratch import materialize
-from plumeledger.sources.stored import Store
+from plumeledger.sources.stored import Store, TableSpec
+
+APPLIED_RELEASES = TableSpec("revised/applied_releases", "published_at timestamp, row_count bigint", "apply_revisions")
 
 
 def apply_revisions(store: Store, ledger: Ledger, published_after: datetime | None = None) -> DataFrame:
     """Bring the revised facts, dimension and enriched table up to date, and return the facilities that changed.
 
-    The first run stores the originals. ``published_after`` skips the releases already applied; it
-    saves work and nothing else, since applying a release again changes nothing.
+    The first run stores the originals. ``published_after`` skips the releases up to that instant, but
+    never one that this store has not applied in full, so it saves work and nothing else.
     """
     originals = {
-        merge_facts.REVISED_GAS_FACTS: lambda: merge_facts.store_original_facts(store, ledger.gas_reports),
-        merge_facilities.REVISED_FACILITIES: lambda: merge_facilities.store_original_dimension(store, ledger),
-        merge_facilities.REVISED_ENRICHED: lambda: merge_facilities.store_original_enriched(store, ledger),
+        merge_facts.REVISED_GAS_FACTS: lambda into, raw: merge_facts.store_original_facts(into, raw.gas_reports),
+        merge_facilities.REVISED_FACILITIES: merge_facilities.store_original_dimension,
+        merge_facilities.REVISED_ENRICHED: merge_facilities.store_original_enriched,
     }
-    for spec, store_original in originals.items():
-        if not store[spec].exists():
-            store_original()
-
     revisions = ledger.table("gas_revisions")
-    merge_facts.merge_revisions(store, released_after(revisions, published_after))
-    revised = merge_facilities.Revised(ledger.gas_reports, revisions, published_after)
-    return merge_facilities.reconcile_incrementally(store, revised, ledger.p2_records)
+    releases = revisions.groupBy("published_at").agg(F.count("*").alias("row_count"))
+    published_after = _safe_to_skip(store, releases, published_after)
+    with store.together() as staged:
+        for spec, store_original in originals.items():
+            if not staged[spec].exists():
+                store_original(staged, ledger)
+        merge_facts.merge_revisions(staged, released_after(revisions, published_after))
+        revised = merge_facilities.Revised(ledger.gas_reports, revisions, published_after)
+        changes = merge_facilities.reconcile_incrementally(staged, revised, ledger.p2_records)
+        staged[APPLIED_RELEASES].replace(releases)
+    return changes
+
+
+def _safe_to_skip(store: Store, releases: DataFrame, wanted: datetime | None) -> datetime | None:
+    """``wanted``, or the instant just before the first release that is new or has grown since the last run."""
+    if wanted is None or not store[APPLIED_RELEASES].exists():
+        return None
+    pending = releases.subtract(store[APPLIED_RELEASES].read())
+    undated, first = pending.agg(F.bool_or(F.isnull("published_at")), F.min(F.unix_micros("published_at"))).first()
+    if undated:
+        return None
+    if first is None:
+        return wanted
+    return min(wanted.astimezone(UTC), datetime.fromtimestamp(0, UTC) + timedelta(microseconds=first - 1))
 
 
 def apply_download(store: Store, ledger: Ledger) -> DataFrame:
@@ -45,3 +68,19 @@ def apply_download(store: Store, ledger: Ledger) -> DataFrame:
         steps.append(lambda: merge_documents.store_original_documents(store, ledger.p2_records, facilities))
     run_together(store.spark, *steps)
     return merge_documents.merge_download(store, read_p2_extract(store), facilities)
+
+
+def update_registry(store: Store, pages: DataFrame) -> dict[str, int]:
+    """Merge the complete downloads among ``pages`` into the documents of a refreshed store, and reconcile again.
+
+    The dimension and the facts stay as loaded. Documents and enriched table change together, once the
+    latter is found valid, and published views follow. Returns the counts of the reconciliation.
+    """
+    fetch_p2_extract(store, pages)
+    # Rejected facilities take part in the linking, so that their records pass to no other.
+    facilities = store[tables.DIM_FACILITY].read().unionByName(store[tables.REJECTED_FACILITIES].read().drop("reason"))
+    with store.together() as staged:
+        merge_documents.merge_download(staged, read_p2_extract(store), facilities, tables.P2_DOCUMENTS)
+        counts = reconcile_facilities(staged)
+    move_names(store)
+    return counts

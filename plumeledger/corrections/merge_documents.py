@@ -19,7 +19,9 @@ def store_original_documents(store: Store, records: DataFrame, facilities: DataF
     store[REVISED_DOCUMENTS].replace(link_records(records, facilities).withColumn("origin", F.lit("extract")))
 
 
-def merge_download(store: Store, download: DataFrame, facilities: DataFrame) -> DataFrame:
+def merge_download(
+    store: Store, download: DataFrame, facilities: DataFrame, collection: TableSpec = REVISED_DOCUMENTS
+) -> DataFrame:
     """Let a download's raw records replace all documents of their site-years, and return the collection.
 
     Its records without an id or year can replace nothing; ``UNKEYED_DOCUMENTS`` holds those of the latest merge.
@@ -27,5 +29,5 @@ def merge_download(store: Store, download: DataFrame, facilities: DataFrame) ->
     documents = checkpoint(link_records(download, facilities).withColumn("origin", F.lit("download")))
     keyed = F.isnotnull("npri_id") & F.isnotnull("year")
     store[UNKEYED_DOCUMENTS].replace(documents.where(~keyed))
-    store[REVISED_DOCUMENTS].upsert(documents.where(keyed))
-    return store[REVISED_DOCUMENTS].read()
+    store[collection].upsert(documents.where(keyed))
+    return store[collection].read()

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from plumeledger.config import P2_HEADERS
 from plumeledger.jobs import tables
 from plumeledger.jobs.concurrency import run_together
-from plumeledger.sources.pages import complete_records, fetch_completeness, page_offsets
-from plumeledger.sources.scratch import materialize
+from plumeledger.sources.pages import complete_records, fetch_completeness, land_records
 from plumeledger.sources.stored import Store
 
 log = logging.getLogger(__name__)
@@ -20,9 +19,9 @@ def fetch_p2_extract(store: Store, pages: DataFrame) -> dict[str, int]:
     A download that lost a page would pass for a smaller registry. Its records are withheld, and it
     is listed in ``INCOMPLETE_FETCHES`` to be fetched again.
     """
-    offsets = materialize(page_offsets(pages))
+    landed, offsets = land_records(pages)
     fetches = fetch_completeness(offsets)
-    extract = complete_records(pages, offsets, fetches).withColumnsRenamed(P2_HEADERS)
+    extract = complete_records(landed, offsets, fetches).withColumnsRenamed(P2_HEADERS)
     records, incomplete = run_together(
         store.spark,
         lambda: store[tables.P2_EXTRACT].replace(extract),

@@ -7,7 +7,8 @@ from plumeledger.cleaning.registry import with_blank_flags_true
 from plumeledger.config import DATASET_HEADERS, DATASET_TABLES, HeaderMap
 from plumeledger.jobs.fetch import read_p2_extract
 from plumeledger.ledger import Ledger
-from plumeledger.sources.extracts import read_csv_extracts, require_columns, table_path
+from plumeledger.sources.csv_files import read_csv_extracts
+from plumeledger.sources.extracts import require_columns, table_path
 from plumeledger.sources.stored import Store
 
 

@@ -6,9 +6,9 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeledger.functions.quoting import identifier
 from plumeledger.jobs import tables
 from plumeledger.jobs.concurrency import run_together
+from plumeledger.jobs.names import name_tables, sql_name
 from plumeledger.reporting import views
 from plumeledger.reporting.top_emitters import report_lines
 from plumeledger.sources.stored import Store, TableSpec
@@ -49,24 +49,50 @@ TOP_EMITTERS_REPORT = TableSpec(
 
 
 def publish_views(store: Store, database: str | None = None) -> None:
-    """Create or replace the four views over the enriched table and the gas facts as they are stored now.
+    """Name the warehouse tables, and create or replace the four views over the enriched table and the gas facts.
 
     With a ``database`` they last in the catalog, for other sessions and SQL clients; without one
-    they belong to this session. They keep their rows while a later refresh is under way.
+    they belong to this session. They keep their rows while a later refresh is under way, and show
+    its rows once it has succeeded.
     """
+    for spec in (tables.ENRICHED, tables.GAS_FACTS):
+        store[spec].require()
+    name_tables(store, database)
     inputs = {
-        "enriched": f"({store[tables.ENRICHED].as_sql()})",
-        "gas_facts": f"({store[tables.GAS_FACTS].as_sql()})",
+        "enriched": sql_name("fact_facility_enriched", database),
+        "gas_facts": sql_name("fact_emissions_by_gas", database),
         "facility": "facility_id",
+        "keys": "facility_id, ghgrp_id",
     }
     kind = "VIEW" if database else "TEMPORARY VIEW"
-    for view, definition in views.DEFINITIONS.items():
-        store.spark.sql(f"CREATE OR REPLACE {kind} {view_name(view, database)} AS {definition.format(**inputs)}")
-
-
-def view_name(view: str, database: str | None = None) -> str:
-    """The name by which SQL finds a published view."""
-    return f"{identifier(database)}.{view}" if database else view
+    statements = [
+        f"CREATE OR REPLACE {kind} {sql_name(view, database)} AS {definition.format(**inputs)}"
+        for view, definition in views.DEFINITIONS.items()
+    ]
+    run_together(store.spark, *[partial(store.spark.sql, statement) for statement in statements])
+
+
+def facility_breakdowns(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """Drill from the gap view into each facility's facts by gas and by source, with every table found by name."""
+    return spark.sql(
+        f"""WITH facts AS (
+                SELECT facility_id, 'gas' AS breakdown, gas_type AS category, year, quantity_co2e_tonnes
+                FROM {sql_name("fact_emissions_by_gas", database)}
+                UNION ALL
+                SELECT facility_id, 'source', source_category, year, quantity_co2e_tonnes
+                FROM {sql_name("fact_emissions_by_source", database)}
+            ), yearly AS (
+                SELECT facility_id, breakdown, category, year, count(*) AS facts, sum(quantity_co2e_tonnes) AS tonnes
+                FROM facts GROUP BY ALL
+            )
+            SELECT facility_id, dimension.ghgrp_id, naics_code, emitter_tier, has_p2_plan, latest_year, breakdown,
+                   category, sum(facts) AS fact_count, sum(tonnes) AS total_co2e_tonnes,
+                   sum(tonnes) FILTER (WHERE year = latest_year) AS latest_co2e_tonnes
+            FROM {sql_name(views.GAP_VIEW, database)}
+            JOIN {sql_name("dim_facility", database)} AS dimension USING (facility_id)
+            JOIN yearly USING (facility_id)
+            GROUP BY ALL"""
+    )
 
 
 def view_totals(spark: SparkSession, database: str | None = None) -> DataFrame:
@@ -77,7 +103,7 @@ def view_totals(spark: SparkSession, database: str | None = None) -> DataFrame:
         return spark.sql(
             f"""SELECT '{view}' AS view_name, count(*) AS row_count,
                        CAST(sum({tonnes}) AS DECIMAL(38, 2)) AS total_co2e_tonnes
-                FROM {view_name(view, database)}"""
+                FROM {sql_name(view, database)}"""
         )
 
     return reduce(DataFrame.unionByName, map(totals, views.DEFINITIONS))
@@ -87,7 +113,7 @@ def import_dashboard(store: Store, database: str | None = None) -> DataFrame:
     """Replace the dashboard's copies of the four published views all at once, and return that of the gap view."""
 
     def copy(view: str, copies: Store) -> None:
-        rows = store.spark.table(view_name(view, database))
+        rows = store.spark.table(sql_name(view, database))
         copies[DASHBOARD_COPIES[view]].replace(rows.withColumnsRenamed(DISPLAY_NAMES if view == views.GAP_VIEW else {}))
 
     with store.together() as copies:

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from plumeledger.jobs import tables
+from plumeledger.jobs.names import move_names
 from plumeledger.quality.constraints import require_one_row_each
 from plumeledger.reconcile.enriched import enrich, stamped
 from plumeledger.reconcile.flags import document_flags
@@ -42,6 +43,7 @@ def reconcile_facilities(
     facilities = table.replace(
         stamped(enriched, loaded_at), validate=lambda rows: require_one_row_each(rows, known, key, tables.ENRICHED.name)
     )
+    move_names(store)
 
     stored = table.read()
     low_base = store[LOW_BASE_REPORT].replace(stored.where(has_low_base()))

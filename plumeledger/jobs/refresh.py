@@ -1,7 +1,7 @@
 """The end-to-end jobs, for a scheduler to start."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,12 +14,14 @@ from plumeledger.jobs.concurrency import run_together
 from plumeledger.jobs.documents import load_p2_documents
 from plumeledger.jobs.fetch import fetch_p2_extract
 from plumeledger.jobs.inputs import Inputs
-from plumeledger.jobs.publish import publish_views, view_name, view_totals
+from plumeledger.jobs.names import move_names, sql_name
+from plumeledger.jobs.publish import publish_views, view_totals
 from plumeledger.jobs.reconcile import reconcile_facilities
 from plumeledger.jobs.run_log import RunLog
 from plumeledger.jobs.warehouse import load_warehouse
 from plumeledger.ledger import Ledger
 from plumeledger.reporting.views import GAP_VIEW, gap_analysis
+from plumeledger.sources.csv_files import list_csv_files, read_csv_files, refused_files
 from plumeledger.sources.delivered_files import check_headers, scan_files
 from plumeledger.sources.extracts import read_table
 from plumeledger.sources.scratch import materialize
@@ -32,15 +34,23 @@ def scheduled_refresh(store: Store, inputs: Inputs, database: str | None = None,
     """Go from the three raw extracts to the published views, and return the gap view.
 
     A run that stopped is continued after its last finished stage. Pass ``resume=False`` to start
-    afresh, for instance because the extracts have changed since.
+    afresh, for instance because the extracts have changed since. Both loads and the reconciliation are
+    staged, and take the place of the live tables together once the enriched table is found valid.
     """
     spark = store.spark
     run = RunLog(store, last_stage="publish_views", resume=resume)
+    staged = store.staging(f"run-{run.run}")
 
     def clean() -> dict[str, int]:
         audit = prepare_clean_layer(store, inputs.open(store))
         return {f"{stage}.{metric}": count for stage, metric, count in audit.collect()}
 
+    def reconcile() -> dict[str, int]:
+        counts = reconcile_facilities(staged)
+        staged.finish()
+        move_names(store)
+        return counts
+
     def publish() -> dict[str, int]:
         publish_views(store, database)
         return dict(view_totals(spark, database).select("view_name", "row_count").collect())
@@ -50,28 +60,40 @@ def scheduled_refresh(store: Store, inputs: Inputs, database: str | None = None,
     run.stage("prepare_clean_layer", clean)
     run_together(
         spark,
-        lambda: run.stage("load_warehouse", partial(load_warehouse, store)),
-        lambda: run.stage("load_p2_documents", partial(load_p2_documents, store)),
+        lambda: run.stage("load_warehouse", partial(load_warehouse, staged)),
+        lambda: run.stage("load_p2_documents", partial(load_p2_documents, staged)),
     )
-    run.stage("reconcile_facilities", partial(reconcile_facilities, store))
+    run.stage("reconcile_facilities", reconcile)
     run.stage("publish_views", publish)
-    return spark.table(view_name(GAP_VIEW, database))
+    return spark.table(sql_name(GAP_VIEW, database))
 
 
 def refresh_from_files(store: Store, files: DataFrame, headers: Mapping[str, HeaderMap] = DATASET_HEADERS) -> DataFrame:
-    """Go from delivered CSV files to the clean layer and the enriched table.
+    """Go from a table of delivered CSV files to the clean layer and the enriched table.
 
     Files that lack a required header are kept in ``REFUSED_FILES``. Returns the gap table with each
     facility's ``source_fact_count``.
     """
+    refused = check_headers(files, headers).where("NOT accepted").withColumn("path", F.lit(None))
+    return _refresh_from_deliveries(store, refused, lambda dataset: materialize(scan_files(files, dataset, headers)))
+
+
+def refresh_from_folder(store: Store, folder: str, headers: Mapping[str, HeaderMap] = DATASET_HEADERS) -> DataFrame:
+    """The same from the CSV files below a folder, of any size. Its header tells which dataset a file belongs to."""
+    files = list_csv_files(store.spark, folder)
+
+    def read(dataset: str) -> DataFrame:
+        accepted = [file for file in files if file.dataset(headers) == dataset and not file.lacks(headers[dataset])]
+        return read_csv_files(store.spark, accepted, headers[dataset])
+
+    return _refresh_from_deliveries(store, refused_files(store.spark, files, headers), read)
 
-    def scan(dataset: str) -> DataFrame:
-        return materialize(scan_files(files, dataset, headers))
 
+def _refresh_from_deliveries(store: Store, refusals: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
     refused, *extracts = run_together(
         store.spark,
-        lambda: store[tables.REFUSED_FILES].replace(check_headers(files, headers).where("NOT accepted")),
-        *[partial(scan, dataset) for dataset in DATASET_TABLES],
+        lambda: store[tables.REFUSED_FILES].replace(refusals),
+        *[partial(read, dataset) for dataset in DATASET_TABLES],
     )
     if refused:
         log.warning("Refused %d files for their headers; see %s.", refused, tables.REFUSED_FILES.name)

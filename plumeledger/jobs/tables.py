@@ -22,7 +22,7 @@ INCOMPLETE_FETCHES = TableSpec(
     "fetch_p2_extract",
 )
 REFUSED_FILES = TableSpec(
-    "quarantine/refused_files", f"{SCHEMAS['landed_files']}, missing_columns string", "refresh_from_files"
+    "quarantine/refused_files", f"{SCHEMAS['landed_files']}, path string, missing_columns string", "refresh_from_files"
 )
 
 CLEAN_FACILITIES = TableSpec(
@@ -84,4 +84,5 @@ P2_DOCUMENTS = TableSpec(
     f"facility_id bigint, npri_id bigint, year int, {_FLAGS}",
     "load_p2_documents",
     "json",
+    key=("npri_id", "year"),
 )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from plumeledger.functions.numbers import QUANTITY, total
 from plumeledger.jobs import tables
 from plumeledger.jobs.concurrency import run_together
+from plumeledger.jobs.names import move_names
 from plumeledger.operators.lookup import lookup_join
 from plumeledger.quality import constraints
+from plumeledger.sources.scratch import materialize
 from plumeledger.sources.stored import Store, TableSpec
 
 log = logging.getLogger(__name__)
@@ -32,26 +34,29 @@ def recreate_star_schema(store: Store) -> None:
 def load_warehouse(store: Store) -> dict[str, int]:
     """Reload the dimension and then the facts from the clean layer. Returns the rows written, by table.
 
-    A row that breaks a constraint is neither truncated nor lost: it is set aside with its reason.
+    A row that breaks a constraint is neither truncated nor lost: it is set aside with its reason. The
+    four tables change at one instant, and the enriched one is left empty.
     """
     facilities, gas, sources = (
         store[spec].read() for spec in (tables.CLEAN_FACILITIES, tables.CLEAN_GAS_FACTS, tables.CLEAN_SOURCE_FACTS)
     )
     constraints.require_primary_key(facilities, "facility_id", tables.CLEAN_FACILITIES.name)
-    recreate_star_schema(store)
 
-    written = _load(store, tables.DIM_FACILITY, facilities, constraints.DIMENSION_RULES)
-    loaded = store[tables.DIM_FACILITY].read().selectExpr("facility_id", "true AS facility_accepted")
-
-    def load_facts(spec: TableSpec, facts: DataFrame, rules: tuple[constraints.Rule, ...]) -> dict[str, int]:
-        return _load(store, spec, lookup_join(facts, loaded, "facility_id"), rules)
-
-    for counts in run_together(
-        store.spark,
-        lambda: load_facts(tables.GAS_FACTS, gas, constraints.GAS_RULES),
-        lambda: load_facts(tables.SOURCE_FACTS, sources, constraints.SOURCE_RULES),
-    ):
-        written |= counts
+    with store.together() as staged:
+        recreate_star_schema(staged)
+        written = _load(staged, tables.DIM_FACILITY, facilities, constraints.DIMENSION_RULES)
+        loaded = staged[tables.DIM_FACILITY].read().selectExpr("facility_id", "true AS facility_accepted")
+
+        def load_facts(spec: TableSpec, facts: DataFrame, rules: tuple[constraints.Rule, ...]) -> dict[str, int]:
+            return _load(staged, spec, materialize(lookup_join(facts, loaded, "facility_id")), rules)
+
+        for counts in run_together(
+            store.spark,
+            lambda: load_facts(tables.GAS_FACTS, gas, constraints.GAS_RULES),
+            lambda: load_facts(tables.SOURCE_FACTS, sources, constraints.SOURCE_RULES),
+        ):
+            written |= counts
+    move_names(store)
     log.info("Loaded the warehouse: %s", written)
     return written
 
@@ -79,12 +84,11 @@ def as_stored_facts(facts: DataFrame) -> DataFrame:
 
 
 def _load(store: Store, spec: TableSpec, rows: DataFrame, rules: tuple[constraints.Rule, ...]) -> dict[str, int]:
-    checked = rows.withColumn("reason", constraints.rejection_reason(rules)).persist()
+    checked = rows.withColumn("reason", constraints.rejection_reason(rules))
     sound = checked.where("reason = ''")
-    try:
-        return {
-            spec.name: store[spec].append(sound if spec == tables.DIM_FACILITY else as_stored_facts(sound)),
-            REJECTS[spec].name: store[REJECTS[spec]].replace(checked.where("reason <> ''")),
-        }
-    finally:
-        checked.unpersist()
+    loaded, rejected = run_together(
+        store.spark,
+        lambda: store[spec].append(sound if spec == tables.DIM_FACILITY else as_stored_facts(sound)),
+        lambda: store[REJECTS[spec]].replace(checked.where("reason <> ''")),
+    )
+    return {spec.name: loaded, REJECTS[spec].name: rejected}

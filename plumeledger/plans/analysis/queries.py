@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeledger.analysis import composition, histories, identity, rankings, sketches
+from plumeledger.analysis import composition, histories, identity, owners, rankings, sketches
 from plumeledger.cleaning.facts import categorised_sources, unpivot_gases
 from plumeledger.cleaning.reports import report_emissions
 from plumeledger.ledger import Ledger
@@ -62,6 +62,12 @@ def uncovered_emissions_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.uncovered_emissions_curve(Ledger.open(spark, data_dir).enriched)
 
 
+def owner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's facilities and top emitters, and how much of their emissions no plan covers."""
+    ledger = Ledger.open(spark, data_dir)
+    return owners.owner_portfolios(ledger.p2_records, ledger.facilities, ledger.trend)
+
+
 def relink_by_former_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlinked registry records recovered through the ids and names that facilities bore in any year."""
     ledger = Ledger.open(spark, data_dir)

@@ -14,7 +14,7 @@ from plumeledger.sources.extracts import read_table
 
 def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which paged downloads landed whole, and which must be fetched again."""
-    return pages.fetch_completeness(pages.page_offsets(read_table(spark, data_dir, "p2_pages")))
+    return pages.fetch_completeness(pages.page_offsets(pages.parse_pages(read_table(spark, data_dir, "p2_pages"))))
 
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeledger.corrections import merge_facilities, merge_facts, revisions
-from plumeledger.corrections.jobs import apply_download
+from plumeledger.corrections.jobs import apply_download, update_registry
 from plumeledger.jobs.concurrency import run_together
+from plumeledger.jobs.inputs import Inputs
+from plumeledger.jobs.refresh import scheduled_refresh
 from plumeledger.ledger import Ledger
+from plumeledger.reporting.views import GAP_VIEW
+from plumeledger.sources.extracts import read_table
 from plumeledger.sources.stored import Store
 
 
@@ -33,6 +37,19 @@ def upsert_p2_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_download(Store.temporary(spark), Ledger.open(spark, data_dir))
 
 
+def registry_download_to_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's flags in the published gap view, before and after the landed downloads are merged in."""
+    store = Store.temporary(spark)
+    scheduled_refresh(store, Inputs(data_dir))
+    before = spark.sql(
+        f"""SELECT facility_id, ghgrp_id, latest_year_co2e_tonnes, emitter_tier,
+                   has_p2_plan AS old_has_p2_plan, has_p2_activity AS old_has_p2_activity
+            FROM {GAP_VIEW}"""
+    )
+    update_registry(store, read_table(spark, data_dir, "p2_pages"))
+    return before.join(spark.sql(f"SELECT facility_id, has_p2_plan, has_p2_activity FROM {GAP_VIEW}"), "facility_id")
+
+
 def incremental_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the revisions into the stored enriched table; the facilities whose figures or plan status changed."""
     store, ledger = Store.temporary(spark), Ledger.open(spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeledger.cleaning.facts import gas_facts
 from plumeledger.cleaning.registry import link_records
-from plumeledger.jobs import clean, documents, fetch, publish, reconcile, refresh, tables, warehouse
+from plumeledger.jobs import clean, documents, fetch, panel, publish, reconcile, refresh, tables, warehouse
 from plumeledger.jobs.concurrency import run_together
 from plumeledger.jobs.inputs import Inputs
 from plumeledger.ledger import Ledger
@@ -84,7 +84,18 @@ def top_emitters_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole restartable refresh; the gap view it publishes, over the facilities the warehouse accepts."""
-    return refresh.scheduled_refresh(Store.temporary(spark), Inputs(data_dir))
+    return refresh.scheduled_refresh(Store.temporary(spark), Inputs(data_dir)).drop("facility_id")
+
+
+def publish_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, and drill from the gap view into each facility's gas and source facts by their SQL names."""
+    refresh.scheduled_refresh(Store.temporary(spark), Inputs(data_dir))
+    return publish.facility_breakdowns(spark)
+
+
+def facility_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored panel: every facility in every year of its history, with the attributes and flags of the time."""
+    return panel.write_panel(Store.temporary(spark), Ledger.open(spark, data_dir))
 
 
 def refresh_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets at which incomplete downloads must be taken up again."""
-    return pages.lost_pages(pages.page_offsets(read_table(spark, data_dir, "p2_pages")))
+    return pages.lost_pages(pages.page_offsets(pages.parse_pages(read_table(spark, data_dir, "p2_pages"))))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +90,7 @@ def declared_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_factor_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gas facts whose CO2e does not fit their tonnes under the factor usual for that gas and year."""
-    gas_facts = unpivot_gases(report_emissions(read_table(spark, data_dir, "gas_reports")))
-    return totals.conversion_factor_outliers(gas_facts)
+    return totals.conversion_factor_outliers(read_table(spark, data_dir, "gas_reports"))
 
 
 def source_gas_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,16 +74,21 @@ def facility_maxima(records: DataFrame, facilities: DataFrame, **values: Column)
 
 
 def yearly_plans(records: DataFrame, facilities: DataFrame) -> DataFrame:
-    """For each facility and year with linked raw records, whether any of them has a plan.
+    """For each facility and year with linked raw records, whether any of them has a plan."""
+    return yearly_standings(records, facilities).select("ghgrp_id", "year", flags_of_standing()[1])
 
-    A site goes through the joins as one row, holding at most two values for each of its years.
+
+def yearly_standings(records: DataFrame, facilities: DataFrame) -> DataFrame:
+    """For each facility and year with linked raw records, the greatest ``standing`` of both flags.
+
+    A site goes through the joins as one row, holding at most four values for each of its years.
     """
     typed = typed_records(records).where("year IS NOT NULL")
-    sites = typed.groupBy("npri_id", "facility_name").agg(F.collect_set(standing("has_p2_plan")).alias("standings"))
+    sites = typed.groupBy("npri_id", "facility_name").agg(F.collect_set(standing(*FLAGS)).alias("standings"))
     return (
         link(sites, facilities, sample_from=typed)
         .where("ghgrp_id IS NOT NULL")
         .select("ghgrp_id", F.explode("standings").alias("standing"))
-        .groupBy("ghgrp_id", F.shiftright("standing", 1).alias("year"))
-        .agg(F.expr("(max(standing) & 1) = 1 AS has_p2_plan"))
+        .groupBy("ghgrp_id", F.shiftright("standing", len(FLAGS)).alias("year"))
+        .agg(F.max("standing").alias("standing"))
     )

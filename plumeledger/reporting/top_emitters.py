@@ -1,7 +1,7 @@
 """The report of top emitters by province, and the list that fills its province parameter."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,5 +37,5 @@ def report_lines(
         whole_tonnes_text("latest_year_co2e_tonnes").alias("co2e_text"),
         yes_no("has_p2_plan").alias("plan_text"),
         yes_no("has_p2_activity").alias("activity_text"),
-        F.lit((run_date or date.today()).isoformat()).alias("run_date"),
+        F.lit((run_date or datetime.now(UTC).date()).isoformat()).alias("run_date"),
     )

@@ -22,10 +22,11 @@ def _mean(column: str) -> str:
     return f"try_divide(double(sum({column})), count({column}))"
 
 
-# {enriched} and {gas_facts} stand for the tables; {facility} for the column that keys the facts.
+# {enriched} and {gas_facts} stand for the tables; {facility} for the column that keys the facts, and {keys} for
+# those that the gap view shows.
 DEFINITIONS = {
     GAP_VIEW: f"""
-        SELECT ghgrp_id, facility_name, province, naics_description, latest_year, latest_year_co2e_tonnes,
+        SELECT {{keys}}, facility_name, province, naics_description, latest_year, latest_year_co2e_tonnes,
                three_year_emissions_trend_pct, trend_baseline_flag, has_p2_plan, has_p2_activity,
                {emitter_tier_sql("latest_year_co2e_tonnes")} AS emitter_tier
         FROM {{enriched}}""",
@@ -43,7 +44,7 @@ DEFINITIONS = {
 
 def gap_analysis(enriched: DataFrame) -> DataFrame:
     """Every facility with its emissions, trend, flags and ``emitter_tier``."""
-    return enriched.sparkSession.sql(DEFINITIONS[GAP_VIEW], enriched=enriched)
+    return enriched.sparkSession.sql(DEFINITIONS[GAP_VIEW], enriched=enriched, keys=enriched["ghgrp_id"])
 
 
 def sector_summary(enriched: DataFrame) -> DataFrame:

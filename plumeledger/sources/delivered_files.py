@@ -1,6 +1,6 @@
-"""Delivered CSV files whose layout changes from one file to the next.
+"""Delivered CSV files that have landed in a table, and whose layout changes from one to the next.
 
-Spark's CSV reader applies one layout to all files. Here each row of ``files`` is a whole file
+For files on a file system, see ``csv_files``. Here each row of ``files`` is a whole file
 (``file_id``, ``dataset``, ``csv_text``) and is read under its own header. The work is done where the
 file lies, with no shuffle, whatever the number of files and layouts.
 """
@@ -8,16 +8,13 @@ file lies, with no shuffle, whatever the number of files and layouts.
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeledger.config import DATASET_HEADERS, HeaderMap
 from plumeledger.functions import cells
 from plumeledger.operators.projection import with_computed
 
-# The dataset of a delivered file is the first whose pattern occurs in the file's name.
-DATASET_FILE_NAMES = {"source": "(?i)source", "gas": "(?i)gas", "p2": "(?i)p2|prevention"}
-
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
@@ -25,20 +22,6 @@ _RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AFTER_COMMA = rf",({_QUOTED}[^,]*+)"
 
 
-def read_delivered_folder(
-    spark: SparkSession, folder: str, file_names: Mapping[str, str] = DATASET_FILE_NAMES
-) -> DataFrame:
-    """The ``*.csv`` files below a folder, one row each. A file may be up to 2 GB."""
-    name = F.substring_index("path", "/", -1)
-    return spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True).select(
-        F.xxhash64("path").alias("file_id"),
-        F.coalesce(*[F.when(name.rlike(pattern), dataset) for dataset, pattern in file_names.items()]).alias("dataset"),
-        name.alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
-
-
 def check_headers(files: DataFrame, headers: Mapping[str, HeaderMap] = DATASET_HEADERS) -> DataFrame:
     """Add ``accepted`` and ``missing_columns``, the sorted names of the required columns a file lacks.
 

@@ -1,12 +1,10 @@
-"""The raw input tables, as Parquet tables, as streams, or as the publishers' own CSV files."""
+"""The raw input tables, as Parquet tables or as streams."""
 
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plumeledger.config import GAS_HEADERS, SOURCE_HEADERS, HeaderMap
-from plumeledger.functions.quoting import identifier
+from plumeledger.config import GAS_HEADERS, SOURCE_HEADERS
 from plumeledger.sources.filesystem import Location
 
 GAS_COLUMNS = (*GAS_HEADERS, "total_co2e")
@@ -75,18 +73,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         # The file source takes a folder or a pattern, so a single file is spelt as a pattern.
         path = table_path(data_dir, f"{{{name}}}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def read_csv_extracts(spark: SparkSession, paths: Mapping[str, HeaderMap], multi_line: bool = True) -> list[DataFrame]:
-    """Published CSV extracts of any size, given as ``{path: header map}``, as text under the canonical names.
-
-    The files under one path must share a layout; ``sources.delivered_files`` handles mixed ones.
-    With ``multi_line`` off, Spark splits each file among tasks, but no field may hold a line break.
-    """
-    options = {"header": True, "enforceSchema": False, "multiLine": multi_line, "escape": '"'}
-    raw = {path: spark.read.csv(path, **options) for path in paths}
-    require_columns({path: (raw[path], headers.values()) for path, headers in paths.items()})
-    return [
-        raw[path].select(*[F.col(identifier(header)).alias(name) for name, header in headers.items()])
-        for path, headers in paths.items()
-    ]

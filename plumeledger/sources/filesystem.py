@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def qualified(self) -> str:
+        """The full URI, the same however the location was spelt."""
+        return self._filesystem.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
@@ -29,7 +33,21 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._filesystem.listStatus(self._path))
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._filesystem.listStatus(self._path))
+        # One text for the whole listing spares a call into the JVM for every name.
+        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:]) if listing else []
+
+    @contextmanager
+    def lines(self) -> Iterator[Iterator[str]]:
+        """The lines of a UTF-8 file, read only as far as they are asked for."""
+        io = self.spark._jvm.java.io
+        reader = io.BufferedReader(io.InputStreamReader(self._filesystem.open(self._path), "UTF-8"))
+        try:
+            yield iter(reader.readLine, None)
+        finally:
+            reader.close()
 
     def create_file(self, content: str = "") -> None:
         """Write a small new file. An existing file is an error, never overwritten."""

@@ -1,10 +1,11 @@
 """Landed responses of the registry's paged search: which are good, which downloads are whole, and their records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeledger.operators.lookup import lookup_join
 from plumeledger.operators.projection import with_computed
+from plumeledger.sources.scratch import materialize
 
 # Records stay JSON text at first, so that one odd record cannot spoil its page.
 PAGE_SCHEMA = "struct<recordsTotal: bigint, data: array<string>>"
@@ -33,7 +34,7 @@ _HTTP_OK = 200
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``records_total``, the ``records`` as JSON texts, and the ``problem`` of a bad page (null if good)."""
+    """Add ``records_total``, the ``records`` as JSON texts, their ``record_count``, and a bad page's ``problem``."""
     # from_json stops after the first value and would pass a body with anything behind it. So the body
     # is parsed in a list, followed by a marker that only comes out second if the body ended cleanly.
     marker = F.xxhash64("body_json")
@@ -49,32 +50,35 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return (
         with_computed(pages, "parsed", parsed)
         .withColumns({"problem": problem, "records_total": body["recordsTotal"], "records": body["data"]})
+        .withColumn("record_count", F.array_size("records"))
         .drop("parsed")
     )
 
 
-def flatten_records(pages: DataFrame, *keep: str) -> DataFrame:
-    """One text row per record of each good page, with the page's columns ``keep``. Empty values are null."""
+def flatten_pages(parsed: DataFrame, *keep: Column | str) -> DataFrame:
+    """One text row per record of :func:`parse_pages`, with its ``index`` on the page and the page's ``keep``.
+
+    Empty values are null. A bad or empty page gives one row of nulls, so that it is not lost from sight.
+    """
+    pages = parsed.select(*keep, F.when(F.isnull("problem"), F.col("records")).alias("records"))
+    kept = pages.columns[:-1]
     return (
-        parse_pages(pages)
-        .where("problem IS NULL")
-        .select(*keep, F.explode("records").alias("json"))
-        .select(*keep, F.from_json("json", RECORD_SCHEMA).alias("record"))
-        .selectExpr(*keep, *[f"nullif(record.{field}, '') AS {name}" for name, field in RECORD_FIELDS.items()])
+        pages.select(*kept, F.posexplode_outer("records").alias("index", "json"))
+        .select(*kept, "index", F.from_json("json", RECORD_SCHEMA).alias("record"))
+        .selectExpr(*kept, "index", *[f"nullif(record.{field}, '') AS {name}" for name, field in RECORD_FIELDS.items()])
     )
 
 
-def page_offsets(pages: DataFrame) -> DataFrame:
+def page_offsets(parsed: DataFrame) -> DataFrame:
     """Per download and offset: its landings, the bad ones, and as ``counted`` the latest good one, if any."""
     next_start = F.try_add("page_start", "page_length")
     counted = F.struct(
         "page_id",
-        F.array_size("records").alias("record_count"),
+        "record_count",
         F.when(next_start < F.col("records_total"), next_start).alias("next_start"),
     )
     return (
-        parse_pages(pages)
-        .select("fetch_id", "page_start", "problem", F.when(F.isnull("problem"), counted).alias("counted"))
+        parsed.select("fetch_id", "page_start", "problem", F.when(F.isnull("problem"), counted).alias("counted"))
         .groupBy("fetch_id", "page_start")
         .agg(
             F.count("*").alias("landed_pages"),
@@ -108,10 +112,17 @@ def lost_pages(offsets: DataFrame) -> DataFrame:
     return lost.selectExpr("fetch_id", "page_start", "bad_pages AS failed_attempts")
 
 
-def complete_records(pages: DataFrame, offsets: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The records of the counted pages of all complete downloads, each with its ``fetch_id``."""
+def land_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse every page once, where it lies, and save its flat records. Returns those and the :func:`page_offsets`."""
+    about_page = ("page_id", "fetch_id", "page_start", "page_length", "problem", "records_total", "record_count")
+    landed = materialize(flatten_pages(parse_pages(pages), *about_page))
+    return landed.where("index IS NOT NULL"), page_offsets(landed.where("index IS NULL OR index = 0"))
+
+
+def complete_records(records: DataFrame, offsets: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Of the landed records, those of the counted pages of all complete downloads, each with its ``fetch_id``."""
     whole = lookup_join(offsets, fetches.where("complete").select("fetch_id"), "fetch_id", "left_semi")
-    return flatten_records(pages.join(whole.select("counted.page_id"), "page_id", "left_semi"), "fetch_id")
+    return records.join(whole.select("counted.page_id"), "page_id", "left_semi").select("fetch_id", *RECORD_FIELDS)
 
 
 def _landed_and_needed(offsets: DataFrame) -> DataFrame:

@@ -6,15 +6,19 @@ Every write goes to a new numbered folder and counts only once its marker exists
     dim_facility/000000002-full/
     dim_facility/000000003-upsert/    only the changed keys
     dim_facility/_committed/          one empty marker per finished write
+    _groups/                          one empty marker per finished group of writes
 
 So a job that stops half way leaves the table as it was, a merge may read the table it writes to,
-and nothing is ever deleted. A table has one writer at a time.
+and nothing is ever deleted. The writes of a group also wait for its one marker, so they take effect
+at the same instant. A table has one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +29,8 @@ from plumeledger.operators.lookup import lookup_join
 from plumeledger.sources.filesystem import Location
 from plumeledger.sources.scratch import work_folder
 
-# A read combines all writes since the last full one. Beyond this many, the table is rewritten whole.
+# A read combines all writes since the last full one. A table is rewritten whole once it has so many upserts
+# and they hold as many rows as the rest, which keeps all bytes written in proportion to the changes.
 WRITES_BEFORE_COMPACTION = 32
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -57,35 +62,54 @@ class MissingTableError(FileNotFoundError):
     """A table was read before the stage that writes it had run."""
 
 
+class StaleGroupError(RuntimeError):
+    """A table was written by another job while a group's write to it was waiting."""
+
+
+class _Write(NamedTuple):
+    """A finished write, as the name of its marker records it."""
+
+    folder: str
+    rows: str = "0"
+    group: str = ""
+
+    @property
+    def kind(self) -> str:
+        return self.folder.rpartition("-")[2]
+
+
 class StoredTable:
     """One table of a :class:`Store`. Writes cast rows to the declared schema and return their number."""
 
     def __init__(self, store: "Store", spec: TableSpec):
         self.spark = store.spark
         self.spec = spec
-        self._set_marker = store.set_marker
+        self._store = store
         self._folder = Location(store.spark, f"{store.root}/{spec.name}")
         self._markers = self._folder / "_committed"
         self._types = {identifier(f.name): f.dataType.simpleString() for f in StructType.fromDDL(spec.schema)}
 
     def exists(self) -> bool:
-        return bool(self._markers.names())
+        return bool(self._visible_writes())
+
+    def require(self) -> None:
+        """Raise :class:`MissingTableError` unless the table exists."""
+        self._current_writes()
 
     def read(self, where: Column | str = "true") -> DataFrame:
         """The table as it stands now; later writes do not change the frame. ``where`` filters at the files."""
         writes = self._current_writes()
-        rows = self._read_writes(writes).where(where)
-        if upserts := [write for write in writes if write.endswith("-upsert")]:
-            key = F.struct(*self.spec.key).alias("_key")
-            last_upserts = self._read_writes(upserts).groupBy(key).agg(F.max("_write").alias("_last_upsert"))
-            rows = lookup_join(rows.select("*", key), last_upserts, "_key").where(
-                "NOT _deleted AND (_last_upsert IS NULL OR _write >= _last_upsert)"
-            )
-        return rows.selectExpr(*self._types)
+        rows = self._scan([write.folder for write in writes if write.kind in ("full", "append")])
+        if upserts := [write.folder for write in writes if write.kind == "upsert"]:
+            changes, key = self._scan(upserts, "_deleted boolean"), F.struct(*self.spec.key).alias("_key")
+            last_upserts = changes.groupBy(key).agg(F.max("_write").alias("_last_upsert"))
+            rows = rows.unionByName(changes.where("NOT _deleted").drop("_deleted")).where(where).select("*", key)
+            rows = lookup_join(rows, last_upserts, "_key").where("_last_upsert IS NULL OR _write >= _last_upsert")
+        return rows.where(where).selectExpr(*self._types)
 
     def recreate(self) -> None:
         """Make the table exist and be empty."""
-        self._commit(self._next_write("empty"))
+        self._commit(self._next_write("empty"), 0)
 
     def create_if_absent(self) -> "StoredTable":
         """Make the table exist, keeping its rows if it already does."""
@@ -93,22 +117,29 @@ class StoredTable:
             self.recreate()
         return self
 
-    def replace(self, rows: DataFrame, validate: Callable[[DataFrame], None] | None = None) -> int:
-        """Replace all rows. ``validate`` sees them as written; if it raises, the old rows stay."""
-        write, count = self._write("full", rows)
+    def replace(
+        self, rows: DataFrame, validate: Callable[[DataFrame], None] | None = None, batch_id: int | None = None
+    ) -> int:
+        """Replace all rows. ``validate`` sees them as written; if it raises, the old rows stay.
+
+        A stream's ``batch_id`` takes effect once, however often the batch is replayed.
+        """
+        folder, count = self._write("full", rows, batch_id)
+        if self._has_batch(batch_id):
+            return 0
         if validate:
-            validate(self._read_write(write).selectExpr(*self._types))
-        self._commit(write if count else write.replace("-full", "-empty"))
+            validate(self._scan([folder]).selectExpr(*self._types))
+        self._commit(folder if count else folder.replace("-full", "-empty"), count)
         return count
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Add rows. Those of a stream's ``batch_id`` are added once, however often the batch is replayed."""
-        kind = "append" if batch_id is None else f"batch{batch_id}-append"
+        """Add rows, which are never rewritten. A stream's ``batch_id`` takes effect once."""
         # A replayed batch is still computed, because that is what makes its stream's state advance.
-        write, count = self._write(kind, rows)
-        if batch_id is not None and any(earlier.endswith(f"-{kind}") for earlier in self._markers.names()):
+        folder, count = self.create_if_absent()._write("append", rows, batch_id)
+        if not count or self._has_batch(batch_id):
             return 0
-        return self._commit_change(write, count)
+        self._commit(folder, count)
+        return count
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> int:
         """Let ``rows`` take the place of all stored rows that have their keys, writing only ``rows``.
@@ -118,15 +149,22 @@ class StoredTable:
         deleted = F.lit(False) if deleted is None else deleted
         if not (self.exists() and self.folders()):
             return self.replace(rows.where(~deleted))
-        return self._commit_change(*self._write("upsert", rows.withColumn("_deleted", deleted), "_deleted"))
+        folder, count = self._write("upsert", rows.withColumn("_deleted", deleted), None, "_deleted")
+        if count:
+            self._commit(folder, count)
+        writes = self._current_writes()
+        upserted = [int(write.rows) for write in writes if write.kind == "upsert"]
+        if len(upserted) >= WRITES_BEFORE_COMPACTION and 2 * sum(upserted) >= sum(int(write.rows) for write in writes):
+            self.replace(self.read())
+        return count
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current files."""
-        return [f"{self._folder.uri}/{write}" for write in self._current_writes() if not write.endswith("-empty")]
+        return [f"{self._folder.uri}/{write.folder}" for write in self._current_writes() if write.kind != "empty"]
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced or abandoned writes, for a retention policy to clear away."""
-        oldest = self._current_writes()[0].split("-")[0]
+        oldest = self._current_writes()[0].folder.split("-")[0]
         return [f"{self._folder.uri}/{name}" for name in self._folder.names() if name[0].isdigit() and name < oldest]
 
     def as_sql(self) -> str:
@@ -140,48 +178,52 @@ class StoredTable:
     def _casts(self, value: str | None = None) -> list[str]:
         return [f"CAST({value or name} AS {sql_type}) AS {name}" for name, sql_type in self._types.items()]
 
-    def _write(self, kind: str, rows: DataFrame, *extra: str) -> tuple[str, int]:
-        write, written = self._next_write(kind), Observation()
+    def _write(self, kind: str, rows: DataFrame, batch_id: int | None, *extra: str) -> tuple[str, int]:
+        folder, written = self._next_write(kind if batch_id is None else f"batch{batch_id}-{kind}"), Observation()
         rows.selectExpr(*self._casts(), *extra).observe(written, F.count("*").alias("rows")).write.save(
-            f"{self._folder.uri}/{write}",
+            f"{self._folder.uri}/{folder}",
             format=self.spec.format,
             partitionBy=list(self.spec.partition_by),
             **_WRITE_OPTIONS[self.spec.format],
         )
-        return write, written.get["rows"]
-
-    def _read_writes(self, writes: list[str]) -> DataFrame:
-        return reduce(DataFrame.unionByName, map(self._read_write, writes))
+        return folder, written.get["rows"]
 
-    def _read_write(self, write: str) -> DataFrame:
+    def _scan(self, folders: list[str], *extra: str) -> DataFrame:
+        """The rows of some writes, each with the number of its ``_write``. Unless partitioned, they are one scan."""
+        if not folders:
+            return self.spark.range(0).selectExpr(*self._casts("NULL"), "'' AS _write")
         reader = self.spark.read.format(self.spec.format).options(**_READ_OPTIONS[self.spec.format])
-        path, origin = f"{self._folder.uri}/{write}", f"'{write}' AS _write"
-        if write.endswith("-upsert"):
-            return reader.schema(f"{self.spec.schema}, _deleted boolean").load(path).selectExpr("*", origin)
-        if write.endswith("-empty"):
-            return self.spark.range(0).selectExpr(*self._casts("NULL"), "false AS _deleted", origin)
-        return reader.schema(self.spec.schema).load(path).selectExpr("*", "false AS _deleted", origin)
+        reader.schema(", ".join([self.spec.schema, *extra]))
+        paths = [f"{self._folder.uri}/{folder}" for folder in folders]
+        origin = f"left(split_part(_metadata.file_path, '/', {-2 - len(self.spec.partition_by)}), 9) AS _write"
+        scans = map(reader.load, paths if self.spec.partition_by else [paths])
+        return reduce(DataFrame.unionByName, [scan.selectExpr("*", origin) for scan in scans])
 
     def _next_write(self, kind: str) -> str:
         taken = [*self._folder.names(), *self._markers.names()]
         last = max((int(name.split("-")[0]) for name in taken if name[0].isdigit()), default=0)
         return f"{last + 1:09d}-{kind}"
 
-    def _commit(self, write: str) -> None:
-        self._set_marker(self._markers / write)
+    def _commit(self, folder: str, count: int) -> None:
+        (self._markers / ".".join(filter(None, _Write(folder, str(count), self._store.group)))).create_file()
 
-    def _commit_change(self, write: str, count: int) -> int:
-        if count:
-            self._commit(write)
-        if len(self.create_if_absent().folders()) > WRITES_BEFORE_COMPACTION:
-            self.replace(self.read())
-        return count
+    def _has_batch(self, batch_id: int | None) -> bool:
+        return batch_id is not None and any(f"-batch{batch_id}-" in write.folder for write in self._visible_writes())
 
-    def _current_writes(self) -> list[str]:
-        writes = self._markers.names()
+    def _visible_writes(self) -> list[_Write]:
+        writes, own = [_Write(*name.split(".")) for name in self._markers.names()], self._store.group
+        if any(write.group for write in writes):
+            finished = self._store.finished_groups()
+            writes = [write for write in writes if write.group in ("", own) or write.group in finished]
+            if own and own not in finished and any(write.group == own for write in writes) and writes[-1].group != own:
+                raise StaleGroupError(f"{self._folder.uri} has changed since {own} wrote it; start afresh.")
+        return writes
+
+    def _current_writes(self) -> list[_Write]:
+        writes = self._visible_writes()
         if not writes:
             raise MissingTableError(f"{self._folder.uri} has not been written; run {self.spec.written_by} first.")
-        fresh_starts = [index for index, write in enumerate(writes) if write.endswith(("-full", "-empty"))]
+        fresh_starts = [index for index, write in enumerate(writes) if write.kind in ("full", "empty")]
         return writes[max(fresh_starts, default=0) :]
 
 
@@ -191,7 +233,7 @@ class Store:
 
     spark: SparkSession
     root: str
-    set_marker: Callable[[Location], None] = Location.create_file
+    group: str = ""
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -201,10 +243,27 @@ class Store:
     def __getitem__(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self, spec)
 
+    def staging(self, group: str) -> "Store":
+        """This store, but what is written through it is seen only through it until :meth:`finish`.
+
+        A later job can take the work up again under the same name, which must have no full stop.
+        """
+        return Store(self.spark, self.root, group)
+
+    def finish(self) -> None:
+        """Let all writes of this staging store take effect at once."""
+        marker = Location(self.spark, f"{self.root}/_groups/{self.group}")
+        if not marker.exists():
+            marker.create_file()
+
+    def finished_groups(self) -> set[str]:
+        return set(Location(self.spark, f"{self.root}/_groups").names())
+
     @contextmanager
     def together(self) -> Iterator["Store"]:
-        """A store for replacing tables that belong together: all take effect as the block ends, none if it fails."""
-        markers = []
-        yield Store(self.spark, self.root, markers.append)
-        for marker in markers:
-            self.set_marker(marker)
+        """A store for writing tables that belong together: all take effect as the block ends, none if it fails."""
+        if self.group:
+            yield self
+        else:
+            yield (staged := self.staging(uuid.uuid4().hex))
+            staged.finish()

@@ -1,26 +1,25 @@
 """Streams over gas reports: each facility's attributes, and each facility's trend."""
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from plumeledger.cleaning.facilities import newest_attributes
-from plumeledger.cleaning.reports import report_identities
+from plumeledger.cleaning.reports import gases_reported, report_co2e, report_emissions, report_identities
+from plumeledger.functions.numbers import QUANTITY
 from plumeledger.jobs.tables import FACILITY_COLUMNS
-from plumeledger.reconcile.totals import yearly_totals
 from plumeledger.reconcile.trend import latest_trend
 from plumeledger.sources.stored import Store, TableSpec
-from plumeledger.streaming.runner import start_stream
+from plumeledger.streaming.runner import combined, start_stream
 
 LIVE_FACILITIES = TableSpec(
     "live/facilities", f"{FACILITY_COLUMNS}, report_count bigint", "start_facility_dimension", key=("ghgrp_id",)
 )
-LIVE_TOTALS = TableSpec(
-    "live/yearly_totals",
-    "ghgrp_id string, year int, total_co2e_tonnes decimal(18,2)",
-    "start_three_year_trend",
-    key=("ghgrp_id", "year"),
-)
 LIVE_TREND = TableSpec(
     "live/three_year_trend",
     """ghgrp_id string, latest_year int, latest_year_co2e_tonnes decimal(18,2), base_year int,
@@ -38,19 +37,35 @@ def start_facility_dimension(store: Store, reports: DataFrame, every: str | None
 
 
 def start_three_year_trend(store: Store, reports: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Keep ``LIVE_TREND`` current. The state is a sum per facility-year.
+    """Keep ``LIVE_TREND`` current. The state is each facility's total for each of its years.
 
-    A late report of any year can move the base or the peak, so the trend of every facility in a
-    batch is worked out again from all its stored totals.
+    A late report of any year can move the base or the peak, so a facility in a batch hands on all its
+    years and gets its trend anew. No other facility is read or written.
     """
-    totals, trend = store[LIVE_TOTALS].create_if_absent(), store[LIVE_TREND].create_if_absent()
+
+    def add_reports(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Sums can outgrow 64 bits, so they are kept as text.
+        totals = Counter({year: int(total) for year, total in zip(*state.get)} if state.exists else {})
+        for rows in arrived:
+            for year, hundredths in zip(rows["year"].tolist(), rows["hundredths"]):
+                totals[year] += int(hundredths)
+        years, sums = list(totals), [str(total) for total in totals.values()]
+        state.update((years, sums))
+        yield pd.DataFrame({"ghgrp_id": key[0], "year": years, "hundredths": sums})
+
+    hundredths = F.when(gases_reported() > 0, report_co2e() * 100).cast("decimal(38,0)").alias("hundredths")
+    added = combined(report_emissions(reports).select("ghgrp_id", "year", hundredths), "hundredths", "sum").dropna()
+    totals = added.groupBy("ghgrp_id").applyInPandasWithState(
+        add_reports,
+        outputStructType="ghgrp_id string, year int, hundredths string",
+        stateStructType="years array<int>, sums array<string>",
+        outputMode="update",
+        timeoutConf="NoTimeout",
+    )
+    tonnes = (F.col("hundredths").cast("decimal(36,0)") / 100).try_cast(QUANTITY)
+    trend = store[LIVE_TREND].create_if_absent()
 
     def merge(changed: DataFrame, _batch_id: int) -> None:
-        changed.persist()
-        try:
-            totals.upsert(changed)
-            trend.upsert(latest_trend(totals.read(F.col("ghgrp_id").isin(changed.select("ghgrp_id")))))
-        finally:
-            changed.unpersist()
-
-    return [start_stream(store, "three_year_trend", yearly_totals(reports), merge, every)]
+        trend.upsert(latest_trend(changed.withColumn("total_co2e_tonnes", tonnes)))
+
+    return [start_stream(store, "three_year_trend", totals, merge, every)]

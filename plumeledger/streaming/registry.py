@@ -1,20 +1,25 @@
 """Streams over the registry: its pages as they land, and the plan gap as its records arrive."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
-from plumeledger.cleaning.registry import FLAGS, required_columns
+from plumeledger.cleaning.registry import FLAGS, link, typed_records
 from plumeledger.config import P2_HEADERS
+from plumeledger.functions import cells
 from plumeledger.ledger import Ledger
-from plumeledger.reconcile.enriched import with_flags
-from plumeledger.reconcile.flags import facility_flags
+from plumeledger.reconcile.flags import flags_of_standing, standing
 from plumeledger.reporting.headline import gap_measures, is_top_emitter
 from plumeledger.sources.extracts import SCHEMAS, text_schema
-from plumeledger.sources.pages import flatten_records, parse_pages
+from plumeledger.sources.pages import flatten_pages, parse_pages
 from plumeledger.sources.scratch import materialize
 from plumeledger.sources.stored import Store, TableSpec
-from plumeledger.streaming.runner import first_arrivals, start_stream
+from plumeledger.streaming.runner import combined, computing_once, first_arrivals, start_stream
 
 LIVE_RECORDS = TableSpec("live/p2_records", text_schema(P2_HEADERS), "start_page_ingest")
 BAD_PAGES = TableSpec("quarantine/p2_pages", f"{SCHEMAS['p2_pages']}, problem string", "start_page_ingest")
@@ -32,31 +37,73 @@ LIVE_PLAN_GAP = TableSpec(
 
 
 def start_page_ingest(store: Store, pages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Append each new record of the good pages to ``LIVE_RECORDS``, and the bad pages to ``BAD_PAGES``."""
-    records = first_arrivals(required_columns(flatten_records(pages)))
-    bad_pages = parse_pages(pages).where("problem IS NOT NULL").select(*pages.columns, "problem")
-    return [
-        start_stream(store, "p2_records", records, store[LIVE_RECORDS].create_if_absent().append, every),
-        start_stream(store, "bad_pages", bad_pages, store[BAD_PAGES].create_if_absent().append, every),
-    ]
+    """Parse each page once: append its new records to ``LIVE_RECORDS`` or, if it is bad, itself to ``BAD_PAGES``."""
+    records, bad_pages = store[LIVE_RECORDS].create_if_absent(), store[BAD_PAGES].create_if_absent()
+    bad_page = F.when(F.isnotnull("problem"), F.struct(*pages.columns, "problem")).alias("bad_page")
+    arrived = flatten_pages(parse_pages(pages), bad_page).where("index IS NOT NULL OR bad_page IS NOT NULL")
+
+    @computing_once
+    def sort_out(new: DataFrame, batch_id: int) -> None:
+        records.append(new.where("bad_page IS NULL"), batch_id)
+        bad_pages.append(new.where("bad_page IS NOT NULL").select("bad_page.*"), batch_id)
+
+    new = first_arrivals(arrived.select(*cells.texts(*P2_HEADERS), "bad_page"))
+    return [start_stream(store, "p2_pages", new, sort_out, every)]
 
 
 def start_plan_gap(store: Store, records: DataFrame, ledger: Ledger, every: str | None = None) -> list[StreamingQuery]:
-    """Keep ``LIVE_FLAGS`` and, by province, ``LIVE_PLAN_GAP`` current against the ledger's fixed gas reports."""
+    """Keep ``LIVE_FLAGS`` and, by province, ``LIVE_PLAN_GAP`` current against the ledger's fixed gas reports.
+
+    The state is each facility's newest flags. A batch writes the flags that it changes, and moves the
+    summary by the difference that they make.
+    """
     facilities = materialize(ledger.facilities)
-    top_emitters = materialize(facilities.join(ledger.trend, "ghgrp_id").where(is_top_emitter()))
+    top_emitters = facilities.join(ledger.trend, "ghgrp_id").where(is_top_emitter())
+    top_emitters = materialize(top_emitters.select("ghgrp_id", "province", "latest_year_co2e_tonnes"))
     flags, summary = store[LIVE_FLAGS].create_if_absent(), store[LIVE_PLAN_GAP]
-    recency = F.struct("p2_year", *FLAGS)
+    if not summary.exists():
+        summary.replace(_gap_by_province(top_emitters.withColumn("standing", F.lit(None).cast("int"))))
 
-    def summarise() -> None:
-        summary.replace(with_flags(top_emitters, flags.read()).groupBy("province").agg(*gap_measures()))
+    @computing_once
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        flags.upsert(changed.select("ghgrp_id", *flags_of_standing()))
+        so_far, moved = summary.read(), changed.join(top_emitters, "ghgrp_id")
+        measures = so_far.columns[1:]
+        before = _gap_by_province(moved.withColumn("standing", F.col("earlier")))
+        steps = so_far.union(_gap_by_province(moved)).union(before.select("province", *[-F.col(m) for m in measures]))
+        summary.replace(steps.groupBy("province").agg(*[F.sum(m).alias(m) for m in measures]), batch_id=batch_id)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        stored = flags.read().select("ghgrp_id", recency.alias("stored"))
-        arrived = facility_flags(batch, facilities).join(stored, "ghgrp_id", "left")
-        flags.upsert(arrived.where(F.isnull("stored") | (recency > F.col("stored"))))
-        summarise()
+    return [start_stream(store, "plan_gap", _rising_standings(records, facilities), merge, every)]
 
-    if not summary.exists():
-        summarise()
-    return [start_stream(store, "plan_gap", records, merge, every)]
+
+def _rising_standings(records: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Each facility that gets a newer record than it had, with its ``standing`` and the ``earlier`` one, if any."""
+
+    def keep_newest(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        earlier, newest = state.get[0] if state.exists else None, max(int(rows["standing"].max()) for rows in arrived)
+        if earlier is None or newest > earlier:
+            state.update((newest,))
+            yield pd.DataFrame({"ghgrp_id": key, "standing": newest, "earlier": earlier})
+
+    typed = typed_records(records)
+    sites = combined(typed.select("npri_id", "facility_name", standing(*FLAGS).alias("standing")), "standing", "max")
+    linked = link(sites, facilities, typed).select("ghgrp_id", "standing").dropna()
+    return (
+        combined(linked, "standing", "max")
+        .groupBy("ghgrp_id")
+        .applyInPandasWithState(
+            keep_newest,
+            outputStructType="ghgrp_id string, standing int, earlier int",
+            stateStructType="standing int",
+            outputMode="update",
+            timeoutConf="NoTimeout",
+        )
+    )
+
+
+def _gap_by_province(top_emitters: DataFrame) -> DataFrame:
+    """The summary of top emitters that have a ``standing``, null for those without a record."""
+    flagged = top_emitters.select("*", *flags_of_standing()).withColumns(
+        {"has_p2_record": F.isnotnull("standing"), "has_p2_plan": F.expr("coalesce(int(has_p2_plan), 0)")}
+    )
+    return flagged.groupBy("province").agg(*gap_measures()).select(StructType.fromDDL(LIVE_PLAN_GAP.schema).names)

@@ -1,7 +1,8 @@
 """Starting streams against a store, and waiting for them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +34,33 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     )
 
 
+def combined(rows: DataFrame, value: str, how: str) -> DataFrame:
+    """Merge the rows that differ only in ``value``, by its ``sum`` or ``max``, as far as a task can without a shuffle.
+
+    A stream may not aggregate ahead of a stateful function. This spares that function's task the copies of a hot key.
+    """
+    keys = [name for name in rows.columns if name != value]
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(keys, use_threads=False).aggregate([(value, how)])
+            yield from merged.rename_columns([*keys, value]).select(batch.schema.names).to_batches()
+
+    return rows.mapInArrow(combine, rows.schema)
+
+
+def computing_once(write: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+    """For a ``write`` that uses its batch several times."""
+
+    def write_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            write(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return write_cached
+
+
 def start_stream(
     store: Store, name: str, changes: DataFrame, write: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:

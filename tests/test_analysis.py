@@ -1,4 +1,5 @@
 from plumeledger.analysis import composition, histories, identity
+from plumeledger.analysis.owners import owner_portfolios
 from plumeledger.reconcile.flags import yearly_plans
 from plumeledger.reconcile.totals import yearly_gas_columns
 from tests.support import ledger_of, raw, record, report, tuples
@@ -62,3 +63,14 @@ def test_chains_pass_through_claimed_ids_and_the_two_kinds_of_id_never_coincide(
     ledger = ledger_of(spark, reports, [record(number, 2024, ghgrp_id="A") for number in (1, 2, 3)])
     components = identity.identity_components(ledger.gas_reports, ledger.p2_records)
     assert tuples(components) == [("1", "1", 1, 0), ("B", "B", 2, 3), ("C", "B", 2, 3)]
+
+
+def test_a_facility_belongs_to_the_company_of_its_newest_record_that_names_one(spark):
+    reports = [report(name, 2024, tonnes, npri_id=n) for n, (name, tonnes) in enumerate(zip("ABC", (100_000, 5, 7)), 1)]
+    records = [record(1, year, company=name) for year, name in ((2020, "Former"), (2022, "Kiln Corp."), (2024, "Inc."))]
+    records += [record(2, 2024, "true", company="Zinc"), record(2, 2024, company="KILN"), record(2, None, company="Aa")]
+    ledger = ledger_of(spark, reports, records * 2)
+    assert tuples(owner_portfolios(ledger.p2_records, ledger.facilities, ledger.trend)) == [
+        ("kiln", 2, 1, 1, 100_005, 100_000),
+        (None, 1, 0, 0, 7, 7),
+    ]

@@ -116,6 +116,20 @@ def test_the_job_takes_up_each_release_as_it_lands(spark, store, tmp_path):
     assert merge_facts.read_revised_facts(store).count() == 6
 
 
+def test_no_instant_skips_a_release_that_the_store_lacks(store, tmp_path):
+    def tonnes_after(*arriving):
+        land(tmp_path, "gas_revisions", arriving)
+        cli.main(["revise", str(tmp_path), store.root, "--after", "2026-12-31T00:00:00Z"])
+        enriched = by_key(store[merge_facilities.REVISED_ENRICHED].read(), "ghgrp_id", "latest_year_co2e_tonnes")
+        assert by_key(merge_facts.read_revised_facts(store), "ghgrp_id", "quantity_co2e_tonnes") == enriched
+        return enriched
+
+    land(tmp_path, "gas_reports", [report(name, 2024, 10) for name in "ABC"])
+    land(tmp_path, "p2_records", [])
+    assert tonnes_after(revision(1, 1, "A", 2024, 500), revision(2, 2, "B", 2024, 1)) == {"A": 500, "B": 1, "C": 10}
+    assert tonnes_after(revision(3, 3, "B", 2024, 600), revision(4, 2, "C", 2024, 7)) == {"A": 500, "B": 600, "C": 7}
+
+
 def test_a_download_replaces_whole_site_years_once(spark, store):
     old = [record(1, 2023), record(1, 2024), record(1, 2024, facility_name="Annex"), record(None, 2024)]
     download = raw(spark, "p2_records", [record(1, 2024, "true"), record(1, 2024), record(None, 2024, "true")] * 2)

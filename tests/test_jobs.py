@@ -1,5 +1,6 @@
 import csv
 import json
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from plumeledger import Ledger, cli
 from plumeledger.config import DATASET_HEADERS, DATASET_TABLES
-from plumeledger.jobs import clean, documents, publish, reconcile, refresh, tables, warehouse
+from plumeledger.jobs import clean, documents, panel, publish, reconcile, refresh, tables, warehouse
 from plumeledger.jobs.inputs import Inputs
+from plumeledger.jobs.names import NAMED_TABLES
 from plumeledger.jobs.run_log import read_run_log
 from plumeledger.quality.constraints import ConstraintError
 from plumeledger.reporting.views import GAP_VIEW
@@ -220,7 +222,71 @@ def test_a_refresh_stopped_at_every_stage_resumes_and_a_second_one_doubles_nothi
     counts = by_key(read_run_log(store).where("run = 2"), "stage", "row_counts")
     assert len(counts) == 5
     assert counts["load_warehouse"][tables.GAS_FACTS.name] == store[tables.GAS_FACTS].read().count() == 5
-    assert [row[0] for row in resumed] == list(PLANS)
+    assert [row[1] for row in resumed] == list(PLANS)
+
+
+def refuse(*_arguments):
+    raise ConstraintError("unsound")
+
+
+def test_a_refresh_that_fails_validation_changes_no_live_table(spark, extracts, store, tmp_path, monkeypatch):
+    def live():
+        stored = [tuples(store[spec].read()) for spec in (*NAMED_TABLES.values(), tables.P2_DOCUMENTS)]
+        return stored, tuples(spark.table(GAP_VIEW))
+
+    refresh.scheduled_refresh(store, Inputs(extracts))
+    before = live()
+    for table, rows in EXTRACTS.items():
+        land(tmp_path, table, [*rows, report("newest", 2025, 1)] if table == "gas_reports" else rows)
+    with monkeypatch.context() as patch, pytest.raises(ConstraintError):
+        patch.setattr(reconcile, "require_one_row_each", refuse)
+        refresh.scheduled_refresh(store, Inputs(str(tmp_path)))
+    assert live() == before
+    resumed = refresh.scheduled_refresh(store, Inputs(str(tmp_path)))
+    assert by_key(resumed, "ghgrp_id", "has_p2_plan") == {**PLANS, "newest": 0}
+
+
+def test_names_and_views_follow_their_tables_and_outlast_old_folders(spark, extracts, store, tmp_path, monkeypatch):
+    def plans():
+        query = """SELECT DISTINCT ghgrp_id, has_p2_plan
+                   FROM {0}vw_p2_gap_analysis JOIN {0}fact_emissions_by_gas USING (facility_id)"""
+        in_session, lasting = spark.sql(query.format("")), spark.newSession().sql(query.format("following."))
+        assert tuples(in_session) == tuples(lasting)
+        return dict(in_session.collect())
+
+    spark.sql("CREATE DATABASE following")
+    refresh.scheduled_refresh(store, Inputs(extracts), "following")
+    publish.publish_views(store)
+    download = [{"npriID": 1, "year": 2024}, {"npriID": 3, "year": 2025, "facility": "Plant C", "hasP2Plan": True}]
+    download.append({"npriID": 2, "year": 2025, "facility": "Plant A", "hasP2Plan": True})
+    land(tmp_path, "p2_pages", [(1, 1, 0, 10, 200, None, json.dumps({"recordsTotal": 3, "data": download}))])
+
+    with monkeypatch.context() as patch, pytest.raises(ConstraintError):
+        patch.setattr(reconcile, "require_one_row_each", refuse)
+        cli.main(["update-registry", str(tmp_path), store.root])
+    assert plans() == PLANS and store[tables.P2_DOCUMENTS].read().count() == 3
+    for _ in range(2):
+        cli.main(["update-registry", str(tmp_path), store.root])
+    for folder in store[tables.ENRICHED].superseded_folders():
+        shutil.rmtree(folder)
+    assert plans() == {"A": 0, "B": 0, "C": 1} and store[tables.P2_DOCUMENTS].read().count() == 5
+    warehouse.load_warehouse(store)
+    assert plans() == {} and spark.table("following.dim_facility").count() == 3
+
+
+def test_the_panel_fills_gaps_and_carries_forward_what_was_known(store, tmp_path):
+    reports = [report("A", 2020, 10, npri_id=1, facility_name="Old"), report("A", 2022, npri_id=1, facility_name="New")]
+    reports += [report("A", 2023, -20, npri_id=1, facility_name="New"), report("silent", 2020)]
+    land(tmp_path, "gas_reports", reports)
+    land(tmp_path, "p2_records", [record(1, 2021), record(1, 2021, "true"), record(1, None, "true"), record(1, 2024)])
+    for _ in range(2):
+        cli.main(["panel", str(tmp_path), store.root])
+    assert tuples(store[panel.PANEL].read().drop("province", "naics_code", "has_p2_activity")) == [
+        ("A", 2020, "Old", 10, 10.0, None, None),
+        ("A", 2021, "Old", None, 0.0, 2021, True),
+        ("A", 2022, "New", None, -10.0, 2021, True),
+        ("A", 2023, "New", -20, -20.0, 2021, True),
+    ]
 
 
 def test_refresh_from_the_published_csv_files(staged, store, tmp_path):

@@ -1,10 +1,14 @@
 """The shape of the plans that large data would get."""
 
 import re
+import uuid
 
 import pytest
 
+from plumeledger import Ledger
+from plumeledger.corrections.merge_facilities import Revised
 from plumeledger.plans.catalog import QUERIES
+from plumeledger.reconcile.totals import yearly_totals
 from tests.support import as_if_large
 
 # Between them, these use every kind of join, window and ranking in the library.
@@ -31,8 +35,8 @@ WINDOW_OVER_EVERYTHING = re.compile(r"windowspecdefinition\((specifiedwindowfram
 
 def executed_plans(spark, name, data_dir):
     """The physical plans of everything a query runs, its intermediate steps included, as one text."""
-    session = as_if_large(spark)
-    session.sparkContext.setJobDescription(f"plans of {name}")
+    session, label = as_if_large(spark), f"plans of {name} {uuid.uuid4()}"
+    session.sparkContext.setJobDescription(label)
     try:
         QUERIES[name](session, data_dir).write.format("noop").mode("overwrite").save()
     finally:
@@ -40,7 +44,7 @@ def executed_plans(spark, name, data_dir):
     session._jsc.sc().listenerBus().waitUntilEmpty()
     executions = session._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
     recent = [executions.apply(index) for index in range(executions.size())]
-    return "\n".join(run.physicalPlanDescription() for run in recent if run.description() == f"plans of {name}")
+    return "\n".join(run.physicalPlanDescription() for run in recent if run.description() == label)
 
 
 def test_the_patterns_find_what_they_are_meant_to(spark):
@@ -68,6 +72,23 @@ def test_totals_read_only_the_columns_they_add(spark, small_data):
     assert read.replace(":string", "") == "ghgrp_id,report_year,co2_tonnes,ch4_co2e,n2o_co2e,hfc_co2e,pfc_co2e,sf6_co2e"
 
 
+def test_a_salted_lookup_reads_no_more_columns_than_a_broadcast_one(spark, small_data):
+    def columns_read(session):
+        ledger = Ledger.open(session, small_data)
+        totals = yearly_totals(Revised(ledger.gas_reports, ledger.table("gas_revisions")).reports)
+        scans = totals._jdf.queryExecution().sparkPlan().collectLeaves()
+        return [list(scans.apply(index).schema().fieldNames()) for index in range(scans.size())]
+
+    salted = columns_read(as_if_large(spark))
+    assert salted == columns_read(spark) and len(salted[0]) == 8
+
+
+def test_page_bodies_are_read_once_and_never_shuffled(spark, small_data):
+    nodes = executed_plans(spark, "fetch_p2_extract", small_data).split("\n\n")
+    with_bodies = [node.strip().splitlines()[0] for node in nodes if "body_json" in node]
+    assert sum("Scan" in node for node in with_bodies) == 1 and not any("Exchange" in node for node in with_bodies)
+
+
 def test_movers_are_cut_to_the_best_few_before_the_shuffle(spark, small_data):
     assert re.search(r"row_number\(\), 5, Partial", executed_plans(spark, "trend_movers_by_sector", small_data))
 

@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from plumeledger.config import P2_HEADERS
+from plumeledger.config import DATASET_HEADERS, P2_HEADERS
 from plumeledger.sources import pages, scratch, stored
-from plumeledger.sources.delivered_files import check_headers, read_delivered_folder, scan_files
-from plumeledger.sources.extracts import MissingColumnsError, read_csv_extracts
-from plumeledger.sources.stored import MissingTableError, TableSpec
+from plumeledger.sources.csv_files import list_csv_files, read_csv_extracts
+from plumeledger.sources.delivered_files import check_headers, scan_files
+from plumeledger.sources.extracts import MissingColumnsError
+from plumeledger.sources.stored import MissingTableError, StaleGroupError, TableSpec
 from tests.support import by_key, csv_text, frame, raw, tuples
 
 AWKWARD_TEXTS = ["a,b", '"', '""x', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "x\r"]
@@ -63,16 +64,19 @@ def test_failed_or_invalid_write_leaves_the_table_as_it_was(store):
     assert len(table(store).superseded_folders()) == 3
 
 
-def test_recreate_and_append(store):
+@pytest.mark.parametrize("partition_by", [(), ("key",)])
+def test_recreate_and_append(store, partition_by):
+    kept = table(store, partition_by=partition_by)
+
     def in_sql():
-        return tuples(store.spark.sql(table(store, partition_by=("key",)).as_sql()))
+        return tuples(store.spark.sql(kept.as_sql()))
 
-    table(store).replace(things(store, (1, "old")))
-    table(store).recreate()
-    assert tuples(table(store).read()) == in_sql() == []
+    kept.replace(things(store, (1, "old")))
+    kept.recreate()
+    assert tuples(kept.read()) == in_sql() == []
     for rows in ([(1, "a")], [], [(1, "a"), (None, "b")]):
-        table(store, partition_by=("key",)).append(things(store, *rows))
-    assert tuples(table(store).read()) == in_sql() == [(1, "a"), (1, "a"), (None, "b")]
+        kept.append(things(store, *rows))
+    assert tuples(kept.read()) == in_sql() == [(1, "a"), (1, "a"), (None, "b")]
 
 
 def test_upserts_replace_and_delete_whole_keys_and_are_compacted(store, monkeypatch):
@@ -87,6 +91,40 @@ def test_upserts_replace_and_delete_whole_keys_and_are_compacted(store, monkeypa
     assert len(table(store).folders()) == 1
 
 
+def test_a_group_takes_effect_by_one_marker_and_can_be_taken_up_again(store):
+    specs = [TableSpec(name, "key int, text string", "this test") for name in ("dimension", "facts")]
+
+    def texts(seen_through):
+        return [seen_through[spec].read().first().text for spec in specs]
+
+    for spec in specs:
+        store[spec].replace(things(store, (1, "old")))
+        store.staging("rerun")[spec].replace(things(store, (1, "new")))
+    assert (texts(store), texts(store.staging("rerun"))) == (["old", "old"], ["new", "new"])
+    files = set(Path(store.root).rglob("[!.]*"))
+    store.staging("rerun").finish()
+    assert [file.name for file in set(Path(store.root).rglob("[!.]*")) - files if file.is_file()] == ["rerun"]
+    assert texts(store) == ["new", "new"]
+
+
+def test_a_group_that_another_job_has_overtaken_cannot_go_on(store):
+    table(store.staging("slow")).replace(things(store, (1, "staged")))
+    table(store).replace(things(store, (1, "newer")))
+    with pytest.raises(StaleGroupError):
+        table(store.staging("slow")).read()
+
+
+def test_small_changes_do_not_rewrite_a_large_table_and_are_read_in_few_scans(store, monkeypatch):
+    monkeypatch.setattr(stored, "WRITES_BEFORE_COMPACTION", 2)
+    table(store).replace(things(store, *[(key, "first") for key in range(100)]))
+    for key in range(5):
+        table(store).append(things(store, (100 + key, "appended")))
+        table(store).upsert(things(store, (key, "upserted")))
+    assert not table(store).superseded_folders()
+    assert tuples(table(store).read().groupBy("text").count()) == [("appended", 5), ("first", 95), ("upserted", 5)]
+    assert table(store).read()._jdf.queryExecution().executedPlan().toString().count("FileScan") == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         chosen = []
@@ -126,11 +164,38 @@ def test_header_check_names_all_that_is_missing(spark):
     ]
 
 
-def test_delivered_folder_tells_datasets_by_file_name(spark, tmp_path):
-    datasets = {"by_gas.csv": "gas", "gas_by_SOURCE.csv": "source", "p2_1.csv": "p2", "other.csv": None}
-    for name in [*datasets, "notes.txt"]:
-        (tmp_path / name).write_text("a\n")
-    assert by_key(read_delivered_folder(spark, str(tmp_path)), "file_name", "dataset") == datasets
+def test_a_files_header_tells_its_dataset_whatever_its_name(spark, tmp_path):
+    datasets = {"GAS_2024.CSV": "gas", "natural_resources_gas.csv": "gas", "EmissionsGES-2004-Present.csv": "gas"}
+    datasets |= {"gas.csv": "source", "export.Csv": "p2", "other.csv": None}
+    for name, dataset in {**datasets, "notes.txt": "gas"}.items():
+        (tmp_path / name).write_text(csv_text(DATASET_HEADERS.get(dataset, {}).values(), []), "utf-8")
+    files = list_csv_files(spark, str(tmp_path))
+    assert {Path(file.path).name: file.dataset(DATASET_HEADERS) for file in files} == datasets
+
+
+def test_files_on_disk_are_read_like_those_in_a_table(spark, tmp_path):
+    names = [name for name in AWKWARD_TEXTS if name != "NA"]
+    plain = [name for name in names if name != "a\r\nb"]
+    texts = {
+        "repeated header.csv": '\nNo. d\'id,"Name, ""full""",No. d\'id\n1\r\n\r\n\n2,"x",9,surplus\n3,5" pipe',
+        "[odd] {name} 100%20.csv": "\ufeff" + csv_text(['Name, "full"', "No. d'id"], zip(plain, range(10, 99)), "\r\n"),
+        "quoted start.csv": "\ufeff" + csv_text(['Name, "full"', "extra", "No. d'id"], [("a,b", "", 4)]),
+        "line feeds.csv": csv_text(["No. d'id", 'Name, "full"'], enumerate(names, start=100)),
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    (extract,) = read_csv_extracts(spark, {str(tmp_path): HEADERS["p2"]})
+    assert tuples(extract) == tuples(scan_files(delivered(spark, *texts.values()), "p2", HEADERS), "id", "name")
+
+
+def test_a_large_file_is_split_among_tasks_unless_a_field_holds_a_line_break(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    for file, name, is_split in (("plain.csv", 'a, "b"', True), ("broken.csv", "a\nb", False)):
+        (tmp_path / file).write_text(csv_text(HEADERS["p2"].values(), [(number, name) for number in range(9000)]))
+        (extract,) = read_csv_extracts(session, {str(tmp_path / file): HEADERS["p2"]})
+        assert tuples(extract.groupBy("name").count()) == [(name, 9000)]
+        assert (len(extract.inputFiles()) > 1) == is_split
 
 
 def test_published_csv_is_mapped_and_all_absent_headers_are_named(spark, tmp_path):
@@ -173,10 +238,10 @@ def test_a_download_with_a_lost_page_gives_no_records(spark):
     retried = [page(1, body("stale")), page(2, body("first")), page(3, None), page(4, body("second"), start=2)]
     broken = [page(5, body("lost", 6), fetch_id=2), page(6, body("lost", 6), 4, 2), page(7, body("lost"), 2, 3)]
     landed = raw(spark, "p2_pages", retried + broken)
-    offsets = pages.page_offsets(landed)
+    flat, offsets = pages.land_records(landed)
     fetches = pages.fetch_completeness(offsets)
     assert tuples(fetches) == [(1, 4, 1, 2, 2, True), (2, 2, 0, 2, 2, False), (3, 1, 0, 1, 1, False)]
-    records = pages.complete_records(landed, offsets, fetches)
+    records = pages.complete_records(flat, offsets, fetches)
     assert tuples(records, "facility_name", "npri_id", "has_p2_plan", "city", "province") == [
         (name, "7", "true", None, None) for name in ("first", "second")
     ]

@@ -12,7 +12,7 @@ from plumeledger.sources.stored import Store, StoredTable
 from plumeledger.streaming import facilities, registry, revisions
 from plumeledger.streaming.runner import await_all
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, land, ledger_of, report, revision, stated_in_sql, tuples
+from tests.support import assert_same_rows, by_key, land, ledger_of, record, report, revision, stated_in_sql, tuples
 
 
 def reading(spec):
@@ -74,7 +74,7 @@ def test_a_batch_replayed_after_a_crash_is_neither_lost_nor_doubled(odd, store,
     catch_up()
     deliver(odd, table, slice(0, 2), tmp_path)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        for write in ("append", "upsert"):
+        for write in ("append", "replace" if name == "stream_plan_gap" else "upsert"):
             patch.setattr(StoredTable, write, crashing_after(getattr(StoredTable, write)))
         catch_up()
     catch_up()
@@ -118,3 +118,27 @@ def test_an_alert_is_retracted_and_a_redelivery_does_not_raise_it_again(store, t
     raised = revision(1, 1, "A", 2024, "99999.995")
     assert alerts_after(raised, revision(2, 1, "B", 2024, 200_000, withdrawn=True)) == [("A", "entered"), ("B", "left")]
     assert alerts_after(revision(3, 2, "A", 2024, 95_000)) == alerts_after(raised) == [("B", "left")]
+
+
+def test_a_batch_neither_reads_nor_writes_the_facilities_that_it_leaves_alone(store, tmp_path, monkeypatch):
+    reports = [report(f"F{number}", 2021, 100_000, npri_id=number) for number in range(1, 41)]
+    ledger, read = ledger_of(store.spark, reports), StoredTable.read
+
+    def catch_up(new_reports, new_records):
+        land(tmp_path, "gas_reports", new_reports)
+        land(tmp_path, "p2_records", new_records)
+        await_all(facilities.start_three_year_trend(store, stream_table(store.spark, str(tmp_path), "gas_reports")))
+        await_all(registry.start_plan_gap(store, stream_table(store.spark, str(tmp_path), "p2_records"), ledger))
+
+    def read_only_the_summary(table):
+        assert table.spec == registry.LIVE_PLAN_GAP
+        return read(table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "read", read_only_the_summary)
+        catch_up(reports, [record(number, 2021) for number in range(1, 31)])
+        catch_up([report("F7", 2024, 150_000)], [record(7, 2024, "true"), record(8, 2020, "true")])
+    for spec in (facilities.LIVE_TREND, registry.LIVE_FLAGS):
+        assert tuples(store.spark.read.parquet(store[spec].folders()[-1]), "ghgrp_id") == [("F7",)]
+    assert by_key(store[facilities.LIVE_TREND].read(), "ghgrp_id", "three_year_emissions_trend_pct")["F7"] == 50
+    assert tuples(store[registry.LIVE_PLAN_GAP].read()) == [(None, 40, 10, 39, 3_900_000)]
