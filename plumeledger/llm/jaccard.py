@@ -20,7 +20,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeledger.llm.documents import document_key, text_or_empty
@@ -70,30 +70,23 @@ def _components(docs: DataFrame, width: int, threshold: float, block_rows: int)
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
     least = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(document_key().alias("document"), text_or_empty().alias("text"))
-    earliest = F.min(F.struct(F.col("document.doc_id").isNull(), "document"))["document"]
-
     with passing_steps(docs.sparkSession) as save:
         sets = save(_describe_sets(texts, width, min(1, PROBE_MARGIN * (1 - threshold))))
-        classes = sets.where("size > 0").groupBy("digest", "size").agg(earliest.alias("document"), F.count("*").alias("copies"))
-        may_link = F.coalesce("own", F.lit(0)) * least.denominator <= F.col("size") * (least.denominator - least.numerator)
-        classes = classes.join(_own_shingles(sets), F.xxhash64("digest") == F.col("owner"), "left")
-        classes = save(classes.withColumn("may_link", may_link).where("may_link OR copies > 1"))
-
+        classes = save(_classes(sets, least))
         matrix = save(_incidence_rows(texts, classes.where("may_link"), width))
-        links = save(_multiply(matrix, _tiles(save(_prefixes(matrix, least, save)), block_rows, save), least))
-        components = connected_components(links.selectExpr("row AS a", "leader AS b")).toDF("row", "component")
-        linked = links.groupBy("row").agg(F.sum("n_links").alias("n_links")).join(components, "row")
-        linked = linked.join(matrix.select("row", "document"), "row")
-        firsts = save(linked.groupBy("component").agg(earliest.alias("first")))
-        linked = lookup_join(linked, firsts, "component", sample_from=components)
-
-        outcomes = classes.join(linked, "document", "left").selectExpr(
-            "digest", "coalesce(first, document) AS first", "coalesce(n_links, 0) + copies - 1 AS n_links"
-        )
+        tiles = _tiles(save(_prefixes(matrix, least, save)), block_rows, save)
+        linked = _joined_forests(save(_multiply(matrix, tiles, least)), matrix, save)
+
+        first = "coalesce(first, document) AS first"
+        outcomes = classes.join(linked, "document", "left")
+        outcomes = outcomes.selectExpr("digest", first, "coalesce(n_links, 0) + copies - 1 AS n_links")
         everyone = lookup_join(sets.select("document", "digest", "size"), save(outcomes), "digest")
-        return save_step(
-            everyone.selectExpr("document", "size", "coalesce(first, document) AS first", "coalesce(n_links, 0) AS n_links")
-        )
+        return save_step(everyone.selectExpr("document", "size", first, "coalesce(n_links, 0) AS n_links"))
+
+
+def _earliest() -> Column:
+    """Aggregate: the ``document`` with the smallest id, null last."""
+    return F.min(F.struct(F.col("document.doc_id").isNull(), "document"))["document"]
 
 
 def _describe_sets(texts: DataFrame, width: int, probed_share: float) -> DataFrame:
@@ -111,11 +104,29 @@ def _describe_sets(texts: DataFrame, width: int, probed_share: float) -> DataFra
     return texts.mapInArrow(describe, f"document {key}, digest binary, size bigint, probes array<bigint>")
 
 
-def _own_shingles(sets: DataFrame) -> DataFrame:
-    """Per hashed digest, the number of probed shingles that no other set has."""
-    probes = sets.withColumn("owner", F.xxhash64("digest")).select("owner", F.explode("probes").alias("shingle"))
-    holders = probes.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
-    return holders.where("owner = last").groupBy("owner").agg(F.count("*").alias("own"))
+def _classes(sets: DataFrame, least: Fraction) -> DataFrame:
+    """The distinct sets that have several ``copies`` or ``may_link`` to another, each with its first ``document``.
+
+    A shingle that no other set has cannot be part of an overlap, so too many of them rule out every link.
+    """
+    owned = sets.withColumn("owner", F.xxhash64("digest"))
+    own_shingles = (
+        owned.select("owner", F.explode("probes").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
+        .where("owner = last_owner")
+        .groupBy("owner")
+        .agg(F.count("*").alias("own"))
+    )
+    shareable = F.col("size") - F.coalesce("own", F.lit(0))
+    return (
+        owned.where("size > 0")
+        .groupBy("owner", "digest", "size")
+        .agg(_earliest().alias("document"), F.count("*").alias("copies"))
+        .join(own_shingles, "owner", "left")
+        .withColumn("may_link", shareable * least.denominator >= F.col("size") * least.numerator)
+        .where("may_link OR copies > 1")
+    )
 
 
 def _incidence_rows(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
@@ -202,3 +213,16 @@ def _forest(rows: pa.Table, ones: np.ndarray, others: np.ndarray) -> pa.Table:
             leader = leader[leader]
     forest = pa.table({"row": numbers, "leader": numbers[leader], "n_links": n_links.astype(np.int64)})
     return forest.filter(n_links > 0)
+
+
+def _joined_forests(forests: DataFrame, matrix: DataFrame, save: Save) -> DataFrame:
+    """Per linked row: its ``document``, its ``n_links`` over all tiles, and its component's ``first`` document."""
+    components = connected_components(forests.selectExpr("row AS a", "leader AS b")).toDF("row", "component")
+    linked = (
+        forests.groupBy("row")
+        .agg(F.sum("n_links").alias("n_links"))
+        .join(components, "row")
+        .join(matrix.select("row", "document"), "row")
+    )
+    firsts = save(linked.groupBy("component").agg(_earliest().alias("first")))
+    return lookup_join(linked, firsts, "component", sample_from=components)
