@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -28,14 +29,22 @@ from plumeledger.llm.toxicity_features import AbuseLexicon, dense_features, lexi
 
 FOLDS = 5
 # The lexicon's prior: this share of words is abusive, and an abusive word multiplies the odds of toxicity so much.
-ABUSIVE_SHARE = 0.002
+ABUSIVE_SHARE = 0.0005
 ABUSIVE_ODDS_RATIO = 150
 LEAST_WEIGHT = 0.05
 # So much of the trees' own vote stays in a score, which keeps their order within the calibration's flat steps.
 VOTE_SHARE = 0.02
 
-_SKETCHES = 3
-_COUNTS = "entry bigint, fold int, label double, texts bigint"
+_BOOSTING = {
+    "stepSize": 0.2,
+    "maxBins": 128,
+    "minInstancesPerNode": 8,
+    "featureSubsetStrategy": "0.5",
+    "checkpointInterval": -1,
+    "seed": 0,
+}
+_SKETCHES, _SHARED_BY_A_COPY = 8, 3
+_COUNTS = "entry bigint, fold int, label double, words bigint"
 
 
 @dataclass(frozen=True)
@@ -69,8 +78,7 @@ def fit_toxicity_model(
         lexicon = _learn_lexicon(save(sample.select("text", "label", "fold").mapInArrow(_count_entries, _COUNTS)))
         turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("document")))
         rows = save(_with_features(sample, lexicon).withColumn("calibrates", turn % 4 == 0))
-        booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, maxBins=128, featureSubsetStrategy="0.5")
-        trees = booster.setSeed(0).setCheckpointInterval(-1).fit(rows.where("NOT calibrates"))
+        trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, **_BOOSTING).fit(rows.where("NOT calibrates"))
         both_labels = rows.where("calibrates").select("label").distinct().count() == 2
         votes = _with_vote(rows.where("calibrates") if both_labels else rows, trees)
         return ToxicityModel(base_rate, lexicon, trees, IsotonicRegression(featuresCol="vote").fit(votes))
@@ -90,7 +98,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """Keeps a text unless an earlier one has the same least shingle under one of a few hash orders."""
+    """Keeps a text unless earlier ones have the same least shingle under several of a few hash orders."""
 
     @F.arrow_udf("array<bigint>")
     def least_shingles(texts: pa.Array) -> pa.Array:
@@ -106,31 +114,34 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
     sketched = sample.select("document", F.explode(least_shingles("text")).alias("least"))
     first = F.min("document").over(Window.partitionBy("least"))
-    copies = sketched.withColumn("first", first).where("document <> first")
+    shared = sketched.distinct().withColumn("first", first).where("document <> first").groupBy("document").count()
+    copies = shared.where(F.col("count") >= _SHARED_BY_A_COPY)
     return sample.join(copies, "document", "left_anti").dropDuplicates(["document"])
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A word counts once in a text, and a stem once for each different word that has it."""
     for batch in slices(batches):
         terms = Terms(batch["text"])
-        for entries in lexicon_entries(terms):
-            held = Incidence(terms.bounds, entries).distinct()
-            rows = pa.table(batch.select(["fold", "label"]).take(arrays.owners(held.sizes())))
-            rows = rows.add_column(0, "entry", [held.shingles])
-            grouped = rows.group_by(rows.column_names, use_threads=False)
-            yield from grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "texts"}).to_batches()
+        text_of, levels = arrays.owners(terms.counts()), lexicon_entries(terms)
+        is_first = ~pd.DataFrame({"text": text_of, "word": levels[0]}).duplicated().to_numpy()
+        origins = pa.table(batch.select(["fold", "label"]).take(text_of[is_first]))
+        for entries in levels:
+            rows = origins.add_column(0, "entry", [entries[is_first]])
+            counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "words"}).to_batches()
 
 
 def _learn_lexicon(counts: DataFrame) -> AbuseLexicon:
     """Weigh each word and stem by the posterior probability that it is abusive rather than ordinary."""
-    toxic, total = counts.agg(F.sum(F.col("texts") * F.col("label")), F.sum("texts")).first()
+    toxic, total = counts.agg(F.sum(F.col("words") * F.col("label")), F.sum("words")).first()
     ordinary = ((toxic or 0) + 1) / ((total or 0) + 2)
     abusive = 1 / (1 + (1 - ordinary) / (ordinary * ABUSIVE_ODDS_RATIO))
     in_toxic, in_clean = math.log(abusive / ordinary), math.log((1 - abusive) / (1 - ordinary))
     per_text = F.when(F.col("label") == 1, in_toxic).otherwise(in_clean)
 
     def weight(left_out: int) -> Column:
-        evidence = F.sum(F.when(F.col("fold") != left_out, F.col("texts") * per_text).otherwise(0))
+        evidence = F.sum(F.when(F.col("fold") != left_out, F.col("words") * per_text).otherwise(0))
         return F.round(1 / (1 + F.exp(-evidence) / ABUSIVE_SHARE), 6)
 
     weighed = counts.groupBy("entry").agg(F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
