@@ -126,5 +126,5 @@ def export_top_emitters(
 ) -> DataFrame:
     """Export the report for one, several or all provinces as CSV files that are in report order by file name."""
     report = store[TOP_EMITTERS_REPORT]
-    report.replace(report_lines(enriched, provinces, run_date).orderBy("province", "line_number"))
+    report.replace(report_lines(enriched, provinces, run_date))
     return report.read()

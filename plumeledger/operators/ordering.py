@@ -5,10 +5,12 @@ is lost later. Each slice is then worked on its own, starting from the totals of
 it. Only those totals, one row per slice, are collected.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Context, Decimal
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +33,30 @@ def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> Dat
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add ``name``: numbers from 1 within each group. A large group spans as many tasks as it needs."""
-    placed = _with_group_span(number_rows(rows, [*group, *order], "_position"), group)
-    return placed.select(*rows.columns, (F.col("_position") - F.col("_first") + 1).alias(name))
+    """Add ``name``: numbers from 1 within each group. A large group spans as many tasks as it needs.
+
+    The result is sorted by group and number, so it can be written as it is.
+    """
+    sliced = _sorted_slices(rows.withColumn("_group", F.to_json(F.struct(*group))), [*group, *order])
+    parts = sliced.groupBy("_slice", "_group").agg(F.max("_index").alias("end"), F.count("*").alias("size"))
+    # For each slice, the group that the slices before it end with, and how many rows of it they hold.
+    carried = [(None, 0)]
+    for last, size in _slice_totals(parts, F.max_by(F.struct("_group", "size"), "end"), empty=(None, 0)):
+        open_group, so_far = carried[-1]
+        carried.append((open_group, so_far + size) if last in (None, open_group) else (last, size))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_group, so_far = None, 0
+        for batch in batches:
+            if batch["_index"][0].as_py() == 0:
+                open_group, so_far = carried[batch["_slice"][0].as_py()]
+            groups, places = batch["_group"].to_numpy(zero_copy_only=False), np.arange(batch.num_rows)
+            opens = groups != np.insert(groups[:-1], 0, open_group)
+            numbers = places + 1 - np.maximum.accumulate(np.where(opens, places, -so_far))
+            open_group, so_far = groups[-1], numbers[-1]
+            yield batch.drop_columns(["_group", "_slice", "_index"]).append_column(name, pa.array(numbers))
+
+    return sliced.mapInArrow(number, rows.withColumn(name, F.lit(None).cast("bigint")).schema)
 
 
 def rank_descending(rows: DataFrame, value: str, unique_by: Sequence[str], name: str) -> DataFrame:

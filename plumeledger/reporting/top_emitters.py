@@ -22,7 +22,8 @@ def report_lines(
 ) -> DataFrame:
     """The formatted lines for the top emitters of one, several or all provinces, largest first within each.
 
-    Facilities with a plan are listed too. One without a province is in no list, not even in "all".
+    The rows are in report order. Facilities with a plan are listed too. One without a province is in no
+    list, not even in "all".
     """
     if provinces is None:
         wanted = F.isnotnull("province")

@@ -97,6 +97,8 @@ def test_numbers_restart_in_every_group_null_included(large, measurements):
     assert by_key(numbered, "number", "line") == {
         number: sum(other[1] == kind for other in measurements[number:]) for number, kind, _ in measurements
     }
+    lines = [(row.kind or "", row.line) for row in numbered.collect()]
+    assert lines == sorted(lines)
 
 
 def test_ties_share_a_rank_across_slices(large, measurements):
