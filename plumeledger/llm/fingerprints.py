@@ -70,7 +70,7 @@ def fingerprint_documents(docs: DataFrame, lexicon: Lexicon, keys: Sequence[str]
     gathered = (
         coded.where(F.col("code").isNotNull() | opens_row)
         .groupBy(*names, "text_hash")
-        .agg(F.sort_array(F.array_distinct(F.collect_list("code"))).alias("codes"), F.count_if(opens_row).alias("rows"))
+        .agg(F.sort_array(F.collect_set("code")).alias("codes"), F.count_if(opens_row).alias("rows"))
     )
     per_row = gathered.select(*names, "text_hash", F.explode(F.expr("array_repeat(codes, int(rows))")).alias("codes"))
     fingerprint = _signatures(F.col("codes"), F.col("text_hash"))

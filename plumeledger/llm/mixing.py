@@ -76,7 +76,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mix that :func:`plan_mix` describes: a row of ``docs``, with its own id, for each time it is taken.
 
-    The document at the end of a source's budget is cut after its last taken word.
+    The document at the end of a source's budget is cut after its last taken word. Where rows are equal in id,
+    text and source, one of them lends its other columns to all. Rows without words are never taken.
     """
     whole = F.array_repeat(F.lit(None).cast("bigint"), F.expr("taken DIV size").cast("int"))
     part = F.array_remove(F.array(F.col("taken") % F.col("size")), 0)
