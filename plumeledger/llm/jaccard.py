@@ -137,7 +137,9 @@ def _incidence_rows(texts: DataFrame, classes: DataFrame, width: int) -> DataFra
             sets = Incidence.of_texts(batch["text"], width)
             yield batch.drop_columns("text").append_column("shingles", sets.to_lists())
 
-    chosen = texts.join(classes.select("document", "copies"), "document").dropDuplicates(["document"])
+    # The keys grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    keys = classes.select("document", "copies").hint("shuffle_hash")
+    chosen = texts.join(keys, "document").dropDuplicates(["document"])
     key = texts.schema["document"].dataType.simpleString()
     rows = chosen.mapInArrow(shingle, f"document {key}, copies bigint, shingles array<bigint>")
     return rows.withColumns({"row": F.monotonically_increasing_id(), "size": F.size("shingles").cast("bigint")})
