@@ -23,15 +23,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeledger.llm.documents import document_key, text_or_empty
+from plumeledger.llm.documents import document_key, shuffle_partitions, text_or_empty
 from plumeledger.llm.shingles import Incidence
 from plumeledger.llm.steps import passing_steps, save_step
 from plumeledger.llm.texts import slices
 from plumeledger.operators.components import connected_components
 from plumeledger.operators.lookup import lookup_join
 
-BLOCK_ROWS = 256
+# A block holds at most so much. Below that, it holds as many rows as an average partition, to keep tasks even.
+BLOCK_ROWS = 512
 BLOCK_SHINGLES = 500_000
+SMALLEST_BLOCK_ROWS = 32
 # Own shingles are counted in a share of the columns: this many times the share that a linked row may lack.
 PROBE_MARGIN = 1.6
 
@@ -74,7 +76,8 @@ def _components(docs: DataFrame, width: int, threshold: float, block_rows: int)
         sets = save(_describe_sets(texts, width, min(1, PROBE_MARGIN * (1 - threshold))))
         classes = save(_classes(sets, least))
         matrix = save(_incidence_rows(texts, classes.where("may_link"), width))
-        tiles = _tiles(save(_prefixes(matrix, least, save)), block_rows, save)
+        even_share = max(matrix.count() // shuffle_partitions(docs), SMALLEST_BLOCK_ROWS)
+        tiles = _tiles(save(_prefixes(matrix, least, save)), min(block_rows, even_share), save)
         linked = _joined_forests(save(_multiply(matrix, tiles, least)), matrix, save)
 
         first = "coalesce(first, document) AS first"
