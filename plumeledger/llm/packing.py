@@ -12,7 +12,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from plumeledger.llm.tokens import ID, TextEncoder
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECE = pa.struct([*[(name, pa.int64()) for name in _NUMBERS], ("ids", pa.binary())])
-_SEQUENCES_PER_TASK = 2**33
+_SEQUENCES_PER_PARTITION = 2**33
 
 
 class SumOfSquaresPacker:
@@ -77,9 +76,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = TextEncoder(definition)
-        packer = SumOfSquaresPacker(capacity, TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
+        encoder, packer = TextEncoder(definition), None
         for batch in slices(batches):
+            packer = packer or SumOfSquaresPacker(capacity, batch["partition"][0].as_py() * _SEQUENCES_PER_PARTITION)
             ids, bounds = encoder.encode(batch["text"])
             pieces = []
             for doc_id, first, last in zip(batch["doc_id"].to_pylist(), bounds.tolist(), bounds[1:].tolist()):
@@ -90,7 +89,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                     pieces.append((doc_id, start, length, total, *packer.place(length), piece))
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
 
-    return ids_and_texts(docs).mapInArrow(pack, ", ".join([*[f"{name} bigint" for name in _NUMBERS], "ids binary"]))
+    rows = ids_and_texts(docs, F.spark_partition_id().alias("partition"))
+    return rows.mapInArrow(pack, ", ".join([*[f"{name} bigint" for name in _NUMBERS], "ids binary"]))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:

@@ -54,7 +54,7 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, word_by_word):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     encoder, plain = TextEncoder(definition), Tokenizer.from_str(definition)
     assert encoder.word_by_word == word_by_word
-    tricky = st.sampled_from([*"aIsSt.,' \n\x0b\x1c ́̇İΣßé1", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"])
+    tricky = st.sampled_from([*"aIsSt.,-!' \n\x0b\x1c ́̇İΣßé1", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"])
 
     @given(st.lists(st.lists(tricky | st.characters(codec="utf-8"), max_size=25).map("".join), min_size=1, max_size=5))
     @settings(deadline=None, max_examples=300)
@@ -91,6 +91,11 @@ def test_repeated_rows_are_each_packed_and_an_empty_table_gives_none(spark):
     assert queries.pack(spark.createDataFrame([], COLUMNS)).collect() == []
 
 
+def test_sequence_ids_stay_apart_when_one_task_runs_several_partitions(spark):
+    docs = spark.range(3, numPartitions=3).selectExpr("id AS doc_id", "'word' AS text")
+    assert len({piece.sequence_id for piece in queries.pack(docs).coalesce(1).collect()}) == 3
+
+
 def test_padding_is_small(spark, test_data):
     pieces = queries.packed_pieces(spark, f"{test_data}/sf0.01")
     assert pieces.selectExpr("sum(length) / (4096 * count(DISTINCT sequence_id))").first()[0] > 0.97
