@@ -35,8 +35,13 @@ class Terms:
         return self._hash(self.starts, np.minimum(self.starts + length, self.ends))
 
     def ngram_hashes(self, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The character n-grams of the ``chosen`` terms with their spaces: the place in ``chosen``, and the hash."""
-        starts, sizes = self.starts[chosen] - 1, self.ends[chosen] - self.starts[chosen] + 3
+        """The character n-grams of the ``chosen`` terms: the place in ``chosen``, and the hash.
+
+        The spaces around a term are part of its n-grams, but a space alone is none.
+        """
+        margin = int(length > 1)
+        starts = self.starts[chosen] - margin
+        sizes = self.ends[chosen] + margin - starts + 1
         places, term = arrays.ranges(starts, sizes), arrays.owners(sizes)
         between = self._between_characters[places]
         places, term = places[between], term[between]

@@ -36,7 +36,8 @@ def plain_backoff(text):
         return re.findall(r"[^\W\d_]+", text.lower())
 
     def features(word, n):
-        return [f" {word} "[at : at + n] for at in range(len(word) + 3 - n)] if n else [word]
+        padded = f" {word} " if n > 1 else word
+        return [padded[at : at + n] for at in range(len(padded) + 1 - n)] if n else [word]
 
     scores = dict.fromkeys(TRAINING, 0.0)
     for word in terms(text):
