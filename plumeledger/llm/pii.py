@@ -68,6 +68,10 @@ def _is_ssn(found: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+def _is_no_plain_word(found: str) -> bool:
+    return not found.rstrip(".,;!?").isalpha()
+
+
 def _looks_random(found: str) -> bool:
     return 2 <= len(_digits(found)) < len(found) and len(set(found)) >= 8
 
@@ -93,6 +97,9 @@ class Recognizer:
 _CARD_WORDS = "amex card carte credit debit karte mastercard payment tarjeta visa"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 _HOST_WORDS = "address client host ip login server"
+_SECRET_WORDS = "api apikey auth bearer key passwd password secret token"
+# The published prefixes of the access keys of widely used services.
+_KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk_live_|xox[abp]-"
 
 BASE_RECOGNIZERS = (
     Recognizer(
@@ -153,13 +160,23 @@ RECOGNIZERS = (
         _HOST_WORDS,
     ),
     Recognizer(
-        "secret",
-        "[A-Za-z0-9_-]{20}",
-        "[A-Za-z0-9_-]{20,}+",
-        _looks_random,
-        0.3,
-        "api apikey auth bearer key passwd password secret token",
+        "private_key",
+        "PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        bool,
+        0.9,
+        _SECRET_WORDS,
+    ),
+    Recognizer("access_key", _KEY_PREFIXES, rf"\b(?:{_KEY_PREFIXES})[A-Za-z0-9_-]{{16,}}+", bool, 0.8, _SECRET_WORDS),
+    Recognizer(
+        "password",
+        "(?i)passw|pwd",
+        r"""(?i)(?:password|passwd|pwd)["']? ?[=:] ?["']?\K[^\s"']{6,}+""",
+        _is_no_plain_word,
+        0.6,
+        _SECRET_WORDS,
     ),
+    Recognizer("secret", "[A-Za-z0-9_-]{20}", "[A-Za-z0-9_-]{20,}+", _looks_random, 0.3, _SECRET_WORDS),
 )
 
 
