@@ -52,6 +52,7 @@ RULES = (
     Rule("symbols", "n_symbols", per="n_words", most=0.1),
     Rule("few_letters", "n_letters", per="word_chars", least=0.6),
     Rule("few_stop_words", "n_stop_words", per="n_words", least=0.02),
+    Rule("stuttering", "n_echoed_words", per="n_words", most=0.2),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9),
     Rule("cut_off_lines", "n_ellipsis_lines", per="n_lines", most=0.5),
@@ -106,6 +107,7 @@ def _measures(text: Column, words: Column, lines: Column, stop_words: Collection
         "n_repeat_words": _repeated_words(words),
         "n_letters": F.length(F.regexp_replace(squeezed, r"[^\p{L}\p{M}]", "")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+        "n_echoed_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         "n_lines": F.size(lines),
         "n_bullet_lines": lines_where(lambda line: F.substring(line, 1, 1).isin(*BULLETS)),
         "n_ellipsis_lines": lines_where(lambda line: F.substring(line, -4, 4).rlike(r"(\.\.\.|…)$")),

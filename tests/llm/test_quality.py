@@ -39,6 +39,7 @@ def test_each_rule_rejects_its_kind_of_text(spark):
         "symbols": prose(rng, 80).replace(" ", "# ", 20),
         "few_letters": " ".join(word if len(word) < 4 else word + "12345" for word in prose(rng, 80).split()),
         "few_stop_words": " ".join(word for word in prose(rng, 120).split() if len(word) > 3),
+        "stuttering": " ".join(f"{word} {word}" for word in prose(rng, 60).split()),
         "repeated_lines": prose(rng, 80) + "\nmenu" * 6,
         "bullet_lines": lines("  • {}"),
         "cut_off_lines": lines("{}... "),
