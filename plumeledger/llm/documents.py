@@ -25,8 +25,13 @@ def ids_and_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def document_key() -> Column:
-    """A join key that tells documents apart even where their ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    """A join key that tells documents apart even where their ids are null or repeated.
+
+    Both fields can be null, as in a key read back from Parquet. So a join of the two needs no cast, and
+    shares its shuffle with a grouping by the key.
+    """
+    text_hash = F.when(text_or_empty() != "", F.xxhash64(text_or_empty()))
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def is_held_out() -> Column:

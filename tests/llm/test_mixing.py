@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from plumeledger.llm.mixing import mix_sources, named_weights, plan_mix, repeating_weights
-from tests.llm.support import COLUMNS, bag, no_broadcasts, odd_texts, prose, with_clashing_columns, words
+from tests.llm.support import COLUMNS, bag, final_plan, no_broadcasts, odd_texts, prose, with_clashing_columns, words
 
 SCHEMA = f"{COLUMNS}, source string"
 MIX = {"weighting": repeating_weights([5, 2, 1]), "share": 1.5, "max_epochs": 2}
@@ -45,7 +45,7 @@ def test_budgets_are_met_exactly_however_the_rows_are_dealt(spark, rows):
 def test_the_mix_holds_the_planned_words(spark, rows):
     docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "bigint(length(text)) AS n_chars"))
     mixed, planned, taken = mix_sources(docs, **MIX), Counter(), Counter()
-    assert mixed.dtypes == docs.dtypes
+    assert mixed.dtypes == docs.dtypes and "cast(document" not in final_plan(mixed)
     for row in plan_mix(docs, **MIX).collect():
         planned[row.doc_id, row.source] += row.taken
     for row in mixed.collect():
