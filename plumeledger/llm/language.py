@@ -13,11 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeledger.llm import arrays
 from plumeledger.llm.documents import ids_and_texts
+from plumeledger.llm.steps import passing_steps
 from plumeledger.llm.terms import Terms
 from plumeledger.llm.texts import slices
 
@@ -111,21 +112,18 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 2000, max_chars
     chances = F.lit([2.0 * max_documents / sizes[language] for language in languages])
     number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
-    turn = Window.partitionBy("language").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
-        rows.select(number.alias("language"), "text", draw.alias("draw"))
-        .where((F.col("draw") <= F.get(chances, "language")) & (F.col("text") != ""))
-        .withColumns({"number": F.row_number().over(turn), "chars": F.sum(F.length("text")).over(turn)})
-        .where((F.col("number") <= max_documents) & (F.col("chars") - F.length("text") < max_chars / len(languages)))
-    )
-    counts = (
-        sample.select("language", "text")
-        .mapInArrow(_count_features, "level int, feature bigint, language int, count bigint")
-        .groupBy("level", "feature", "language")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
-        .to_pandas()
-    )
+    drawn = rows.select(number.alias("language"), "text", draw.alias("draw")).where("text <> ''")
+    with passing_steps(labelled.sparkSession) as save:
+        drawn = save(drawn.where(F.col("draw") <= F.get(chances, "language")).distinct())
+        last_draws = _last_draws(drawn, len(languages), max_documents, max_chars / len(languages))
+        counts = (
+            drawn.where(F.col("draw") <= F.get(F.lit(last_draws), "language"))
+            .mapInArrow(_count_features, "level int, feature bigint, language int, count bigint")
+            .groupBy("level", "feature", "language")
+            .agg(F.sum("count").alias("count"))
+            .toArrow()
+            .to_pandas()
+        )
     return LanguageModel(languages, {level: FrequencyTable.of(counts[counts["level"] == level]) for level in _LEVELS})
 
 
@@ -145,6 +143,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return ids_and_texts(docs).mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
 
 
+def _last_draws(drawn: DataFrame, n_languages: int, max_documents: int, max_chars: float) -> list[float]:
+    """For each language, the draw of the last document that both of its bounds still admit."""
+    sizes = drawn.select("language", "draw", F.length("text").alias("chars")).toArrow().to_pandas().sort_values("draw")
+    turns = sizes.groupby("language")["chars"]
+    admitted = sizes[(turns.cumcount() < max_documents) & (turns.cumsum() - sizes["chars"] < max_chars)]
+    return admitted.groupby("language")["draw"].max().reindex(range(n_languages), fill_value=-1.0).tolist()
+
+
 def _features(terms: Terms, chosen: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed features of the ``chosen`` terms, each with its term's place in ``chosen``."""
     if level == _WORDS:
