@@ -76,12 +76,10 @@ def fit_toxicity_model(
             return ToxicityModel(base_rate)
 
         lexicon = _learn_lexicon(save(sample.select("text", "label", "fold").mapInArrow(_count_entries, _COUNTS)))
-        turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("document")))
-        rows = save(_with_features(sample, lexicon).withColumn("calibrates", turn % 4 == 0))
-        trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, **_BOOSTING).fit(rows.where("NOT calibrates"))
-        both_labels = rows.where("calibrates").select("label").distinct().count() == 2
-        votes = _with_vote(rows.where("calibrates") if both_labels else rows, trees)
-        return ToxicityModel(base_rate, lexicon, trees, IsotonicRegression(featuresCol="vote").fit(votes))
+        for_trees, for_calibration = _split(save(_with_features(sample, lexicon).hint("rebalance")))
+        trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, **_BOOSTING).fit(for_trees)
+        calibration = IsotonicRegression(featuresCol="vote").fit(_with_vote(for_calibration, trees))
+        return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,6 +95,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return calibrated.select("doc_id", score.alias("score"))
 
 
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Three quarters and one quarter; or all rows twice, if they are too few for both parts to have both labels."""
+    in_quarter = F.pmod(F.xxhash64("document"), F.lit(4)) == 0
+    if rows.select(in_quarter, "label").distinct().count() < 4:
+        return rows, rows
+    return rows.where(~in_quarter), rows.where(in_quarter)
+
+
 def _without_copies(sample: DataFrame) -> DataFrame:
     """Keeps a text unless earlier ones have the same least shingle under several of a few hash orders."""
 
