@@ -53,7 +53,8 @@ def fingerprint_documents(docs: DataFrame, lexicon: Lexicon, keys: Sequence[str]
 
     ``all`` is the signature over the whole lexicon, and the others are those of the subsets in which the
     text has a term. Equal texts have equal fingerprints. A text without any lexicon term is signed by a
-    hash of itself, so it matches only its exact copies; null and empty match each other.
+    hash of itself, so it matches only its exact copies; null and empty match each other. Long texts count whole,
+    repeated rows and null keys get their rows, other columns are ignored, and an empty table gives no rows.
     """
     names = [f"key_{number}" for number in range(len(keys))]
     rows = docs.select(

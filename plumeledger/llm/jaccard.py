@@ -49,7 +49,8 @@ def jaccard_components(
     the number of other rows it links to. A to Z count as lower case. A text of fewer words is one shingle.
 
     A null or wordless text has no shingles and no links. Repeated rows link to each other. Null ids are
-    passed over in naming a component, unless it has no others. ``block_rows`` never changes the result.
+    passed over in naming a component, unless it has no others. Long texts count whole, other columns are
+    ignored whatever their names, and an empty table gives no rows. ``block_rows`` never changes the result.
     """
     return _components(docs, width, threshold, block_rows).select(
         "document.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "n_links"

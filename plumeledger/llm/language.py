@@ -131,7 +131,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, the language ``lang_pred`` of the whole text, and a confidence ``score`` up to 1.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model learned no
-    language. Ties go to the first language by code point. Each row is scored alone.
+    language. Ties go to the first language by code point. Each row is scored alone, so repeated rows agree.
+    A null id stays null, other columns are ignored whatever their names, and an empty table gives no rows.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

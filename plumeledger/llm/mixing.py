@@ -64,7 +64,8 @@ def plan_mix(
     target, rounded down; at most one of its documents is cut for that.
 
     Null is a source like any other. A null or empty text has size 0. Repeated rows count one by one.
-    The same rows and ``seed`` give the same plan, however they are partitioned.
+    The same rows and ``seed`` give the same plan, however they are partitioned; tied keys go by id. Long texts
+    count whole, a null id stays null, other columns are ignored, and an empty table gives no rows.
     """
     return _plan(docs, weighting, share, max_epochs, seed).select(
         "document.doc_id", "origin.source", "size", "source_size", "target", "taken"

@@ -66,7 +66,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     ``capacity`` is cut: into full sequences and one rest. Sequence ids are unique but have gaps.
 
     A null or empty text is just ``end_id``. Repeated rows are each packed, and a null id stays null.
-    Executors need not have ``tokenizer_file``.
+    Other columns are ignored whatever their names, and an empty table gives no rows. Executors need not
+    have ``tokenizer_file``.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")

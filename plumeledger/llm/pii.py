@@ -193,7 +193,8 @@ def find_personal_data(
     """Per row: ``doc_id`` and its ``spans`` of (kind, start, end, score), by recognizer and then by start.
 
     Places count code points from 0, the end excluded. Spans of one kind never overlap; spans of two
-    kinds may. Each row is searched alone, and a null or empty text has no spans.
+    kinds may. Each row is searched alone and whole, so repeated rows get the same spans. A null or empty text
+    has none. A null id stays null, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     return docs.select("doc_id", _findings(recognizers, least_score)["spans"].alias("spans"))
 

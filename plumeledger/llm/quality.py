@@ -66,7 +66,8 @@ def judge_quality(
 
     Each row is judged alone, so repeated rows get the same verdict. A null or empty text measures 0
     throughout and is too short. A value exactly at a threshold passes. Texts in other languages than
-    the four of ``STOP_WORDS`` need their own ``stop_words``, in lower case.
+    the four of ``STOP_WORDS`` need their own ``stop_words``, in lower case. Long texts count whole, a null id
+    stays null, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     return docs.select("doc_id", F.inline(F.array(_verdict(rules, stop_words))))
 

@@ -25,7 +25,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, **sizes: int) ->
 
     Earlier means a smaller id, or an earlier start in the same document. Null ids come last, and rows with
     one id are ordered by a hash of their texts; of repeated rows, one counts as the first. A null text has
-    no words. ``sizes`` are passed to :meth:`RepeatRemoval.apply`.
+    no words, and long texts count whole. Other columns are ignored whatever their names, and an empty table
+    gives no rows. ``sizes`` are passed to :meth:`RepeatRemoval.apply`.
     """
     removal = RepeatRemoval(Words, window, long_factors, keeps_first=True)
     return removal.apply(docs, **sizes).withColumnsRenamed({"n_tokens": "n_words", "kept": "text"})

@@ -22,8 +22,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, **sizes: int) -> D
     binary, since a span may end inside a character. Repeats may overlap or lie in one document, never cross
     documents, and are judged on the input.
 
-    No occurrence is kept, so ids play no part and repeated rows remove each other. A null text is empty.
-    ``sizes`` are passed to :meth:`RepeatRemoval.apply`.
+    No occurrence is kept, so ids play no part and repeated rows remove each other. A null text is empty, and
+    long texts count whole. A null id stays null, other columns are ignored whatever their names, and an empty
+    table gives no rows. ``sizes`` are passed to :meth:`RepeatRemoval.apply`.
     """
     removal = RepeatRemoval(Bytes, window, repeated_windows, keeps_first=False)
     return removal.apply(docs, **sizes).withColumnRenamed("n_tokens", "n_bytes")

@@ -85,7 +85,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id`` and the probability ``score`` that its whole text is toxic.
 
-    Each row is scored alone and by its text only. A null text scores as the empty one.
+    Each row is scored alone and by its text only, so repeated rows agree. A null text scores as the empty one.
+    A null id stays null, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     rows = ids_and_texts(docs)
     if model.trees is None:
