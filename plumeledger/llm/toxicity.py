@@ -78,7 +78,9 @@ def fit_toxicity_model(
         lexicon = _learn_lexicon(save(sample.select("text", "label", "fold").mapInArrow(_count_entries, _COUNTS)))
         for_trees, for_calibration = _split(save(_with_features(sample, lexicon).hint("rebalance")))
         trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, **_BOOSTING).fit(for_trees)
-        calibration = IsotonicRegression(featuresCol="vote").fit(_with_vote(for_calibration, trees))
+        votes = _with_vote(for_calibration, trees).groupBy("vote")
+        rates = votes.agg(F.avg("label").alias("label"), F.count("*").alias("texts"))
+        calibration = IsotonicRegression(featuresCol="vote", weightCol="texts").fit(rates)
         return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
