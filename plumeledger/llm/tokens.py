@@ -13,8 +13,12 @@ from plumeledger.llm.texts import Bytes, Words
 ID = np.dtype("<u4")
 MOST_REMEMBERED_WORDS = 500_000
 
+_PUNCTUATION = list(b'!"#$%&()*,-./:;?')
 # Shows whether a tokenizer's ids depend on case, on white space or on the neighbouring words.
-_PROBE = " The  cat's HAT, e.g. in\tNew York.\n\nof the 1,234.5 d'été (Größe)... ok.,; İstanbul 東京 <|endoftext|> a "
+_PROBE = (
+    " The  cat's HAT, e.g. in\tNew York.\n\nof the 1,234.5 d'été (Größe)... ok.,; a-b/c?! x#$%&* y: "
+    "İstanbul 東京 <|endoftext|> a "
+)
 
 
 class TextEncoder:
@@ -41,9 +45,7 @@ class TextEncoder:
         return np.frombuffer(b"".join(encoded), ID), arrays.offsets([len(ids) // ID.itemsize for ids in encoded])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data = Bytes(texts).data
-        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-        words = Words(texts, breaks=stops[(data[stops] >= ord("a")) & (data[stops] <= ord("z"))] + 1)
+        words = Words(texts, breaks=_punctuation_after_letters(Bytes(texts).data))
         coded = pc.dictionary_encode(words.spellings())
         distinct = pc.if_else(pc.utf8_is_alpha(coded.dictionary), pc.ascii_lower(coded.dictionary), coded.dictionary)
         ids = Bytes(self._look_up(distinct.to_numpy(zero_copy_only=False).tolist()).take(coded.indices))
@@ -65,3 +67,10 @@ class TextEncoder:
     def _encoded(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+
+def _punctuation_after_letters(data: np.ndarray) -> np.ndarray:
+    """Cutting words there leaves far fewer different ones."""
+    places = np.flatnonzero((data[1:] >= min(_PUNCTUATION)) & (data[1:] <= max(_PUNCTUATION))) + 1
+    before = data[places - 1] | 0x20
+    return places[np.isin(data[places], _PUNCTUATION) & (before >= ord("a")) & (before <= ord("z"))]
