@@ -13,11 +13,12 @@ from plumeledger.llm.texts import Bytes, Words
 ID = np.dtype("<u4")
 MOST_REMEMBERED_WORDS = 500_000
 
+_LATIN_LETTERS = frozenset(filter(str.isalpha, map(chr, range(256))))
 _PUNCTUATION = list(b'!"#$%&()*,-./:;?')
 # Shows whether a tokenizer's ids depend on case, on white space or on the neighbouring words.
 _PROBE = (
     " The  cat's HAT, e.g. in\tNew York.\n\nof the 1,234.5 d'été (Größe)... ok.,; a-b/c?! x#$%&* y: "
-    "İstanbul 東京 <|endoftext|> a "
+    "Éléphant İstanbul 東京 <|endoftext|> a "
 )
 
 
@@ -33,6 +34,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[str, bytes] = {}
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
         probe = pa.array([_PROBE])
         self.word_by_word = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
@@ -40,6 +42,11 @@ class TextEncoder:
         """The ids of all the non-null ``texts`` in a row, and the bounds between them."""
         return self._by_word(texts) if self.word_by_word else self._by_text(texts)
 
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normal))
+
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = self._encoded(texts.to_pylist())
         return np.frombuffer(b"".join(encoded), ID), arrays.offsets([len(ids) // ID.itemsize for ids in encoded])
@@ -57,8 +64,10 @@ class TextEncoder:
             known.clear()
         others = []
         for word in set(words).difference(known):
-            if word.isascii() and word.isalpha():
-                known[word] = array("I", [token.id for token in model.tokenize(word)]).tobytes()
+            # A run of such letters is never split or recomposed, so it can go straight to the model.
+            if _LATIN_LETTERS.issuperset(word):
+                tokens = model.tokenize(word if word.isascii() else word.translate(self._spelling))
+                known[word] = array("I", [token.id for token in tokens]).tobytes()
             else:
                 others.append(word)
         known.update(zip(others, self._encoded(others)))

@@ -66,6 +66,13 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, word_by_word):
     check()
 
 
+def test_every_latin_letter_is_spelled_as_the_tokenizer_would(tokenizer):
+    texts = [f"{sign} a{sign} {sign}B{sign}, {sign}é" for sign in map(chr, range(0x250))]
+    ids, bounds = TextEncoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[first:end].tolist() for first, end in pairwise(bounds)] == expected
+
+
 def test_pieces_and_sequences_hold_every_token_once(spark, tokenizer, tokenizer_file):
     rows = [*tangled_corpus(2), (None, "no id")]
     docs = with_clashing_columns(spark.createDataFrame(rows, COLUMNS))
