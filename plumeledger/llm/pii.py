@@ -23,6 +23,27 @@ CONTEXT_WEIGHT = 0.3
 LEAST_SCORE = 0.5
 # Words that introduce numbers which are not about a person.
 IMPERSONAL_WORDS = frozenset("invoice isbn order part serial sku tracking version".split())
+# The lengths of international bank account numbers, and the countries that use each.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 _FINDINGS = "spans array<struct<kind: string, start: bigint, end: bigint, score: double>>, redacted string"
@@ -44,6 +65,12 @@ def passes_mod_97(found: str) -> bool:
     return len(account) >= 15 and int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
 
 
+def _is_iban(found: str) -> bool:
+    """One reading of a row of groups in 97 passes the check by chance, so it must also have its country's length."""
+    countries = IBAN_COUNTRIES.get(len(found.replace(" ", "")), "").split()
+    return (" " not in found or found[:2] in countries) and passes_mod_97(found)
+
+
 def _is_card(found: str) -> bool:
     return 13 <= len(_digits(found)) <= 19 and passes_luhn(found)
 
@@ -82,7 +109,8 @@ class Recognizer:
 
     ``hint`` is a cheap RE2 pattern found in every text that ``pattern`` matches. A match that
     ``confirms`` starts at ``score``. A ``certain`` one is always reported; any other must reach the
-    least score and add to what the recognizers before it found.
+    least score and add to what the recognizers before it found. A number written ``in_groups`` can run into
+    its neighbours, so it is tried from every group on and without its last ones; its pattern must be of bounded length.
     """
 
     kind: str
@@ -92,6 +120,7 @@ class Recognizer:
     score: float
     context: str
     certain: bool = False
+    in_groups: bool = False
 
 
 _CARD_WORDS = "amex card carte credit debit karte mastercard payment tarjeta visa"
@@ -100,6 +129,12 @@ _HOST_WORDS = "address client host ip login server"
 _SECRET_WORDS = "api apikey auth bearer key passwd password secret token"
 # The published prefixes of the access keys of widely used services.
 _KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk_live_|xox[abp]-"
+# How card numbers are printed: unbroken, as 4-4-4-4 or as 4-6-5. No first group looks like a year.
+_CARD_LAYOUTS = (
+    "[0-9]{15,16}",
+    r"(?:2[2-7]|[3-6][0-9])[0-9]{2}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}",
+    r"3[47][0-9]{2}([ -])[0-9]{6}\2[0-9]{5}",
+)
 
 BASE_RECOGNIZERS = (
     Recognizer(
@@ -121,18 +156,20 @@ RECOGNIZERS = (
         "iban",
         "[A-Z]{2}[0-9]{2}",
         r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        passes_mod_97,
+        _is_iban,
         0.8,
         "account bank compte cuenta iban konto",
+        in_groups=True,
     ),
     # The next two know the usual layouts, so they also find a number that stands right beside another.
     Recognizer(
         "card_number",
         "(?:[0-9][ -]?){15}",
-        r"\b(?:[0-9]{15,16}|[2-6][0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b",
+        rf"\b(?:{'|'.join(_CARD_LAYOUTS)})\b",
         passes_luhn,
         0.6,
         _CARD_WORDS,
+        in_groups=True,
     ),
     Recognizer(
         "phone_number",
@@ -150,6 +187,7 @@ RECOGNIZERS = (
         passes_luhn,
         0.3,
         "assurance insurance nas sin",
+        in_groups=True,
     ),
     Recognizer(
         "ipv6",
@@ -240,14 +278,29 @@ def _spans(text: str, recognizers: Sequence[Recognizer], least_score: float) ->
 
 
 def _proposals(text: str, recognizer: Recognizer) -> Iterator[Span]:
-    for match in regex.finditer(recognizer.pattern, text):
-        if recognizer.confirms(match[0]):
-            start, end = match.span()
-            around = f"{text[max(start - CONTEXT_CHARS, 0) : start]} {text[end : end + CONTEXT_CHARS]}"
-            nearby = set(regex.findall(r"\p{L}+", around.lower()))
-            support = bool(nearby.intersection(recognizer.context.split())) - bool(nearby & IMPERSONAL_WORDS)
-            score = round(recognizer.score + CONTEXT_WEIGHT * support, 6)
-            yield Span(recognizer.kind, start, end, min(max(score, 0.0), 1.0))
+    for start, end in _confirmed(text, recognizer):
+        around = f"{text[max(start - CONTEXT_CHARS, 0) : start]} {text[end : end + CONTEXT_CHARS]}"
+        nearby = set(regex.findall(r"\p{L}+", around.lower()))
+        support = bool(nearby.intersection(recognizer.context.split())) - bool(nearby & IMPERSONAL_WORDS)
+        score = round(recognizer.score + CONTEXT_WEIGHT * support, 6)
+        yield Span(recognizer.kind, start, end, min(max(score, 0.0), 1.0))
+
+
+def _confirmed(text: str, recognizer: Recognizer) -> Iterator[tuple[int, int]]:
+    """The starts and ends of the matches that the recognizer confirms, leftmost first and without overlaps."""
+    done = 0
+    for match in regex.finditer(recognizer.pattern, text, overlapped=recognizer.in_groups):
+        readings = _without_last_groups(match[0], recognizer.pattern) if recognizer.in_groups else [match[0]]
+        if match.start() >= done and (found := next(filter(recognizer.confirms, readings), None)):
+            done = match.start() + len(found)
+            yield match.start(), done
+
+
+def _without_last_groups(found: str, pattern: str) -> Iterator[str]:
+    """The matched text, then ever fewer of its groups, for as long as they fit the pattern."""
+    while regex.fullmatch(pattern, found):
+        yield found
+        found = found.rpartition(" ")[0]
 
 
 def _redact(text: str, spans: Sequence[Span]) -> str:
