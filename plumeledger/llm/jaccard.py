@@ -11,6 +11,10 @@ et al., WWW 2007; Xiao et al., WWW 2008):
 4. Each tile accumulates its overlaps and tests them against the sizes. It reports each row's number of links
    and a spanning forest, never the pairs, and the forests are joined into components.
 
+Counting every link takes all the tiles of a group of near copies, which are quadratic in its size. The
+components alone do not: the rows of a large group first meet one block of it, and rows that this connects
+never meet again.
+
 Shingles are compared by 64-bit hashes, and whole sets by 128 bits.
 """
 
@@ -38,23 +42,27 @@ SMALLEST_BLOCK_ROWS = 32
 PROBE_MARGIN = 1.6
 
 Save = Callable[[DataFrame], DataFrame]
+# Given prefix entries and which of them seek partners, the forests of their tiles.
+Search = Callable[[DataFrame, Column], DataFrame]
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_rows: int = BLOCK_ROWS
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_rows: int = BLOCK_ROWS, count_links: bool = True
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Per row: ``doc_id``, ``n_shingles``, the smallest id reachable by links as ``component_id``, and ``n_links``,
     the number of other rows it links to. A to Z count as lower case. A text of fewer words is one shingle.
+    Without ``count_links`` there is no ``n_links``, and the same components take far less work in large groups.
 
     A null or wordless text has no shingles and no links. Repeated rows link to each other. Null ids are
     passed over in naming a component, unless it has no others. Long texts count whole, other columns are
     ignored whatever their names, and an empty table gives no rows. ``block_rows`` never changes the result.
     """
-    return _components(docs, width, threshold, block_rows).select(
+    found = _components(docs, width, threshold, block_rows, count_links).select(
         "document.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "n_links"
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -62,13 +70,17 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Rows equal in id and text count as one, even if they have no words.
     """
-    keepers = _components(docs, width, threshold, BLOCK_ROWS).where("document = first").select("document")
+    components = _components(docs, width, threshold, BLOCK_ROWS, count_links=False)
+    keepers = components.where("document = first").select("document")
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     return rows.join(keepers, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
 
 
-def _components(docs: DataFrame, width: int, threshold: float, block_rows: int) -> DataFrame:
-    """Per row: its ``document`` key, ``size``, ``n_links`` and the key of its component's ``first`` document."""
+def _components(docs: DataFrame, width: int, threshold: float, block_rows: int, count_links: bool) -> DataFrame:
+    """Per row: its ``document`` key, ``size``, the key of its component's ``first`` document, and ``n_links``.
+
+    The last means nothing without ``count_links``.
+    """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -78,8 +90,14 @@ def _components(docs: DataFrame, width: int, threshold: float, block_rows: int)
         classes = save(_classes(sets, least))
         matrix = save(_incidence_rows(texts, classes.where("may_link"), width))
         even_share = max(matrix.count() // shuffle_partitions(docs), SMALLEST_BLOCK_ROWS)
-        tiles = _tiles(save(_prefixes(matrix, least, save)), min(block_rows, even_share), save)
-        linked = _joined_forests(save(_multiply(matrix, tiles, least)), matrix, save)
+        block_rows = min(block_rows, even_share)
+        placed = save(_in_blocks(save(_prefixes(matrix, least, save)), block_rows, save))
+
+        def search(entries: DataFrame, seeks: Column) -> DataFrame:
+            return save(_multiply(matrix, _tiles(entries, seeks, save), least))
+
+        forests = search(placed, F.lit(True)) if count_links else _spanning_forests(placed, search, block_rows, save)
+        linked = _joined_forests(forests, matrix, save)
 
         first = "coalesce(first, document) AS first"
         outcomes = classes.join(linked, "document", "left")
@@ -169,20 +187,51 @@ def _prefixes(matrix: DataFrame, least: Fraction, save: Save) -> DataFrame:
     )
 
 
-def _tiles(prefixes: DataFrame, block_rows: int, save: Save) -> DataFrame:
-    """For each ``row``, its ``block`` and the ``partners``: the blocks in which it may have a link."""
+def _in_blocks(prefixes: DataFrame, block_rows: int, save: Save) -> DataFrame:
+    """The prefixes with their row's ``block``: one of the ``pieces`` into which the rows of its label are cut."""
     rows = prefixes.select("label", "row", "size").distinct()
     pieces = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / BLOCK_SHINGLES))
     large = save(rows.groupBy("label").agg(pieces.alias("pieces")).where("pieces > 1"))
-    block = F.xxhash64("label", F.pmod(F.xxhash64("row"), F.coalesce("pieces", F.lit(1))))
-    placed = lookup_join(prefixes, large, "label").select("row", "size", "shingle", "reach", block.alias("block"))
+    block = F.xxhash64("label", F.pmod(F.xxhash64("row"), "pieces"))
+    return lookup_join(prefixes, large, "label").fillna(1, "pieces").withColumn("block", block).drop("label")
+
 
-    offers = placed.groupBy("shingle", F.col("block").alias("partner")).agg(
+def _spanning_forests(placed: DataFrame, search: Search, block_rows: int, save: Save) -> DataFrame:
+    """Forests with the components of all links, from only the tiles that can still connect something.
+
+    The rows of a shingle too common for one block first meet its hub, a block of the largest label that has
+    it. That puts most of them in one component. Any link that is missing then has an end outside the main
+    component of the shingle that proposes it, so only such rows seek further partners.
+    """
+    hubs = placed.groupBy("shingle").agg(F.count("*").alias("rows"), F.max(F.struct("pieces", "block")).alias("hub"))
+    hubs = save(hubs.where(F.col("rows") > block_rows).select("shingle", F.col("hub.block").alias("hub")))
+    if hubs.isEmpty():
+        return search(placed, F.lit(True))
+
+    crowded = save(lookup_join(placed, hubs, "shingle", "inner"))
+    spokes = search(crowded, F.col("block") == F.col("hub"))
+    known = _rows_by_component(spokes)
+    members = crowded.join(known, "row").groupBy("shingle", "component").count()
+    mains = save(members.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("main")))
+    entries = save(lookup_join(placed.join(known, "row", "left"), mains, "shingle", sample_from=placed))
+    return spokes.union(search(entries, F.expr("(component = main) IS NOT TRUE")))
+
+
+def _tiles(placed: DataFrame, seeks: Column, save: Save) -> DataFrame:
+    """For each ``row``, its ``block`` and the ``partners``: the blocks in which it may have a link.
+
+    Two entries of a shingle meet if at least one ``seeks``. So a seeker looks under the shingle itself, where
+    all are on offer, and the others under its complement, where only the seekers are.
+    """
+    entries = placed.select("row", "size", "shingle", "reach", "block", seeks.alias("seeks"))
+    offered = entries.selectExpr("*", "explode(IF(seeks, array(shingle, ~shingle), array(shingle))) AS under")
+    looking = entries.selectExpr("*", "IF(seeks, shingle, ~shingle) AS under")
+    offers = offered.groupBy("under", F.col("block").alias("partner")).agg(
         F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), F.count("*").alias("rows")
     )
     return (
-        lookup_join(placed, save(offers), "shingle", "inner", sample_from=prefixes)
-        .where("least_size <= reach AND size <= most_reach AND (partner <> block OR rows > 1)")
+        lookup_join(looking, save(offers), "under", "inner")
+        .where("least_size <= reach AND size <= most_reach AND (partner <> block OR rows > int(seeks))")
         .groupBy("row", "block")
         .agg(F.collect_set("partner").alias("partners"))
     )
@@ -221,9 +270,13 @@ def _forest(rows: pa.Table, ones: np.ndarray, others: np.ndarray) -> pa.Table:
     return forest.filter(n_links > 0)
 
 
+def _rows_by_component(forests: DataFrame) -> DataFrame:
+    return connected_components(forests.selectExpr("row AS a", "leader AS b")).toDF("row", "component")
+
+
 def _joined_forests(forests: DataFrame, matrix: DataFrame, save: Save) -> DataFrame:
     """Per linked row: its ``document``, its ``n_links`` over all tiles, and its component's ``first`` document."""
-    components = connected_components(forests.selectExpr("row AS a", "leader AS b")).toDF("row", "component")
+    components = _rows_by_component(forests)
     linked = (
         forests.groupBy("row")
         .agg(F.sum("n_links").alias("n_links"))

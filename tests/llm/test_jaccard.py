@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from plumeledger.llm import arrays
+from plumeledger.llm import arrays, jaccard
 from plumeledger.llm.jaccard import drop_near_duplicates, jaccard_components
 from plumeledger.llm.shingles import Incidence
 from tests.llm.support import COLUMNS, edited, no_broadcasts, prose, tangled_corpus, with_clashing_columns, words
@@ -51,6 +51,36 @@ def test_a_large_group_of_near_copies_loses_no_link_between_tiles(spark):
     assert result == all_pairs(rows, 5, 0.8)
 
 
+def test_components_without_link_counts_equal_all_pairs(spark):
+    rng = random.Random(4)
+    texts, original = [], prose(rng, 150)
+    # Crowds that drift apart, so that some hang together by few links and some rows belong to none.
+    for _ in range(4):
+        texts += [edited(rng, original, rng.randrange(5)) for _ in range(90)]
+        original = edited(rng, original, 3)
+    rows = list(enumerate(texts + [text for _, text in tangled_corpus(5, size=60)]))
+    with no_broadcasts(spark):
+        result = collected(jaccard_components(spark.createDataFrame(rows, COLUMNS), block_rows=8, count_links=False))
+    assert result == [row[:3] for row in all_pairs(rows, 5, 0.8)]
+
+
+def test_without_link_counts_a_near_copy_goes_to_few_tiles(spark, monkeypatch):
+    sent, multiply = [], jaccard._multiply
+
+    def counting(matrix, tiles, least):
+        sent.append(tiles.selectExpr("coalesce(sum(size(partners)), 0)").first()[0])
+        return multiply(matrix, tiles, least)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    rng = random.Random(6)
+    original = prose(rng, 150)
+    docs = spark.createDataFrame([(number, edited(rng, original, 1)) for number in range(2000)], COLUMNS)
+    result = jaccard_components(docs, block_rows=16, count_links=False)
+    assert [row.component_id for row in result.collect()] == [0] * 2000
+    # Meeting every block would send each row to 125 tiles.
+    assert sum(sent) < 6 * 2000
+
+
 def test_the_threshold_itself_links_chains_join_and_odd_ids_are_carried(spark):
     def span(first, end):
         return " ".join(f"w{number}" for number in range(first, end))
