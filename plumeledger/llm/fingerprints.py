@@ -6,6 +6,11 @@ lexicon terms. One changed term changes it, so there is also a signature for eac
 of the lexicon, and an edit spoils only those it touches. The subsets shrink geometrically, so that
 short and long documents alike have some in which they hold just a term or two.
 
+The band can miss most of a text, as when it has so many near copies that all its terms are common. So the
+terms outside the band are a secondary lexicon with subsets of its own. A text that has more terms outside
+the band than in it is signed in those too, from the smallest subset up, until they cover the difference.
+A small edit thus adds or takes away few signatures, and a text without any band term is signed by all its terms.
+
 All of it is Spark's own expressions.
 """
 
@@ -20,7 +25,7 @@ from plumeledger.llm.documents import let, text_or_empty
 from plumeledger.llm.steps import save_step
 from plumeledger.operators.lookup import lookup_join
 
-# Terms found in at most a tenth of the documents, and in at least one in 10,000.
+# Terms found in at most a tenth of the distinct texts, and in at least one in 10,000.
 IDF_BAND = (math.log(10), math.log(10_000))
 SUBSETS_PER_HALVING = 6
 # At 16 bytes a term, a lexicon up to this size is broadcast. A larger one is joined by a salted shuffle.
@@ -36,23 +41,25 @@ class Lexicon:
 
     terms: DataFrame
     size: int
+    seed: int = 0
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, seed: int = 0) -> Lexicon:
-    """The terms whose ``ln(rows / rows with the term)``, over all rows, lies in the band, ends included."""
-    found_in = docs.select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
-    banded = found_in.where(F.log(docs.count() / F.col("count")).between(*idf_band))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "term"), 64 - _SUBSET_SHIFT)
-    subset = F.least(F.floor((_SUBSET_SHIFT - F.log2(draw + 1)) * SUBSETS_PER_HALVING), F.lit(_LAST_SUBSET))
-    terms = save_step(banded.select("term", (F.shiftleft(subset, _SUBSET_SHIFT) + draw).alias("code")))
-    return Lexicon(terms, terms.count())
+    """The terms whose ``ln(texts / texts with the term)`` lies in the band, ends included. Equal texts count once."""
+    texts = docs.select(text_or_empty().alias("text"))
+    total = texts.select(F.xxhash64("text")).distinct().count()
+    found_in = texts.distinct().select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
+    banded = found_in.where(F.log(total / F.col("count")).between(*idf_band))
+    terms = save_step(banded.select("term", _code(seed).alias("code")))
+    return Lexicon(terms, terms.count(), seed)
 
 
 def fingerprint_documents(docs: DataFrame, lexicon: Lexicon, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row: the ``keys`` and a ``fingerprint`` like ``all:9F3C...,0:41D2...,3:7A00...``.
 
     ``all`` is the signature over the whole lexicon, and the others are those of the subsets in which the
-    text has a term. Equal texts have equal fingerprints. A text without any lexicon term is signed by a
+    text has a term. If most of its terms lie outside the band, ``all`` covers those too, and the secondary subsets
+    have negative numbers. Equal texts have equal fingerprints. A text without any letter or digit is signed by a
     hash of itself, so it matches only its exact copies; null and empty match each other. Long texts count whole,
     repeated rows and null keys get their rows, other columns are ignored, and an empty table gives no rows.
     """
@@ -68,13 +75,15 @@ def fingerprint_documents(docs: DataFrame, lexicon: Lexicon, keys: Sequence[str]
     else:
         coded = lookup_join(terms, lexicon.terms, "term")
     opens_row = F.coalesce("place", F.lit(0)) == 0
+    secondary_code = F.when(F.col("term").isNotNull(), F.bitwise_not(_code(lexicon.seed)))
     gathered = (
-        coded.where(F.col("code").isNotNull() | opens_row)
+        coded.withColumn("code", F.coalesce("code", secondary_code))
         .groupBy(*names, "text_hash")
         .agg(F.sort_array(F.collect_set("code")).alias("codes"), F.count_if(opens_row).alias("rows"))
     )
     per_row = gathered.select(*names, "text_hash", F.explode(F.expr("array_repeat(codes, int(rows))")).alias("codes"))
-    fingerprint = _signatures(F.col("codes"), F.col("text_hash"))
+    outside = F.size(F.filter("codes", lambda code: code < 0))
+    fingerprint = let(outside, lambda count: _signatures(F.col("codes"), count, F.col("text_hash")))
     return per_row.select(*[F.col(name).alias(key) for key, name in zip(keys, names)], fingerprint.alias("fingerprint"))
 
 
@@ -90,8 +99,20 @@ def _distinct_terms() -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
 
 
-def _signatures(codes: Column, text_hash: Column) -> Column:
-    """As ``codes`` are sorted, each subset's terms are one slice of them."""
+def _code(seed: int) -> Column:
+    """A random number for the ``term``, never negative, with its subset as the leading byte."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "term"), 64 - _SUBSET_SHIFT)
+    subset = F.least(F.floor((_SUBSET_SHIFT - F.log2(draw + 1)) * SUBSETS_PER_HALVING), F.lit(_LAST_SUBSET))
+    return F.shiftleft(subset, _SUBSET_SHIFT) + draw
+
+
+def _signatures(codes: Column, outside: Column, text_hash: Column) -> Column:
+    """As ``codes`` are sorted, each subset's terms are one slice of them.
+
+    The first ``outside`` codes are the secondary ones. Being inverted, they begin with the smallest subset.
+    """
+    inside = F.size(codes) - outside
+    shortfall = outside - inside
 
     def subset(place: Column) -> Column:
         return F.shiftright(F.get(codes, place), _SUBSET_SHIFT)
@@ -100,11 +121,13 @@ def _signatures(codes: Column, text_hash: Column) -> Column:
         def signature(first: Column, number: Column) -> Column:
             end = F.coalesce(F.get(firsts, number + 1), F.size(codes))
             digest = F.xxhash64(F.slice(codes, first + 1, end - first))
-            return F.concat_ws(":", subset(first), F.hex(F.shiftrightunsigned(digest, 32)))
+            wanted = (first < shortfall) | (first >= outside)
+            return F.when(wanted, F.concat_ws(":", subset(first), F.hex(F.shiftrightunsigned(digest, 32))))
 
         return F.transform(firsts, signature)
 
     openings = F.transform(codes, lambda _, place: F.when(~subset(place).eqNullSafe(subset(place - 1)), place))
     firsts = F.filter(openings, lambda place: place.isNotNull())
-    whole = F.concat(F.lit("all:"), F.hex(F.when(F.size(codes) > 0, F.xxhash64(codes)).otherwise(text_hash)))
+    covered = F.when(shortfall > 0, codes).otherwise(F.slice(codes, outside + 1, inside))
+    whole = F.concat(F.lit("all:"), F.hex(F.when(F.size(codes) > 0, F.xxhash64(covered)).otherwise(text_hash)))
     return F.concat_ws(",", whole, let(firsts, signed))

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from plumeledger.llm import fingerprints
@@ -21,17 +22,18 @@ from tests.llm.support import (
 )
 
 
-def test_fingerprints_are_equal_exactly_where_the_terms_in_the_band_are(spark):
+def test_fingerprints_are_equal_exactly_where_the_signed_terms_are(spark):
     rows = tangled_corpus(3)
-    terms = {doc_id: set(re.findall(r"[^\W_]+", (text or "").lower())) for doc_id, text in rows}
+    terms = {text or "": frozenset(re.findall(r"[^\W_]+", (text or "").lower())) for _, text in rows}
     found_in = Counter(term for own in terms.values() for term in own)
-    band = {term for term, count in found_in.items() if 1.5 <= math.log(len(rows) / count) <= 4}
+    band = {term for term, count in found_in.items() if 1.5 <= math.log(len(terms) / count) <= 4}
     docs = with_clashing_columns(spark.createDataFrame(rows, COLUMNS))
     lexicon = build_lexicon(docs, idf_band=(1.5, 4))
     assert lexicon.size == len(band)
 
     signed = dict(fingerprint_documents(docs, lexicon).collect())
-    meant = {doc_id: frozenset(terms[doc_id] & band) or text or "" for doc_id, text in rows}
+    covered = {text: own if len(own - band) > len(own & band) else own & band for text, own in terms.items()}
+    meant = {doc_id: covered[text or ""] or text or "" for doc_id, text in rows}
     pairs = {(signed[doc_id], meant[doc_id]) for doc_id in meant}
     assert len(pairs) == len(set(signed.values())) == len(set(meant.values())) < len({text for _, text in rows})
 
@@ -48,6 +50,32 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert 1 == near[0] > near[1] > 0.7 > near[2] > near[3] > max(near[4:])
 
 
+def likeness_to_first(spark, texts, corpus):
+    lexicon = build_lexicon(spark.createDataFrame(enumerate(corpus), COLUMNS))
+    signed = fingerprint_documents(spark.createDataFrame(enumerate(texts), COLUMNS), lexicon)
+    first = signed.where("doc_id = 0").first().fingerprint
+    return [row[1] for row in sorted(signed.select("doc_id", likeness(F.col("fingerprint"), F.lit(first))).collect())]
+
+
+@pytest.mark.parametrize(("copies", "edits"), [(100, 0), (100, 1), (270, 1)])
+def test_near_copies_are_found_when_their_group_holds_a_third_of_the_rows_or_more(spark, copies, edits):
+    rng = random.Random(7)
+    # The texts and their edits are made up for the test.
+    original, others = prose(rng, 200), [prose(rng, 200) for _ in range(300 - copies)]
+    corpus = [edited(rng, original, edits) for _ in range(copies)] + others
+    third = len(original) // 3
+    variants = [original.title().replace(" ", "  "), edited(rng, original, 1), original[:-third] + others[0][:third]]
+    _, respaced, one_word, one_third, *unrelated = likeness_to_first(spark, [original, *variants, *others], corpus)
+    assert respaced == 1
+    assert one_word > 0.7 > one_third > 0.1 > max(unrelated)
+
+
+def test_likeness_does_not_jump_where_the_secondary_lexicon_sets_in(spark):
+    common, own = (" ".join(f"{kind}{number}" for number in range(100)) for kind in ("common", "own"))
+    corpus = [own, *[f"{common} {number}" for number in range(20)]]
+    assert 1 > likeness_to_first(spark, [f"{common} {own}", f"{common} {own} unseen"], corpus)[1] > 0.9
+
+
 def test_repeated_rows_and_null_ids_get_their_rows_with_or_without_a_broadcast(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "B, a"), (1, "B, a"), (None, "a b a"), (1, "c"), (2, None), (3, "")], COLUMNS)
     lexicon = build_lexicon(docs, idf_band=(0, 9))
