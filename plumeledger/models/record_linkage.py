@@ -101,7 +101,7 @@ def _candidates(sites: DataFrame, descriptions: DataFrame) -> DataFrame:
     respelled = materialize(_respellings(sites.where("linked_ghgrp_id IS NULL"), descriptions))
     names = descriptions.selectExpr("province", "name_key AS part", "description")
     near = lookup_join(respelled, names, ["province", "part"], "inner").selectExpr("site", "description", "0 AS clues")
-    parts = _name_parts(sites).unionByName(respelled)
+    parts = _name_parts(sites).unionByName(respelled.where("part <> name_key"))
     clues = materialize(_clues(parts, "xxhash64(linked_ghgrp_id) AS own", "site"))
     singled_out = """CASE WHEN bearers = 1 OR (bearers = 2 AND other = own) THEN of_one
                           WHEN bearers = 2 AND one = own THEN of_other END AS description"""
@@ -125,12 +125,12 @@ def _name_parts(rows: DataFrame) -> DataFrame:
 
 
 def _respellings(sites: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Each site whose name no facility in its province has borne, with every near name that one has as ``part``."""
+    """Each site with every equal or near name that a facility in its province has borne, as ``part``."""
     written, borne = (
         rows.where("name_key <> ''").selectExpr("province AS block", "name_key AS text").distinct()
         for rows in (sites, descriptions)
     )
-    near = near_texts(written.subtract(borne), borne).toDF("province", "name_key", "part", "edit_distance")
+    near = near_texts(written, borne).toDF("province", "name_key", "part", "edit_distance")
     return lookup_join(sites, materialize(near), ["province", "name_key"], "inner").drop("edit_distance")
 
 

@@ -19,7 +19,7 @@ from plumeledger.models.forecast import forecast_emissions
 from plumeledger.models.like_for_like import like_for_like_index
 from plumeledger.models.peer_groups import peer_groups
 from plumeledger.models.plan_propensity import plan_propensity
-from plumeledger.models.record_linkage import propose_links
+from plumeledger.models.record_linkage import _candidates, propose_links
 from plumeledger.models.sector_imputation import impute_sectors
 from plumeledger.plans.analysis import queries as analysis
 from plumeledger.plans.models import queries as models
@@ -253,6 +253,36 @@ def test_typing_errors_are_linked_despite_namesakes_and_every_other_site_is_list
     ]
 
 
+def test_a_former_name_is_a_candidate_however_many_facilities_bore_it(spark):
+    # The facilities and their typing errors are made up for the test.
+    words = product(["north", "south", "upper", "lower", "inner"], ["river", "valley", "harbour", "meadow", "forest"])
+    names = {number: f"{one} {other} mill" for number, (one, other) in enumerate(words, 1)}
+    place = {"province": "North", "naics_code": 1}
+    reports = [report(f"F{n}", 2024, npri_id=n, facility_name=name, **place) for n, name in names.items()]
+    examples = [record(n, 2024, facility_name=name.replace("mill", "mil"), **place) for n, name in names.items()]
+    examples += [record(n, 2023, facility_name=f"{names[26 - n]} road depot", province="East") for n in range(1, 11)]
+    for ghgrp_id, former in {"A": "Stonecroft", "B": "Stonecroft", "C": "Ashgrove"}.items():
+        reports += [report(ghgrp_id, 2020, facility_name=former, **place)]
+        reports += [report(ghgrp_id, 2024, facility_name=f"Renamed {ghgrp_id}", **place)]
+    reports += [report("shares the word", 2024, facility_name="Stonecroft Quarry", **place)]
+    unlinked = [record(n, 2024, facility_name=name, **place) for n, name in [(101, "Stonecroft"), (102, "Ashgrove")]]
+    ledger = ledger_of(spark, reports, examples + unlinked)
+    proposals = propose_links(ledger.gas_reports, ledger.p2_records, ledger.facilities)
+    assert tuples(proposals, "npri_id", "ghgrp_id", "namesakes", "clues_per_word") == [
+        (101, "A", 2, 0),
+        (102, "C", 1, 2),
+    ]
+
+
+def test_an_equal_name_does_not_end_the_search_for_near_names(spark):
+    described = "name_key string, province string, naics_code string"
+    sites = frame(spark, f"site long, linked_ghgrp_id string, {described}", [(0, None, "stonecroft", "North", "1")])
+    names = ["stonecroft", "stonecraft", "stonycraft", "ashgrove"]
+    known = [(number, f"F{number}", name, "North", "1") for number, name in enumerate(names)]
+    descriptions = frame(spark, f"description long, ghgrp_id string, {described}", known)
+    assert tuples(_candidates(sites, descriptions), "description") == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("cut", [10, 80])
 def test_a_planted_adoption_effect_is_found_despite_sector_trends(spark, cut):
     draw = random.Random(6)
