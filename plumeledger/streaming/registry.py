stream_plan_gap: keep the state with built-in operators

Symptom: Three quarters of the stream's CPU time went to Python, only to keep one maximum per facility.
Evidence: On 0.04 GB, the stage that calls pandas once per facility took 70 of 96 task seconds for 47,243 rows, with 2 s of JVM CPU.
Fix: dropDuplicates and an aggregation note which years and flags each batch brings first, and the summary reads the changes once. State is up to four values per facility-year. Earlier checkpoints of this stream do not fit; start it in a new store.
Effect: at 1 GB of input CPU 1163 -> 729 s, shuffle 0.49 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.35 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 164 -> 164 MB; at 6 GB of input CPU 5306 -> 1560 s, shuffle 3.59 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.08 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1291 -> 703 s, shuffle 0.52 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,13 +1,8 @@
 """Streams over the registry: its pages as they land, and the plan gap as its records arrive."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import StructType
 
 from plumeledger.cleaning.registry import FLAGS, link, typed_records
 from plumeledger.config import P2_HEADERS
@@ -54,7 +49,7 @@ def start_page_ingest(store: Store, pages: DataFrame, every: str | None = None)
 def start_plan_gap(store: Store, records: DataFrame, ledger: Ledger, every: str | None = None) -> list[StreamingQuery]:
     """Keep ``LIVE_FLAGS`` and, by province, ``LIVE_PLAN_GAP`` current against the ledger's fixed gas reports.
 
-    The state is each facility's newest flags. A batch writes the flags that it changes, and moves the
+    The state is each facility's years and flags. A batch writes the flags that it changes, and moves the
     summary by the difference that they make.
     """
     facilities = materialize(ledger.facilities)
@@ -69,41 +64,41 @@ def start_plan_gap(store: Store, records: DataFrame, ledger: Ledger, every: str
         flags.upsert(changed.select("ghgrp_id", *flags_of_standing()))
         so_far, moved = summary.read(), changed.join(top_emitters, "ghgrp_id")
         measures = so_far.columns[1:]
-        before = _gap_by_province(moved.withColumn("standing", F.col("earlier")))
-        steps = so_far.union(_gap_by_province(moved)).union(before.select("province", *[-F.col(m) for m in measures]))
+        signed = moved.selectExpr(*top_emitters.columns, "stack(2, 1, standing, -1, earlier) AS (sign, standing)")
+        moves = _gap_by_province(signed, "sign").selectExpr("province", *[f"sign * {m}" for m in measures])
+        steps = so_far.union(moves)
         summary.replace(steps.groupBy("province").agg(*[F.sum(m).alias(m) for m in measures]), batch_id=batch_id)
 
     return [start_stream(store, "plan_gap", _rising_standings(records, facilities), merge, every)]
 
 
 def _rising_standings(records: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Each facility that gets a newer record than it had, with its ``standing`` and the ``earlier`` one, if any."""
-
-    def keep_newest(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        earlier, newest = state.get[0] if state.exists else None, max(int(rows["standing"].max()) for rows in arrived)
-        if earlier is None or newest > earlier:
-            state.update((newest,))
-            yield pd.DataFrame({"ghgrp_id": key, "standing": newest, "earlier": earlier})
+    """Each facility that gets a newer record than it had, with its ``standing`` and the ``earlier`` one, if any.
 
+    A standing is kept once, with the time of the batch that first brought it. So a facility holds at
+    most four for each year, however often its records are repeated.
+    """
     typed = typed_records(records)
     sites = combined(typed.select("npri_id", "facility_name", standing(*FLAGS).alias("standing")), "standing", "max")
     linked = link(sites, facilities, typed).select("ghgrp_id", "standing").dropna()
     return (
         combined(linked, "standing", "max")
+        .dropDuplicates()
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("ghgrp_id")
-        .applyInPandasWithState(
-            keep_newest,
-            outputStructType="ghgrp_id string, standing int, earlier int",
-            stateStructType="standing int",
-            outputMode="update",
-            timeoutConf="NoTimeout",
+        .agg(F.collect_list(F.struct("standing", "batch_time")).alias("seen"))
+        .selectExpr(
+            "ghgrp_id",
+            "array_max(seen.standing) AS standing",
+            "array_max(filter(seen, one -> one.batch_time <> current_timestamp()).standing) AS earlier",
         )
+        .where("earlier IS NULL OR standing > earlier")
     )
 
 
-def _gap_by_province(top_emitters: DataFrame) -> DataFrame:
-    """The summary of top emitters that have a ``standing``, null for those without a record."""
+def _gap_by_province(top_emitters: DataFrame, *by: str) -> DataFrame:
+    """The summary of top emitters that have a ``standing``, null without a record, split ``by`` further columns."""
     flagged = top_emitters.select("*", *flags_of_standing()).withColumns(
         {"has_p2_record": F.isnotnull("standing"), "has_p2_plan": F.expr("coalesce(int(has_p2_plan), 0)")}
     )
-    return flagged.groupBy("province").agg(*gap_measures()).select(StructType.fromDDL(LIVE_PLAN_GAP.schema).names)
+    return flagged.groupBy("province", *by).agg(*gap_measures())
